@@ -1,0 +1,52 @@
+"""Folders of JSON and JSON Lines files, read as text so that no bad line can fail the scan."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaylog import filesystem
+from quaylog.sources.listing import list_files, with_file_text
+from quaylog.sources.tables import empty_table
+
+# Files that were landed by hand end in .jsonl, those that Spark wrote in .json.
+JSON_LINES_FILES = "*.{jsonl,json}"
+
+_LINES = "file_path string, line_order struct<offset: bigint, row: bigint>, line_text string"
+
+
+def read_lines(
+    spark: SparkSession, folder: str, pattern: str = JSON_LINES_FILES, recursive: bool = True
+) -> DataFrame:
+    """file_path (relative), line_order and line_text of a folder's files; none if it is missing.
+
+    line_order sorts the lines of one file as they stand in it, however many tasks share the file.
+    """
+    if not filesystem.exists(spark, folder):
+        return empty_table(spark, _LINES)
+    lines = spark.read.text(
+        filesystem.literal(folder), pathGlobFilter=pattern, recursiveFileLookup=recursive
+    )
+    # The scan reports a URI, in which a plus sign is not the space that url_decode takes it for.
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    root = filesystem.qualified(spark, folder).partition(":")[2].lstrip("/")
+    relative = F.substr(F.regexp_replace(location, r"\A[^:]+:/+", ""), F.lit(len(root) + 2))
+    order = F.struct(
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return lines.select(
+        relative.alias("file_path"), order.alias("line_order"), F.col("value").alias("line_text")
+    )
+
+
+def stream_lines(spark: SparkSession, folder: str, pattern: str = JSON_LINES_FILES) -> DataFrame:
+    """line_text of the files that land under a folder, as a stream."""
+    lines = spark.readStream.text(
+        filesystem.literal(folder), pathGlobFilter=pattern, recursiveFileLookup=True
+    )
+    return lines.toDF("line_text")
+
+
+def read_latest_json(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
+    """file_path and file_text of the last `limit` JSON files by name. No other file is opened."""
+    latest = list_files(spark, folder, ".json").orderBy(F.desc("file_path")).limit(limit)
+    return with_file_text(latest, folder)
