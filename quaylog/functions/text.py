@@ -25,6 +25,11 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def joined_unambiguously(*texts: Column) -> Column:
+    """Non-null texts as one. Each follows its length, so different texts never join to the same."""
+    return F.concat_ws(":", *(piece for text in texts for piece in (F.octet_length(text), text)))
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text holds nothing but white space."""
     return ~text.rlike(r"(?U)\S")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaylog.functions.filters import Day, equals, has_tag, like_anywhere, within, within_days
-from quaylog.functions.text import SLUG_STYLES, non_empty, or_empty
+from quaylog.functions.text import SLUG_STYLES, joined_unambiguously, non_empty, or_empty
 from quaylog.functions.times import parse_date_and_time, seconds_between
 from quaylog.operators.columns import encode_lists, select_present, with_computed
 from quaylog.operators.merges import first_per_key, last_per_key, look_up
@@ -43,7 +43,7 @@ def is_missed() -> Column:
 def _fingerprint() -> Column:
     opening = F.substring("message", 1, IDENTIFYING_CHARACTERS)
     parts = [F.col("msg_date"), F.col("msg_time"), F.col("sender"), opening]
-    return F.md5(F.to_json(F.array(*map(or_empty, parts))))
+    return F.md5(joined_unambiguously(*map(or_empty, parts)))
 
 
 def message_key() -> Column:

@@ -15,8 +15,10 @@ from quaylog.sinks.parquet import replace_table
 from quaylog.sources.csv_files import read_csv_by_header, read_csv_by_position, read_csv_export
 
 DEFAULT_TRANSFORMS = f"""
-CREATE OR REPLACE VIEW {KPI_VIEW} (date, group_name, logs, sla_breaches) AS
-SELECT CAST(date_gst AS date), group_name, count(*), sum(sla_breaches) FROM sla_log GROUP BY ALL
+CREATE OR REPLACE VIEW {KPI_VIEW} AS
+SELECT to_date(date_gst) AS date, group_name, count(*) AS logs, sum(sla_breaches) AS sla_breaches
+FROM sla_log
+GROUP BY ALL
 """
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"

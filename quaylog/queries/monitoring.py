@@ -1,6 +1,7 @@
 """The health of the system: queues, jobs, arrival delays, traffic and storage."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaylog.operators import access, jobs, log_store, retry_queue
 from quaylog.operators.inventory import rank_files
@@ -28,7 +29,8 @@ def queue_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_append_logs(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
     """The logs in the newest single-log JSON files."""
     folder = unpack_inbox(spark, data_dir, new_folder(spark, "inbox"), "appends")
-    return status.latest_appends(spark, folder, limit)
+    logs = status.latest_appends(spark, folder, limit)
+    return logs.withColumn("file_path", F.concat(F.lit("appends/"), "file_path"))
 
 
 def job_status(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:

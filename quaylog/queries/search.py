@@ -64,7 +64,8 @@ def keyword_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved search's exactly nearest messages by cosine."""
-    return answers.vector_search(*_corpus_and_requests(spark, data_dir), "id")
+    nearest = answers.vector_search(*_corpus_and_requests(spark, data_dir), "id")
+    return nearest.select("query_id", "rank", "row_id", "id", "score")
 
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """Continuous jobs on saved chat batches."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quaylog.functions.times import parse_date
 from quaylog.operators.chat import first_alerts
-from quaylog.operators.chat_kpi import message_counts, sum_sender_counts
+from quaylog.operators.chat_kpi import COUNTS, message_counts, sum_sender_counts
 from quaylog.operators.merges import unknown_keys
 from quaylog.sinks.loads import AppendTable
 from quaylog.streaming.batches import for_each_load
@@ -60,5 +58,9 @@ class LiveWeeklyKpi:
         monday = F.trunc(parse_date(F.col("msg_date")), "week").alias("start_date")
         counts = message_counts(batch, ["group_name", monday, "sender"])
         self._by_sender.append(counts.dropna(subset="start_date"), load)
-        summarize = partial(sum_sender_counts, keys=_WEEK)
-        update_from_tallies(self.table, self._by_sender, summarize, "start_date", load)
+        update_from_tallies(self.table, self._by_sender, _weekly_kpi, "start_date", load)
+
+
+def _weekly_kpi(tallies: DataFrame) -> DataFrame:
+    by_sender = tallies.groupBy(*_WEEK, "sender").agg(*(F.sum(c).alias(c) for c in COUNTS))
+    return sum_sender_counts(by_sender, _WEEK)
