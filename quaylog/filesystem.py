@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a file; None for a folder."""
+    system, located = _locate(spark, path)
+    status = system.getFileStatus(located)
+    return status.getLen() if status.isFile() else None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that it means the same on every machine."""
     system, located = _locate(spark, path)
@@ -52,16 +59,16 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder."""
+    """Give a file or folder a name that is not taken."""
     system, located = _locate(spark, source)
-    if not system.rename(located, _locate(spark, target)[1]):
+    if exists(spark, target) or not system.rename(located, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
 @contextmanager
-def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Make a folder with a new name under `parent`, and remove that folder after the block."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    path = f"{parent}/{prefix}{uuid.uuid4().hex}"
     system, made = _locate(spark, path)
     system.mkdirs(made)
     try:

@@ -1,8 +1,12 @@
 """Strictly typed access to JSON text.
 
-``from_json`` with a plain schema is forgiving: it reads the number 17 as the string "17", takes
-single quotes and ignores whatever follows the first value. Here values are parsed as variants,
-which remember their JSON type, and are converted only if that type is the wanted one.
+``from_json`` with a plain schema is forgiving: it reads the number 17 as the string "17" and takes
+single quotes. Here text is parsed as a variant, which remembers each value's JSON type, and a
+member is converted only if that type is the wanted one.
+
+Spark's parsers also ignore whatever follows the first value. So the text is parsed as the first
+element of an array whose second is a seal, the text's own hash. The seal is found in its place
+only if the text was exactly one value.
 """
 
 from collections.abc import Iterable
@@ -11,46 +15,44 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_VARIANT_TYPES = {
+    "string": ["STRING"],
+    "int": ["BIGINT"],
+    "bigint": ["BIGINT"],
+    "array<string>": ["ARRAY<STRING>", "ARRAY<VOID>"],
+}
 
 
-def _parse_whole(text: Column, data_type: str, closer: str) -> Column:
-    # Between brackets, anything after the value is a syntax error or a second element.
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.from_json(wrapped, f"array<{data_type}>", _STANDARD_JSON)
-    is_closed = F.btrim(text, F.lit(" \t\r\n")).endswith(closer)
-    return F.when((F.size(values) == 1) & is_closed, F.get(values, 0))
+def parse_sealed(text: str, members: Iterable[str]) -> Column:
+    """The column `text` as the variant that the other functions here take as `parsed`."""
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), F.hash(text), F.lit("}]"))
+    # A variant cannot hold a name twice. The slower parser can, and keeps the last value.
+    fields = ", ".join(f"`{name}` variant" for name in [*members, "seal"])
+    with_repeats = F.from_json(sealed, f"array<struct<{fields}>>", _STANDARD_JSON)
+    return F.coalesce(F.try_parse_json(sealed), F.to_variant_object(with_repeats))
 
 
-def json_object(text: Column, members: Iterable[str]) -> Column:
-    """A struct with one variant per named member; null unless the whole text is one object."""
-    fields = ", ".join(f"`{member}` variant" for member in members)
-    return _parse_whole(text, f"struct<{fields}>", "}")
+def is_whole_object(text: str, parsed: str) -> Column:
+    """Whether the text is one JSON object and nothing more. Never null."""
+    is_whole = F.equal_null(F.try_variant_get(parsed, "$[1].seal", "int"), F.hash(text))
+    return is_whole & F.regexp_like(F.substring_index(text, "{", 1), F.lit(r"\A\s*\z"))
 
 
-def json_array(text: Column) -> Column:
-    """A variant; null unless the whole text is one array."""
-    return _parse_whole(text, "variant", "]")
+def member(parsed: str, name: str, data_type: str = "variant") -> Column:
+    """A member as a variant, string, int, bigint or array<string>; null if it is anything else."""
+    converted = F.try_variant_get(parsed, f"$[0].{name}", data_type)
+    if data_type == "variant":
+        return converted
+    is_wanted = F.schema_of_variant(member(parsed, name)).isin(_VARIANT_TYPES[data_type])
+    return F.when(is_wanted, converted)
 
 
-def is_given(value: Column) -> Column:
+def is_given(parsed: str, name: str) -> Column:
     """Whether a member is present and not JSON's null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def as_type(value: Column, data_type: str) -> Column:
-    """The variant as a string, int, bigint or array<string>; null if it is anything else."""
-    json_type = F.schema_of_variant(value)
-    converted = value.try_cast(data_type)
-    if data_type == "string":
-        return F.when(json_type == "STRING", converted)
-    if data_type in ("int", "bigint"):
-        return F.when(json_type == "BIGINT", converted)
-    if data_type == "array<string>":
-        only_strings = json_type.isin("ARRAY<STRING>", "ARRAY<VOID>")
-        return F.when(only_strings & _holds_no_null(converted), converted)
-    raise ValueError(f"no strict JSON conversion to {data_type}")
+    return F.coalesce(F.schema_of_variant(member(parsed, name)), F.lit("VOID")) != "VOID"
 
 
-def _holds_no_null(items: Column) -> Column:
+def unless_any_null(items: str) -> Column:
+    """The array, or null if it holds a null, as the variant type of a list of strings allows."""
     # A search for an absent item answers null exactly if the array holds a null.
-    return F.array_contains(F.array_remove(items, ""), "").isNotNull()
+    return F.nvl2(F.array_contains(F.array_remove(items, ""), ""), items, F.lit(None))

@@ -3,10 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quaylog.functions.json_values import as_type, json_array
-
-_QUOTED_ITEM = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
-_BRACKETED_LIST = rf"(?s)\A\s*\[\s*(?:{_QUOTED_ITEM}\s*(?:,\s*{_QUOTED_ITEM}\s*)*+)?\]\s*\z"
+_DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_SINGLE_QUOTED = _DOUBLE_QUOTED.replace('"', "'")
 _EITHER_QUOTE = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
@@ -21,7 +19,7 @@ def or_no_items(items: Column) -> Column:
 
 def from_json_list(text: Column) -> Column:
     """The items of a JSON array of strings; any other text has none."""
-    return or_no_items(as_type(json_array(text), "array<string>"))
+    return or_no_items(F.when(_is_list(text, _DOUBLE_QUOTED), F.from_json(text, "array<string>")))
 
 
 def from_any_list(text: Column) -> Column:
@@ -29,11 +27,16 @@ def from_any_list(text: Column) -> Column:
 
     Text that is not a well-formed bracketed list, such as one cut off, is split at its commas.
     """
-    quoted = F.when(text.rlike(_BRACKETED_LIST), F.from_json(text, "array<string>", _EITHER_QUOTE))
+    is_bracketed = _is_list(text, f"(?:{_DOUBLE_QUOTED}|{_SINGLE_QUOTED})")
+    quoted = F.when(is_bracketed, F.from_json(text, "array<string>", _EITHER_QUOTE))
     items = F.coalesce(quoted, F.split(text, ","))
     return or_no_items(F.array_remove(F.transform(items, lambda item: F.trim(item)), ""))
 
 
+def _is_list(text: Column, item: str) -> Column:
+    return text.rlike(rf"(?s)\A\s*\[\s*(?:{item}\s*(?:,\s*{item}\s*)*+)?\]\s*\z")
+
+
 def to_json_list(items: Column) -> Column:
     """JSON text; a missing list is ``[]``."""
     return F.to_json(or_no_items(items))

@@ -59,9 +59,12 @@ def words(text: Column) -> Column:
 
 def search_tokens(text: Column) -> Column:
     """Search terms: runs of letters and digits in any script, lower-cased."""
-    # Lower-casing comes second because it can turn one letter into a letter and a mark.
-    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_remove(F.split(F.lower(F.array_join(runs, " ")), " "), "")
+    run = F.lit(r"[\p{L}\p{N}]+")
+    # A dotted capital I is lower-cased to a letter and a mark, which must not end the run.
+    spaced = F.lower(F.array_join(F.regexp_extract_all(text, run, 0), " "))
+    return F.when(text.contains("İ"), F.split(spaced, " ")).otherwise(
+        F.regexp_extract_all(F.lower(text), run, 0)
+    )
 
 
 def dash_slug(name: Column) -> Column:

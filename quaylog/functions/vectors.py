@@ -4,18 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The inner product."""
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
-def cosine(left: Column, right: Column) -> Column:
-    """The cosine of the angle between two vectors; 0 if either is all zeros."""
-    lengths = F.sqrt(dot(left, left)) * F.sqrt(dot(right, right))
-    return F.coalesce(F.try_divide(dot(left, right), lengths), F.lit(0.0))
-
-
 def unit_vector(vector: Column) -> Column:
     """The vector scaled to length 1, as floats; a zero vector stays zero."""
 

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaylog.functions.text import or_empty, search_tokens
+from quaylog.functions.text import or_empty
 
 FEATURES = 1 << 14
 REGULARIZATION = 0.02
@@ -15,8 +15,8 @@ MAX_ITERATIONS = 15
 
 
 def word_cues(text: Column) -> Column:
-    """The text's tokens with every number as 0, so that codes and times are not learned by heart."""
-    return search_tokens(F.regexp_replace(or_empty(text), r"\d+", "0"))
+    """The text's runs of letters. Without digits, codes and times are not learned by heart."""
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}+"), 0)
 
 
 def with_features(rows: DataFrame, cues: Column) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaylog.functions.text import non_empty
 from quaylog.functions.times import parse_second
 from quaylog.operators.columns import with_computed, with_json_members
 
@@ -25,9 +24,9 @@ def client_traffic(lines: DataFrame) -> DataFrame:
     """Requests, and requests without a key, per hour, endpoint and client."""
     members = dict.fromkeys(["timestamp", "client_ip", "method", "url", "api_key"], "string")
     at = parse_second(F.col("timestamp"), allow_fraction=True)
-    records = with_computed(with_json_members(lines, "line_text", members), at=at)
+    records = with_computed(with_json_members(lines, "line_text", members, ["api_key"]), at=at)
     hour = F.concat(F.substring("timestamp", 1, 13), F.lit(":00")).try_cast("timestamp_ntz")
-    has_no_key = non_empty(F.col("api_key")).isNull() & ~F.col("mistyped.api_key")
+    has_no_key = ~F.col("has_api_key") | (F.col("api_key") == "")
     by_client = records.dropna(subset=["at", "method", "url"]).groupBy(
         hour.alias("hour_start"),
         "method",

@@ -1,114 +1,161 @@
-"""Chat KPIs of all groups at once: message counts, top keywords and top senders per period."""
+"""Chat KPIs of all groups at once: message counts, top keywords and top senders per period.
 
-from collections.abc import Sequence
+One scan turns the chat into *tallies*: for each key a row that counts its messages, a row per
+sender and a row per term. Tallies can be added up, across days or micro-batches, and every figure
+of a report is read from them without a join.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaylog.functions.filters import Day, as_date
+from quaylog.functions.lists import or_no_items
 from quaylog.functions.text import keywords, words
 from quaylog.functions.times import parse_date, period_around, period_from
 from quaylog.operators.chat import is_urgent, saved_between
 from quaylog.operators.columns import with_computed
 from quaylog.operators.merges import look_up
 from quaylog.operators.ranking import top_n
+from quaylog.workspace import materialize
+
+Tokenizer = Callable[[Column], Column]
 
 PERIODS = ("weekly", "monthly")
 PERIOD_KEYS = ["period", "start_date", "end_date", "group_name"]
 COUNTS = ["total_messages", "urgent_count", "sla_breach_count"]
 TOP_LIST_LENGTH = 5
 
-
-def message_counts(chat: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Messages, urgent messages and breaches per key."""
-    return chat.groupBy(*keys).agg(
-        F.count("*").alias("total_messages"),
-        F.count_if(is_urgent()).alias("urgent_count"),
-        F.sum(F.coalesce("sla_breach", F.lit(0))).alias("sla_breach_count"),
+# The columns of a tally that follow its keys.
+TALLY = "kind int, item string, mentions bigint, urgent bigint, breaches bigint"
+_MESSAGE, _SENDER, _TERM = range(3)
+
+
+def tally(chat: DataFrame, keys: Sequence[str], tokenizer: Tokenizer | None = keywords) -> DataFrame:
+    """The tallies of chat rows. Without a tokenizer the messages' text is not read."""
+    items = F.array(F.lit(""), "sender")
+    if tokenizer:
+        items = F.concat(items, or_no_items(tokenizer(F.col("message"))))
+    flagged = chat.withColumn("urgent", is_urgent())
+    mentions = flagged.select(*keys, "urgent", "sla_breach", F.posexplode(items).alias("at", "item"))
+    kind = F.least("at", F.lit(_TERM)).alias("kind")
+    return (
+        mentions.where(F.col("item").isNotNull())
+        .groupBy(*keys, kind, "item")
+        .agg(
+            F.count("*").alias("mentions"),
+            F.count_if("urgent").alias("urgent"),
+            F.sum("sla_breach").alias("breaches"),
+        )
     )
 
 
-def top_terms(
-    chat: DataFrame, keys: Sequence[str], terms: Column, n: int = TOP_LIST_LENGTH
-) -> DataFrame:
-    """top_keywords per key: the `n` most frequent elements of the array `terms`."""
-    counts = chat.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term").count()
-    return _top_list(counts, keys, "term", "count", n, "top_keywords")
+def add_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the tallies that have the same keys."""
+    sums = (F.sum(name).alias(name) for name in ("mentions", "urgent", "breaches"))
+    return tallies.groupBy(*keys, "kind", "item").agg(*sums)
 
 
-def sum_sender_counts(
-    by_sender: DataFrame, keys: Sequence[str], n: int = TOP_LIST_LENGTH
-) -> DataFrame:
-    """The three counts and top_senders per key, from `message_counts` per key and sender."""
-    totals = by_sender.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in COUNTS))
-    named = by_sender.where(F.col("sender").isNotNull())
-    senders = _top_list(named, keys, "sender", "total_messages", n, "top_senders")
-    return _attach(totals, senders, keys)
+def summarize(tallies: DataFrame, keys: Sequence[str], n: int = TOP_LIST_LENGTH) -> DataFrame:
+    """The three counts, and the `n` top_keywords and top_senders, of each key."""
+    kind = F.col("kind")
 
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(kind == _MESSAGE, F.col(name))), F.lit(0))
 
-def _top_list(
-    counts: DataFrame, keys: Sequence[str], item: str, count: str, n: int, name: str
-) -> DataFrame:
-    leaders = top_n(counts.select(*keys, item, count), keys, [F.desc(count), item], n)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", item)))[item]
-    return leaders.groupBy(*keys).agg(F.array_join(in_order, ", ").alias(name))
+    def top_list(wanted: int) -> Column:
+        entries = F.collect_list(F.when(kind == wanted, F.struct("rank", "item")))
+        return F.array_join(F.sort_array(entries)["item"], ", ")
+
+    leaders = top_n(tallies, [*keys, "kind"], [F.desc("mentions"), "item"], n)
+    return leaders.groupBy(*keys).agg(
+        total("mentions").alias("total_messages"),
+        total("urgent").alias("urgent_count"),
+        total("breaches").alias("sla_breach_count"),
+        top_list(_TERM).alias("top_keywords"),
+        top_list(_SENDER).alias("top_senders"),
+    )
 
 
-def _attach(totals: DataFrame, top_list: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return totals.join(top_list, list(keys), "left").fillna("", top_list.columns[-1])
+def chat_kpi(
+    chat: DataFrame, keys: Sequence[str], tokenizer: Tokenizer = keywords, n: int = TOP_LIST_LENGTH
+) -> DataFrame:
+    """The three counts, top_keywords and top_senders per key."""
+    return summarize(tally(chat, keys, tokenizer), keys, n)
 
 
-def chat_kpi(chat: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The three counts, top_keywords and top_senders per key. Keys must not be null."""
-    counts = sum_sender_counts(message_counts(chat, [*keys, "sender"]), keys)
-    kpi = _attach(counts, top_terms(chat, keys, keywords(F.col("message"))), keys)
-    return kpi.select(*keys, *COUNTS, "top_keywords", "top_senders")
+def range_kpi(chat: DataFrame, start: Day, end: Day) -> DataFrame:
+    """Every group's chat KPIs over a range of save days; a silent group gets zeros."""
+    active = chat_kpi(saved_between(chat, start, end), ["group_name"])
+    return _zero_when_silent(chat.select("group_name").distinct(), active)
 
 
 def period_kpi(
     chat: DataFrame, periods: Sequence[str], start: Day | None = None, group: str | None = None
 ) -> DataFrame:
-    """Chat KPIs by "weekly" and "monthly" periods of save days.
+    """Chat KPIs by "weekly" and "monthly" periods of save days, for the groups that were active.
 
     With `start`, only the periods from that day on are covered: seven days from any weekday, or
-    the rest of the month.
+    the rest of the month. A group that is named as well gets its rows even if it was silent.
     """
-    if start:
-        bounds = [period_from(F.lit(as_date(start)), period) for period in periods]
-        latest_end = F.array_max(F.array(*(each["end_date"] for each in bounds)))
-        chat = chat.where(F.col("save_date") <= latest_end)
-    else:
-        bounds = [period_around(F.col("save_date"), period) for period in periods]
-    placed = saved_between(chat, start, None, group).select("*", F.inline(F.array(*bounds)))
-    return chat_kpi(placed.where(F.col("save_date") <= F.col("end_date")), PERIOD_KEYS)
-
-
-def range_kpi(chat: DataFrame, start: Day, end: Day) -> DataFrame:
-    """Every group's chat KPIs over a range of save days; a silent group gets zeros."""
-    active = chat_kpi(saved_between(chat, start, end), ["group_name"])
-    every_group = chat.select("group_name").distinct().join(active, "group_name", "left")
-    return every_group.fillna(0).fillna("", ["top_keywords", "top_senders"])
+    saved = saved_between(chat, start, None, group)
+    if not start:
+        return _by_calendar(saved, "save_date", periods, keywords)
+    bounds = F.array(*(period_from(F.lit(as_date(start)), period) for period in periods))
+    in_reach = saved.where(F.col("save_date") <= F.array_max(bounds["end_date"]))
+    placed = in_reach.select("*", F.inline(bounds)).where(F.col("save_date") <= F.col("end_date"))
+    kpi = chat_kpi(placed, PERIOD_KEYS)
+    if not group:
+        return kpi
+    asked = chat.sparkSession.range(1).select(F.inline(bounds), F.lit(group).alias("group_name"))
+    return _zero_when_silent(asked, kpi)
 
 
 def period_kpi_by_message_date(
-    chat: DataFrame, periods: Sequence[str] = PERIODS, as_of: Day | None = None
+    chat: DataFrame,
+    periods: Sequence[str] = PERIODS,
+    as_of: Day | None = None,
+    group: str | None = None,
 ) -> DataFrame:
     """Counts and top words in any script, by the periods in which messages were sent.
 
     With `as_of`, only the periods that hold that day are covered.
     """
-    dated = with_computed(chat, sent_on=parse_date(F.col("msg_date"))).dropna(subset="sent_on")
-    bounds = F.array(*(period_around(F.col("sent_on"), period) for period in periods))
-    placed = dated.withColumn("words", words(F.col("message"))).select("*", F.inline(bounds))
+    wanted = saved_between(chat, None, None, group)
     if as_of:
-        placed = placed.where(F.lit(as_date(as_of)).between(F.col("start_date"), F.col("end_date")))
-    top_words = top_terms(placed, PERIOD_KEYS, F.col("words"))
-    return _attach(message_counts(placed, PERIOD_KEYS), top_words, PERIOD_KEYS)
+        day = F.lit(as_date(as_of))
+        first, last = (F.date_add(day, days).cast("string") for days in (-30, 30))
+        wanted = wanted.where(F.col("msg_date").between(first, last))
+    dated = with_computed(wanted, sent_on=parse_date(F.col("msg_date"))).dropna(subset="sent_on")
+    kpi = _by_calendar(dated, "sent_on", periods, words).drop("top_senders")
+    return kpi.where(day.between(F.col("start_date"), F.col("end_date"))) if as_of else kpi
+
+
+def _by_calendar(chat: DataFrame, day: str, periods: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
+    """Tally each row once, under the stretch of days that lie in the same periods as its own."""
+    starts = F.array(*(period_around(F.col(day), period)["start_date"] for period in periods))
+    stretched = chat.withColumn("stretch", F.array_max(starts))
+    tallies = tally(stretched, ["stretch", "group_name"], tokenizer)
+    bounds = F.inline(F.array(*(period_around(F.col("stretch"), period) for period in periods)))
+    if len(periods) == 1:
+        return summarize(tallies, ["stretch", "group_name"]).select(bounds, "*").drop("stretch")
+    return summarize(add_tallies(tallies.select(bounds, "*"), PERIOD_KEYS), PERIOD_KEYS)
+
+
+def _zero_when_silent(keys: DataFrame, kpi: DataFrame) -> DataFrame:
+    return keys.join(kpi, keys.columns, "left").fillna(0).fillna("", ["top_keywords", "top_senders"])
 
 
 def week_over_week(chat: DataFrame) -> DataFrame:
     """Each group's weekly counts, their change from the week before, and its rank by breaches."""
-    weeks = message_counts(chat, ["group_name", F.trunc("save_date", "week").alias("start_date")])
+    weeks = materialize(
+        chat.groupBy("group_name", F.trunc("save_date", "week").alias("start_date")).agg(
+            F.count("*").alias("total_messages"),
+            F.count_if(is_urgent()).alias("urgent_count"),
+            F.sum(F.coalesce("sla_breach", F.lit(0))).alias("sla_breach_count"),
+        )
+    )
     by_week = Window.partitionBy("group_name").orderBy("start_date")
     follows = F.lag("start_date").over(by_week) == F.date_sub("start_date", 7)
     changes = {

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quaylog.functions.json_values import as_type, is_given, json_object
+from quaylog.functions import json_values
 from quaylog.functions.lists import from_any_list, to_comma_list, to_json_list
 
 LIST_STYLES = {"json": to_json_list, "comma": to_comma_list}
@@ -23,19 +23,29 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(computed)))
 
 
-def with_json_members(rows: DataFrame, text: str, members: Mapping[str, str]) -> DataFrame:
+def with_json_members(
+    rows: DataFrame, text: str, members: Mapping[str, str], flagged: Sequence[str] = ()
+) -> DataFrame:
     """Add the members of the JSON object in column `text`; `members` maps names to Spark types.
 
-    A member that is absent or of another JSON type is null. Two more columns tell why:
-    is_object, whether the whole text is one object, and mistyped, a struct of one flag per member.
+    A member that is absent or of another JSON type is null, and all are unless is_object, which
+    tells whether the whole text is one object. For each member in `flagged`, has_<name> tells
+    whether it has a value of any type.
     """
-    parsed = with_computed(rows, _object=json_object(F.col(text), members))
-    values = {name: F.col("_object")[name] for name in members}
-    typed = {name: as_type(values[name], data_type) for name, data_type in members.items()}
-    flags = [(is_given(values[name]) & typed[name].isNull()).alias(name) for name in members]
-    return parsed.withColumns(
-        {"is_object": F.col("_object").isNotNull(), "mistyped": F.struct(*flags), **typed}
-    ).drop("_object")
+    parsed = with_computed(rows, _json=json_values.parse_sealed(text, members))
+    checked = with_computed(parsed, is_object=json_values.is_whole_object(text, "_json"))
+    objects = checked.withColumn("_json", F.when(F.col("is_object"), F.col("_json")))
+    typed = {name: json_values.member("_json", name, kind) for name, kind in members.items()}
+    flags = {f"has_{name}": json_values.is_given("_json", name) for name in flagged}
+    lists = [name for name, kind in members.items() if kind == "array<string>"]
+    only_strings = {name: json_values.unless_any_null(name) for name in lists}
+    return objects.withColumns({**typed, **flags}).withColumns(only_strings).drop("_json")
+
+
+def with_json_member(rows: DataFrame, text: str, member: str, kind: str, name: str) -> DataFrame:
+    """Add one member of the JSON object in column `text`, as the column `name`."""
+    parsed = with_json_members(rows, text, {member: kind})
+    return parsed.select(*rows.columns, F.col(member).alias(name))
 
 
 def decode_lists(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaylog.functions.json_values import as_type, json_object
 from quaylog.functions.times import parse_iso, seconds_between
+from quaylog.operators.columns import with_json_member
 
 TIMES = ["queued_at", "started_at", "finished_at"]
 
@@ -34,11 +34,9 @@ def fold_events(events: DataFrame, job_id: str | None = None) -> DataFrame:
         F.max_by("result_summary", "seq").alias("result_summary"),
         F.max_by("error", "seq").alias("error"),
     )
-    return jobs.withColumn("message", F.coalesce(_message("error"), _message("result_summary")))
-
-
-def _message(outcome: str) -> Column:
-    return as_type(json_object(F.col(outcome), ["message"])["message"], "string")
+    told = with_json_member(jobs, "error", "message", "string", "failure")
+    told = with_json_member(told, "result_summary", "message", "string", "success")
+    return told.select(*jobs.columns, F.coalesce("failure", "success").alias("message"))
 
 
 def daily_run_times(events: DataFrame) -> DataFrame:

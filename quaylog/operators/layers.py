@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaylog.functions.json_values import as_type, json_object
 from quaylog.functions.text import is_blank, parse_integer
 from quaylog.functions.times import parse_minute, parse_utc, utc_instant, utc_text, utc_to_local
 from quaylog.operators.columns import decode_lists, with_computed, with_json_members
@@ -56,18 +55,12 @@ def landable_requests(requests: DataFrame) -> DataFrame:
 
     Bronze keeps what was sent, so the other fields stay variants of whatever type they came in.
     """
-    fields = [*BODY_FIELDS, "signature"]
-    parsed = with_computed(requests, body=json_object(F.col("raw_body"), fields))
-    values = {name: F.col("body")[name] for name in fields}
-    for name in ("date_gst", "group_name", "summary"):
-        values[name] = as_type(values[name], "string")
-    records = parsed.select(
-        *(value.alias(name) for name, value in values.items()),
-        "seq",
-        utc_text(F.col("received_at")).alias("created_at"),
-    )
-    dated = records.where(parse_minute(F.col("date_gst")).isNotNull())
-    return dated.dropna(subset=["group_name", "summary"])
+    fields = dict.fromkeys([*BODY_FIELDS, "signature"], "variant")
+    fields.update(date_gst="string", group_name="string", summary="string")
+    records = with_json_members(requests, "raw_body", fields)
+    dated = with_computed(records, event_time=parse_minute(F.col("date_gst")))
+    landable = dated.dropna(subset=["event_time", "group_name", "summary"])
+    return landable.select(*fields, "seq", utc_text(F.col("received_at")).alias("created_at"))
 
 
 def check_bronze(lines: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ BODY_FIELDS = {
     "sla_breaches": "bigint",
     "attachments": "array<string>",
 }
+OPTIONAL_FIELDS = ["request_id", "top_keywords", "sla_breaches", "attachments"]
 MAX_GROUP_NAME_LENGTH = 200
 MAX_SUMMARY_LENGTH = 5000
 
@@ -30,7 +31,7 @@ def validate_requests(
     requests: DataFrame, allow_negative: bool = False, max_keyword_length: int | None = None
 ) -> DataFrame:
     """Add the body's typed fields, errors (every faulty field, or "body") and is_valid."""
-    faults = {name: F.col("mistyped")[name] for name in BODY_FIELDS}
+    faults = {name: F.isnull(name) & F.col(f"has_{name}") for name in BODY_FIELDS}
     faults["date_gst"] = parse_minute(F.col("date_gst")).isNull()
     faults["group_name"] = _missing_or_longer("group_name", MAX_GROUP_NAME_LENGTH)
     faults["summary"] = _missing_or_longer("summary", MAX_SUMMARY_LENGTH)
@@ -42,9 +43,10 @@ def validate_requests(
 
     named = F.array(*(F.when(fault, name).otherwise("") for name, fault in faults.items()))
     errors = F.when(F.col("is_object"), F.array_remove(named, "")).otherwise(F.lit(["body"]))
-    parsed = with_json_members(requests, "raw_body", BODY_FIELDS)
-    checked = with_computed(parsed, errors=errors).drop("is_object", "mistyped")
-    return checked.withColumn("is_valid", F.size("errors") == 0)
+    parsed = with_json_members(requests, "raw_body", BODY_FIELDS, flagged=OPTIONAL_FIELDS)
+    is_valid = (F.size("errors") == 0).alias("is_valid")
+    checked = with_computed(parsed, errors=errors)
+    return checked.select(*requests.columns, *BODY_FIELDS, "errors", is_valid)
 
 
 def _missing_or_longer(name: str, limit: int) -> Column:

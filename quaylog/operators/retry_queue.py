@@ -29,7 +29,7 @@ _TIMES = ["next_try_at_gst", "enqueued_at_gst"]
 
 def _entries(lines: DataFrame) -> DataFrame:
     filled = lines.where(~is_blank(F.col("line_text")))
-    return with_json_members(filled, "line_text", ENTRY_FIELDS).drop("line_text", "mistyped")
+    return with_json_members(filled, "line_text", ENTRY_FIELDS).drop("line_text")
 
 
 def status_counts(lines: DataFrame) -> DataFrame:

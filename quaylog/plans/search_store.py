@@ -9,7 +9,7 @@ from quaylog.operators.ranking import number_rows
 from quaylog.schemas import column_names
 from quaylog.search.answers import Corpus
 from quaylog.search.encoders import Encoder, hashed_words
-from quaylog.search.keywords import POSTINGS, indexed_places, postings, term_places
+from quaylog.search.keywords import POSTINGS, postings
 from quaylog.session import run_together
 from quaylog.sinks.loads import AppendTable
 from quaylog.sources.json_files import read_lines
@@ -82,10 +82,8 @@ class SearchStore:
 
     def corpus(self) -> Corpus:
         """The store, ready to be searched. Without a keyword index the bodies are scanned."""
-        messages = self.messages.read()
-        has_index = self.postings.exists()
-        places = indexed_places(self.postings.read()) if has_index else term_places(messages)
-        return Corpus(messages, self.vectors.read(), places)
+        index = self.postings.read() if self.postings.exists() else None
+        return Corpus(self.messages.read(), self.vectors.read(), index)
 
 
 def encode_requests(requests: DataFrame, encoder: Encoder = hashed_words) -> DataFrame:

@@ -27,7 +27,7 @@ def save_chat_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its phone numbers and e-mail addresses hidden."""
-    rows = read_table(spark, data_dir, "chat_log")
+    rows = read_table(spark, data_dir, "chat_log", spread=True)
     masked = rows.withColumn("masked", mask_contacts(F.col("message")))
     changed = ~F.col("masked").eqNullSafe(F.col("message"))
     return masked.select("seq", "masked", changed.alias("changed"))
@@ -35,7 +35,7 @@ def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_chat_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each message, however many batches it was saved in."""
-    rows = read_table(spark, data_dir, "chat_log").drop("save_period", "sender_role", "attachments")
+    rows = read_table(spark, data_dir, "chat_log", spread=True).drop("save_period", "sender_role", "attachments")
     return chat.latest_versions(rows).drop("save_date")
 
 
@@ -87,7 +87,7 @@ def predict_sla_breach(
 ) -> DataFrame:
     """The risk of a breach for messages saved from a day on, learned from those before."""
     root = new_folder(spark, "breach-model")
-    earlier, later = _split(read_table(spark, data_dir, "chat_log"), score_from)
+    earlier, later = _split(read_table(spark, data_dir, "chat_log", spread=True), score_from)
     breach_risk.train_breach_model(earlier, root)
     risks = breach_risk.with_breach_risk(later, root).select("seq", "risk", "sla_breach")
     scored = replace_table(risks, f"{root}/risks")
@@ -100,7 +100,7 @@ def suggest_message_tags(
 ) -> DataFrame:
     """How likely each briefing tag is for messages saved from a day on, learned from those before."""
     root = new_folder(spark, "tag-models")
-    earlier, later = _split(read_table(spark, data_dir, "chat_log"), score_from)
+    earlier, later = _split(read_table(spark, data_dir, "chat_log", spread=True), score_from)
     tags.train_tag_models(earlier, root)
     return tags.tag_probabilities(later, root)
 

@@ -120,7 +120,7 @@ def export_log_rows_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily KPI current as bronze lines land, late ones included; returns the table."""
     live = LiveDailyKpi(spark, new_folder(spark, "live-kpi"))
-    replay(read_table(spark, data_dir, "bronze_lines"), "seq", live.follow, as_lines=True)
+    replay(read_table(spark, data_dir, "bronze_lines", spread=True), "seq", live.follow, as_lines=True)
     return live.table.read()
 
 
@@ -136,4 +136,4 @@ def _sla(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_logs(read_table(spark, data_dir, "bronze_lines"))
+    return silver_logs(read_table(spark, data_dir, "bronze_lines", spread=True))

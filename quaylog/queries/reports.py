@@ -29,7 +29,7 @@ def weekly_reports(
     spark: SparkSession, data_dir: str, week_start: str | None = None, group: str | None = None
 ) -> DataFrame:
     """Record every group's weekly chat KPIs in the history, and write the Markdown reports."""
-    chat, root = read_table(spark, data_dir, "chat_log"), new_folder(spark, "reports")
+    chat, root = read_table(spark, data_dir, "chat_log", spread=True), new_folder(spark, "reports")
     return reports.write_period_reports(chat, root, "weekly", week_start, group)
 
 
@@ -37,20 +37,20 @@ def monthly_reports(
     spark: SparkSession, data_dir: str, month_start: str | None = None, group: str | None = None
 ) -> DataFrame:
     """Record every group's monthly chat KPIs in the history, and write the Markdown reports."""
-    chat, root = read_table(spark, data_dir, "chat_log"), new_folder(spark, "reports")
+    chat, root = read_table(spark, data_dir, "chat_log", spread=True), new_folder(spark, "reports")
     return reports.write_period_reports(chat, root, "monthly", month_start, group)
 
 
 def period_reports_by_message_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly reports by the day messages were sent, with top words in any script."""
     root = new_folder(spark, "reports")
-    kpi = chat_kpi.period_kpi_by_message_date(read_table(spark, data_dir, "chat_log"))
+    kpi = chat_kpi.period_kpi_by_message_date(read_table(spark, data_dir, "chat_log", spread=True))
     return reports.write_markdown_reports(replace_table(kpi, f"{root}/kpi"), root).drop("document")
 
 
 def period_reports_pdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every group's weekly and monthly reports as A4 PDF files, and list the files."""
-    chat = read_table(spark, data_dir, "chat_log")
+    chat = read_table(spark, data_dir, "chat_log", spread=True)
     return reports.write_pdf_reports(chat, new_folder(spark, "reports"))
 
 
@@ -77,10 +77,10 @@ def weekly_chat_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct keywords and senders per group, week and month, from stored daily sketches."""
-    daily = sketches.daily_sketches(read_table(spark, data_dir, "chat_log"))
+    daily = sketches.daily_sketches(read_table(spark, data_dir, "chat_log", spread=True))
     return sketches.distinct_counts(replace_table(daily, new_folder(spark, "daily-sketches")))
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's most frequent keywords over all groups, found in bounded memory."""
-    return sketches.frequent_keywords(read_table(spark, data_dir, "chat_log"))
+    return sketches.frequent_keywords(read_table(spark, data_dir, "chat_log", spread=True))

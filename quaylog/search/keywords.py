@@ -1,113 +1,195 @@
-"""Whole-token search over the places where terms stand.
+"""Whole-token search, through the message bodies or through an index of their terms.
 
 A request's q holds alternatives joined by OR. An alternative needs all of its terms, each a word,
 a prefix* or a "phrase"; a term after NOT must be absent. A word with punctuation inside, such as
 ZK-35, is the phrase of its tokens.
+
+Either way requests meet messages by an equi-join on words, so the work follows the number of
+shared words and not the number of requests times the number of messages.
 """
 
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaylog.functions.text import non_empty, search_tokens
-from quaylog.operators.ranking import top_n
-from quaylog.workspace import broadcast_if_small
+from quaylog.operators.columns import with_computed
+from quaylog.workspace import MAX_BROADCAST_BYTES, broadcast_if_small, fits, materialize
 
 POSTINGS = "term string, row_id bigint, group_name string, positions array<int>"
 
-HITS_PER_REQUEST = 500
-
 # Up to so many words and prefixes are pushed into the scan of the index as a filter.
 _MAX_PUSHED_WORDS, _MAX_PUSHED_PREFIXES = 2000, 50
 
-# A term that every body has. It is what an alternative made only of NOT terms requires.
+# A word that every body has. It is what an alternative made only of NOT terms requires.
 _ANY_BODY = ""
 
 
-def term_places(messages: DataFrame) -> DataFrame:
-    """term, row_id, group_name and position (from 0) of every token of every body."""
-    tokens = F.posexplode(search_tokens(F.col("body"))).alias("position", "term")
-    return messages.select("row_id", "group_name", tokens)
-
-
 def postings(messages: DataFrame) -> DataFrame:
     """The keyword index, sorted by term: for each term and message, the term's positions."""
-    ranges = term_places(messages).repartitionByRange("term", "row_id")
+    ranges = _term_places(messages).repartitionByRange("term", "row_id")
     places = ranges.groupBy("term", "row_id", "group_name")
     lists = places.agg(F.sort_array(F.collect_list("position")).alias("positions"))
     return lists.sortWithinPartitions("term", "row_id")
 
 
-def indexed_places(index: DataFrame) -> DataFrame:
-    """`term_places` as read from stored `postings`."""
-    return index.select("row_id", "group_name", F.explode("positions").alias("position"), "term")
+def matches_in_bodies(
+    messages: DataFrame, requests: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """query_id and the columns of every message that matches a request's q and group_name.
+
+    Requests that are small enough are broadcast, and then no message is shuffled: each is checked
+    where it lies, against the alternatives whose anchor word it has.
+    """
+    alternatives = materialize(_alternatives(requests))
+    if not fits(alternatives, max_broadcast_bytes):
+        found = _matches_by_position(messages, _term_places(messages), alternatives)
+        return found.join(messages, "row_id").select("query_id", *messages.columns)
+
+    anchored = alternatives.select("*", F.inline(F.array(_anchor(F.col("terms")))))
+    shortest = _shortest_prefix(anchored)
+    bodies = messages.where(F.col("body").isNotNull())
+    tokenized = with_computed(bodies, tokens=search_tokens(F.col("body")))
+    keys = [F.lit([_ANY_BODY]), F.col("tokens")]
+    if shortest:
+        keys.append(F.transform("tokens", lambda token: _opening(token, shortest)))
+    spaced = F.concat_ws(" ", F.lit(""), "tokens", F.lit(""))
+    keyed = tokenized.withColumns({"spaced": spaced, "keys": F.array_distinct(F.concat(*keys))})
+    pairs = keyed.withColumn("key", F.explode_outer("keys")).join(
+        F.broadcast(anchored.withColumn("key", _key_of_word(shortest))), "key"
+    )
 
+    def holds(terms: Column) -> Column:
+        return F.forall(terms, lambda term: F.contains("spaced", term.needle) != term.negated)
 
-def all_matches(messages: DataFrame, places: DataFrame, requests: DataFrame) -> DataFrame:
-    """query_id and row_id of every message that matches a request's q and group_name."""
-    words = broadcast_if_small(_request_words(requests))
-    bodies = messages.where(F.col("body").isNotNull()).select("row_id", "group_name")
-    places = places.unionByName(bodies.withColumns({"position": F.lit(0), "term": F.lit(_ANY_BODY)}))
-    found = _find_words(places.where(_could_match(words)), words)
+    # A message that meets several alternatives counts for the first of them.
+    is_match = _is_in_group() & holds(F.col("terms")) & ~F.exists("earlier", holds)
+    return pairs.where(is_match).select("query_id", *messages.columns)
 
-    # One shuffle by message serves all three groupings, and a frequent term cannot skew it.
-    alternative = ["row_id", "query_id", "alternative", "required"]
-    start = (F.col("position") - F.col("offset")).alias("start")
-    by_message = found.select(*alternative, "place", "negated", "length", start).repartition("row_id")
-    terms = by_message.groupBy(*by_message.columns).count().where(F.col("count") == F.col("length"))
-    present = terms.groupBy(*alternative).agg(
-        F.count_distinct("place").alias("terms"), F.some("negated").alias("excluded")
-    )
-    satisfied = present.where((F.col("terms") == F.col("required")) & ~F.col("excluded"))
-    return satisfied.select("query_id", "row_id").distinct()
 
+def matches_in_index(messages: DataFrame, index: DataFrame, requests: DataFrame) -> DataFrame:
+    """query_id and row_id of the same matches, found in `postings` without reading any body."""
+    places = index.select("row_id", "group_name", F.explode("positions").alias("position"), "term")
+    return _matches_by_position(messages, places, _alternatives(requests))
+
+
+def _alternatives(requests: DataFrame) -> DataFrame:
+    """query_id, wanted_group, alternative, its terms, and the terms of the earlier alternatives.
+
+    A term's needle is how it looks in a text of tokens that each stand between spaces.
+    """
 
-def first_matches(matches: DataFrame, limit: int = HITS_PER_REQUEST) -> DataFrame:
-    """The `limit` matches of each request that have the lowest row_ids."""
-    return top_n(matches, ["query_id"], ["row_id"], limit).drop("rank")
+    def term(piece: Column, place: Column) -> Column:
+        before = F.slice("pieces", F.lit(1), place)
+        tokens = F.when(~piece.isin("OR", "NOT"), search_tokens(piece))
+        ending = F.when(~piece.endswith("*"), "")
+        return F.struct(
+            (place - F.size(F.array_remove(before, "OR"))).alias("ors_before"),
+            F.get("pieces", place - 1).eqNullSafe("NOT").alias("negated"),
+            tokens.alias("tokens"),
+            F.concat_ws(" ", F.lit(""), tokens, ending).alias("needle"),
+        )
 
+    def terms_after(ors: Column) -> Column:
+        return F.filter("terms", lambda each: each.ors_before == ors)
 
-def _request_words(requests: DataFrame) -> DataFrame:
-    """A row per word of each term: its term's place in q, and its offset within the term."""
     pieces = F.regexp_extract_all("q", F.lit(r'(?U)"[^"]*"\*?|[^\s"]+'), 0)
-    spelled = requests.select(
+    terms = F.filter(F.transform("pieces", term), lambda each: F.array_size(each.tokens) > 0)
+    grouped = F.transform(F.array_distinct("terms.ors_before"), terms_after)
+    parsed = requests.withColumn("pieces", pieces).withColumn("terms", terms)
+    split = with_computed(parsed, grouped=grouped).select(
         "query_id",
         non_empty(F.col("group_name")).alias("wanted_group"),
-        pieces.alias("pieces"),
-        F.posexplode(pieces).alias("place", "piece"),
+        "grouped",
+        F.posexplode("grouped").alias("alternative", "terms"),
     )
-    earlier = F.slice("pieces", F.lit(1), F.col("place"))
-    terms = spelled.where(~F.col("piece").isin("OR", "NOT")).select(
-        "query_id",
-        "wanted_group",
-        (F.col("place") - F.size(F.array_remove(earlier, "OR"))).alias("alternative"),
-        "place",
-        F.get("pieces", F.col("place") - 1).eqNullSafe("NOT").alias("negated"),
-        F.col("piece").endswith("*").alias("open_ended"),
-        search_tokens(F.col("piece")).alias("tokens"),
+    earlier = F.slice("grouped", F.lit(1), F.col("alternative"))
+    return split.withColumn("earlier", earlier).drop("grouped")
+
+
+def _words(terms: Column) -> Column:
+    """Each token of the terms: its term's place, negated and length, its offset, and is_prefix."""
+
+    def words_of(term: Column, place: Column) -> Column:
+        length = F.size(term.tokens)
+        return F.transform(
+            term.tokens,
+            lambda word, offset: F.struct(
+                place.alias("place"),
+                term.negated.alias("negated"),
+                length.alias("length"),
+                offset.alias("offset"),
+                word.alias("word"),
+                ((offset == length - 1) & ~term.needle.endswith(" ")).alias("is_prefix"),
+            ),
+        )
+
+    any_body = F.named_struct(
+        *map(F.lit, ["ors_before", 0, "negated", False, "tokens", [_ANY_BODY], "needle", " "])
     )
-    alternative = Window.partitionBy("query_id", "alternative")
-    required = F.count_if(~F.col("negated")).over(alternative)
-    terms = terms.where(F.size("tokens") > 0).withColumns(
-        {
-            "required": F.greatest(required, F.lit(1)),
-            "needs_any_body": (required == 0) & (F.col("place") == F.min("place").over(alternative)),
-        }
+    requires_nothing = F.array_min(terms.negated)
+    completed = F.when(requires_nothing, F.array_append(terms, any_body)).otherwise(terms)
+    return F.flatten(F.transform(completed, words_of))
+
+
+def _anchor(terms: Column) -> Column:
+    """The required word that is likely the rarest, which is taken to be the longest."""
+    required = F.filter(_words(terms), lambda each: ~each.negated)
+    sized = F.transform(required, lambda each: F.struct(F.length(each.word), each.alias("word")))
+    return F.array_max(sized)["word"]
+
+
+def _shortest_prefix(words: DataFrame) -> int:
+    return words.where("is_prefix").agg(F.min(F.length("word"))).first()[0] or 0
+
+
+def _opening(word: Column | str, length: int) -> Column:
+    return F.concat(F.substring(word, 1, length), F.lit("*"))
+
+
+def _key_of_word(shortest_prefix: int) -> Column:
+    """Whole words are joined by themselves, prefixes by as much as the shortest of them has."""
+    return F.when(F.col("is_prefix"), _opening("word", shortest_prefix)).otherwise(F.col("word"))
+
+
+def _is_in_group() -> Column:
+    return F.col("wanted_group").isNull() | (F.col("wanted_group") == F.col("group_name"))
+
+
+def _term_places(messages: DataFrame) -> DataFrame:
+    tokens = F.posexplode(search_tokens(F.col("body"))).alias("position", "term")
+    return messages.select("row_id", "group_name", tokens)
+
+
+def _matches_by_position(
+    messages: DataFrame, places: DataFrame, alternatives: DataFrame
+) -> DataFrame:
+    """Join every word to the places where it stands, and count which terms are complete."""
+    required = F.greatest(F.size(F.array_remove("terms.negated", True)), F.lit(1)).alias("required")
+    spelled = F.inline(_words(F.col("terms")))
+    words = alternatives.select("query_id", "wanted_group", "alternative", required, spelled)
+    words = broadcast_if_small(words)
+    bodies = messages.where(F.col("body").isNotNull()).select("row_id", "group_name")
+    any_body = bodies.withColumns({"position": F.lit(0), "term": F.lit(_ANY_BODY)})
+    places = places.unionByName(any_body).where(_could_match(words))
+
+    shortest = _shortest_prefix(words)
+    keyed = places.withColumn("key", F.explode(F.array("term", _opening("term", shortest))))
+    joined = keyed.join(words.withColumn("key", _key_of_word(shortest)), "key")
+    found = joined.where(F.startswith("term", "word") & _is_in_group())
+
+    # One shuffle by message serves all three groupings, and a frequent term cannot skew it.
+    alternative = ["row_id", "query_id", "alternative", "required"]
+    start = (F.col("position") - F.col("offset")).alias("start")
+    starts = found.select(*alternative, "place", "negated", "length", start).repartition("row_id")
+    terms = starts.groupBy(*starts.columns).count().where(F.col("count") == F.col("length"))
+    present = terms.groupBy(*alternative).agg(
+        F.count_distinct("place").alias("terms"), F.some("negated").alias("excluded")
     )
-    any_body = {
-        "place": F.lit(-1),
-        "negated": F.lit(False),
-        "open_ended": F.lit(False),
-        "tokens": F.lit([_ANY_BODY]),
-    }
-    terms = terms.unionByName(terms.where("needs_any_body").withColumns(any_body))
-    words = terms.select("*", F.posexplode("tokens").alias("offset", "word"))
-    length = F.size("tokens")
-    is_prefix = F.col("open_ended") & (F.col("offset") == length - 1)
-    described = words.withColumns({"length": length, "is_prefix": is_prefix})
-    return described.drop("tokens", "open_ended", "needs_any_body")
+    satisfied = present.where((F.col("terms") == F.col("required")) & ~F.col("excluded"))
+    return satisfied.select("query_id", "row_id").distinct()
 
 
 def _could_match(words: DataFrame) -> Column:
@@ -118,17 +200,3 @@ def _could_match(words: DataFrame) -> Column:
         return F.lit(True)
     term = F.col("term")
     return reduce(or_, map(term.startswith, prefixes), term.isin([word for word, _ in wanted]))
-
-
-def _find_words(places: DataFrame, words: DataFrame) -> DataFrame:
-    """Equi-join places to words: whole words by the term, prefixes by its opening characters."""
-    shortest_prefix = words.where("is_prefix").select(F.min(F.length("word"))).scalar()
-
-    def opening(name: str) -> Column:
-        return F.concat(F.substr(name, F.lit(1), shortest_prefix), F.lit("*"))
-
-    keyed_places = places.withColumn("key", F.explode(F.array("term", opening("term"))))
-    key = F.when(F.col("is_prefix"), opening("word")).otherwise(F.col("word"))
-    joined = keyed_places.join(words.withColumn("key", key), "key")
-    in_group = F.col("wanted_group").isNull() | (F.col("wanted_group") == F.col("group_name"))
-    return joined.where(F.startswith("term", "word") & in_group)

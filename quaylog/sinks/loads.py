@@ -50,6 +50,19 @@ def write_load(spark: SparkSession, root: str, load: str, write: Callable[[str],
         filesystem.touch(spark, f"{folder}/{_MARKER}")
 
 
+def stage_load(spark: SparkSession, root: str, load: str, write: Callable[[str], None]) -> None:
+    """Like `write_load`, but `write` fills a hidden folder, which is renamed once it is complete.
+
+    This is for trees that are also read by those who know nothing of markers.
+    """
+    folder = load_folder(root, load)
+    if not filesystem.exists(spark, f"{folder}/{_MARKER}"):
+        with filesystem.own_folder(spark, root, "_staging-") as staging:
+            write(staging)
+            filesystem.touch(spark, f"{staging}/{_MARKER}")
+            filesystem.move(spark, staging, folder)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A Parquet table that grows by loads."""

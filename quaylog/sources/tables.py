@@ -12,6 +12,9 @@ from quaylog import filesystem, schemas
 
 log = logging.getLogger(__name__)
 
+_WORTH_SPREADING_BYTES = 512 << 10
+_BYTES_PER_BUSY_CORE = 1536 << 10
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
@@ -23,10 +26,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the store's tables."""
-    path = filesystem.literal(table_path(data_dir, name))
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One of the store's tables.
+
+    Spark reads a file of a few megabytes in one or two tasks, however costly its rows are to
+    parse. With `spread`, such a file is dealt out to all cores; larger tables are never shuffled.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(filesystem.literal(path))
+    size = filesystem.file_size(spark, path) if spread else None
+    cores = spark.sparkContext.defaultParallelism
+    if size and _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_BUSY_CORE:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:

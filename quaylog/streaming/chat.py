@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quaylog.functions.times import parse_date
 from quaylog.operators.chat import first_alerts
-from quaylog.operators.chat_kpi import COUNTS, message_counts, sum_sender_counts
+from quaylog.operators.chat_kpi import TALLY, add_tallies, summarize, tally
 from quaylog.operators.merges import unknown_keys
 from quaylog.sinks.loads import AppendTable
 from quaylog.streaming.batches import for_each_load
@@ -17,9 +17,8 @@ _ALERTS = """
     message_key string, seq bigint, group_name string, msg_date string, msg_time string,
     sender string, message string, is_urgent boolean, is_missed boolean"""
 _WEEK = ["group_name", "start_date"]
-_WEEK_COUNTS = """
-    group_name string, start_date date, total_messages bigint, urgent_count bigint,
-    sla_breach_count bigint"""
+_WEEK_KEYS = "group_name string, start_date date"
+_WEEK_KPI = "total_messages bigint, urgent_count bigint, sla_breach_count bigint, top_senders string"
 
 
 class Alerts:
@@ -47,20 +46,18 @@ class LiveWeeklyKpi:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.table = LiveTable(spark, f"{root}/weeks", f"{_WEEK_COUNTS}, top_senders string", _WEEK)
-        self._by_sender = AppendTable(spark, f"{root}/senders", f"{_WEEK_COUNTS}, sender string")
+        self.table = LiveTable(spark, f"{root}/weeks", f"{_WEEK_KEYS}, {_WEEK_KPI}", _WEEK)
+        self._tallies = AppendTable(spark, f"{root}/tallies", f"{_WEEK_KEYS}, {TALLY}")
 
     def follow(self, chat: DataFrame) -> DataStreamWriter:
         """Update the weeks that each batch has messages for."""
         return for_each_load(chat, self.root, self._count)
 
     def _count(self, batch: DataFrame, load: str) -> None:
-        monday = F.trunc(parse_date(F.col("msg_date")), "week").alias("start_date")
-        counts = message_counts(batch, ["group_name", monday, "sender"])
-        self._by_sender.append(counts.dropna(subset="start_date"), load)
-        update_from_tallies(self.table, self._by_sender, _weekly_kpi, "start_date", load)
+        dated = batch.withColumn("start_date", F.trunc(parse_date(F.col("msg_date")), "week"))
+        self._tallies.append(tally(dated.dropna(subset="start_date"), _WEEK, tokenizer=None), load)
+        update_from_tallies(self.table, self._tallies, _weekly_kpi, "start_date", load)
 
 
 def _weekly_kpi(tallies: DataFrame) -> DataFrame:
-    by_sender = tallies.groupBy(*_WEEK, "sender").agg(*(F.sum(c).alias(c) for c in COUNTS))
-    return sum_sender_counts(by_sender, _WEEK)
+    return summarize(add_tallies(tallies, _WEEK), _WEEK).drop("top_keywords")

@@ -37,6 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether the rows, written out as JSON, take at most `max_bytes`."""
+    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Materialize one side of a join, and have it broadcast if its measured size allows.
 
@@ -44,8 +50,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     other. A side that is too large is joined by a shuffle, whose skew Spark splits at run time.
     """
     stored = materialize(rows)
-    size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+    return F.broadcast(stored) if fits(stored, max_bytes) else stored
 
 
 @contextmanager
