@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quaylog.functions.text import or_empty
 from quaylog.models import classifier
-from quaylog.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -16,7 +15,7 @@ def _is_breach() -> Column:
     return F.col("sla_breach") > 0
 
 
-def _with_features(chat: DataFrame) -> DataFrame:
+def _cues() -> Column:
     facts = {
         "tags": F.col("tags"),
         "group": F.col("group_name"),
@@ -24,27 +23,26 @@ def _with_features(chat: DataFrame) -> DataFrame:
         "hour": F.substring("msg_time", 1, 2),
     }
     named = [F.concat(F.lit(f"{name}="), or_empty(value)) for name, value in facts.items()]
-    cues = F.concat(classifier.word_cues(F.col("message")), F.array(*named))
-    return classifier.with_features(chat, cues)
+    return F.concat(classifier.word_cues(F.col("message")), F.array(*named))
 
 
 def train_breach_model(chat: DataFrame, root: str) -> None:
     """Learn from the rows whose sla_breach is known, and save the model under `root`."""
-    known = _with_features(chat.where(F.col("sla_breach").isNotNull()))
-    with cached(known.select("features", "sla_breach")) as examples:
-        classifier.train(examples, _is_breach(), f"{root}/model")
+    known = chat.where(F.col("sla_breach").isNotNull())
+    model = classifier.train(known, _cues(), {"risk": _is_breach()})
+    model.save(chat.sparkSession, f"{root}/model")
 
 
 def with_breach_risk(chat: DataFrame, root: str) -> DataFrame:
     """Add risk, from the saved model. The rows' own sla_breach plays no part."""
-    model = classifier.load(f"{root}/model")
-    return classifier.with_probability(_with_features(chat), model, "risk").drop("features")
+    return classifier.load(chat.sparkSession, f"{root}/model").with_probabilities(chat, _cues())
 
 
-def report_accuracy(scored: DataFrame, root: str) -> float:
+def report_accuracy(scored: DataFrame, root: str) -> float | None:
     """The area under the ROC curve on scored rows, also logged and written beside the model."""
     area = classifier.area_under_roc(scored, "risk", _is_breach())
-    log.info("area under the ROC curve of the breach model: %.4f", area)
-    report = scored.sparkSession.range(0, 1, 1, 1).select(F.lit(area).alias("area_under_roc"))
+    log.info("area under the ROC curve of the breach model: %s", area)
+    figure = F.lit(area).cast("double").alias("area_under_roc")
+    report = scored.sparkSession.range(0, 1, 1, 1).select(figure)
     report.write.json(f"{root}/accuracy", mode="overwrite")
     return area

@@ -1,51 +1,155 @@
-"""Logistic regression on hashed cues: the words of a message and other short facts about it."""
+"""A calibrated naive Bayes classifier over cues: a message's words and short facts about it.
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+Training takes two scans, for any number of labels, and keeps no copy of the rows. The first counts
+how often each cue goes with each label, which gives the cue its weight of evidence. The second
+counts how often rows with a given sum of weights have the label, and a logistic curve through
+those counts turns sums into probabilities (Platt, 1999).
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaylog.filesystem import literal
 from quaylog.functions.text import or_empty
+from quaylog.search.kernels import list_column, sums_by_label
+from quaylog.sinks.parquet import replace_table
+
+# The size of a model: it knows this many cues, the most frequent ones.
+VOCABULARY = 50_000
+
+# Every cue counts as seen in so many average rows more, which mutes rare ones.
+PRIOR_ROWS = 100
+
+# Scores are counted in steps of 0.01 up to this size, which bounds the counts of the second scan.
+_MAX_SCORE = 20.0
+_CURVE_STEPS = 50
 
-FEATURES = 1 << 14
-REGULARIZATION = 0.02
-MAX_ITERATIONS = 15
+_SAVED = """
+    place int, label string, cues array<string>, weights array<double>, slope double,
+    intercept double"""
 
 
 def word_cues(text: Column) -> Column:
-    """The text's runs of letters. Without digits, codes and times are not learned by heart."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}+"), 0)
+    """The text's different runs of letters. Without digits, no code is learned by heart."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}+"), 0))
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A weight per cue and label, and each label's slope and intercept."""
+
+    labels: list[str]
+    cues: pa.Array
+    weights: np.ndarray
+    curves: list[tuple[float, float]]
+
+    def scores(self, cues: Column) -> Column:
+        """For each label, the cues' weights added up, and damped because cues overlap."""
+        known, weights = self.cues, np.vstack([self.weights, np.zeros(len(self.labels))])
+
+        @F.arrow_udf("array<double>")
+        def add_up(lists: pa.Array) -> pa.Array:
+            places = pc.index_in(pc.list_flatten(lists), known).fill_null(len(known)).to_numpy()
+            lengths = pc.list_value_length(lists).to_numpy()
+            owners = np.repeat(np.arange(len(lists)), lengths)
+            sums = sums_by_label(weights[places], owners, len(lists))
+            damped = sums / np.sqrt(lengths + 1)[:, None]
+            return list_column(damped.clip(-_MAX_SCORE, _MAX_SCORE))
+
+        # Marked so that Catalyst does not evaluate it a second time for a filter that it infers.
+        return add_up.asNondeterministic()(cues)
+
+    def with_probabilities(self, rows: DataFrame, cues: Column) -> DataFrame:
+        """Add a column for each label with the probability that a row has it."""
+        probabilities = {
+            label: 1 / (1 + F.exp(-slope * F.col("_scores")[place] - intercept))
+            for place, (label, (slope, intercept)) in enumerate(zip(self.labels, self.curves))
+        }
+        scored = rows.withColumn("_scores", self.scores(cues))
+        return scored.withColumns(probabilities).drop("_scores")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, one row per label, in place of any earlier one."""
+        slopes, intercepts = zip(*self.curves)
+        columns = {
+            "place": pa.array(range(len(self.labels)), pa.int32()),
+            "label": self.labels,
+            "cues": pa.array([self.cues.to_pylist()] * len(self.labels), pa.list_(pa.string())),
+            "weights": list_column(self.weights.T),
+            "slope": slopes,
+            "intercept": intercepts,
+        }
+        replace_table(spark.createDataFrame(pa.table(columns)).coalesce(1), path)
+
+
+def load(spark: SparkSession, path: str) -> Classifier:
+    """A model that was saved."""
+    saved = spark.read.schema(_SAVED).parquet(literal(path)).toArrow().sort_by("place").to_pydict()
+    cues, curves = pa.array(saved["cues"][0], pa.string()), zip(saved["slope"], saved["intercept"])
+    return Classifier(saved["label"], cues, np.array(saved["weights"]).T, list(curves))
+
+
+def train(rows: DataFrame, cues: Column, labels: Mapping[str, Column]) -> Classifier:
+    """Learn each of the named conditions from the rows' cues, which differ and are not empty."""
+    labelled = rows.withColumns({f"_{name}": label for name, label in labels.items()})
+    # The empty cue, which every row is given, counts the rows themselves.
+    counts = (
+        labelled.withColumn("cue", F.explode(F.array_append(cues, "")))
+        .groupBy("cue")
+        .agg(F.count("*").alias("rows"), *(F.count_if(f"_{name}").alias(name) for name in labels))
+        .orderBy(F.desc("rows"), "cue")
+        .limit(VOCABULARY)
+        .toArrow()
+    )
+    seen = counts["rows"].to_numpy()[:, None]
+    positive = np.column_stack([counts[name].to_numpy() for name in labels])
+    overall = (positive[:1] + 1) / (seen[:1] + 2)
+    weights = _logit((positive + PRIOR_ROWS * overall) / (seen + PRIOR_ROWS)) - _logit(overall)
+    model = Classifier(list(labels), counts["cue"].combine_chunks(), weights, [])
 
+    scored = rows.select(F.array(*labels.values()).alias("has"), model.scores(cues).alias("scores"))
+    outcomes = scored.select("has", F.posexplode("scores").alias("place", "score"))
+    steps = _count_by_score(outcomes, F.col("has")[F.col("place")], 100, "place")
+    curves = [_fit_curve(steps.filter(pc.field("place") == i)) for i in range(len(labels))]
+    return replace(model, curves=curves)
 
-def with_features(rows: DataFrame, cues: Column) -> DataFrame:
-    """Add features: which of the hashed cues each row has."""
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_cues", outputCol="features")
-    return hashing.transform(rows.withColumn("_cues", cues)).drop("_cues")
 
+def area_under_roc(scored: DataFrame, probability: str, label: Column) -> float | None:
+    """The chance that a row with the label gets a higher probability than one without.
 
-def train(examples: DataFrame, label: Column, path: str) -> None:
-    """Fit a model to rows with features, and save it in place of any earlier one."""
-    # One blank example of either kind keeps the odds finite when the rows hold only one, or none.
-    blanks = with_features(examples.sparkSession.range(0, 2, 1, 1), F.lit([]).cast("array<string>"))
-    labelled = examples.select(label.cast("bigint").alias("label"), "features").union(blanks)
-    learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-3)
-    learner.fit(labelled).write().overwrite().save(path)
+    Probabilities are compared to four decimals. Without rows of both kinds there is no answer.
+    """
+    known = scored.where(label.isNotNull()).withColumn("score", F.col(probability))
+    steps = _count_by_score(known, label, 10_000)
+    positive = steps["positive"].to_numpy().astype(float)
+    negative = steps["rows"].to_numpy() - positive
+    pairs = positive.sum() * negative.sum()
+    return float(positive @ (negative.cumsum() - negative / 2) / pairs) if pairs else None
 
 
-def load(path: str) -> LogisticRegressionModel:
-    """A model that `train` saved."""
-    return LogisticRegressionModel.load(path)
+def _count_by_score(rows: DataFrame, label: Column, steps_per_unit: int, *keys: str) -> pa.Table:
+    step = (F.rint(F.col("score") * steps_per_unit) / steps_per_unit).alias("score")
+    totals = F.count("*").alias("rows"), F.count_if(label).alias("positive")
+    return rows.groupBy(*keys, step).agg(*totals).toArrow().sort_by("score")
 
 
-def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
-    """Add the model's probability for rows with features."""
-    scored = model.transform(rows)
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+def _logit(share: np.ndarray) -> np.ndarray:
+    return np.log(share / (1 - share))
 
 
-def area_under_roc(scored: DataFrame, score: str, label: Column) -> float:
-    """How well `score` ranks the rows for which `label` is true above those where it is false."""
-    pairs = scored.select(score, label.cast("double").alias("label")).dropna()
-    return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(pairs)
+def _fit_curve(steps: pa.Table) -> tuple[float, float]:
+    """Slope and intercept by Newton's method. A ridge keeps them finite on one-sided rows."""
+    scores, rows, positive = (steps[name].to_numpy() for name in ("score", "rows", "positive"))
+    inputs, curve = np.column_stack([scores, np.ones(len(scores))]), np.zeros(2)
+    for _ in range(_CURVE_STEPS):
+        chance = (1 + np.tanh(inputs @ curve / 2)) / 2
+        curvature = inputs.T @ (inputs * (rows * chance * (1 - chance))[:, None]) + np.eye(2)
+        change = np.linalg.solve(curvature, inputs.T @ (positive - rows * chance) - curve)
+        curve += change / max(1, np.abs(change).max())
+    return float(curve[0]), float(curve[1])

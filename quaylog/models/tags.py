@@ -1,36 +1,25 @@
 """Suggesting briefing tags from the words of a message."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaylog.functions.filters import has_tag
 from quaylog.models import classifier
-from quaylog.session import run_together
-from quaylog.workspace import materialize
 
 TAGS = ["ACTION", "IMPORTANT", "URGENT"]
 
 
-def _with_features(chat: DataFrame) -> DataFrame:
-    return classifier.with_features(chat, classifier.word_cues(F.col("message")))
-
-
-def train_tag_models(chat: DataFrame, root: str) -> None:
-    """Learn each tag from the rows that have any tags, and save the models under `root`."""
-    examples = materialize(_with_features(chat.where(F.col("tags") != "")).select("features", "tags"))
-    fits = (
-        partial(classifier.train, examples, has_tag(F.col("tags"), tag), f"{root}/{tag}")
-        for tag in TAGS
-    )
-    run_together(chat.sparkSession, *fits)
+def train_tag_model(chat: DataFrame, root: str) -> None:
+    """Learn each tag from the rows that have any tags, and save the model under `root`."""
+    labels = {tag: has_tag(F.col("tags"), tag) for tag in TAGS}
+    tagged = chat.where(F.col("tags") != "")
+    model = classifier.train(tagged, classifier.word_cues(F.col("message")), labels)
+    model.save(chat.sparkSession, f"{root}/model")
 
 
 def tag_probabilities(chat: DataFrame, root: str) -> DataFrame:
-    """seq, tag and probability for every row and tag, from the saved models."""
-    loads = (partial(classifier.load, f"{root}/{tag}") for tag in TAGS)
-    scored = _with_features(chat.select("seq", "message"))
-    for tag, model in zip(TAGS, run_together(chat.sparkSession, *loads)):
-        scored = classifier.with_probability(scored, model, tag)
+    """seq, tag and probability for every row and tag, from the saved model."""
+    model = classifier.load(chat.sparkSession, f"{root}/model")
+    messages = chat.select("seq", "message")
+    scored = model.with_probabilities(messages, classifier.word_cues(F.col("message")))
     return scored.unpivot("seq", TAGS, "tag", "probability")

@@ -1,13 +1,45 @@
 """Transform jobs, folded from the events that they emit."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaylog.functions.times import parse_iso, seconds_between
+from quaylog.functions.text import non_empty
+from quaylog.functions.times import parse_iso, precise_utc_text, seconds_between
 from quaylog.operators.columns import with_json_member
+from quaylog.operators.merges import first_per_key, look_up
+from quaylog.operators.requests import generated_id
 
 TIMES = ["queued_at", "started_at", "finished_at"]
 
+_MICROSECONDS = 1_000_000
+
+
+def admit_submissions(submissions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Answer requests for a transform job, rows of seq, received_at and idempotency_key.
+
+    Adds response_json, and the job_id and queued_at of the job that a request starts. A key that
+    was answered before, in `receipts` or in the batch, starts none and gets that answer again.
+    """
+    own_key = generated_id("job key", "seq", F.unix_micros("received_at"))
+    key = F.coalesce(non_empty(F.col("idempotency_key")), own_key).alias("idempotency_key")
+    offers = submissions.select(
+        "seq",
+        key,
+        generated_id("job", key).alias("job_id"),
+        precise_utc_text(F.col("received_at")).alias("queued_at"),
+    )
+    response = F.to_json(F.struct(F.lit("accepted").alias("status"), "job_id", "queued_at"))
+    new = offers.select("idempotency_key", "seq", response.alias("response_json"))
+    old = receipts.join(offers.select("idempotency_key").distinct(), "idempotency_key", "left_semi")
+
+    # Stored receipts have no seq, which sorts them ahead of every request.
+    answers = new.unionByName(old.drop("created_at"), allowMissingColumns=True)
+    first = first_per_key(answers, ["idempotency_key"], ["seq"]).withColumnRenamed("seq", "first")
+    answered = look_up(offers, first, ["idempotency_key"], spread_by="seq")
+    starts = F.col("seq") == F.col("first")
+    started = {name: F.when(starts, F.col(name)) for name in ("job_id", "queued_at")}
+    return answered.withColumns(started).select(*offers.columns, "response_json")
+
 
 def current_states(events: DataFrame) -> DataFrame:
     """job_id, state and seq of each job's last event. Applies to its own results as well."""
@@ -22,38 +54,39 @@ def state_changes(known: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def fold_events(events: DataFrame, job_id: str | None = None) -> DataFrame:
-    """The state, times and outcome of every job, or of one.
+    """The state, times and outcome of every job, or of one, with the outcome's message."""
+    jobs = _folded(events if job_id is None else events.where(F.col("job_id") == job_id))
+    told = with_json_member(jobs, "error", "message", "string", "failure")
+    told = with_json_member(told, "result_summary", "message", "string", "success")
+    return told.select(*jobs.columns, F.coalesce("failure", "success").alias("message"))
 
-    An event fills only its own time, so each time is the last one given, not the last event's.
-    """
-    if job_id is not None:
-        events = events.where(F.col("job_id") == job_id)
-    jobs = events.groupBy("job_id").agg(
+
+def _folded(events: DataFrame) -> DataFrame:
+    """An event fills only its own time, so each time is the last one given."""
+    return events.groupBy("job_id").agg(
         F.max_by("state", "seq").alias("state"),
         *(F.max_by(t, F.when(F.col(t).isNotNull(), F.col("seq"))).alias(t) for t in TIMES),
         F.max_by("result_summary", "seq").alias("result_summary"),
         F.max_by("error", "seq").alias("error"),
     )
-    told = with_json_member(jobs, "error", "message", "string", "failure")
-    told = with_json_member(told, "result_summary", "message", "string", "success")
-    return told.select(*jobs.columns, F.coalesce("failure", "success").alias("message"))
 
 
 def daily_run_times(events: DataFrame) -> DataFrame:
     """Jobs, failures, waiting times and run times by the UTC day on which jobs were queued."""
     queued, started, finished = (parse_iso(F.col(name)) for name in TIMES)
-    timed = fold_events(events).select(
+    # Whole microseconds add up to the same sum in any order, as fractions of seconds do not.
+    timed = _folded(events).select(
         queued.cast("date").alias("day"),
         "state",
-        seconds_between(queued, started).cast("double").alias("wait"),
-        seconds_between(started, finished).cast("double").alias("run"),
+        (seconds_between(queued, started) * _MICROSECONDS).cast("double").alias("wait"),
+        (seconds_between(started, finished) * _MICROSECONDS).cast("double").alias("run"),
     )
     return timed.groupBy("day").agg(
         F.count("*").alias("jobs"),
         F.count_if(F.col("state") == "failed").alias("failed_jobs"),
-        F.avg("wait").alias("mean_wait_seconds"),
-        F.avg("run").alias("mean_run_seconds"),
-        F.max("run").alias("max_run_seconds"),
+        (F.avg("wait") / _MICROSECONDS).alias("mean_wait_seconds"),
+        (F.avg("run") / _MICROSECONDS).alias("mean_run_seconds"),
+        (F.max("run") / _MICROSECONDS).alias("max_run_seconds"),
     )
 
 

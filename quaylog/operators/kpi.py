@@ -42,6 +42,12 @@ def daily_kpi(sla: DataFrame) -> DataFrame:
     return sla.groupBy(event_date(), "group_name").agg(*_measures())
 
 
+def daily_report(sla: DataFrame) -> DataFrame:
+    """The daily KPI as the report shows it: newest first, and breaches null if none is known."""
+    measures = F.count("*").alias("logs"), F.sum("sla_breaches").alias("sla_breaches")
+    return sla.groupBy(event_date(), "group_name").agg(*measures).orderBy(*newest_first())
+
+
 def silver_kpi(silver: DataFrame) -> DataFrame:
     """The daily KPI of a table or stream of silver logs."""
     return silver.groupBy("date", "group_name").agg(*_measures())

@@ -29,7 +29,7 @@ SILVER_COLUMNS = column_names(SILVER_LOGS)
 
 
 def type_raw_records(records: DataFrame) -> DataFrame:
-    """Type CSV records as raw logs, skipping those with an unreadable time or count."""
+    """Type CSV records as raw logs, skipping headers and unreadable times or counts."""
     typed = {
         "date_gst": parse_minute(F.col("date_gst")),
         "sla_breaches": parse_integer(F.col("sla_breaches")),

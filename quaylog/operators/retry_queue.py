@@ -10,7 +10,6 @@ from quaylog.functions.text import is_blank
 from quaylog.functions.times import parse_minute
 from quaylog.operators.columns import with_json_members
 from quaylog.operators.ranking import rank_descending
-from quaylog.workspace import materialize
 
 STATUSES = ["queued", "retrying", "deadletter", "done"]
 ENTRY_FIELDS = {
@@ -27,23 +26,22 @@ ENTRY_FIELDS = {
 _TIMES = ["next_try_at_gst", "enqueued_at_gst"]
 
 
-def _entries(lines: DataFrame) -> DataFrame:
-    filled = lines.where(~is_blank(F.col("line_text")))
-    return with_json_members(filled, "line_text", ENTRY_FIELDS).drop("line_text")
+def parse_entries(lines: DataFrame) -> DataFrame:
+    """The typed fields of every line that is not blank, and whether it is_object."""
+    entries = with_json_members(lines.where(~is_blank(F.col("line_text"))), "line_text", ENTRY_FIELDS)
+    return entries.withColumns({name: parse_minute(F.col(name)) for name in _TIMES}).drop("line_text")
 
 
-def status_counts(lines: DataFrame) -> DataFrame:
+def status_counts(entries: DataFrame) -> DataFrame:
     """One row with the number of entries in each status."""
     counts = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
-    files = _entries(lines).groupBy("file_path").agg(F.every("is_object").alias("whole"), *counts)
+    files = entries.groupBy("file_path").agg(F.every("is_object").alias("whole"), *counts)
     totals = [F.coalesce(F.sum(status), F.lit(0)).alias(status) for status in STATUSES]
     return files.where("whole").agg(*totals)
 
 
-def queue_view(lines: DataFrame) -> DataFrame:
+def queue_view(entries: DataFrame) -> DataFrame:
     """The entries by latest next try, then latest enqueue time. Ties share a position."""
-    times = {name: parse_minute(F.col(name)) for name in _TIMES}
-    entries = materialize(_entries(lines).withColumns(times))
     damaged = entries.where(~F.col("is_object")).select("file_path").distinct()
     kept = entries.join(damaged, "file_path", "left_anti")
     ranked = rank_descending(kept, _TIMES, ["file_path", "line_order"], "position")

@@ -38,18 +38,18 @@ class SilverTable:
         self.logs = AppendTable(spark, f"{root}/logs", schema)
         self.set_aside = AppendTable(spark, f"{root}/set_aside", _SET_ASIDE)
 
-    def rebuild(self, lines: DataFrame) -> None:
-        """Replace the table with the logs among these bronze lines."""
-        logs, bad = self._split(lines)
+    def rebuild(self, checked: DataFrame) -> None:
+        """Replace the table with the logs among bronze lines that went through `check_bronze`."""
+        logs, bad = self._split(checked)
         run_together(
             self.spark,
             lambda: self.logs.replace(logs, self._folders),
             lambda: self.set_aside.replace(bad),
         )
 
-    def merge(self, lines: DataFrame, load: str) -> None:
-        """Add newly landed lines under their own dates, however late, touching no earlier file."""
-        logs, bad = self._split(lines)
+    def merge(self, checked: DataFrame, load: str) -> None:
+        """Add more such lines under their own dates, however late, touching no earlier file."""
+        logs, bad = self._split(checked)
         run_together(
             self.spark,
             lambda: self.logs.append(logs, load, self._folders),
@@ -78,18 +78,18 @@ class SilverTable:
             )
         )
 
-    def _split(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _split(self, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The logs, arranged for writing, and the bad lines, from one pass over the input."""
-        checked = check_bronze(lines.select("file_path", "line_text")).withColumns(
+        keyed = checked.select("file_path", "line_text", "problem", *SILVER_COLUMNS).withColumns(
             {
                 "line_text": F.when(F.col("problem").isNotNull(), F.col("line_text")),
                 "serial": F.monotonically_increasing_id(),
                 **{key: file_key(F.col(name)) for key, name in self._keys.items()},
             }
         )
-        stored = materialize(checked)
+        stored = materialize(keyed)
         logs = clustered(good_logs(stored, *self._keys, "serial"), self._folders, "serial")
-        return logs.drop("serial"), bad_lines(stored)
+        return logs.drop("serial"), bad_lines(stored).hint("rebalance")
 
 
 def requests_to_kpi(
@@ -104,6 +104,6 @@ def requests_to_kpi(
     store = LogStore(spark, f"{root}/store")
     store.ingest(requests, load, secret)
     silver = SilverTable(spark, f"{root}/silver", partition_by=["date"])
-    silver.merge(read_lines(spark, load_folder(store.bronze_path, load)), load)
+    silver.merge(check_bronze(read_lines(spark, load_folder(store.bronze_path, load))), load)
     write_csv(silver_kpi(silver.read()).orderBy(*newest_first()), f"{root}/kpi_report")
     return read_csv_export(spark, f"{root}/kpi_report", DAILY_KPI)

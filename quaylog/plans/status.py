@@ -11,15 +11,10 @@ from quaylog.operators.inventory import row_counts
 from quaylog.operators.ranking import ranked_head
 from quaylog.operators.requests import BODY_FIELDS
 from quaylog.session import run_together
-from quaylog.sources.json_files import read_latest_json, read_lines
+from quaylog.sources.json_files import read_latest_json
 from quaylog.sources.tables import empty_table, read_if_present
 
 
-def read_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the retry queue's files."""
-    return read_lines(spark, folder, "*.jsonl", recursive=False)
-
-
 def latest_appends(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
     """The logs among the last `limit` single-log files, whose names start with their time."""
     files = with_json_members(read_latest_json(spark, folder, limit), "file_text", BODY_FIELDS)

@@ -12,7 +12,7 @@ from quaylog.operators.kpi import newest_first
 from quaylog.plans.kpi import KPI_VIEW
 from quaylog.sinks.csv_files import write_csv
 from quaylog.sinks.parquet import replace_table
-from quaylog.sources.csv_files import read_csv_by_header, read_csv_by_position, read_csv_export
+from quaylog.sources.csv_files import read_csv_export, read_csv_folder
 
 DEFAULT_TRANSFORMS = f"""
 CREATE OR REPLACE VIEW {KPI_VIEW} AS
@@ -28,18 +28,19 @@ _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 
 def read_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The good records of a folder of message CSVs, as raw logs."""
-    return layers.type_raw_records(read_csv_by_position(spark, folder, layers.RAW_COLUMNS))
+    records = read_csv_folder(spark, folder, layers.RAW_COLUMNS, by_header=False)
+    return layers.type_raw_records(records.drop("file_path"))
 
 
 def read_summary_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The chat summaries in a folder of exports, whatever their headers and list encodings."""
-    records = read_csv_by_header(spark, folder, layers.SUMMARY_EXPORT_COLUMNS)
+    records = read_csv_folder(spark, folder, layers.SUMMARY_EXPORT_COLUMNS, by_header=True)
     return layers.type_summary_records(records)
 
 
 def split_statements(script: str) -> list[str]:
     """Cut a script at the semicolons outside quotes and comments, as Spark runs one at a time."""
-    pieces = _STATEMENT.findall(script.removeprefix("﻿"))
+    pieces = _STATEMENT.findall(script.removeprefix("\ufeff"))
     return [p.strip() for p in pieces if re.sub(_COMMENT, "", p, flags=re.DOTALL).strip()]
 
 
@@ -51,6 +52,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        if filesystem.literal(root) != root:
+            raise ValueError(f"Spark's catalog would take part of {root!r} for a wildcard")
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
         self.database = database or f"quaylog_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"

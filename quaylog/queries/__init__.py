@@ -1,6 +1,7 @@
 """Ready-made runs of the library's jobs over a folder of the store's tables.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. One that writes does
-so in a new folder of the shared space, and returns what it wrote. Beside each module, a module
-ending in ``_sql`` states the same results in DuckDB's SQL, which the tests compare them with.
+so in the folder `output`, by default a new one in the shared space, and returns what it wrote.
+Beside each module, a module ending in ``_sql`` states the same results in DuckDB's SQL, which the
+tests compare them with.
 """

@@ -15,12 +15,12 @@ from quaylog.sinks.parquet import replace_table
 from quaylog.sources.tables import read_table
 from quaylog.streaming.chat import Alerts
 from quaylog.streaming.replay import replay
-from quaylog.workspace import new_folder
+from quaylog.workspace import job_folder
 
 
-def save_chat_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_chat_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Normalise the chat batches, give each message an id, and save them with a CSV copy."""
-    store = ChatStore(spark, new_folder(spark, "chat-store"))
+    store = ChatStore(spark, job_folder(spark, "chat-store", output))
     store.save(read_table(spark, data_dir, "chat_log"), new_load())
     return store.read()
 
@@ -77,16 +77,16 @@ def urgent_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def urgent_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per urgent or missed message as batches are saved; returns the alerts."""
-    alerts = Alerts(spark, new_folder(spark, "alerts"))
+    alerts = Alerts(spark, job_folder(spark, "alerts"))
     replay(read_table(spark, data_dir, "chat_log"), "seq", alerts.follow)
     return alerts.read()
 
 
 def predict_sla_breach(
-    spark: SparkSession, data_dir: str, score_from: str = "2025-01-27"
+    spark: SparkSession, data_dir: str, score_from: str = "2025-01-27", output: str | None = None
 ) -> DataFrame:
     """The risk of a breach for messages saved from a day on, learned from those before."""
-    root = new_folder(spark, "breach-model")
+    root = job_folder(spark, "breach-model", output)
     earlier, later = _split(read_table(spark, data_dir, "chat_log", spread=True), score_from)
     breach_risk.train_breach_model(earlier, root)
     risks = breach_risk.with_breach_risk(later, root).select("seq", "risk", "sla_breach")
@@ -96,12 +96,12 @@ def predict_sla_breach(
 
 
 def suggest_message_tags(
-    spark: SparkSession, data_dir: str, score_from: str = "2025-01-27"
+    spark: SparkSession, data_dir: str, score_from: str = "2025-01-27", output: str | None = None
 ) -> DataFrame:
     """How likely each briefing tag is for messages saved from a day on, learned from those before."""
-    root = new_folder(spark, "tag-models")
+    root = job_folder(spark, "tag-model", output)
     earlier, later = _split(read_table(spark, data_dir, "chat_log", spread=True), score_from)
-    tags.train_tag_models(earlier, root)
+    tags.train_tag_model(earlier, root)
     return tags.tag_probabilities(later, root)
 
 

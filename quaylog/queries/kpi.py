@@ -14,17 +14,22 @@ from quaylog.sinks.parquet import replace_table
 from quaylog.sources.tables import read_table
 from quaylog.streaming.daily_kpi import LiveDailyKpi
 from quaylog.streaming.replay import replay
-from quaylog.workspace import new_folder
+from quaylog.workspace import job_folder
 
 
-def kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Logs and SLA breaches per day and group, published as v_kpi_daily and exported as CSV."""
-    root = new_folder(spark, "kpi")
+    root = job_folder(spark, "kpi", output)
     published = serving.publish_kpi(_sla(spark, data_dir), root)
     write_csv(published, f"{root}/kpi_report")
     return published
 
 
+def kpi_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily KPI for a report, newest first, telling unknown breach counts from zero."""
+    return kpi.daily_report(_sla(spark, data_dir))
+
+
 def query_kpi(
     spark: SparkSession,
     data_dir: str,
@@ -88,7 +93,7 @@ def kpi_best_available(
 ) -> DataFrame:
     """One request as each layer answers it: the store alone, then with silver, then the view."""
     store = read_table(spark, data_dir, "stored_logs")
-    view, silver_path = f"kpi_{uuid.uuid4().hex}", new_folder(spark, "silver")
+    view, silver_path = f"kpi_{uuid.uuid4().hex}", job_folder(spark, "silver")
 
     def ask() -> DataFrame:
         return serving.best_available_kpi(spark, view, silver_path, store, since, until, group)
@@ -103,23 +108,27 @@ def kpi_best_available(
 
 
 def export_kpi_csv(
-    spark: SparkSession, data_dir: str, since: str | None = None, group: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    since: str | None = None,
+    group: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Export the log store's whole daily KPI as CSV, and read it back as a dashboard would."""
-    folder = new_folder(spark, "kpi-export")
+    folder = job_folder(spark, "kpi-export", output)
     serving.export_store_kpi(read_table(spark, data_dir, "stored_logs"), folder, since, group)
     return serving.read_kpi_export(spark, folder)
 
 
-def export_log_rows_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_log_rows_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every stored log's times, group and breach count as an ordered CSV."""
     logs = read_table(spark, data_dir, "stored_logs")
-    return serving.export_log_rows(logs, new_folder(spark, "log-export"))
+    return serving.export_log_rows(logs, job_folder(spark, "log-export", output))
 
 
 def refresh_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily KPI current as bronze lines land, late ones included; returns the table."""
-    live = LiveDailyKpi(spark, new_folder(spark, "live-kpi"))
+    live = LiveDailyKpi(spark, job_folder(spark, "live-kpi"))
     replay(read_table(spark, data_dir, "bronze_lines", spread=True), "seq", live.follow, as_lines=True)
     return live.table.read()
 

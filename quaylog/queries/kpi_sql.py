@@ -5,6 +5,12 @@ from quaylog.queries.common_sql import KPI_MEASURES, SILVER, SLA_LOG, real_minut
 DAILY_KPI = f"""
 WITH {SLA_LOG} SELECT date_gst::DATE AS date, group_name, {KPI_MEASURES} FROM sla_log GROUP BY ALL"""
 
+DAILY_REPORT = f"""
+WITH {SLA_LOG}
+SELECT date_gst::DATE AS date, group_name, count(*) AS logs,
+       sum(sla_breaches)::BIGINT AS sla_breaches
+FROM sla_log GROUP BY ALL"""
+
 _NORTH_IN_JANUARY = "date BETWEEN '2025-01-01' AND '2025-01-31' AND contains(group_name, 'North')"
 
 DAILY_KPI_SLICE = f"SELECT * FROM ({DAILY_KPI}) WHERE {_NORTH_IN_JANUARY}"

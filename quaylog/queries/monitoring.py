@@ -6,30 +6,34 @@ from pyspark.sql import functions as F
 from quaylog.operators import access, jobs, log_store, retry_queue
 from quaylog.operators.inventory import rank_files
 from quaylog.plans import status
-from quaylog.queries.folders import unpack_bronze, unpack_inbox
+from quaylog.queries.folders import inbox_folder, whole_tree
 from quaylog.schemas import TABLES
-from quaylog.session import run_together
+from quaylog.sources.json_files import read_all_lines
 from quaylog.sources.listing import list_tree
 from quaylog.sources.tables import read_table, table_path
 from quaylog.streaming.monitoring import LiveJobStates, LiveTraffic
 from quaylog.streaming.replay import replay
-from quaylog.workspace import new_folder
+from quaylog.workspace import job_folder, materialize
 
 
 def retry_queue_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the retry queue's files, latest next try first."""
-    return retry_queue.queue_view(_queue_lines(spark, data_dir))
+    with inbox_folder(spark, data_dir, "queue") as folder:
+        entries = materialize(retry_queue.parse_entries(read_all_lines(spark, folder)))
+    return retry_queue.queue_view(entries)
 
 
 def queue_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries of the retry queue are queued, retrying, dead and done."""
-    return retry_queue.status_counts(_queue_lines(spark, data_dir))
+    with inbox_folder(spark, data_dir, "queue") as folder:
+        entries = retry_queue.parse_entries(read_all_lines(spark, folder))
+        return materialize(retry_queue.status_counts(entries))
 
 
 def latest_append_logs(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
     """The logs in the newest single-log JSON files."""
-    folder = unpack_inbox(spark, data_dir, new_folder(spark, "inbox"), "appends")
-    logs = status.latest_appends(spark, folder, limit)
+    with inbox_folder(spark, data_dir, "appends") as folder:
+        logs = materialize(status.latest_appends(spark, folder, limit))
     return logs.withColumn("file_path", F.concat(F.lit("appends/"), "file_path"))
 
 
@@ -45,7 +49,7 @@ def job_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_state_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow job events and keep the number of jobs per state current; returns the counts."""
-    live = LiveJobStates(spark, new_folder(spark, "live-jobs"))
+    live = LiveJobStates(spark, job_folder(spark, "live-jobs"))
     replay(read_table(spark, data_dir, "job_events"), "seq", live.follow)
     return live.counts()
 
@@ -84,27 +88,18 @@ def recent_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the access log and keep hourly counts per endpoint current; returns the table."""
-    live = LiveTraffic(spark, new_folder(spark, "live-traffic"))
+    live = LiveTraffic(spark, job_folder(spark, "live-traffic"))
     replay(read_table(spark, data_dir, "access_lines"), "seq", live.follow)
     return live.table.read()
 
 
 def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of every storage folder, ranked by size within its folder."""
-    root = new_folder(spark, "storage")
-    run_together(
-        spark,
-        lambda: unpack_inbox(spark, data_dir, root),
-        lambda: unpack_bronze(spark, data_dir, root),
-    )
-    return rank_files(list_tree(spark, root))
+    with whole_tree(spark, data_dir) as root:
+        files = materialize(list_tree(spark, root))
+    return rank_files(files)
 
 
 def largest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tables of the store with the most rows."""
     return status.rank_tables(spark, {name: table_path(data_dir, name) for name in TABLES})
-
-
-def _queue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = unpack_inbox(spark, data_dir, new_folder(spark, "inbox"), "queue")
-    return status.read_queue(spark, folder)

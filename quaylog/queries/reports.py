@@ -8,15 +8,19 @@ from quaylog.sinks.parquet import replace_table
 from quaylog.sources.tables import read_table
 from quaylog.streaming.chat import LiveWeeklyKpi
 from quaylog.streaming.replay import replay
-from quaylog.workspace import new_folder
+from quaylog.workspace import job_folder
 
 
 def morning_briefings(
-    spark: SparkSession, data_dir: str, day: str | None = None, group: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: str | None = None,
+    group: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Write each group's morning briefing for every day, covering messages up to 07:00."""
     chat = read_table(spark, data_dir, "chat_log")
-    parts = reports.write_briefings(chat, new_folder(spark, "reports"), day, group)
+    parts = reports.write_briefings(chat, job_folder(spark, "reports", output), day, group)
     return briefings.whole_documents(parts)
 
 
@@ -25,33 +29,59 @@ def briefing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefings.section_items(briefings.whole_batches(read_table(spark, data_dir, "chat_log")))
 
 
+def batch_briefings(
+    spark: SparkSession,
+    data_dir: str,
+    day: str | None = None,
+    group: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Write the five sections of every saved batch as a document, with no time window."""
+    chat = read_table(spark, data_dir, "chat_log")
+    root = job_folder(spark, "batch-reports", output)
+    parts = reports.write_briefings(chat, root, day, group, windowed=False)
+    return briefings.whole_documents(parts)
+
+
 def weekly_reports(
-    spark: SparkSession, data_dir: str, week_start: str | None = None, group: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    week_start: str | None = None,
+    group: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Record every group's weekly chat KPIs in the history, and write the Markdown reports."""
-    chat, root = read_table(spark, data_dir, "chat_log", spread=True), new_folder(spark, "reports")
+    chat = read_table(spark, data_dir, "chat_log", spread=True)
+    root = job_folder(spark, "reports", output)
     return reports.write_period_reports(chat, root, "weekly", week_start, group)
 
 
 def monthly_reports(
-    spark: SparkSession, data_dir: str, month_start: str | None = None, group: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    month_start: str | None = None,
+    group: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Record every group's monthly chat KPIs in the history, and write the Markdown reports."""
-    chat, root = read_table(spark, data_dir, "chat_log", spread=True), new_folder(spark, "reports")
+    chat = read_table(spark, data_dir, "chat_log", spread=True)
+    root = job_folder(spark, "reports", output)
     return reports.write_period_reports(chat, root, "monthly", month_start, group)
 
 
-def period_reports_by_message_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_reports_by_message_date(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Weekly and monthly reports by the day messages were sent, with top words in any script."""
-    root = new_folder(spark, "reports")
+    root = job_folder(spark, "message-date-reports", output)
     kpi = chat_kpi.period_kpi_by_message_date(read_table(spark, data_dir, "chat_log", spread=True))
     return reports.write_markdown_reports(replace_table(kpi, f"{root}/kpi"), root).drop("document")
 
 
-def period_reports_pdf(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_reports_pdf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every group's weekly and monthly reports as A4 PDF files, and list the files."""
     chat = read_table(spark, data_dir, "chat_log", spread=True)
-    return reports.write_pdf_reports(chat, new_folder(spark, "reports"))
+    return reports.write_pdf_reports(chat, job_folder(spark, "reports", output))
 
 
 def chat_kpi_for_range(
@@ -68,17 +98,19 @@ def weekly_kpi_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_chat_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly counts and top senders current as batches are saved; returns the table."""
-    live = LiveWeeklyKpi(spark, new_folder(spark, "live-weeks"))
+    live = LiveWeeklyKpi(spark, job_folder(spark, "live-weeks"))
     chat = read_table(spark, data_dir, "chat_log")
     counted = chat.select("seq", "group_name", "msg_date", "sender", "tags", "sla_breach")
     replay(counted, "seq", live.follow)
     return live.table.read()
 
 
-def approx_distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_keywords(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Distinct keywords and senders per group, week and month, from stored daily sketches."""
     daily = sketches.daily_sketches(read_table(spark, data_dir, "chat_log", spread=True))
-    return sketches.distinct_counts(replace_table(daily, new_folder(spark, "daily-sketches")))
+    return sketches.distinct_counts(replace_table(daily, job_folder(spark, "daily-sketches", output)))
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,35 +9,36 @@ from pyspark.sql import functions as F
 from quaylog.functions.vectors import has_direction
 from quaylog.plans import vector_models
 from quaylog.plans.search_store import SearchStore, encode_requests
-from quaylog.queries.folders import unpack_bronze
+from quaylog.queries.folders import bronze_tree
 from quaylog.search import answers, cells
 from quaylog.search.answers import Corpus
 from quaylog.search.clustering import fit_clusters
 from quaylog.search.encoders import Encoder, hashed_words, sentence_encoder
 from quaylog.search.word_vectors import distilled_encoder
+from quaylog.session import run_together
 from quaylog.sinks.parquet import replace_table
 from quaylog.sources.tables import read_table
 from quaylog.streaming.ingest import index_messages
 from quaylog.streaming.replay import replay
-from quaylog.workspace import new_folder
+from quaylog.workspace import job_folder
 
 
 def embed_messages(
-    spark: SparkSession, data_dir: str, encoder: Encoder = hashed_words
+    spark: SparkSession, data_dir: str, encoder: Encoder = hashed_words, output: str | None = None
 ) -> DataFrame:
     """Encode every message body as a unit vector, and store the vectors."""
     bodies = read_table(spark, data_dir, "messages").where(F.col("body").isNotNull())
     vectors = encoder(bodies.select("row_id", "id", "body"), "body").drop("body")
-    return replace_table(vectors, new_folder(spark, "vectors"))
+    return replace_table(vectors, job_folder(spark, "vectors", output))
 
 
 def bronze_to_search_index(
-    spark: SparkSession, data_dir: str, encoder: Encoder = hashed_words
+    spark: SparkSession, data_dir: str, encoder: Encoder = hashed_words, output: str | None = None
 ) -> DataFrame:
     """Rebuild the search store from the landed JSON Lines; returns messages with their vectors."""
-    root = new_folder(spark, "search-store")
-    store = SearchStore(spark, root)
-    store.rebuild(unpack_bronze(spark, data_dir, f"{root}/landed"), encoder)
+    store = SearchStore(spark, job_folder(spark, "search-store", output))
+    with bronze_tree(spark, data_dir) as folder:
+        store.rebuild(folder, encoder)
     messages = store.messages.read()
     mapped = messages.join(store.vectors.read().select("row_id", "vec_id", "vector"), "row_id")
     return mapped.select("vec_id", *messages.drop("row_id").columns, "vector")
@@ -45,14 +46,14 @@ def bronze_to_search_index(
 
 def index_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the vector index from a stream of messages, past a saved cursor; returns the index."""
-    store = SearchStore(spark, new_folder(spark, "search-store"))
+    store = SearchStore(spark, job_folder(spark, "search-store"))
     replay(read_table(spark, data_dir, "messages"), "row_id", partial(index_messages, store=store))
     return store.vectors.read().drop("group_name")
 
 
-def build_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_keyword_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store where each term stands in each message, sorted by term."""
-    store = SearchStore(spark, new_folder(spark, "search-store"))
+    store = SearchStore(spark, job_folder(spark, "search-store", output))
     store.index_keywords(read_table(spark, data_dir, "messages"))
     return store.postings.read()
 
@@ -78,6 +79,18 @@ def hybrid_search_prefiltered(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.prefiltered_hybrid(*_corpus_and_requests(spark, data_dir))
 
 
+def search_stored_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hybrid search the way it is served: from a stored keyword index and stored vectors."""
+    corpus, requests = _corpus_and_requests(spark, data_dir)
+    store = SearchStore(spark, job_folder(spark, "search-store", output))
+    run_together(
+        spark,
+        lambda: store.index_keywords(corpus.messages),
+        lambda: store.index_new(corpus.messages),
+    )
+    return answers.hybrid(replace(store.corpus(), messages=corpus.messages), requests)
+
+
 def semantic_search_from_text(
     spark: SparkSession, data_dir: str, model_folder: str | None = None
 ) -> DataFrame:
@@ -97,9 +110,11 @@ def semantic_search_from_text(
     return answers.vector_search(encoded, questions, *answers.MESSAGE_FIELDS)
 
 
-def approx_vector_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def approx_vector_top_k(
+    spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None
+) -> DataFrame:
     """Nearly the `k` nearest messages of each saved search, from a stored index of cells."""
-    root = new_folder(spark, "cell-index")
+    root = job_folder(spark, "cell-index", output)
     vectors = _directed(read_table(spark, data_dir, "messages"))
     vector_models.save_index(cells.build_index(vectors, k, recall=0.995), root)
     requests = _directed(read_table(spark, data_dir, "search_requests"))
@@ -115,10 +130,10 @@ def similar_earlier_breaches(spark: SparkSession, data_dir: str, k: int = 3) ->
 
 
 def cluster_message_topics(
-    spark: SparkSession, data_dir: str, topics: int = 12, seed: int = 0
+    spark: SparkSession, data_dir: str, topics: int = 12, seed: int = 0, output: str | None = None
 ) -> DataFrame:
     """Group the messages into topics by their vectors, storing the centres for new messages."""
-    path = new_folder(spark, "topics")
+    path = job_folder(spark, "topics", output)
     vectors = _directed(read_table(spark, data_dir, "messages")).select("row_id", "vector")
     vector_models.save_topics(spark, fit_clusters(vectors, topics, seed), path)
     placed = vector_models.load_topics(spark, path).assign(vectors)

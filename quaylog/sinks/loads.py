@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quaylog import filesystem
 from quaylog.operators.merges import last_per_key
 from quaylog.schemas import column_names
+from quaylog.sinks.parquet import parquet_writer
 from quaylog.sources.tables import empty_table
 
 BASE_LOAD = "base"
@@ -42,10 +43,15 @@ def complete_folders(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{name}" for name in filesystem.folders_holding(spark, root, _MARKER)]
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a load's folder is marked."""
+    return filesystem.exists(spark, f"{folder}/{_MARKER}")
+
+
 def write_load(spark: SparkSession, root: str, load: str, write: Callable[[str], None]) -> None:
     """Have `write` fill the load's folder, over any unfinished attempt, unless it is complete."""
     folder = load_folder(root, load)
-    if not filesystem.exists(spark, f"{folder}/{_MARKER}"):
+    if not is_complete(spark, folder):
         write(folder)
         filesystem.touch(spark, f"{folder}/{_MARKER}")
 
@@ -56,7 +62,7 @@ def stage_load(spark: SparkSession, root: str, load: str, write: Callable[[str],
     This is for trees that are also read by those who know nothing of markers.
     """
     folder = load_folder(root, load)
-    if not filesystem.exists(spark, f"{folder}/{_MARKER}"):
+    if not is_complete(spark, folder):
         with filesystem.own_folder(spark, root, "_staging-") as staging:
             write(staging)
             filesystem.touch(spark, f"{staging}/{_MARKER}")
@@ -73,14 +79,13 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> None:
         """Add the rows, unless a load of this name is there already."""
-        writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-        write_load(self.spark, self.path, load, writer.parquet)
+        writer = parquet_writer(rows).partitionBy(*partition_by)
+        write_load(self.spark, self.path, load, writer.save)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the rows the table's only load."""
-        writer = rows.withColumn("load", F.lit(BASE_LOAD)).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "static")
-        writer.partitionBy("load", *partition_by).parquet(self.path)
+        writer = parquet_writer(rows.withColumn("load", F.lit(BASE_LOAD)))
+        writer.partitionBy("load", *partition_by).save(self.path)
         filesystem.touch(self.spark, f"{load_folder(self.path, BASE_LOAD)}/{_MARKER}")
 
     def exists(self) -> bool:
@@ -132,6 +137,10 @@ class UpsertTable:
             self.rewrite(self.read())
         return loads.read_load(load)
 
+    def has(self, load: str) -> bool:
+        """Whether an upsert of this name would be passed over as done."""
+        return is_complete(self.spark, load_folder(self._generation(self._current()).path, load))
+
     def rewrite(self, rows: DataFrame) -> None:
         """Make the rows, one per key, the whole table. Until that is done the old one is read."""
         following = self._generation(self._current() + 1)

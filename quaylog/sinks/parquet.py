@@ -2,15 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from quaylog import filesystem
 from quaylog.session import task_count
 
+# Parquet pages carry their own checksums. On a mounted file system Hadoop would add a second file
+# beside each one; other file systems are not affected.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces whatever its folder holds, whole, with compressed Parquet."""
+    writer = rows.write.format("parquet").mode("overwrite")
+    return writer.options(partitionOverwriteMode="static", **_NO_CHECKSUM_FILES)
+
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the whole content of a table, and return the table as written."""
-    rows.write.parquet(path, mode="overwrite")
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 

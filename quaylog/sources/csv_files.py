@@ -1,4 +1,10 @@
-"""Folders of RFC 4180 CSV files."""
+"""Folders of RFC 4180 CSV files.
+
+Our own exports are read by Spark's CSV source. Files from elsewhere are listed and dealt out by
+Spark, and each task streams its share through Arrow's reader, because Spark's source would lose
+data here: it merges differing headers by position, rewrites line breaks inside quotes unless all
+files end their lines alike, and hides names that start with an underscore, as those of groups do.
+"""
 
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -10,7 +16,6 @@ from pyspark.sql import functions as F
 
 from quaylog import filesystem
 from quaylog.filesystem import open_in_task
-from quaylog.functions.text import non_empty
 from quaylog.session import task_count
 from quaylog.sources.listing import list_files
 from quaylog.sources.tables import empty_table
@@ -22,31 +27,22 @@ _RFC_4180 = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
 # this character for such uses.
 _NOT_A_VALUE = "\uffff"
 
+_LONGEST_RECORD_BYTES = 16 << 20
 
-def read_csv_by_position(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """The records of a folder's ``*.csv`` files that have one field per column, as text.
-
-    Lines may end in LF or CRLF. Empty fields are null and nothing is trimmed.
-    """
-    schema = ", ".join(f"{name} string" for name in [*columns, "_corrupt_record"])
-    records = spark.read.options(**_RFC_4180, pathGlobFilter="*.csv", columnPruning=False).csv(
-        filesystem.literal(folder), schema, columnNameOfCorruptRecord="_corrupt_record"
-    )
-    *leading, last = columns
-    without_return = non_empty(F.regexp_replace(last, r"\r\z", ""))
-    whole = records.where(F.col("_corrupt_record").isNull())
-    return whole.select(*leading, without_return.alias(last))
 
+def read_csv_folder(
+    spark: SparkSession, folder: str, columns: Sequence[str], by_header: bool
+) -> DataFrame:
+    """file_path and the columns, as text, of the records in a folder's ``*.csv`` files.
 
-def read_csv_by_header(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """file_path and the named columns, as text, of ``*.csv`` files whose headers differ.
-
-    Spark's reader merges files by position, so here each task streams its share of the files
-    through Arrow's. Records with more or fewer fields than their header are skipped. Empty fields
-    and columns that a file lacks are null.
+    With `by_header`, each file's header says which field is which, and a column that it lacks is
+    null. Without, fields are taken in order and a header comes as a record like any other.
+    Records with too many or too few fields are skipped. Empty fields are null; none is trimmed.
     """
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
     files = list_files(spark, folder, ".csv").where(F.col("size_bytes") > 0).select("file_path")
-    read = partial(_read_by_header, filesystem.qualified(spark, folder), list(columns))
+    read = partial(_read_files, filesystem.qualified(spark, folder), list(columns), by_header)
     schema = ", ".join(f"{name} string" for name in ["file_path", *columns])
     return files.repartition(task_count(spark), "file_path").mapInArrow(read, schema)
 
@@ -60,19 +56,25 @@ def read_csv_export(spark: SparkSession, folders: str | Sequence[str], schema: s
     return spark.read.options(**_RFC_4180, nullValue=_NOT_A_VALUE).csv(present, schema)
 
 
-def _read_by_header(
-    location: str, columns: list[str], batches: Iterator[pa.RecordBatch]
+def _read_files(
+    location: str, columns: list[str], by_header: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     system, root = open_in_task(location)
     for batch in batches:
         for path in batch["file_path"].to_pylist():
             with system.open_input_stream(f"{root}/{path}") as file:
-                for records in _csv_batches(file, columns):
+                for records in _csv_batches(file, columns, by_header):
                     yield records.add_column(0, "file_path", pa.repeat(path, records.num_rows))
 
 
-def _csv_batches(file: pa.NativeFile, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    reading = pyarrow.csv.ReadOptions(use_threads=False, block_size=16 << 20)
+def _csv_batches(
+    file: pa.NativeFile, columns: list[str], by_header: bool
+) -> Iterator[pa.RecordBatch]:
+    reading = pyarrow.csv.ReadOptions(
+        use_threads=False,
+        block_size=_LONGEST_RECORD_BYTES,
+        column_names=None if by_header else columns,
+    )
     parsing = pyarrow.csv.ParseOptions(
         newlines_in_values=True, invalid_row_handler=lambda record: "skip"
     )

@@ -7,23 +7,24 @@ from quaylog import filesystem
 from quaylog.sources.listing import list_files, with_file_text
 from quaylog.sources.tables import empty_table
 
-# Files that were landed by hand end in .jsonl, those that Spark wrote in .json.
-JSON_LINES_FILES = "*.{jsonl,json}"
+JSON_LINES_FILES = "*.jsonl"
+
+# What Spark's file sources leave out.
+_HIDDEN_NAME = r"\A(\.|_[^=]*\z)"
 
 _LINES = "file_path string, line_order struct<offset: bigint, row: bigint>, line_text string"
 
 
-def read_lines(
-    spark: SparkSession, folder: str, pattern: str = JSON_LINES_FILES, recursive: bool = True
-) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """file_path (relative), line_order and line_text of a folder's files; none if it is missing.
 
     line_order sorts the lines of one file as they stand in it, however many tasks share the file.
+    Names that start with an underscore or a dot mark unfinished writes, and are passed over.
     """
     if not filesystem.exists(spark, folder):
         return empty_table(spark, _LINES)
     lines = spark.read.text(
-        filesystem.literal(folder), pathGlobFilter=pattern, recursiveFileLookup=recursive
+        filesystem.literal(folder), pathGlobFilter=JSON_LINES_FILES, recursiveFileLookup=recursive
     )
     # The scan reports a URI, in which a plus sign is not the space that url_decode takes it for.
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
@@ -38,6 +39,16 @@ def read_lines(
     )
 
 
+def read_all_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_lines` for the files directly in a folder, whatever their names start with."""
+    passed_over = list_files(spark, folder, ".jsonl").where(F.col("file_path").rlike(_HIDDEN_NAME))
+    lines = F.posexplode(F.split("file_text", r"\r\n?|\n")).alias("row", "line_text")
+    order = F.struct(F.lit(0).alias("offset"), "row").alias("line_order")
+    hidden = with_file_text(passed_over, folder).select("file_path", lines)
+    visible = read_lines(spark, folder, recursive=False)
+    return visible.unionByName(hidden.select("file_path", order, "line_text"))
+
+
 def stream_lines(spark: SparkSession, folder: str, pattern: str = JSON_LINES_FILES) -> DataFrame:
     """line_text of the files that land under a folder, as a stream."""
     lines = spark.readStream.text(

@@ -19,6 +19,10 @@ class LiveTable:
         """Put the rows in place of those with their keys."""
         self._versions.upsert(rows.withColumn("as_of", F.lit(load)), load)
 
+    def has(self, load: str) -> bool:
+        """Whether an update of this name would be passed over as done."""
+        return self._versions.has(load)
+
     def read(self) -> DataFrame:
         """The table after the last complete update."""
         return self._versions.read().drop("as_of")

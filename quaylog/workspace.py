@@ -3,11 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaylog import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -26,9 +28,16 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder in the shared space that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+def job_folder(spark: SparkSession, name: str, output: str | None = None) -> str:
+    """Where a job writes: `name` under `output`, or else an unused folder in the shared space."""
+    if output:
+        return f"{output.rstrip('/')}/{name}"
+    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared space that lasts for the length of a block."""
+    return filesystem.own_folder(spark, shared_folder(spark), "scratch-")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ import datetime
 import io
 import json
 import re
+from collections import defaultdict
 from pathlib import PurePosixPath
 
 import numpy as np
+import pytest
 
 from tests.support import table_rows
 
@@ -98,3 +100,20 @@ def area_under_roc(scored: list[tuple[float, bool]]) -> float:
     negatives = np.sort([score for score, label in scored if not label])
     beaten = sum(np.searchsorted(negatives, positives, side).sum() for side in ("left", "right"))
     return beaten / 2 / len(positives) / len(negatives)
+
+
+def assert_nearly_nearest(found: list[tuple], probes: dict, members: dict, k: int, earlier: bool):
+    """Each probe has its `k` answers, truly scored, and nine in ten are as good as the best."""
+    answers = defaultdict(list)
+    for probe, rank, row_id, score in sorted(found):
+        answers[probe].append((-score, row_id))
+        assert rank == len(answers[probe])
+        assert score == pytest.approx(probes[probe] @ members[row_id], abs=1e-5)
+        assert row_id < probe or not earlier
+    matrix, good = np.array(list(members.values())), 0
+    for place, (probe, vector) in enumerate(probes.items()):
+        best = np.sort((matrix[:place] if earlier else matrix) @ vector)[-k:]
+        assert answers[probe] == sorted(set(answers[probe]))
+        assert len(answers[probe]) == len(best)
+        good += sum(-negated >= best[0] - 1e-5 for negated, _ in answers[probe])
+    assert good >= 0.9 * len(found)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from quaylog import filesystem
 from quaylog.session import build_session
 from tests import made_up_tables
 
@@ -51,12 +52,35 @@ def data_dir(request, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="session")
+def small_dir():
+    """The smallest sample tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def large_dir():
     """Sample tables with enough rows to measure the accuracy of models and estimates."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Call it with a piece of a path to have the next write there fail just before it counts."""
+
+    def arm(piece: str) -> None:
+        def touch_once(spark, path):
+            if piece not in path:
+                return touch(spark, path)
+            monkeypatch.setattr(filesystem, "touch", touch)
+            raise OSError("stopped by the test")
+
+        monkeypatch.setattr(filesystem, "touch", touch_once)
+
+    touch = filesystem.touch
+    return arm
+
+
 @pytest.fixture
 def root(tmp_path):
     """A folder to write to, with characters in its name that readers take for wildcards."""

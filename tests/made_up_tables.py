@@ -19,6 +19,7 @@ import pyarrow.parquet
 from quaylog.queries.ingest import SAMPLE_SECRET
 from quaylog.schemas import CHAT_SUMMARIES, RAW_LOGS, TABLES, column_names
 from quaylog.sources.tables import table_path
+from tests.support import ARROW_TYPES
 
 ABSENT = object()
 
@@ -47,7 +48,7 @@ TEXTS = [
     "due 2025-03-05 ref 1234567 담당@예시.한국",
     ' "quoted", back\\slash and trailing space ',
     "line\r\nbreaks\rof all\nkinds\n",
-    "no break　wide Café café",
+    "no\u00a0break\u3000wide\u2028Café café",
     "work stopped: barge still waiting, no delay",
     "delay on ZK-35, still  waiting for the barge 🚢",
     "\\N",
@@ -88,7 +89,7 @@ LIST_TEXTS = [
     "",
     None,
 ]
-NOT_OBJECTS = ["", " ", "null", "17", '"text"', "[]", "{} {}", "{}, {}", "{}]", "{'a': 1}", "﻿{"]
+NOT_OBJECTS = ["", " ", "null", "17", '"text"', "[]", "{} {}", "{}, {}", "{}]", "{'a': 1}", "\ufeff{"]
 SEARCHES = [
     "crane",
     "CRANE stuck",
@@ -109,23 +110,14 @@ SEARCHES = [
     "OR",
 ]
 
-_TYPES = {
-    "string": pa.string(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "date": pa.date32(),
-    "timestamp": pa.timestamp("us", "UTC"),
-    "timestamp_ntz": pa.timestamp("us"),
-    "array<string>": pa.list_(pa.string()),
-    "array<float>": pa.list_(pa.float32()),
-}
+_INBOX_FOLDERS = {"input": "csv", "exports": "csv", "queue": "jsonl", "appends": "json"}
 
 
 def write_tables(folder: str, tables: Mapping[str, list[dict]]) -> None:
     """Write all of the store's tables; those not given are empty, and missing values null."""
     for name, ddl in TABLES.items():
         fields = (field.split() for field in ddl.split(","))
-        schema = pa.schema({column: _TYPES[data_type] for column, data_type in fields})
+        schema = pa.schema({column: ARROW_TYPES[data_type] for column, data_type in fields})
         table = pa.Table.from_pylist(tables.get(name, []), schema)
         pyarrow.parquet.write_table(table, table_path(folder, name))
 
@@ -136,6 +128,32 @@ def sign(body: str, secret: str = SAMPLE_SECRET) -> str:
     return base64.b64encode(digest).decode()
 
 
+def log_request(seq: int, key: str | None = None, signed: bool = True, **members) -> dict:
+    """A valid request, unless `members` spoil it."""
+    usual = {"date_gst": "2025-02-10 00:37", "group_name": "[Ops] North", "summary": f"log {seq}"}
+    body = json.dumps(usual | members)
+    return {
+        "seq": seq,
+        "received_at": datetime.datetime(2025, 2, 9, 20, 37, 5, 250, tzinfo=datetime.timezone.utc),
+        "idempotency_key": key,
+        "header_signature": sign(body) if signed else "wrong",
+        "raw_body": body,
+    }
+
+
+def bronze_text(**members) -> str:
+    """A good bronze line, unless `members` spoil it."""
+    usual = {"group_name": "Yard", "summary": "fine", "created_at": "2025-01-10T08:00:00"}
+    return json.dumps(usual | members)
+
+
+def chat_row(seq: int, saved: str = "2025-01-10", **columns) -> dict:
+    """A plain message of the group Yard, sent on the morning on which it was saved."""
+    usual = {"group_name": "Yard", "save_period": "daily", "msg_date": saved, "msg_time": "06:00"}
+    written = {"seq": seq, "sender": "Ada", "message": f"m{seq}", "sla_breach": 0}
+    return usual | written | {"save_date": datetime.date.fromisoformat(saved)} | columns
+
+
 def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
     """Rows for every table, in no particular order."""
     make = _Inventor(seed)
@@ -278,12 +296,12 @@ class _Inventor(random.Random):
             **self.log_members(),
         )
         names = ["2025/01/a+b 100%.jsonl", "2025/01/[manual] 메모.jsonl", "2025-01-01_all.jsonl"]
-        line = text.replace(" ", " ").replace("﻿", "")
+        line = text.replace("\u2028", " ").replace("\ufeff", "")
         return {"seq": seq, "file_path": f"bronze/{self.choice(names)}", "line_text": line}
 
     def csv_text(self, header: list[str], records: list[dict]) -> str:
         text = io.StringIO()
-        text.write(self.choice(["", "﻿"]))
+        text.write(self.choice(["", "\ufeff"]))
         writer = csv.writer(text, lineterminator=self.choice(["\n", "\r\n"]))
         writer.writerow(header)
         for record in records:
@@ -366,6 +384,3 @@ class _Inventor(random.Random):
             api_key=self.choice(["made-up-key", "", None, ABSENT]),
         )
         return {"seq": seq, "line_text": text}
-
-
-_INBOX_FOLDERS = {"input": "csv", "exports": "csv", "queue": "jsonl", "appends": "json"}

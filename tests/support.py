@@ -2,24 +2,63 @@
 
 import csv
 import datetime
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quaylog.schemas import TABLES
 from quaylog.sources.tables import table_path
 
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
+    "array<float>": pa.list_(pa.float32()),
+}
+
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
     """The rows of one of the store's tables."""
     return pyarrow.parquet.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def frame(spark: SparkSession, schema: str, *given: dict, **shared) -> DataFrame:
+    """A small table. `shared` fills what a row leaves out, and whatever is left is null."""
+    fields = (field.split() for field in schema.split(","))
+    types = pa.schema({name: ARROW_TYPES[data_type] for name, data_type in fields})
+    return spark.createDataFrame(pa.Table.from_pylist([shared | row for row in given], types))
+
+
+def evaluate(spark: SparkSession, function: Callable, values: Iterable, kind: str = "string") -> list:
+    """What a column function gives for each of the values."""
+    table = frame(spark, f"value {kind}", *({"value": value} for value in values))
+    return [result for (result,) in rows(table.select(function(table["value"])))]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the store's tables as views."""
     with duckdb.connect() as database:
@@ -52,12 +91,31 @@ def column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, _type_name(field.type)) for field in table.schema]
 
 
+def lay_out(folder: str, files: dict[str, str]) -> None:
+    """Write each text to its path under a folder."""
+    for name, text in files.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+
+
 def data_files(folder: str | Path, ending: str = "") -> list[Path]:
     """The visible files under a folder, in name order."""
     found = (path for path in Path(folder).rglob(f"*{ending}") if path.is_file())
     return sorted(path for path in found if not path.name.startswith((".", "_")))
 
 
+def snapshot(folder: str | Path) -> dict[Path, tuple[int, bytes]]:
+    """When each visible file under a folder was written, and what it holds."""
+    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in data_files(folder)}
+
+
+def json_records(folder: str | Path) -> list[dict]:
+    """The objects in all JSON Lines files under a folder."""
+    files = data_files(folder, ".jsonl")
+    return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
+
+
 def csv_records(folder: str | Path) -> tuple[list[str], list[list[str]]]:
     """The header that all CSV files under a folder share, and their records in file order."""
     headers, found = set(), []
