@@ -32,13 +32,17 @@ TALLY = "kind int, item string, mentions bigint, urgent bigint, breaches bigint"
 _MESSAGE, _SENDER, _TERM = range(3)
 
 
-def tally(chat: DataFrame, keys: Sequence[str], tokenizer: Tokenizer | None = keywords) -> DataFrame:
+def tally(
+    chat: DataFrame, keys: Sequence[str], tokenizer: Tokenizer | None = keywords
+) -> DataFrame:
     """The tallies of chat rows. Without a tokenizer the messages' text is not read."""
     items = F.array(F.lit(""), "sender")
     if tokenizer:
         items = F.concat(items, or_no_items(tokenizer(F.col("message"))))
     flagged = chat.withColumn("urgent", is_urgent())
-    mentions = flagged.select(*keys, "urgent", "sla_breach", F.posexplode(items).alias("at", "item"))
+    mentions = flagged.select(
+        *keys, "urgent", "sla_breach", F.posexplode(items).alias("at", "item")
+    )
     kind = F.least("at", F.lit(_TERM)).alias("kind")
     return (
         mentions.where(F.col("item").isNotNull())
@@ -132,7 +136,9 @@ def period_kpi_by_message_date(
     return kpi.where(day.between(F.col("start_date"), F.col("end_date"))) if as_of else kpi
 
 
-def _by_calendar(chat: DataFrame, day: str, periods: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
+def _by_calendar(
+    chat: DataFrame, day: str, periods: Sequence[str], tokenizer: Tokenizer
+) -> DataFrame:
     """Tally each row once, under the stretch of days that lie in the same periods as its own."""
     starts = F.array(*(period_around(F.col(day), period)["start_date"] for period in periods))
     stretched = chat.withColumn("stretch", F.array_max(starts))
@@ -144,7 +150,8 @@ def _by_calendar(chat: DataFrame, day: str, periods: Sequence[str], tokenizer: T
 
 
 def _zero_when_silent(keys: DataFrame, kpi: DataFrame) -> DataFrame:
-    return keys.join(kpi, keys.columns, "left").fillna(0).fillna("", ["top_keywords", "top_senders"])
+    every_key = keys.join(kpi, keys.columns, "left")
+    return every_key.fillna(0).fillna("", ["top_keywords", "top_senders"])
 
 
 def week_over_week(chat: DataFrame) -> DataFrame:

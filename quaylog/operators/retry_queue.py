@@ -28,8 +28,9 @@ _TIMES = ["next_try_at_gst", "enqueued_at_gst"]
 
 def parse_entries(lines: DataFrame) -> DataFrame:
     """The typed fields of every line that is not blank, and whether it is_object."""
-    entries = with_json_members(lines.where(~is_blank(F.col("line_text"))), "line_text", ENTRY_FIELDS)
-    return entries.withColumns({name: parse_minute(F.col(name)) for name in _TIMES}).drop("line_text")
+    filled = lines.where(~is_blank(F.col("line_text")))
+    entries = with_json_members(filled, "line_text", ENTRY_FIELDS).drop("line_text")
+    return entries.withColumns({name: parse_minute(F.col(name)) for name in _TIMES})
 
 
 def status_counts(entries: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_chat_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each message, however many batches it was saved in."""
-    rows = read_table(spark, data_dir, "chat_log", spread=True).drop("save_period", "sender_role", "attachments")
-    return chat.latest_versions(rows).drop("save_date")
+    rows = read_table(spark, data_dir, "chat_log", spread=True)
+    shown = rows.drop("save_period", "sender_role", "attachments")
+    return chat.latest_versions(shown).drop("save_date")
 
 
 def group_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def predict_sla_breach(
 def suggest_message_tags(
     spark: SparkSession, data_dir: str, score_from: str = "2025-01-27", output: str | None = None
 ) -> DataFrame:
-    """How likely each briefing tag is for messages saved from a day on, learned from those before."""
+    """The chance of each tag for messages saved from a day on, learned from those before."""
     root = job_folder(spark, "tag-model", output)
     earlier, later = _split(read_table(spark, data_dir, "chat_log", spread=True), score_from)
     tags.train_tag_model(earlier, root)

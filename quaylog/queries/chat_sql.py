@@ -28,8 +28,9 @@ forms AS (
     SELECT group_name,
            trim(regexp_replace(regexp_replace(group_name, '[^A-Za-z0-9._-]+', '-', 'g'),
                                '-+', '-', 'g'), '-') AS dash,
-           regexp_replace(regexp_replace(group_name, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g'),
-                          '[^A-Za-z0-9._-]+', '_', 'g')[:64] AS underscore,
+           regexp_replace(
+               regexp_replace(group_name, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g'),
+               '[^A-Za-z0-9._-]+', '_', 'g')[:64] AS underscore,
            replace(group_name, ' ', '_') AS space
     FROM names),
 slugs AS (UNPIVOT forms ON dash, underscore, space INTO NAME style VALUE slug)

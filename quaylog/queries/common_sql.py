@@ -5,12 +5,14 @@ import hashlib
 
 def json_object(text: str) -> str:
     """The text as JSON if it is one whole object, else null."""
-    return f"CASE WHEN json_type(TRY_CAST({text} AS JSON)) = 'OBJECT' THEN TRY_CAST({text} AS JSON) END"
+    return f"""CASE WHEN json_type(TRY_CAST({text} AS JSON)) = 'OBJECT'
+        THEN TRY_CAST({text} AS JSON) END"""
 
 
 def json_string(name: str, document: str = "j") -> str:
     """A member if it is a string."""
-    return f"CASE WHEN json_type({document}, '$.{name}') = 'VARCHAR' THEN {document} ->> '$.{name}' END"
+    return f"""CASE WHEN json_type({document}, '$.{name}') = 'VARCHAR'
+        THEN {document} ->> '$.{name}' END"""
 
 
 def json_integer(name: str, document: str = "j", data_type: str = "BIGINT") -> str:
@@ -90,4 +92,5 @@ silver AS (
 
 SLA_LOG = "sla_log AS (SELECT * FROM raw_logs WHERE date_gst IS NOT NULL)"
 
-KPI_MEASURES = "count(*) AS logs_count, coalesce(sum(sla_breaches), 0)::BIGINT AS total_sla_breaches"
+KPI_MEASURES = """
+    count(*) AS logs_count, coalesce(sum(sla_breaches), 0)::BIGINT AS total_sla_breaches"""

@@ -129,7 +129,8 @@ def export_log_rows_csv(spark: SparkSession, data_dir: str, output: str | None =
 def refresh_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily KPI current as bronze lines land, late ones included; returns the table."""
     live = LiveDailyKpi(spark, job_folder(spark, "live-kpi"))
-    replay(read_table(spark, data_dir, "bronze_lines", spread=True), "seq", live.follow, as_lines=True)
+    lines = read_table(spark, data_dir, "bronze_lines", spread=True)
+    replay(lines, "seq", live.follow, as_lines=True)
     return live.table.read()
 
 

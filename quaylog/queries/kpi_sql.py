@@ -3,7 +3,8 @@
 from quaylog.queries.common_sql import KPI_MEASURES, SILVER, SLA_LOG, real_minute
 
 DAILY_KPI = f"""
-WITH {SLA_LOG} SELECT date_gst::DATE AS date, group_name, {KPI_MEASURES} FROM sla_log GROUP BY ALL"""
+WITH {SLA_LOG}
+SELECT date_gst::DATE AS date, group_name, {KPI_MEASURES} FROM sla_log GROUP BY ALL"""
 
 DAILY_REPORT = f"""
 WITH {SLA_LOG}

@@ -32,7 +32,8 @@ SELECT date_gst[:10]::DATE AS date, group_name, {KPI_MEASURES} FROM accepted GRO
 STORE_AND_BRONZE_MISMATCHES = f"""
 WITH in_store AS (SELECT request_id, count(*) AS n FROM stored_logs GROUP BY ALL),
 bronze AS (SELECT {json_object("line_text")} AS j FROM bronze_lines),
-in_bronze AS (SELECT {json_string("request_id")} AS request_id, count(*) AS n FROM bronze GROUP BY 1)
+in_bronze AS (
+    SELECT {json_string("request_id")} AS request_id, count(*) AS n FROM bronze GROUP BY 1)
 SELECT request_id, coalesce(s.n, 0) AS store_rows, coalesce(b.n, 0) AS bronze_rows,
        CASE WHEN bronze_rows < store_rows THEN 'missing_in_bronze'
             WHEN store_rows = 0 THEN 'missing_in_store' ELSE 'repeated_in_bronze' END AS problem

@@ -15,7 +15,8 @@ from quaylog.schemas import TABLES
 
 _ENTRIES = rf"""
 lines AS (
-    SELECT file_path, unnest(regexp_split_to_array(ltrim(file_text, chr(65279)), '\r\n|\r|\n')) AS line
+    SELECT file_path,
+           unnest(regexp_split_to_array(ltrim(file_text, chr(65279)), '\r\n|\r|\n')) AS line
     FROM inbox_files WHERE regexp_full_match(file_path, 'queue/[^/]*\.jsonl')),
 entries AS (
     SELECT {json_object("line")} AS j FROM lines WHERE regexp_matches(line, '[^{WHITE_SPACE}]')

@@ -110,7 +110,8 @@ def approx_distinct_keywords(
 ) -> DataFrame:
     """Distinct keywords and senders per group, week and month, from stored daily sketches."""
     daily = sketches.daily_sketches(read_table(spark, data_dir, "chat_log", spread=True))
-    return sketches.distinct_counts(replace_table(daily, job_folder(spark, "daily-sketches", output)))
+    stored = replace_table(daily, job_folder(spark, "daily-sketches", output))
+    return sketches.distinct_counts(stored)
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,9 @@ judged AS (
 BATCH_DOCUMENTS = f"""
 WITH judged AS (SELECT *, save_date AS day, true AS is_kept FROM chat_log) {_DOCUMENTS}"""
 
-_SECTION_NAMES = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in _SECTIONS.items())
+_SECTION_NAMES = ", ".join(
+    f"CASE WHEN {test} THEN '{name}' END" for name, test in _SECTIONS.items()
+)
 
 BRIEFING_ITEMS = f"""
 WITH items AS (
@@ -105,7 +107,8 @@ FROM counts
 
 WEEK_OVER_WEEK = f"""
 WITH weeks AS (
-    SELECT group_name, start_date, {_COUNTS} FROM ({_in_periods("weekly", "save_date")}) GROUP BY ALL)
+    SELECT group_name, start_date, {_COUNTS}
+    FROM ({_in_periods("weekly", "save_date")}) GROUP BY ALL)
 SELECT w.*, w.total_messages - coalesce(b.total_messages, 0) AS message_change,
        w.urgent_count - coalesce(b.urgent_count, 0) AS urgent_change,
        w.sla_breach_count - coalesce(b.sla_breach_count, 0) AS breach_change,

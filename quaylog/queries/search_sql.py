@@ -23,7 +23,9 @@ matches AS (
     SELECT DISTINCT query_id, row_id
     FROM needles n JOIN texts t ON coalesce(n.group_name, '') IN ('', t.group_name)
     GROUP BY query_id, row_id, alternative HAVING bool_and(contains(text, needle) <> negated)),
-hits AS (SELECT * FROM matches QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY row_id) <= 500)"""
+hits AS (
+    SELECT * FROM matches
+    QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY row_id) <= 500)"""
 
 _SCORES = """
 vectors AS (

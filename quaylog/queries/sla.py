@@ -32,7 +32,8 @@ def keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breaches_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total breaches of each group that has any, from silver."""
-    return sla.breaching_groups(silver_logs(read_table(spark, data_dir, "bronze_lines", spread=True)))
+    lines = read_table(spark, data_dir, "bronze_lines", spread=True)
+    return sla.breaching_groups(silver_logs(lines))
 
 
 def breach_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ FROM named GROUP BY group_name, sender QUALIFY rank <= 5"""
 
 BREACH_SHARE_BY_KEYWORD = f"""
 WITH lists AS (SELECT {_items("top_keywords")} AS items, sla_breaches FROM chat_summaries),
-held AS (SELECT unnest(list_distinct([lower(x) FOR x IN items])) AS keyword, sla_breaches FROM lists)
+held AS (
+    SELECT unnest(list_distinct([lower(x) FOR x IN items])) AS keyword, sla_breaches FROM lists)
 SELECT keyword, count(*) AS summaries, count(*) FILTER (sla_breaches > 0) AS breaching_summaries,
        breaching_summaries / summaries AS breach_share
 FROM held GROUP BY keyword"""

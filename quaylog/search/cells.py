@@ -72,7 +72,8 @@ def build_index(
     vectors = vectors.select("row_id", "vector")
     distinct = vectors.select(distinct_vectors()).first()[0]
     if not distinct:
-        return CellIndex(vectors.withColumn("cell", F.lit(0).cast("bigint")), np.empty((0, 0)), (), 0)
+        no_members = vectors.withColumn("cell", F.lit(0).cast("bigint"))
+        return CellIndex(no_members, np.empty((0, 0)), (), 0)
     cells = min(fan_out, math.isqrt(distinct))
     top = seed_centres(vectors, distinct, cells, cells * _SAMPLE_PER_CENTRE, seed, _FITTING_PASSES)
 

@@ -115,7 +115,9 @@ def fit_clusters(
 
 def _tally(vectors: DataFrame, previous: np.ndarray, current: np.ndarray) -> list[Row]:
     """One row for each of the `current` centres that any vector is nearest to."""
-    tallies = vectors.select("vector").mapInArrow(partial(_tally_batches, previous, current), _TALLY)
+    tallies = vectors.select("vector").mapInArrow(
+        partial(_tally_batches, previous, current), _TALLY
+    )
     totals = tallies.groupBy("cluster").agg(
         F.sum("size").alias("size"),
         F.sum("moved").alias("moved"),

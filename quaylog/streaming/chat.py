@@ -18,7 +18,8 @@ _ALERTS = """
     sender string, message string, is_urgent boolean, is_missed boolean"""
 _WEEK = ["group_name", "start_date"]
 _WEEK_KEYS = "group_name string, start_date date"
-_WEEK_KPI = "total_messages bigint, urgent_count bigint, sla_breach_count bigint, top_senders string"
+_WEEK_KPI = """
+    total_messages bigint, urgent_count bigint, sla_breach_count bigint, top_senders string"""
 
 
 class Alerts:

@@ -83,7 +83,7 @@ def raw_records(data_dir: str) -> list[tuple]:
     good = []
     for _, *records in csv_files(data_dir, "input").values():
         for time, *texts, count, attachments in (each for each in records if len(each) == 9):
-            if (time is None or real_minute(time)) and (count is None or integer(count) is not None):
+            if (not time or real_minute(time)) and (not count or integer(count) is not None):
                 good.append((real_minute(time), *texts, integer(count), attachments))
     return good
 

@@ -89,7 +89,9 @@ LIST_TEXTS = [
     "",
     None,
 ]
-NOT_OBJECTS = ["", " ", "null", "17", '"text"', "[]", "{} {}", "{}, {}", "{}]", "{'a': 1}", "\ufeff{"]
+NOT_OBJECTS = [
+    "", " ", "null", "17", '"text"', "[]", "{} {}", "{}, {}", "{}]", "{'a': 1}", "\ufeff{"
+]
 SEARCHES = [
     "crane",
     "CRANE stuck",
@@ -220,7 +222,9 @@ class _Inventor(random.Random):
             "save_date": datetime.date.fromisoformat(saved),
             "save_period": self.choice(["daily", "daily", "weekly", "adhoc"]),
             "msg_id": self.choice([f"m{self.randrange(40)}", "M1", "", None]),
-            "msg_date": self.mostly(self.choice([saved, *DAYS]), "2025-01-32", "2025-1-9", "", None),
+            "msg_date": self.mostly(
+                self.choice([saved, *DAYS]), "2025-01-32", "2025-1-9", "", None
+            ),
             "msg_time": self.mostly(self.choice(MINUTES), "24:00", "7:30", "08:00:00", "", None),
             "sender": self.choice(SENDERS),
             "sender_role": self.choice(["Driver", "", None]),

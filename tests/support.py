@@ -40,7 +40,9 @@ def frame(spark: SparkSession, schema: str, *given: dict, **shared) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist([shared | row for row in given], types))
 
 
-def evaluate(spark: SparkSession, function: Callable, values: Iterable, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, function: Callable, values: Iterable, kind: str = "string"
+) -> list:
     """What a column function gives for each of the values."""
     table = frame(spark, f"value {kind}", *({"value": value} for value in values))
     return [result for (result,) in rows(table.select(function(table["value"])))]

@@ -62,7 +62,9 @@ def test_a_batch_gets_the_columns_that_it_lacks(spark):
 
 
 def test_generated_ids_follow_the_identifying_fields(spark):
-    alike = [{"message": "x" * 64 + end, "sender": sender} for end, sender in [("1", ""), ("2", None)]]
+    alike = [
+        {"message": "x" * 64 + end, "sender": sender} for end, sender in [("1", ""), ("2", None)]
+    ]
     different = [{"sender": "a:1", "message": "b"}, {"sender": "a", "message": "1:b"}]
     batch = chat_log(spark, *(chat_row(seq, **each) for seq, each in enumerate(alike + different)))
     ids = [row["msg_id"] for row in records(chat.normalize_chat(batch))]
@@ -73,7 +75,9 @@ def test_the_store_is_read_by_day_group_and_period(spark, root):
     store = ChatStore(spark, root)
     store.save(chat_log(spark, chat_row(1), chat_row(2, group_name="Yard B")), "first")
     before = snapshot(root)
-    store.save(chat_log(spark, chat_row(3, save_period="weekly"), chat_row(4, "2025-01-11")), "next")
+    store.save(
+        chat_log(spark, chat_row(3, save_period="weekly"), chat_row(4, "2025-01-11")), "next"
+    )
     assert before.items() <= snapshot(root).items()
     assert seqs(store.read(end="2025-01-10", group="Yard")) == [1, 3]
     assert seqs(store.read(period="daily")) == [1, 2, 4]

@@ -45,7 +45,9 @@ def test_masking(spark):
 
 
 @few_large_examples
-@given(batches_of(texts_from("0123", "７", "+", "-", " ", "\n", "\u00a0", "a@b.c", "@", ".", "_", "한")))
+@given(
+    batches_of(texts_from("0123", "７", "+", "-", " ", "\n", "\u00a0", "a@b.c", "@", ".", "_", "한"))
+)
 def test_masking_follows_its_patterns(spark, texts):
     assert evaluate(spark, text.mask_contacts, texts) == list(map(brute_force.masked, texts))
 

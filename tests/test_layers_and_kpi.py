@@ -161,7 +161,9 @@ def test_keyword_lists_or_single_keywords_are_counted(spark):
 
 def test_exports_are_filtered_and_ordered_across_files(spark, root):
     days = [f"2025-01-{day:02d}" for day in range(31, 0, -1)]
-    given = ({"date_gst": f"{day} 08:00", "group_name": g} for day in days[::-1] for g in ("A", "AB"))
+    given = (
+        {"date_gst": f"{day} 08:00", "group_name": g} for day in days[::-1] for g in ("A", "AB")
+    )
     logs = frame(spark, STORED_LOGS, *given)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         serving.export_store_kpi(logs, f"{root}/kpi", since="2025-01-01 12:00", group="A")
@@ -173,7 +175,8 @@ def test_exports_are_filtered_and_ordered_across_files(spark, root):
 
 def test_breach_rates_round_halves_away_from_zero(spark):
     logs = spark.range(60_000).selectExpr(
-        "string(id % 3) AS group_name", "CASE id WHEN 0 THEN -201 WHEN 2 THEN 201 END AS sla_breaches"
+        "string(id % 3) AS group_name",
+        "CASE id WHEN 0 THEN -201 WHEN 2 THEN 201 END AS sla_breaches",
     )
     found = sla.compare_groups(logs).select("group_name", "breach_pct")
     assert rows(found) == [("2", 1.01), ("0", -1.01), ("1", None)]

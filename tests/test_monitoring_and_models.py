@@ -30,7 +30,9 @@ def test_a_job_is_looked_up_with_the_times_of_all_its_events(spark):
 def test_a_key_starts_one_job_however_often_it_is_submitted(spark):
     keys = ["old", "new", "new", None, ""]
     submissions = frame(spark, LOG_REQUESTS, *(log_request(i, key) for i, key in enumerate(keys)))
-    receipts = frame(spark, RECEIPTS, {"idempotency_key": "old", "response_json": '{"job_id": "j"}'})
+    receipts = frame(
+        spark, RECEIPTS, {"idempotency_key": "old", "response_json": '{"job_id": "j"}'}
+    )
     answers = records(jobs.admit_submissions(submissions, receipts).orderBy("seq"))
     started = [answer["job_id"] for answer in answers]
     told = [json.loads(answer["response_json"])["job_id"] for answer in answers]
@@ -64,7 +66,7 @@ def test_sketches_hold_with_more_keywords_than_they_have_room_for(spark):
         "'Yard' AS group_name",
         "date_add(DATE '2025-01-06', int(id % 7)) AS save_date",
         "string(id % 30000) AS sender",
-        "concat('rare', id, if(id % 150 = 0, ' crane', ''), if(id % 300 = 0, ' tug', '')) AS message",
+        "concat('rare', id, if(id % 150 = 0, ' crane', ''), if(id % 300 = 0, ' tug', '')) message",
     )
     for *_, words, senders in rows(sketches.distinct_counts(sketches.daily_sketches(chat))):
         assert (words, senders) == pytest.approx((100_002, 30_000), rel=0.05)
@@ -86,7 +88,9 @@ def test_classifier_probabilities_are_calibrated_and_survive_saving(spark, root)
 
 
 def test_area_under_roc_counts_ties_as_half(spark):
-    scored = spark.range(500).selectExpr("id % 20 / 20 AS p", "nullif(id % 20 + id % 7, 9) > 12 AS y")
+    scored = spark.range(500).selectExpr(
+        "id % 20 / 20 AS p", "nullif(id % 20 + id % 7, 9) > 12 AS y"
+    )
     expected = brute_force.area_under_roc(rows(scored.dropna()))
     assert classifier.area_under_roc(scored, "p", F.col("y")) == pytest.approx(expected)
     assert classifier.area_under_roc(scored, "p", F.lit(True)) is None

@@ -131,7 +131,9 @@ def test_a_load_name_cannot_be_a_path(spark, root):
 def test_upserts_keep_the_highest_version_across_compactions(spark, root):
     table = UpsertTable(spark, root, "id bigint, version int", ["id"], ["version"], compact_after=2)
     for start, version in enumerate([1, 3, 2, 5, 4]):
-        table.upsert(spark.range(start, start + 2).withColumn("version", F.lit(version)), f"v{start}")
+        table.upsert(
+            spark.range(start, start + 2).withColumn("version", F.lit(version)), f"v{start}"
+        )
     assert_same_rows(table.read(), [(0, 1), (1, 3), (2, 3), (3, 5), (4, 5), (5, 4)])
     assert rows(table.read(only=spark.range(2, 3))) == [(2, 3)]
 

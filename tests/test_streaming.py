@@ -57,7 +57,8 @@ def run_with_replay(spark, tmp_path, root):
 @pytest.mark.parametrize("policy", [LogStore, IdempotentStore])
 def test_a_replayed_batch_of_requests_doubles_nothing(spark, root, run_with_replay, policy):
     store = policy(spark, root)
-    first, second = [log_request(1, request_id="a")], [log_request(2, request_id="a"), log_request(3)]
+    first = [log_request(1, request_id="a")]
+    second = [log_request(2, request_id="a"), log_request(3)]
     run_with_replay(partial(ingest_requests, store=store), LOG_REQUESTS, first, second)
     for table in (store.logs.read(), store.journal.read()):
         assert_same_rows(table.select("summary"), [("log 1",), ("log 3",)])
@@ -72,7 +73,9 @@ def test_a_replayed_batch_of_requests_doubles_nothing(spark, root, run_with_repl
 def test_a_message_raises_one_alert(spark, root, run_with_replay):
     alerts = Alerts(spark, root)
     first = [chat_row(1, msg_id="a"), chat_row(3, msg_id="a", sla_breach=1)]
-    weeks_later = [chat_row(n, "2025-02-09", msg_id=i, tags="URGENT") for n, i in enumerate("abb", 7)]
+    weeks_later = [
+        chat_row(n, "2025-02-09", msg_id=i, tags="URGENT") for n, i in enumerate("abb", 7)
+    ]
     run_with_replay(alerts.follow, CHAT_LOG, first, weeks_later[::-1])
     assert_same_rows(alerts.read().select("seq", "is_urgent"), [(3, False), (8, True)])
 
@@ -81,7 +84,8 @@ def test_weekly_senders_are_added_up_across_batches(spark, root, run_with_replay
     live = LiveWeeklyKpi(spark, root)
     batches = ([chat_row(0, sender=name) for name in names] for names in ("AABBCCDDEEF", "FFA"))
     run_with_replay(live.follow, CHAT_LOG, *batches)
-    assert rows(live.table.read().select("total_messages", "top_senders")) == [(14, "A, F, B, C, D")]
+    weeks = live.table.read().select("total_messages", "top_senders")
+    assert rows(weeks) == [(14, "A, F, B, C, D")]
 
 
 def test_a_job_is_counted_in_the_state_of_its_last_event(spark, root, run_with_replay):
@@ -91,7 +95,9 @@ def test_a_job_is_counted_in_the_state_of_its_last_event(spark, root, run_with_r
     batches = ([dict(zip(["seq", "job_id", "state"], e)) for e in each] for each in (first, second))
     run_with_replay(live.follow, JOB_EVENTS, *batches)
     assert_same_rows(live.counts(), [("running", 2), ("failed", 1)])
-    assert_same_rows(live.jobs.read(), [("a", "running", 2), ("b", "failed", 9), ("c", "running", 4)])
+    assert_same_rows(
+        live.jobs.read(), [("a", "running", 2), ("b", "failed", 9), ("c", "running", 4)]
+    )
 
 
 def test_traffic_counts_a_client_once_and_stores_no_key(spark, root, run_with_replay):
