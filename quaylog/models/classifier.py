@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quaylog.filesystem import literal
 from quaylog.functions.text import or_empty
-from quaylog.search.kernels import list_column, sums_by_label
+from quaylog.search.kernels import list_column, sums_by_word
 from quaylog.sinks.parquet import replace_table
 
 # The size of a model: it knows this many cues, the most frequent ones.
@@ -51,15 +51,12 @@ class Classifier:
 
     def scores(self, cues: Column) -> Column:
         """For each label, the cues' weights added up, and damped because cues overlap."""
-        known, weights = self.cues, np.vstack([self.weights, np.zeros(len(self.labels))])
+        known, weights = self.cues, self.weights
 
         @F.arrow_udf("array<double>")
         def add_up(lists: pa.Array) -> pa.Array:
-            places = pc.index_in(pc.list_flatten(lists), known).fill_null(len(known)).to_numpy()
             lengths = pc.list_value_length(lists).to_numpy()
-            owners = np.repeat(np.arange(len(lists)), lengths)
-            sums = sums_by_label(weights[places], owners, len(lists))
-            damped = sums / np.sqrt(lengths + 1)[:, None]
+            damped = sums_by_word(lists, known, weights) / np.sqrt(lengths + 1)[:, None]
             return list_column(damped.clip(-_MAX_SCORE, _MAX_SCORE))
 
         # Marked so that Catalyst does not evaluate it a second time for a filter that it infers.

@@ -53,11 +53,12 @@ def _missing_or_longer(name: str, limit: int) -> Column:
     return F.coalesce(F.length(name) > limit, F.lit(True))
 
 
-def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid requests with their typed fields, and the others with their body and errors."""
-    valid = checked.where("is_valid").select("seq", "received_at", *BODY_FIELDS)
-    rejected = checked.where(~F.col("is_valid")).select("seq", "received_at", "raw_body", "errors")
-    return valid, rejected
+def typed_or_raw(checked: DataFrame) -> DataFrame:
+    """Of a valid request keep the typed fields, and of any other its body and errors."""
+    is_valid = F.col("is_valid")
+    typed = (F.when(is_valid, F.col(name)).alias(name) for name in BODY_FIELDS)
+    body = F.when(~is_valid, F.col("raw_body")).alias("raw_body")
+    return checked.select("seq", "received_at", *typed, body, "errors", "is_valid")
 
 
 def check_signatures(requests: DataFrame, secret: str | None) -> DataFrame:

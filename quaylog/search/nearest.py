@@ -52,7 +52,8 @@ def nearest(
 
 def _score_in_place(probes: pa.Table, members: DataFrame) -> DataFrame:
     shared = members.sparkSession.sparkContext.broadcast(probes)
-    probed = members.where(F.col("cell").isin(probes["cell"].unique().to_pylist()))
+    cells = ", ".join(map(str, probes["cell"].unique().to_pylist()))
+    probed = members.where(f"cell IN ({cells or 'NULL'})")
     return probed.mapInArrow(partial(_scan, shared), _PAIRS)
 
 

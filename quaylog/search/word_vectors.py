@@ -4,45 +4,54 @@ A word's vector is how the messages that hold it differ, on average, from all me
 the model sees as related therefore point the same way even if they never meet, in any language.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaylog.functions.text import or_empty, search_tokens
 from quaylog.functions.vectors import has_direction, unit_vector
 from quaylog.operators.columns import with_computed
 from quaylog.search.encoders import Encoder, hashed_words
-from quaylog.workspace import broadcast_if_small
+from quaylog.search.kernels import list_column, sums_by_word, unit_rows
+
+# The size of the model: it knows this many words, the most frequent ones.
+VOCABULARY = 50_000
 
 # Every word counts as seen in so many average messages more, which mutes rare ones.
 _PRIOR_MESSAGES = 3
 
 
 def distilled_encoder(messages: DataFrame) -> Encoder:
-    """An encoder that adds up word vectors learned from the messages' body and embedding.
+    """An encoder that adds up word vectors, learned in one scan from each body and embedding.
 
-    The rows given to it must differ from each other, as rows with a key do. If no message has an
-    embedding there is nothing to learn from, and words are hashed instead.
+    If no message has an embedding there is nothing to learn from, and words are hashed instead.
     """
     embedded = messages.where(has_direction(F.col("embedding")))
     first = embedded.select(F.size("embedding")).first()
     if first is None:
         return hashed_words
-    axes = range(first[0])
-    examples = with_computed(embedded, unit=unit_vector(F.col("embedding")))
-    average = examples.agg(*(F.avg(F.col("unit")[axis]) for axis in axes)).first()
-
-    def deviation(axis: int) -> Column:
-        return F.sum(F.col("unit")[axis] - average[axis]) / (F.count("*") + _PRIOR_MESSAGES)
-
-    term = F.explode(F.array_distinct(search_tokens(F.col("body")))).alias("term")
-    meaning = F.array(*map(deviation, axes)).cast("array<float>").alias("meaning")
-    words = broadcast_if_small(examples.select(term, "unit").groupBy("term").agg(meaning))
+    sums = [F.sum(F.col("unit")[axis]).alias(f"sum_{axis}") for axis in range(first[0])]
+    # The empty word, which every message is given, sums up all messages.
+    terms = F.array_append(F.array_distinct(search_tokens(or_empty(F.col("body")))), "")
+    totals = (
+        with_computed(embedded, unit=unit_vector(F.col("embedding")))
+        .select(F.explode(terms).alias("word"), "unit")
+        .groupBy("word")
+        .agg(F.count("*").alias("messages"), *sums)
+        .orderBy(F.desc("messages"), "word")
+        .limit(VOCABULARY)
+        .toArrow()
+    )
+    words, seen = totals["word"].combine_chunks(), totals["messages"].to_numpy()[:, None]
+    summed = np.column_stack([axis.to_numpy() for axis in totals.columns[2:]])
+    meanings = (summed - seen * summed[0] / seen[0]) / (seen + _PRIOR_MESSAGES)
+
+    @F.arrow_udf("array<float>")
+    def add_up(tokens: pa.Array) -> pa.Array:
+        return list_column(unit_rows(sums_by_word(tokens, words, meanings)).astype(np.float32))
 
     def encode(rows: DataFrame, text: str) -> DataFrame:
-        terms = rows.withColumn("term", F.explode_outer(search_tokens(or_empty(F.col(text)))))
-        sums = (F.sum(F.coalesce(F.col("meaning")[axis], F.lit(0.0))) for axis in axes)
-        by_row = terms.join(words, "term", "left").groupBy(*rows.columns)
-        totals = by_row.agg(F.array(*sums).alias("vector"))
-        return totals.withColumn("vector", unit_vector(F.col("vector")))
+        return rows.withColumn("vector", add_up(search_tokens(or_empty(F.col(text)))))
 
     return encode

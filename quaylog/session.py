@@ -28,10 +28,19 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's work runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for a step that costs more than its size in bytes suggests."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks to use for a step that costs more than its size in bytes suggests.
+
+    A cluster may still grow to its shuffle partitions, while a local session has only its cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return min(wanted, 2 * cores) if is_local(spark) else wanted
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

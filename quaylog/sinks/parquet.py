@@ -21,9 +21,9 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return writer.options(partitionOverwriteMode="static", **_NO_CHECKSUM_FILES)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the whole content of a table, and return the table as written."""
-    parquet_writer(rows).save(path)
+    parquet_writer(rows).partitionBy(*partition_by).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 

@@ -11,7 +11,6 @@ from quaylog.operators.merges import unknown_keys
 from quaylog.sinks.loads import AppendTable
 from quaylog.streaming.batches import for_each_load
 from quaylog.streaming.tables import LiveTable, update_from_tallies
-from quaylog.workspace import cached
 
 _ALERTS = """
     message_key string, seq bigint, group_name string, msg_date string, msg_time string,
@@ -38,8 +37,8 @@ class Alerts:
         return self._alerts.read().drop("message_key")
 
     def _raise_new(self, batch: DataFrame, load: str) -> None:
-        with cached(first_alerts(batch)) as alerts:
-            self._alerts.append(unknown_keys(alerts, self._alerts.read(), "message_key"), load)
+        new = unknown_keys(first_alerts(batch), self._alerts.read(), "message_key")
+        self._alerts.append(new, load)
 
 
 class LiveWeeklyKpi:
