@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WITHOUT_ESCAPES = r'"([^"\\\x00-\x1f]*+)"'
 _DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _SINGLE_QUOTED = _DOUBLE_QUOTED.replace('"', "'")
 _EITHER_QUOTE = {
@@ -19,7 +20,11 @@ def or_no_items(items: Column) -> Column:
 
 def from_json_list(text: Column) -> Column:
     """The items of a JSON array of strings; any other text has none."""
-    return or_no_items(F.when(_is_list(text, _DOUBLE_QUOTED), F.from_json(text, "array<string>")))
+    # Starting a JSON parser costs more than reading a short list, so only escapes get one.
+    between_quotes = F.regexp_extract_all(text, F.lit(_WITHOUT_ESCAPES), 1)
+    items = F.when(_is_list(text, _WITHOUT_ESCAPES), between_quotes)
+    items = items.when(_is_list(text, _DOUBLE_QUOTED), F.from_json(text, "array<string>"))
+    return or_no_items(items)
 
 
 def from_any_list(text: Column) -> Column:

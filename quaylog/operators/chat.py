@@ -67,7 +67,8 @@ def normalize_chat(batch: DataFrame) -> DataFrame:
 def latest_versions(chat: DataFrame) -> DataFrame:
     """The last saved row of each message, with its number of copies and its first_save_date."""
     totals = [F.count("*").alias("copies"), F.min("save_date").alias("first_save_date")]
-    return last_per_key(chat, [message_key()], ["seq"], *totals)
+    # Spark sorts the rows by their key, which is far quicker when it starts with a number.
+    return last_per_key(chat, [F.xxhash64(message_key()), message_key()], ["seq"], *totals)
 
 
 def first_alerts(chat: DataFrame) -> DataFrame:

@@ -1,52 +1,55 @@
 """Folders of JSON and JSON Lines files, read as text so that no bad line can fail the scan."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylog import filesystem
+from quaylog.session import task_count
 from quaylog.sources.listing import list_files, with_file_text
 from quaylog.sources.tables import empty_table
 
 JSON_LINES_FILES = "*.jsonl"
 
+# Spark's text source can split a file among tasks, but takes several milliseconds to open one.
+# Files up to this size are read whole instead.
+SMALL_FILE_BYTES = 1 << 20
+
 # What Spark's file sources leave out.
 _HIDDEN_NAME = r"\A(\.|_[^=]*\z)"
 
 _LINES = "file_path string, line_order struct<offset: bigint, row: bigint>, line_text string"
 
 
-def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str, recursive: bool = True, small: int = SMALL_FILE_BYTES
+) -> DataFrame:
     """file_path (relative), line_order and line_text of a folder's files; none if it is missing.
 
     line_order sorts the lines of one file as they stand in it, however many tasks share the file.
-    Names that start with an underscore or a dot mark unfinished writes, and are passed over.
+    Empty lines are passed over, and so are names that start with an underscore or a dot, which
+    mark unfinished writes.
     """
     if not filesystem.exists(spark, folder):
         return empty_table(spark, _LINES)
-    lines = spark.read.text(
-        filesystem.literal(folder), pathGlobFilter=JSON_LINES_FILES, recursiveFileLookup=recursive
-    )
-    # The scan reports a URI, in which a plus sign is not the space that url_decode takes it for.
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    root = filesystem.qualified(spark, folder).partition(":")[2].lstrip("/")
-    relative = F.substr(F.regexp_replace(location, r"\A[^:]+:/+", ""), F.lit(len(root) + 2))
-    order = F.struct(
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return lines.select(
-        relative.alias("file_path"), order.alias("line_order"), F.col("value").alias("line_text")
-    )
+    reader = spark.read.options(pathGlobFilter=JSON_LINES_FILES, recursiveFileLookup=recursive)
+    path = _relative_path(filesystem.qualified(spark, folder)).alias("file_path")
+
+    files = reader.load(filesystem.literal(folder), "binaryFile").where(F.col("length") <= small)
+    texts = files.select(path, F.col("content").cast("string").alias("file_text"))
+    # Spark gives each task a few dozen files, largest first. Fewer, even tasks do better.
+    balanced = texts.coalesce(task_count(spark)).repartition(task_count(spark), "file_path")
+
+    large = reader.text(filesystem.literal(folder)).where(F.col("_metadata.file_size") > small)
+    order = _line_order(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = _split_lines(balanced).union(large.select(path, order, "value"))
+    return lines.where(F.col("line_text") != "")
 
 
 def read_all_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`read_lines` for the files directly in a folder, whatever their names start with."""
     passed_over = list_files(spark, folder, ".jsonl").where(F.col("file_path").rlike(_HIDDEN_NAME))
-    lines = F.posexplode(F.split("file_text", r"\r\n?|\n")).alias("row", "line_text")
-    order = F.struct(F.lit(0).alias("offset"), "row").alias("line_order")
-    hidden = with_file_text(passed_over, folder).select("file_path", lines)
-    visible = read_lines(spark, folder, recursive=False)
-    return visible.unionByName(hidden.select("file_path", order, "line_text"))
+    hidden = _split_lines(with_file_text(passed_over, folder)).where(F.col("line_text") != "")
+    return read_lines(spark, folder, recursive=False).union(hidden)
 
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str = JSON_LINES_FILES) -> DataFrame:
@@ -61,3 +64,21 @@ def read_latest_json(spark: SparkSession, folder: str, limit: int = 50) -> DataF
     """file_path and file_text of the last `limit` JSON files by name. No other file is opened."""
     latest = list_files(spark, folder, ".json").orderBy(F.desc("file_path")).limit(limit)
     return with_file_text(latest, folder)
+
+
+def _relative_path(root: str) -> Column:
+    # The scan reports a URI, in which a plus sign is not the space that url_decode takes it for.
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    above = len(root.partition(":")[2].lstrip("/")) + 1
+    return F.substr(F.regexp_replace(location, r"\A[^:]+:/+", ""), F.lit(above + 1))
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    """Split file_text as the text source would: at any line break, after any byte-order mark."""
+    lines = F.split(F.regexp_replace("file_text", r"\A\ufeff", ""), r"\r\n?|\n")
+    numbered = files.select("file_path", F.posexplode_outer(lines).alias("row", "line_text"))
+    return numbered.select("file_path", _line_order(F.lit(0), F.col("row")), "line_text")
+
+
+def _line_order(offset: Column, row: Column) -> Column:
+    return F.struct(offset.alias("offset"), row.alias("row")).alias("line_order")

@@ -159,11 +159,39 @@ def test_json_members_keep_their_type_or_are_null(spark):
         '{"s": {"s": "x"}, "n": 1.0, "l": ["a", null]}': (True, None, None, None),
         '{"S": "x", "n": 99999999999999999999, "l": ["a", 1]}': (True, None, None, None),
         '{"s": 1, "s": "last", "n": 2, "seal": 5}': (True, "last", 2, None),
+        r'{"s": "\u0022 \" \\", "l": ["\u0022 \" \\", " "]}': (
+            True, '" " \\', None, ['" " \\', " "]
+        ),
         '{"\\u0073": "\\ud83d\\udea2"}': (True, "🚢", None, None),
     }
     assert parse_members(spark, list(cases)) == list(cases.values())
 
 
+AWKWARD_STRINGS = texts_from('"', "\\", " ", "1", "[]", ",", "\n", "한")
+JSON_VALUES = st.recursive(
+    AWKWARD_STRINGS | st.integers(-9, 9) | st.sampled_from([None, True, 1.5]),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(AWKWARD_STRINGS, inner, max_size=2),
+    max_leaves=3,
+)
+
+
+@few_large_examples
+@given(batches_of(JSON_VALUES), st.sampled_from([None, 1]))
+def test_json_members_are_what_the_standard_library_reads(spark, values, indent):
+    objects = [dict.fromkeys("snl", value) for value in values]
+    texts = [json.dumps(each, indent=indent) for each in objects]
+    expected = []
+    for each in objects:
+        string, number, items = map(brute_force.member, [each] * 3, "snl", [str, int, list])
+        only_strings = all(isinstance(item, str) for item in items or [])
+        expected.append((True, string, number, items if only_strings else None))
+    assert parse_members(spark, texts) == expected
+
+    table = frame(spark, "body string", *({"body": each} for each in texts))
+    kept = with_json_members(table, "body", {"s": "variant"}).select(F.to_json("s"))
+    assert [json.loads(each or "null") for (each,) in rows(kept)] == values
+
+
 def test_only_one_whole_object_is_an_object(spark):
     whole = '{"s": "x"}'
     endings = [" x", ",", "]", "] {}", ', {"seal": 0}]', "\n" + whole]

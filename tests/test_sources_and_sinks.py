@@ -66,11 +66,13 @@ def test_a_missing_csv_folder_is_an_error_not_an_empty_table(spark, root):
         read_csv_folder(spark, root, ["a"], by_header=False)
 
 
-def test_lines_keep_their_order_when_tasks_share_a_file(spark, root):
+@pytest.mark.parametrize("small", [0, 1 << 20])
+def test_lines_keep_their_order_whether_or_not_tasks_share_a_file(spark, root, small):
     lines = [f"line {number}" for number in range(2000)]
-    lay_out(root, {"2025/[a+b] 100%.jsonl": "\n".join(lines), "_unfinished/x.jsonl": "no"})
+    text = "\ufeff" + "".join(map(str.__add__, lines, ["\n", "\r\n", "\r", "\n\n"] * 500))
+    lay_out(root, {"2025/[a+b] 100%.jsonl": text, "_unfinished/x.jsonl": "no"})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        found = rows(read_lines(spark, root).orderBy("line_order").drop("line_order"))
+        found = rows(read_lines(spark, root, small=small).orderBy("line_order").drop("line_order"))
     assert found == [("2025/[a+b] 100%.jsonl", line) for line in lines]
 
 
