@@ -8,6 +8,7 @@ from quaylog.functions.text import or_empty
 from quaylog.functions.times import parse_date
 from quaylog.operators.chat import is_missed, is_urgent
 from quaylog.operators.ranking import number_within
+from quaylog.workspace import broadcast_if_small, materialize
 
 # The briefing's title, and its sections in order with their headings.
 TITLE = "# %s 아침 회의 보고서 (%s)"
@@ -59,7 +60,7 @@ def render_parts(offered: DataFrame, max_lines: int = MAX_LINES_PER_PART) -> Dat
     part is null for a whole document. One of more than `max_lines` lines comes in parts numbered
     from 1, which separate tasks put together, so a very busy group does not fall to one task.
     """
-    briefings = offered.groupBy(*_BRIEFING).count()
+    briefings = materialize(offered.groupBy(*_BRIEFING).count())
     bullet = F.concat(F.lit("- "), or_empty(F.col("message")), F.lit("\n"))
     lines = _items(offered).withColumn("line", bullet).drop("message")
     lines = lines.unionByName(briefings.select(*_BRIEFING, F.inline(_frame())), True)
@@ -69,6 +70,7 @@ def render_parts(offered: DataFrame, max_lines: int = MAX_LINES_PER_PART) -> Dat
     if maybe_long.isEmpty():
         placed = lines.withColumn("part", F.lit(None).cast("bigint"))
     else:
+        maybe_long = broadcast_if_small(maybe_long)
         split = _with_parts(lines.join(maybe_long, _BRIEFING, "left_semi"), max_lines)
         placed = split.unionByName(lines.join(maybe_long, _BRIEFING, "left_anti"), True)
     document = _joined_in_order("section", "seq", "line").alias("document")

@@ -17,7 +17,7 @@ def _mistyped(name: str) -> str:
 
 
 def checked_requests(allow_negative: bool = False) -> str:
-    """Common table expressions that end in `checked`: every request, typed and judged."""
+    """Common table expressions that end in `checked`: every request, typed and checked."""
     return f"""
 bodies AS (SELECT *, {json_object("raw_body")} AS j FROM log_requests),
 fields AS (

@@ -57,21 +57,21 @@ def _section_text(name: str) -> str:
 _DOCUMENTS = f"""
 SELECT group_name, day, printf('{TITLE}', day::VARCHAR, group_name) || chr(10)
        || {" || ".join(map(_section_text, _SECTIONS))} AS document
-FROM judged GROUP BY group_name, day"""
+FROM marked GROUP BY group_name, day"""
 
 BRIEFING_DOCUMENTS = f"""
 WITH offered AS (
     SELECT *, unnest([save_date, save_date + 1]) AS day, {real_date("msg_date")} AS sent_on,
            {real_minute("(msg_date || ' ' || msg_time)")} AS sent_at
     FROM chat_log),
-judged AS (
+marked AS (
     SELECT *, sent_on IS NULL OR sent_on < day
            OR (sent_on = day AND coalesce(sent_at <= day + TIME '07:00', true)) AS is_kept
     FROM offered)
 {_DOCUMENTS}"""
 
 BATCH_DOCUMENTS = f"""
-WITH judged AS (SELECT *, save_date AS day, true AS is_kept FROM chat_log) {_DOCUMENTS}"""
+WITH marked AS (SELECT *, save_date AS day, true AS is_kept FROM chat_log) {_DOCUMENTS}"""
 
 _SECTION_NAMES = ", ".join(
     f"CASE WHEN {test} THEN '{name}' END" for name, test in _SECTIONS.items()

@@ -58,10 +58,10 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def large_dir():
-    """Sample tables with enough rows to measure the accuracy of models and estimates."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def large_dir(request):
+    """Sample tables with enough rows to measure the accuracy of models."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 @pytest.fixture

@@ -81,7 +81,7 @@ LIST_TEXTS = [
     "A,a,,",
     "['a', 'b']",
     '["a", "b"]',
-    """["driver's pass", 'x, y', ' ']""",
+    """["pilot's pass", 'x, y', ' ']""",
     '["\\ubd80\\ub450"]',
     "['a', 'cut",
     "[a, b]",
@@ -227,7 +227,7 @@ class _Inventor(random.Random):
             ),
             "msg_time": self.mostly(self.choice(MINUTES), "24:00", "7:30", "08:00:00", "", None),
             "sender": self.choice(SENDERS),
-            "sender_role": self.choice(["Driver", "", None]),
+            "sender_role": self.choice(["Rigger", "", None]),
             "message": self.mostly(self.choice(TEXTS), None, "x" * 64 + "1", "x" * 64 + "2"),
             "tags": self.choice(TAGS),
             "sla_breach": self.choice([0, 0, 1, 2, None]),
@@ -240,7 +240,7 @@ class _Inventor(random.Random):
             "date_gst": self.mostly(datetime.datetime.fromisoformat(time), None),
             "group_name": self.choice([*GROUPS, None]),
             "sender": self.choice(SENDERS),
-            "sender_role": self.choice(["Driver", None]),
+            "sender_role": self.choice(["Rigger", None]),
             "message": self.choice([*TEXTS, None]),
             "tags": self.choice(TAGS),
             "top_keywords": self.choice(LIST_TEXTS),

@@ -1,0 +1,34 @@
+"""The README's example runs as written. Its requests and chats are made up for the test."""
+
+import re
+from pathlib import Path
+
+from quaylog.queries.ingest import SAMPLE_SECRET
+from quaylog.schemas import CHAT_LOG, LOG_REQUESTS, SEARCH_REQUESTS
+from tests.made_up_tables import chat_row, log_request
+from tests.support import data_files, frame, rows
+
+
+def test_the_example_runs_from_ingest_to_search(spark, tmp_path):
+    incoming = str(tmp_path / "incoming")
+    frame(spark, LOG_REQUESTS, log_request(3)).write.parquet(incoming)
+    names = {
+        "spark": spark,
+        "root": str(tmp_path),
+        "secret": SAMPLE_SECRET,
+        "requests": frame(spark, LOG_REQUESTS, log_request(1, summary="crane"), log_request(2)),
+        "request_stream": spark.readStream.schema(LOG_REQUESTS).parquet(incoming),
+        "chat": frame(spark, CHAT_LOG, chat_row(1)),
+        "searches": frame(spark, SEARCH_REQUESTS, {"query_id": 1, "q": "Crane"}),
+    }
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    try:
+        names["running"].processAllAvailable()
+    finally:
+        names["running"].stop()
+
+    assert rows(names["kpi"].select("logs_count")) == [(2,)]
+    assert rows(names["found"].select("body", "score")) == [("crane", 1.0)]
+    assert len(data_files(tmp_path / "reports", ".md")) == 2
+    assert names["store"].logs.read().count() == 3
