@@ -116,7 +116,7 @@ def approx_vector_top_k(
     """Nearly the `k` nearest messages of each saved search, from a stored index of cells."""
     root = job_folder(spark, "cell-index", output)
     vectors = _directed(read_table(spark, data_dir, "messages"))
-    vector_models.save_index(cells.build_index(vectors, k, recall=0.995), root)
+    vector_models.save_index(cells.build_index(vectors, k, recall=0.97), root)
     requests = _directed(read_table(spark, data_dir, "search_requests"))
     probes = requests.select("query_id", "vector", F.lit(k).alias("k"))
     return vector_models.load_index(spark, root).search(probes)

@@ -10,9 +10,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaylog.functions.vectors import unit_vector
 from quaylog.operators.merges import look_up
 from quaylog.operators.ranking import top_n
 from quaylog.search.clustering import distinct_vectors, lottery, nearest_centres, seed_centres
@@ -21,7 +22,7 @@ from quaylog.search.nearest import MAX_BROADCAST_PROBES, nearest
 from quaylog.workspace import materialize
 
 FAN_OUT = 1024
-CELL_SIZE = 1024
+CELL_SIZE = 4096
 
 # Every probe visits this cell. It holds the first rows, so that no answer comes up short.
 COMMON_CELL = -1
@@ -67,7 +68,7 @@ def build_index(
 ) -> CellIndex:
     """Index rows of row_id and a non-zero vector, to find a share `recall` of the k nearest.
 
-    With `earlier_only` the index is tuned for probes that look at lower row_ids only.
+    It is tuned for questions, or with `earlier_only` for members that look at lower row_ids.
     """
     vectors = vectors.select("row_id", "vector")
     distinct = vectors.select(distinct_vectors()).first()[0]
@@ -149,14 +150,30 @@ def _child_centres(sample: pa.Table, fan_out: int) -> pa.Table:
 
 
 def _visits_needed(index: CellIndex, k: int, recall: float, earlier_only: bool, seed: int) -> int:
-    """Search exactly for a few members, and see how far down their cells the answers lie."""
+    """Search exactly near a few members, and see how far down their cells the answers lie."""
     members = index.members
     drawn = members.orderBy(lottery(seed, "row_id")).limit(_TRIAL_PROBES)
-    trial = materialize(_as_probes(drawn, k if earlier_only else k + 1, earlier_only))
-    answers = nearest(trial, members).where(F.col("row_id") != F.col("query_id"))
-    # There are at most k + 1 answers for each of the trial probes.
+    if not earlier_only:
+        drawn = drawn.withColumn("vector", _like_a_question(seed))
+    trial = materialize(_as_probes(drawn, k, earlier_only))
+    answers = nearest(trial, members)
+    # There are at most k answers for each of the trial probes.
     located = members.join(F.broadcast(answers.select("query_id", "row_id")), "row_id")
     routes = index.route(trial, _MAX_VISITS).select("query_id", "cell", "rank")
     rank = F.when(F.col("cell") == COMMON_CELL, 0).otherwise(F.coalesce("rank", F.lit(_MAX_VISITS)))
     ranks = located.select("query_id", "cell").join(routes, ["query_id", "cell"], "left")
     return max(ranks.select(F.percentile_approx(rank, recall)).first()[0] or 0, _MIN_VISITS)
+
+
+def _like_a_question(seed: int) -> Column:
+    """The vector, pushed off by noise as long as itself.
+
+    A question lies further from every member than members lie from each other, so its answers
+    are spread over more cells. An index tuned on members alone would visit too few.
+    """
+    # Noise that is uniform in [-1, 1] has a variance of a third on each axis.
+    reach = F.sqrt(3 / F.size("vector"))
+    return F.transform(
+        unit_vector(F.col("vector")),
+        lambda x, axis: x + reach * F.hash(F.lit(seed), "row_id", axis) / (1 << 31),
+    )

@@ -8,15 +8,14 @@ from quaylog import filesystem
 from quaylog.session import build_session
 from tests import made_up_tables
 
-BUILT_TABLES = {"awkward": made_up_tables.awkward_rows, "empty": dict}
-
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="sf0.001,awkward,empty",
-        help="table sets for the whole-query tests: folders of TEST_DATA_DIR, awkward or empty",
+        help="tables for the whole-query tests: folders of TEST_DATA_DIR, awkward[SEED] or empty",
     )
+    parser.addoption("--setting", action="append", default=[], help="a Spark setting, NAME=VALUE")
 
 
 def pytest_generate_tests(metafunc):
@@ -26,7 +25,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, pytestconfig):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
@@ -36,6 +35,7 @@ def spark(tmp_path_factory):
         # Neither UTC nor the chats' own zone, so that a result which depends on it shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
+    settings.update(each.split("=", 1) for each in pytestconfig.getoption("setting"))
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -45,10 +45,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
     """A folder with the store's tables: sample ones, or ones that the tests make up."""
-    if request.param not in BUILT_TABLES:
-        return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    folder = str(tmp_path_factory.mktemp(request.param))
-    made_up_tables.write_tables(folder, BUILT_TABLES[request.param]())
+    name = request.param
+    if name != "empty" and not name.startswith("awkward"):
+        return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    tables = {}
+    if name != "empty":
+        tables = made_up_tables.awkward_rows(seed=int(name.removeprefix("awkward") or 0))
+    folder = str(tmp_path_factory.mktemp(name))
+    made_up_tables.write_tables(folder, tables)
     return folder
 
 

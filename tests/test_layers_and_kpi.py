@@ -11,6 +11,7 @@ from quaylog.operators.layers import RAW_COLUMNS, SILVER_LOGS, check_bronze
 from quaylog.plans import kpi as serving
 from quaylog.plans import warehouse
 from quaylog.plans.silver import SilverTable, requests_to_kpi
+from quaylog.queries.layers import WEEKLY_SLA_SCRIPT
 from quaylog.schemas import BRONZE_LINES, LOG_REQUESTS, RAW_LOGS, STORED_LOGS
 from tests.made_up_tables import bronze_text, log_request
 from tests.support import (
@@ -118,6 +119,15 @@ def test_a_script_keeps_what_it_makes_and_leaves_the_session_alone(spark, home):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_the_sample_script_runs_again_under_a_catalog_that_is_new(spark, home):
+    for name, logs in [("first_catalog", 1), ("second_catalog", 2)]:
+        database = warehouse.Warehouse(spark, home, name)
+        database.load(raw_logs(spark, *[{}] * logs))
+        database.run_script(WEEKLY_SLA_SCRIPT)
+        assert rows(database.table("weekly_sla").select("logs")) == [(logs,)]
+    assert data_files(f"{home}/tables/weekly_sla")
+
+
 def test_a_warehouse_refuses_a_folder_that_the_catalog_cannot_name(spark, root):
     with pytest.raises(ValueError, match="wildcard"):
         warehouse.Warehouse(spark, root)
