@@ -33,15 +33,17 @@ def read_lines(
         return empty_table(spark, _LINES)
     reader = spark.read.options(pathGlobFilter=JSON_LINES_FILES, recursiveFileLookup=recursive)
     path = _relative_path(filesystem.qualified(spark, folder)).alias("file_path")
+    is_large = F.col("_metadata.file_size") > small
 
-    files = reader.load(filesystem.literal(folder), "binaryFile").where(F.col("length") <= small)
-    texts = files.select(path, F.col("content").cast("string").alias("file_text"))
     # Spark gives each task a few dozen files, largest first. Fewer, even tasks do better.
-    balanced = texts.coalesce(task_count(spark)).repartition(task_count(spark), "file_path")
-
-    large = reader.text(filesystem.literal(folder)).where(F.col("_metadata.file_size") > small)
-    order = _line_order(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    lines = _split_lines(balanced).union(large.select(path, order, "value"))
+    files, tasks = reader.load(filesystem.literal(folder), "binaryFile"), task_count(spark)
+    contents = files.where(~is_large).select(path, "content").coalesce(tasks)
+    texts = contents.select("file_path", F.col("content").cast("string").alias("file_text"))
+    lines = _split_lines(texts.repartition(tasks, "file_path"))
+    if not files.where(is_large).isEmpty():
+        order = _line_order(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+        large = reader.text(filesystem.literal(folder)).where(is_large)
+        lines = lines.union(large.select(path, order, "value"))
     return lines.where(F.col("line_text") != "")
 
 
