@@ -2,6 +2,7 @@
 
 import datetime
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,12 @@ def equals(value: Column, wanted: str | None) -> Column:
     return value == wanted if wanted else F.lit(True)
 
 
+def among(name: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin``, but built in one call to the JVM rather than in several for each number."""
+    listed = ", ".join(f"{number:d}L" for number in sorted(set(numbers)))
+    return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+
+
 def like_anywhere(text: Column, pattern: str | None, ignore_case: bool = False) -> Column:
     """Whether the pattern occurs in the text, with ``%`` for any run and ``_`` for one character.
 

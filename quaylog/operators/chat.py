@@ -9,7 +9,8 @@ from quaylog.functions.filters import Day, equals, has_tag, like_anywhere, withi
 from quaylog.functions.text import SLUG_STYLES, joined_unambiguously, non_empty, or_empty
 from quaylog.functions.times import parse_date_and_time, seconds_between
 from quaylog.operators.columns import encode_lists, select_present, with_computed
-from quaylog.operators.merges import first_per_key, last_per_key, look_up
+from quaylog.operators.merges import first_per_key, last_per_key, look_up, salt_of
+from quaylog.workspace import materialize
 
 BATCH_COLUMNS = ["seq", "group_name", "save_date", "save_period"]
 MESSAGE_COLUMNS = [
@@ -131,7 +132,7 @@ def _matches(chat: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
 
 def slug_collisions(chat: DataFrame) -> DataFrame:
     """Each group's slug in every style, and how many groups share it."""
-    names = chat.select("group_name").distinct()
+    names = materialize(chat.select("group_name").distinct())
     forms = [
         F.struct(F.lit(style).alias("style"), slug(F.col("group_name")).alias("slug"))
         for style, slug in SLUG_STYLES.items()
@@ -146,9 +147,9 @@ def urgent_waits(chat: DataFrame) -> DataFrame:
     """For each urgent message, when somebody else next wrote in its group."""
     sent_at = parse_date_and_time(F.col("msg_date"), F.col("msg_time"))
     timed = with_computed(chat.where(F.col("sender") != ""), sent_at=sent_at)
-    timed = timed.where(F.col("sent_at").isNotNull())
-    urgent = timed.where(is_urgent()).select("seq", "group_name", "sent_at", "sender")
-    matched = look_up(urgent, _next_speakers(timed), ["group_name", "sent_at"], spread_by="seq")
+    timed = timed.where(F.col("sent_at").isNotNull()).withColumn("salt", salt_of(timed, "seq"))
+    urgent = timed.where(is_urgent()).select("seq", "group_name", "sent_at", "sender", "salt")
+    matched = urgent.join(_next_speakers(timed), ["group_name", "sent_at", "salt"])
     writes_again = F.col("sender") == F.col("next_sender")
     answered_at = F.when(writes_again, F.col("other_at")).otherwise(F.col("next_at"))
     wait = (seconds_between(F.col("sent_at"), answered_at) / 60).cast("bigint")
@@ -158,23 +159,28 @@ def urgent_waits(chat: DataFrame) -> DataFrame:
 
 
 def _next_speakers(timed: DataFrame) -> DataFrame:
-    """What follows each minute in which a group was active.
+    """What follows each minute with urgent messages, once for each of their salts.
 
-    next_at is its next active minute, next_sender the one who wrote then (null if several did),
+    next_at is the group's next active minute, next_sender who wrote then (null if several did),
     and other_at the first minute after that in which anybody else wrote. The window holds one row
     per minute, so the calendar bounds it however busy the group is.
     """
     only_sender = F.when(F.min("sender") == F.max("sender"), F.min("sender"))
-    minutes = timed.groupBy("group_name", "sent_at").agg(only_sender.alias("only_sender"))
+    minutes = timed.groupBy("group_name", "sent_at").agg(
+        only_sender.alias("only_sender"),
+        F.collect_set(F.when(is_urgent(), F.col("salt"))).alias("salts"),
+    )
 
     backwards = Window.partitionBy("group_name").orderBy(F.desc("sent_at"))
     continues = F.col("only_sender") == F.lead("only_sender").over(backwards)
     turns = minutes.withColumn("turn_at", F.when(continues, None).otherwise(F.col("sent_at")))
     beyond_next = backwards.rowsBetween(Window.unboundedPreceding, -2)
-    return turns.select(
+    following = turns.select(
         "group_name",
         "sent_at",
         F.lag("sent_at").over(backwards).alias("next_at"),
         F.lag("only_sender").over(backwards).alias("next_sender"),
         F.min("turn_at").over(beyond_next).alias("other_at"),
+        "salts",
     )
+    return following.withColumn("salt", F.explode("salts"))

@@ -47,13 +47,17 @@ def unknown_keys(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return incoming.join(known, key, "left_anti")
 
 
+def salt_of(rows: DataFrame, spread_by: str) -> Column:
+    """One of as many numbers as there are tasks, from a column that differs between rows."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession)))
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join a table that has one row per key to rows among which a key may be very frequent.
 
     Rows are salted by `spread_by`, a column that differs between them. The table's rows are
     copied only to the salts that their key occurs with, so rare keys are not multiplied.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
+    salted = rows.withColumn("_salt", salt_of(rows, spread_by))
     copies = salted.select(*key, "_salt").distinct().join(table, list(key))
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")

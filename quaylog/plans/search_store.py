@@ -12,7 +12,7 @@ from quaylog.search.encoders import Encoder, hashed_words
 from quaylog.search.keywords import POSTINGS, postings
 from quaylog.session import run_together
 from quaylog.sinks.loads import AppendTable
-from quaylog.sources.json_files import read_lines
+from quaylog.sources.json_files import JSON_LINES_FILES, read_lines
 from quaylog.workspace import materialize
 
 MESSAGES = """
@@ -33,12 +33,14 @@ class SearchStore:
         self.vectors = AppendTable(spark, f"{root}/vectors", VECTORS)
         self.postings = AppendTable(spark, f"{root}/postings", POSTINGS)
 
-    def rebuild(self, bronze_folder: str, encoder: Encoder = hashed_words) -> None:
+    def rebuild(
+        self, bronze_folder: str, encoder: Encoder = hashed_words, pattern: str = JSON_LINES_FILES
+    ) -> None:
         """Replace the messages and their vectors with those of a tree of JSON Lines files.
 
         Rows are numbered from 0 by file, then line. A keyword index is rebuilt if there was one.
         """
-        found = bronze_messages(read_lines(self.spark, bronze_folder))
+        found = bronze_messages(read_lines(self.spark, bronze_folder, pattern))
         numbered = number_rows(materialize(found), ["file_path", "line_order"], "row_id", start=0)
         messages = numbered.select(*column_names(MESSAGES))
         vectors = encoder(messages.withColumn("vec_id", F.col("row_id")), "body")

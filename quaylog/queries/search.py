@@ -38,7 +38,7 @@ def bronze_to_search_index(
     """Rebuild the search store from the landed JSON Lines; returns messages with their vectors."""
     store = SearchStore(spark, job_folder(spark, "search-store", output))
     with bronze_tree(spark, data_dir) as folder:
-        store.rebuild(folder, encoder)
+        store.rebuild(folder, encoder, pattern="*")
     messages = store.messages.read()
     mapped = messages.join(store.vectors.read().select("row_id", "vec_id", "vector"), "row_id")
     return mapped.select("vec_id", *messages.drop("row_id").columns, "vector")

@@ -9,6 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaylog.functions.filters import among
 from quaylog.operators.ranking import top_n
 from quaylog.search.kernels import PAIRS, best_pairs, keep_best
 from quaylog.session import task_count
@@ -52,8 +53,7 @@ def nearest(
 
 def _score_in_place(probes: pa.Table, members: DataFrame) -> DataFrame:
     shared = members.sparkSession.sparkContext.broadcast(probes)
-    cells = ", ".join(map(str, probes["cell"].unique().to_pylist()))
-    probed = members.where(f"cell IN ({cells or 'NULL'})")
+    probed = members.where(among("cell", probes["cell"].to_pylist()))
     return probed.mapInArrow(partial(_scan, shared), _PAIRS)
 
 

@@ -8,6 +8,7 @@ from functools import partial
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from quaylog.filesystem import open_in_task, qualified
 def write_files(files: DataFrame, root: str, content: Column) -> None:
     """Write each row's `content`, text or binary, to its file_path under `root`.
 
-    A file appears under its name only when it is complete, and replaces an earlier one, so
-    retried tasks and reruns are harmless.
+    Rows with the same path must follow each other in one partition. A file appears under its name
+    only when it is complete, and replaces an earlier one, so retries and reruns are harmless.
     """
     write = partial(_write_partition, qualified(files.sparkSession, root))
     pieces = files.select("file_path", content.cast("binary").alias("content"))
@@ -35,9 +36,7 @@ def write_line_files(lines: DataFrame, root: str) -> None:
 def _write_partition(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write one file per run of rows with the same path."""
     system, root = open_in_task(location)
-    pieces = itertools.chain.from_iterable(
-        zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()) for batch in batches
-    )
+    pieces = itertools.chain.from_iterable(map(_joined_runs, batches))
     written = 0
     for path, run in itertools.groupby(pieces, key=itemgetter(0)):
         if path.startswith("/") or ".." in path.split("/"):
@@ -47,6 +46,13 @@ def _write_partition(location: str, batches: Iterator[pa.RecordBatch]) -> Iterat
     yield pa.record_batch({"files": [written]})
 
 
+def _joined_runs(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    paths = pc.run_end_encode(batch["file_path"])
+    runs = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["content"])
+    contents = pc.binary_join(runs, pa.scalar(b"", batch["content"].type))
+    return zip(paths.values.to_pylist(), contents.to_pylist())
+
+
 def _write_file(system: pyarrow.fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"

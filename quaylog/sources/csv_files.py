@@ -6,6 +6,7 @@ data here: it merges differing headers by position, rewrites line breaks inside
 files end their lines alike, and hides names that start with an underscore, as those of groups do.
 """
 
+import codecs
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -86,8 +87,14 @@ def _csv_batches(
         strings_can_be_null=True,
     )
     try:
-        yield from pyarrow.csv.open_csv(file, reading, parsing, converting)
+        yield from pyarrow.csv.open_csv(_as_valid_utf8(file), reading, parsing, converting)
     except pa.ArrowInvalid as error:
         # Arrow refuses a file without one whole line, which simply has no records.
         if "Empty CSV file" not in str(error):
             raise
+
+
+def _as_valid_utf8(file: pa.NativeFile) -> pa.NativeFile:
+    """Put replacement characters for stray bytes, at which Arrow would give up the whole file."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    return pa.TransformInputStream(file, lambda block: decoder.decode(block, not block).encode())

@@ -21,7 +21,11 @@ _LINES = "file_path string, line_order struct<offset: bigint, row: bigint>, line
 
 
 def read_lines(
-    spark: SparkSession, folder: str, recursive: bool = True, small: int = SMALL_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    pattern: str = JSON_LINES_FILES,
+    recursive: bool = True,
+    small: int = SMALL_FILE_BYTES,
 ) -> DataFrame:
     """file_path (relative), line_order and line_text of a folder's files; none if it is missing.
 
@@ -31,7 +35,7 @@ def read_lines(
     """
     if not filesystem.exists(spark, folder):
         return empty_table(spark, _LINES)
-    reader = spark.read.options(pathGlobFilter=JSON_LINES_FILES, recursiveFileLookup=recursive)
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
     path = _relative_path(filesystem.qualified(spark, folder)).alias("file_path")
     is_large = F.col("_metadata.file_size") > small
 

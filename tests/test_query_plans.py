@@ -25,6 +25,7 @@ def whole_plan(result) -> str:
         (chat.search_chat, "GreaterThanOrEqual(save_date,2025-01-01)"),
         (chat.search_chat_like, "GreaterThanOrEqual(msg_date,2025-01-01)"),
         (sla.breach_details, "GreaterThan(sla_breaches,0)"),
+        (search.vector_top_k, "In(row_id,"),
     ],
 )
 def test_filters_reach_the_scan(spark, small_dir, query, pushed):

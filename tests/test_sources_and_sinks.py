@@ -61,6 +61,12 @@ def test_csv_folder_skips_bad_records_and_other_files(spark, root):
     assert found.count() == 2
 
 
+def test_stray_bytes_do_not_cost_a_csv_file_its_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"a,b\ncaf\xe9,1\nshort\xff\nfine,2\n")
+    found = read_csv_folder(spark, str(tmp_path), ["a"], by_header=True)
+    assert rows(found.select("a")) == [("caf\N{REPLACEMENT CHARACTER}",), ("fine",)]
+
+
 def test_a_missing_csv_folder_is_an_error_not_an_empty_table(spark, root):
     with pytest.raises(FileNotFoundError):
         read_csv_folder(spark, root, ["a"], by_header=False)
