@@ -89,7 +89,7 @@ def recent_access(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the access log and keep hourly counts per endpoint current; returns the table."""
     live = LiveTraffic(spark, job_folder(spark, "live-traffic"))
-    replay(read_table(spark, data_dir, "access_lines"), "seq", live.follow)
+    replay(read_table(spark, data_dir, "access_lines", spread=True), "seq", live.follow)
     return live.table.read()
 
 

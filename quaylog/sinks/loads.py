@@ -31,6 +31,12 @@ def new_load() -> str:
     return f"run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
 
+def load_of(batch: DataFrame) -> str:
+    """A load name from the batch's seq values, so that a rerun on the same rows has it too."""
+    first, last, count = batch.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+    return f"rows-{count}-from-{first}-to-{last}"
+
+
 def load_folder(root: str, load: str) -> str:
     """Where a load of the table at `root` is kept."""
     if not re.fullmatch(r"[A-Za-z0-9._-]+", load):

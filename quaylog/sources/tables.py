@@ -12,8 +12,12 @@ from quaylog import filesystem, schemas
 
 log = logging.getLogger(__name__)
 
+# The sizes between which spreading a file pays. For JSON text, which is slow to parse, the shuffle
+# weighs less and pays for longer.
 _WORTH_SPREADING_BYTES = 512 << 10
-_BYTES_PER_BUSY_CORE = 1536 << 10
+_BYTES_PER_CORE = 1536 << 10
+_JSON_BYTES_PER_CORE = 8 << 20
+_JSON_TABLES = {"log_requests", "bronze_lines", "access_lines"}
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -36,7 +40,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     rows = spark.read.schema(schemas.TABLES[name]).parquet(filesystem.literal(path))
     size = filesystem.file_size(spark, path) if spread else None
     cores = spark.sparkContext.defaultParallelism
-    if size and _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_BUSY_CORE:
+    per_core = _JSON_BYTES_PER_CORE if name in _JSON_TABLES else _BYTES_PER_CORE
+    if size and _WORTH_SPREADING_BYTES < size < cores * per_core:
         return rows.repartition(cores, rows.columns[0])
     return rows
 

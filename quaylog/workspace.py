@@ -65,8 +65,12 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. What an executor loses is computed again."""
+    """Cache rows for the length of a block. What an executor loses is computed again.
+
+    The cache is filled first, or the branches of one query would each compute it side by side.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

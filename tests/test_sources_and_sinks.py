@@ -1,7 +1,9 @@
 """Files and tables. All logs and damaged files here are made up for the tests."""
 
 import re
+import uuid
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PythonException
@@ -16,8 +18,9 @@ from quaylog.sinks.parquet import replace_table
 from quaylog.sources.csv_files import read_csv_export, read_csv_folder
 from quaylog.sources.json_files import read_all_lines, read_latest_json, read_lines
 from quaylog.sources.listing import list_tree
+from quaylog.sources.tables import read_table, table_path
 from quaylog.workspace import scratch_folder, shared_folder
-from tests.made_up_tables import GROUPS, TEXTS
+from tests.made_up_tables import GROUPS, TEXTS, write_tables
 from tests.support import (
     assert_same_rows,
     csv_records,
@@ -112,6 +115,16 @@ def test_no_file_is_written_outside_its_folder(spark, root, path):
         write_files(frame(spark, "file_path string", {"file_path": path}), root, F.lit("x"))
 
 
+def test_only_a_file_too_small_for_all_cores_is_spread(spark, small_dir, tmp_path):
+    lines = [{"seq": seq, "line_text": uuid.uuid4().hex} for seq in range(30_000)]
+    write_tables(str(tmp_path), {"access_lines": lines})
+    spread = read_table(spark, str(tmp_path), "access_lines", spread=True)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    spread.write.parquet(table_path(f"{tmp_path}/many", "access_lines"))
+    for folder in (small_dir, f"{tmp_path}/many"):
+        assert "Exchange" not in physical_plan(read_table(spark, folder, "access_lines", True))
+
+
 def test_replacing_a_table_leaves_nothing_of_the_old_one(spark, root):
     replace_table(spark.range(100), root)
     assert rows(replace_table(spark.range(1), root)) == [(0,)]
@@ -164,6 +177,14 @@ def test_scratch_folders_lie_in_the_shared_space_and_go_away(spark):
     assert not Path(folder).exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_pdf_holds_the_whole_report_on_a4_pages():
     lines = ["부두 (1) 주간 보고서", "긴" * 300, *(f"line {number}" for number in range(120))]
     content = pdf.render_pdf("# " + "\n".join(lines) + "\n").decode("ascii")
