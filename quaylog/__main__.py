@@ -27,7 +27,7 @@ def all_queries() -> dict[str, Query]:
 def parse_options(query: Query, assignments: Sequence[str]) -> dict[str, object]:
     """Read ``NAME=VALUE`` texts as the query's parameters: numbers, lists with commas, or text."""
     _, _, *optional = inspect.signature(query).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in optional}
+    defaults = {each.name: each.default for each in optional if not callable(each.default)}
     options = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in defaults:

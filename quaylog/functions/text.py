@@ -74,7 +74,7 @@ def dash_slug(name: Column) -> Column:
 
 def underscore_slug(name: Column) -> Column:
     """``[Ops] North Yard`` as ``_Ops_North_Yard``, at most 64 characters long."""
-    stripped = F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")
+    stripped = F.regexp_replace(name, r"(?U)\A\s+|(?<!\s)\s++\z", "")
     safe = F.regexp_replace(stripped, "[^A-Za-z0-9._-]+", "_")
     return F.substring(safe, 1, _READABLE_NAME_LENGTH)
 

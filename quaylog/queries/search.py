@@ -36,7 +36,7 @@ def bronze_to_search_index(
     spark: SparkSession, data_dir: str, encoder: Encoder = hashed_words, output: str | None = None
 ) -> DataFrame:
     """Rebuild the search store from the landed JSON Lines; returns messages with their vectors."""
-    store = SearchStore(spark, job_folder(spark, "search-store", output))
+    store = SearchStore(spark, job_folder(spark, "bronze-search-store", output))
     with bronze_tree(spark, data_dir) as folder:
         store.rebuild(folder, encoder, pattern="*")
     messages = store.messages.read()

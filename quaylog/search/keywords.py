@@ -64,9 +64,11 @@ def matches_in_bodies(
     def holds(terms: Column) -> Column:
         return F.forall(terms, lambda term: F.contains("spaced", term.needle) != term.negated)
 
-    # A message that meets several alternatives counts for the first of them.
-    is_match = _is_in_group() & holds(F.col("terms")) & ~F.exists("earlier", holds)
-    return pairs.where(is_match).select("query_id", *messages.columns)
+    # A message that meets several alternatives counts for the first of them. The test is kept out
+    # of the join, which could then not be compiled and would copy each text once for every key.
+    is_match = holds(F.col("terms")) & ~F.exists("earlier", holds)
+    checked = with_computed(pairs.where(_is_in_group()), is_match=is_match)
+    return checked.where("is_match").select("query_id", *messages.columns)
 
 
 def matches_in_index(messages: DataFrame, index: DataFrame, requests: DataFrame) -> DataFrame:

@@ -1,14 +1,24 @@
-"""The README's example runs as written. Its requests and chats are made up for the test."""
+"""The documentation stays true. The example's requests and chats are made up for the test."""
 
 import re
 from pathlib import Path
 
+from quaylog.__main__ import all_queries
 from quaylog.queries.ingest import SAMPLE_SECRET
-from quaylog.schemas import CHAT_LOG, LOG_REQUESTS, SEARCH_REQUESTS
+from quaylog.schemas import CHAT_LOG, LOG_REQUESTS, SEARCH_REQUESTS, TABLES
 from tests.made_up_tables import chat_row, log_request
 from tests.support import data_files, frame, rows
 
 
+def document(name: str) -> str:
+    return Path(__file__).parents[1].joinpath(name).read_text(encoding="utf-8")
+
+
+def test_every_table_and_query_is_described():
+    described = re.findall(r"^\| `(\w+)` \|", document("docs/queries.md"), re.MULTILINE)
+    assert described == [*TABLES, *all_queries()]
+
+
 def test_the_example_runs_from_ingest_to_search(spark, tmp_path):
     incoming = str(tmp_path / "incoming")
     frame(spark, LOG_REQUESTS, log_request(3)).write.parquet(incoming)
@@ -21,8 +31,7 @@ def test_the_example_runs_from_ingest_to_search(spark, tmp_path):
         "chat": frame(spark, CHAT_LOG, chat_row(1)),
         "searches": frame(spark, SEARCH_REQUESTS, {"query_id": 1, "q": "Crane"}),
     }
-    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
-    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    exec(re.search(r"```python\n(.*?)```", document("README.md"), re.DOTALL)[1], names)
     try:
         names["running"].processAllAvailable()
     finally:

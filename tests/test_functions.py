@@ -72,6 +72,7 @@ def test_slugs(spark):
     name = "[Ops] North Yard"
     assert_gives(spark, text.dash_slug, {name: "Ops-North-Yard", "a--b -": "a-b", "부두": ""})
     assert_gives(spark, text.underscore_slug, {f" {name}\n": "_Ops_North_Yard", "x" * 70: "x" * 64})
+    assert evaluate(spark, text.underscore_slug, ["a" + " " * 500_000 + "b"]) == ["a_b"]
     assert_gives(spark, text.space_slug, {name: "[Ops]_North_Yard"})
 
 

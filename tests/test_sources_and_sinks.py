@@ -28,6 +28,7 @@ from tests.support import (
     frame,
     json_records,
     lay_out,
+    physical_plan,
     rows,
     settings,
     snapshot,
