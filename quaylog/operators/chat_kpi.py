@@ -140,13 +140,19 @@ def _by_calendar(
     chat: DataFrame, day: str, periods: Sequence[str], tokenizer: Tokenizer
 ) -> DataFrame:
     """Tally each row once, under the stretch of days that lie in the same periods as its own."""
-    starts = F.array(*(period_around(F.col(day), period)["start_date"] for period in periods))
-    stretched = chat.withColumn("stretch", F.array_max(starts))
-    tallies = tally(stretched, ["stretch", "group_name"], tokenizer)
-    bounds = F.inline(F.array(*(period_around(F.col("stretch"), period) for period in periods)))
-    if len(periods) == 1:
-        return summarize(tallies, ["stretch", "group_name"]).select(bounds, "*").drop("stretch")
-    return summarize(add_tallies(tallies.select(bounds, "*"), PERIOD_KEYS), PERIOD_KEYS)
+
+    def starts(name: str) -> Column:
+        return F.array(*(period_around(F.col(name), period)["start_date"] for period in periods))
+
+    stretched = chat.withColumn("start", F.array_max(starts(day)))
+    keys, which = ["group_name", "start"], F.lit(0)
+    tallies = tally(stretched, keys, tokenizer)
+    if len(periods) > 1:
+        keys, which = [*keys, "which"], F.col("which")
+        per_period = F.posexplode(starts("start")).alias("which", "start")
+        tallies = add_tallies(tallies.select(per_period, *tallies.drop("start").columns), keys)
+    bounds = F.array(*(period_from(F.col("start"), period) for period in periods))[which]
+    return summarize(tallies, keys).select(F.inline(F.array(bounds)), "*").drop("start", "which")
 
 
 def _zero_when_silent(keys: DataFrame, kpi: DataFrame) -> DataFrame:

@@ -26,9 +26,12 @@ _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 
 
-def read_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The good records of a folder of message CSVs, as raw logs."""
-    records = read_csv_folder(spark, folder, layers.RAW_COLUMNS, by_header=False)
+def read_raw_csv(spark: SparkSession, folder: str, by_header: bool = False) -> DataFrame:
+    """The good records of a folder of message CSVs, as raw logs.
+
+    With `by_header`, files may order their columns as they like, lack some and add others.
+    """
+    records = read_csv_folder(spark, folder, layers.RAW_COLUMNS, by_header)
     return layers.type_raw_records(records.drop("file_path"))
 
 

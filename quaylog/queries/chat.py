@@ -17,6 +17,8 @@ from quaylog.streaming.chat import Alerts
 from quaylog.streaming.replay import replay
 from quaylog.workspace import job_folder
 
+_NOT_SHOWN = ["save_period", "sender_role", "attachments"]
+
 
 def save_chat_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Normalise the chat batches, give each message an id, and save them with a CSV copy."""
@@ -36,8 +38,7 @@ def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_chat_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each message, however many batches it was saved in."""
     rows = read_table(spark, data_dir, "chat_log", spread=True)
-    shown = rows.drop("save_period", "sender_role", "attachments")
-    return chat.latest_versions(shown).drop("save_date")
+    return chat.latest_versions(rows.drop(*_NOT_SHOWN)).drop("save_date")
 
 
 def group_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def urgent_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def urgent_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per urgent or missed message as batches are saved; returns the alerts."""
     alerts = Alerts(spark, job_folder(spark, "alerts"))
-    replay(read_table(spark, data_dir, "chat_log"), "seq", alerts.follow)
+    rows = read_table(spark, data_dir, "chat_log")
+    replay(rows.drop(*_NOT_SHOWN, "save_date"), "seq", alerts.follow)
     return alerts.read()
 
 

@@ -47,7 +47,8 @@ def bronze_to_search_index(
 def index_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the vector index from a stream of messages, past a saved cursor; returns the index."""
     store = SearchStore(spark, job_folder(spark, "search-store"))
-    replay(read_table(spark, data_dir, "messages"), "row_id", partial(index_messages, store=store))
+    rows = read_table(spark, data_dir, "messages").select("row_id", "id", "group_name", "embedding")
+    replay(rows, "row_id", partial(index_messages, store=store))
     return store.vectors.read().drop("group_name")
 
 

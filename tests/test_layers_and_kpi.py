@@ -85,6 +85,13 @@ def test_a_rerun_after_a_stop_in_each_layer_doubles_nothing(spark, root, stop_be
     assert len(json_records(f"{root}/store/bronze")) == 2
 
 
+def test_message_csvs_of_another_shape_are_read_by_their_header(spark, root):
+    lay_out(root, {"a.csv": "sla_breaches,note,group_name\n2,x,Yard\ntwo,x,Yard\n"})
+    assert rows(warehouse.read_raw_csv(spark, root)) == []
+    found = warehouse.read_raw_csv(spark, root, by_header=True)
+    assert rows(found.select("date_gst", "group_name", "sla_breaches")) == [(None, "Yard", 2)]
+
+
 def test_csv_report_is_replaced_by_a_rerun(spark, home):
     lay_out(f"{home}/input", {"a.csv": CSV})
     warehouse.csv_to_report(spark, f"{home}/input", home)

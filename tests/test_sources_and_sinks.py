@@ -86,6 +86,13 @@ def test_lines_keep_their_order_whether_or_not_tasks_share_a_file(spark, root, s
     assert found == [("2025/[a+b] 100%.jsonl", line) for line in lines]
 
 
+def test_a_large_file_is_never_read_whole(spark, root):
+    lay_out(root, {"small.jsonl": "a\n", "large.jsonl": "b\n" * 100})
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "50"}):
+        found = read_lines(spark, root, small=50).groupBy("line_text").count()
+        assert_same_rows(found, [("a", 1), ("b", 100)])
+
+
 def test_all_lines_include_files_that_spark_hides(spark, root):
     names = ["a.jsonl", "_b.jsonl", ".c.jsonl", "_d=1.jsonl"]
     lay_out(root, dict.fromkeys([*names, "e.json", "sub/f.jsonl"], "one\r\ntwo"))
