@@ -77,6 +77,15 @@ def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
         system.delete(made, True)
 
 
+def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new name under `parent`, to be removed when the application ends."""
+    path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    system, made = _locate(spark, path)
+    system.mkdirs(made)
+    system.deleteOnExit(made)
+    return path
+
+
 def open_in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's handle on a `qualified` path, for use inside Python tasks."""
     scheme, _, rest = path.partition(":")

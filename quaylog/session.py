@@ -1,7 +1,8 @@
 """The Spark session, and what jobs need to know about it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,8 +30,22 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session's work runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of the session's work runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylog import filesystem
-from quaylog.session import is_local
+from quaylog.session import is_local, setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 << 20
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
@@ -47,6 +49,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as a Parquet table that lasts until the application ends.
+
+    Readers then know its size and read only the columns they need. Nothing can depend on the
+    shuffles that made it, so their files are released at once.
+    """
+    spark = rows.sparkSession
+    path = f"{filesystem.session_folder(spark, shared_folder(spark), 'stored-')}/rows"
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
+
+
 def fits(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether the rows, written out as JSON, take at most `max_bytes`."""
     size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
@@ -59,8 +74,12 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     Left to itself Spark learns the size of a computed side only after it has begun to shuffle the
     other. A side that is too large is joined by a shuffle, whose skew Spark splits at run time.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if fits(stored, max_bytes) else stored
+    return broadcast_if_fits(materialize(rows), max_bytes)
+
+
+def broadcast_if_fits(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The same for rows that are already stored."""
+    return F.broadcast(rows) if fits(rows, max_bytes) else rows
 
 
 @contextmanager
