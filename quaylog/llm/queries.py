@@ -7,18 +7,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaylog import filesystem
+from quaylog.llm.embedding_dedup import embedding_duplicates
 from quaylog.llm.frames import word_count
+from quaylog.llm.language import fit_language_model, identify_languages
 from quaylog.llm.line_dedup import dedupe_lines
 from quaylog.llm.mixing import plan_mix
 from quaylog.llm.near_dedup import near_duplicate_classes
 from quaylog.llm.packing import cut_pieces, pack_pieces
+from quaylog.llm.pii import replace_personal_data
 from quaylog.llm.quality import assess_quality
+from quaylog.llm.token_counts import count_tokens, read_vocabulary
 from quaylog.llm.tokenizing import token_ids, tokenizer_file
 from quaylog.sources.tables import table_path
 from quaylog.workspace import stored
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+# Only an example: whoever knows the key can test guesses at the replaced values.
+SAMPLE_KEY = "example-key"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +75,31 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = token_pieces(read_corpus_table(spark, data_dir, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
+    """Every document with look-alikes in place of its personal data and secrets."""
+    return replace_personal_data(read_corpus_table(spark, data_dir, "documents"), key)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to nearly equal ones of its label, and its component."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third marked held_out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id", held_out.alias("held_out"), "text", "lang"
+    )
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).drop("text", "lang")
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, vocabulary: str = COUNTING_VOCABULARY
+) -> DataFrame:
+    """How many word pieces greedy longest match cuts each document into."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, read_vocabulary(tokenizer_file(vocabulary))).drop("text")
