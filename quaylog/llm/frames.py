@@ -31,9 +31,8 @@ def with_fields(rows: DataFrame, result: Column, names: Iterable[str]) -> DataFr
     return rows.select(*other_columns(rows, names), F.inline(F.array(result)))
 
 
-def with_text(docs: DataFrame, text: Column | str) -> DataFrame:
-    """Give documents a new text, and bring n_chars up to date if they have it."""
-    changed = docs.withColumn("text", F.col(text) if isinstance(text, str) else text)
+def recount_chars(docs: DataFrame) -> DataFrame:
+    """Bring n_chars up to date with the text, if the documents have that column."""
     if "n_chars" not in docs.columns:
-        return changed
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

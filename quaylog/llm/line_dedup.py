@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaylog.llm import simhash
-from quaylog.llm.frames import document_key, other_columns, with_text
+from quaylog.llm.frames import document_key, other_columns, recount_chars
 from quaylog.llm.matching import BLOCK_ROWS, Verifier, similar_groups
 from quaylog.llm.texts import owners_of, ranges, slice_bounds, split_lines
 from quaylog.workspace import stored
 
-_RESULTS = ("n_lines", "n_removed_lines", "remaining_text")
+_RESULTS = ("n_lines", "n_removed_lines")
 # Unrelated lines differ in half of their bits. Beyond this share a common block is chance.
 _MAX_DIFFERING_BITS = 0.3
 
@@ -102,13 +102,13 @@ def _keep_lines(docs: DataFrame, staying: DataFrame) -> DataFrame:
         F.sort_array(F.coalesce("staying", F.array())).alias("staying"),
     )
     remaining = F.array_join(F.transform("staying", lambda line: F.get("lines", line)), "\n")
+    n_lines = F.zeroifnull(F.array_size("lines")).cast("long")
     counted = split.select(
-        "row.*",
-        F.when(F.col("lines").isNotNull(), remaining).alias("remaining_text"),
-        F.zeroifnull(F.array_size("lines")).cast("long").alias("n_lines"),
-        F.zeroifnull(F.array_size("lines") - F.size("staying")).cast("long").alias("n_removed_lines"),
+        F.col("row").withField("text", F.when(n_lines > 0, remaining)).alias("row"),
+        n_lines.alias("n_lines"),
+        F.greatest(n_lines - F.size("staying"), F.lit(0)).alias("n_removed_lines"),
     )
-    return with_text(counted, "remaining_text").drop("remaining_text")
+    return recount_chars(counted.select("row.*", *_RESULTS))
 
 
 def _verifier(min_similarity: float, blocks: int) -> Verifier:

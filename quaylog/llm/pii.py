@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaylog.llm.frames import document_key, other_columns, with_text
+from quaylog.llm.frames import document_key, other_columns, recount_chars
 from quaylog.llm.pii_detection import Mention, find_mentions
 from quaylog.llm.pii_surrogates import propose, write_like
 from quaylog.llm.texts import slice_bounds
@@ -52,7 +52,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.col("row").withField("text", F.coalesce(edited, "row.text")).alias("row"),
         F.zeroifnull(F.array_size("edits")).cast("long").alias("n_replaced"),
     )
-    return with_text(replaced.select("row.*", "n_replaced"), "text")
+    return recount_chars(replaced.select("row.*", "n_replaced"))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:

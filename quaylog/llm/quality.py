@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaylog.llm.frames import with_fields, with_text
+from quaylog.llm.frames import recount_chars, with_fields
 from quaylog.llm.texts import (
     dense_codes,
     offsets_of,
@@ -104,7 +104,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     """The documents that `assess_quality` keeps, with their own columns and the cleaned text."""
     assessed = assess_quality(docs.select("text", F.struct("*").alias("row")), rules)
     cleaned = F.col("row").withField("text", F.col("clean_text")).alias("row")
-    return with_text(assessed.where("kept").select(cleaned).select("row.*"), "text")
+    return recount_chars(assessed.where("kept").select(cleaned).select("row.*"))
 
 
 def _assess(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray | pa.Array]:
