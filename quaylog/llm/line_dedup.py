@@ -1,11 +1,10 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +12,13 @@ from pyspark.sql import functions as F
 from quaylog.llm import simhash
 from quaylog.llm.frames import document_key, other_columns, recount_chars
 from quaylog.llm.matching import BLOCK_ROWS, Verifier, similar_groups
-from quaylog.llm.texts import owners_of, ranges, slice_bounds, split_lines
+from quaylog.llm.texts import owners_of, ranges, slice_bounds
 from quaylog.workspace import stored
 
 _RESULTS = ("n_lines", "n_removed_lines")
 # Unrelated lines differ in half of their bits. Beyond this share a common block is chance.
 _MAX_DIFFERING_BITS = 0.3
 
-_Line = tuple[str, np.ndarray]
-
 
 def dedupe_lines(
     docs: DataFrame, min_similarity: float = 0.9, blocks: int = 12, block_rows: int = BLOCK_ROWS
@@ -66,18 +63,19 @@ def _fingerprint_lines(
     for batch in batches:
         for start, count in slice_bounds(batch["text"]):
             texts = batch["text"].slice(start, count).fill_null("")
-            raw_lines, counts = split_lines(texts)
+            counts = np.array([text.count("\n") + 1 for text in texts.to_pylist()])
             lines = simhash.normalize(texts)
             digests = [xxhash.xxh3_128_digest(line.encode()) for line in lines.strings()]
             keys = simhash.fingerprints(lines, directions)
-            blank = np.diff(lines.marks) == 1
+            sizes = np.diff(lines.marks).astype(np.int32) - 1
+            blank = sizes == 0
             ends = pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32())
             yield pa.record_batch(
                 {
                     "doc": batch["doc"].take(start + owners_of(counts)),
                     "line": ranges(0, counts).astype(np.int32),
                     "digest": pa.array(digests, pa.binary(), mask=blank),
-                    "size": pc.binary_length(raw_lines).cast(pa.int32()),
+                    "size": sizes,
                     "keys": pa.ListArray.from_arrays(ends, keys.ravel(), mask=pa.array(blank)),
                 }
             )
@@ -86,7 +84,7 @@ def _fingerprint_lines(
 def _fetch_lines(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cut the wanted lines out of their documents, each of which is split only once."""
     per_doc = wanted.groupBy("place.doc").agg(
-        F.collect_list(F.struct("node", "keys", "size", "place.line")).alias("wanted")
+        F.collect_list(F.struct("node", "keys", "place.line")).alias("wanted")
     )
     split = keyed.join(per_doc, "doc").select("wanted", F.split("text", "\n").alias("lines"))
     each = split.select("lines", F.inline("wanted"))
@@ -112,23 +110,16 @@ def _keep_lines(docs: DataFrame, staying: DataFrame) -> DataFrame:
 
 
 def _verifier(min_similarity: float, blocks: int) -> Verifier:
-    directions = simhash.hyperplanes(blocks)
-    max_bits = _MAX_DIFFERING_BITS * blocks * simhash.BLOCK_BITS
-
-    def prepare(texts: pa.Array) -> list[_Line]:
-        lines = simhash.normalize(texts)
-        return list(zip(lines.strings(), simhash.fingerprints(lines, directions).view(np.uint32)))
-
-    def screen(lines: Sequence[_Line]) -> np.ndarray:
-        differing = np.zeros((len(lines), len(lines)), np.int32)
-        for block in np.array([keys for _, keys in lines]).T:
-            differing += np.bitwise_count(block[:, None] ^ block)
-        return differing <= max_bits
-
-    def similar(x: _Line, y: _Line) -> bool:
-        (a, keys_a), (b, keys_b) = x, y
-        if int.from_bytes(keys_a ^ keys_b).bit_count() > max_bits:
-            return False
+    def near_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count((a ^ b).view(np.uint32)).sum(axis=-1)
+        return differing <= _MAX_DIFFERING_BITS * blocks * simhash.BLOCK_BITS
+
+    def similar(a: str, b: str) -> bool:
         return simhash.within_edits(a, b, int((1 - min_similarity) * max(len(a), len(b)) + 1e-9))
 
-    return Verifier(prepare, screen, similar)
+    return Verifier(
+        prepare=lambda texts: simhash.normalize(texts).strings(),
+        similar=similar,
+        min_size_ratio=min_similarity,
+        near_keys=near_keys,
+    )

@@ -3,8 +3,9 @@
 Two texts are linked if they share a bucket and pass verification. Only the connected groups are
 wanted, so a task returns a spanning forest of its links and skips pairs that are already connected.
 
-1. Buckets with the same smallest member form one *neighbourhood*. Near copies share most of their
-   buckets, so a text travels to a few neighbourhoods instead of to every bucket.
+1. Members that share a bucket by chance are sifted out by their sizes and keys, before any text is
+   read. Buckets with the same smallest member then form one *neighbourhood*. Near copies share most
+   of their buckets, so a text travels to a few neighbourhoods instead of to every bucket.
 2. A neighbourhood is hashed into *blocks* of bounded size. Each block is matched in one task,
    together with the smallest member. That settles all neighbourhoods of one block, and at linear
    cost every large group of close copies.
@@ -13,6 +14,7 @@ wanted, so a task returns a spanning forest of its links and skips pairs that ar
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -40,11 +42,16 @@ class Verifier:
 
     `prepare` turns texts into items, and `similar` judges two items. `screen` takes n items and
     returns an n by n matrix that is true at least for the pairs that `similar` accepts.
+
+    Optionally, a link also needs the smaller size to be `min_size_ratio` of the larger, and keys
+    that pass `near_keys`, which compares two arrays of keys along their last axis.
     """
 
     prepare: Callable[[pa.Array], Sequence]
-    screen: Callable[[Sequence], np.ndarray]
     similar: Callable[[Any, Any], bool]
+    screen: Callable[[Sequence], np.ndarray] | None = None
+    min_size_ratio: float = 0.0
+    near_keys: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
 
 class _Member(NamedTuple):
@@ -63,14 +70,16 @@ def similar_groups(
 ) -> DataFrame:
     """The nodes that have a link, each with the smallest node of its group: (node, component).
 
-    `nodes` is a stored table with a unique long `node`, the `size` of its text in bytes and an
+    `nodes` is a stored table with a unique long `node`, the `size` of its text and an
     array `keys`; nodes share a bucket if they have the same key at the same position. `fetch` gets
     the rows of `nodes` that share any bucket and returns them with their `text`.
     """
-    members = stored(_neighbourhoods(nodes))
-    wanted = nodes.join(members, "node", "left_semi")
-    texts = stored(fetch(wanted).select("node", "keys", "size", "text"))
-    members = members.join(texts.select("node", "size"), "node")
+    sharing = _shared_buckets(nodes, verifier.min_size_ratio).join(nodes, "node")
+    if verifier.near_keys:
+        sharing = _sifted(sharing, verifier, block_rows)
+    members = stored(sharing.drop("bucket", "n").distinct())
+    texts = stored(fetch(members.drop("pivot").distinct()).select("node", "keys", "text"))
+    members = members.select("pivot", "node", "size")
     block_count = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_BYTES))
     blocks = stored(members.groupBy("pivot").agg(block_count.alias("blocks")))
 
@@ -82,13 +91,48 @@ def similar_groups(
     return connected_components(_links(tiles, texts, verifier).union(groups))
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """(pivot, node) for each node that shares a bucket whose smallest member is the pivot."""
-    keyed = nodes.select("node", F.posexplode("keys").alias("position", "key"))
-    keyed = keyed.select("node", F.xxhash64("position", "key").alias("bucket"))
-    extremes = keyed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    shared = stored(extremes.where(F.col("n") > 1).drop("n"))
-    return keyed.join(shared.hint("shuffle_hash"), "bucket").select("pivot", "node").distinct()
+def _shared_buckets(nodes: DataFrame, min_size_ratio: float) -> DataFrame:
+    """(bucket, node, pivot, n) for the buckets with at least two members of about the same size.
+
+    Sizes are counted in steps of the ratio, as bits on a ring, and must meet or be neighbours.
+    """
+    step = F.log(F.greatest("size", F.lit(1))) / (1e-6 - math.log(min_size_ratio or 1e-99))
+    keyed = nodes.select("node", step.cast("int").alias("step"), F.posexplode("keys"))
+    keyed = keyed.select("node", "step", F.xxhash64("pos", "col").alias("bucket"))
+    buckets = keyed.groupBy("bucket").agg(
+        F.min("node").alias("pivot"),
+        F.count("*").alias("n"),
+        F.bit_or(F.expr("shiftleft(1L, step)")).alias("steps"),
+    )
+    turned = F.shiftleft("steps", 1).bitwiseOR(F.shiftrightunsigned("steps", 63))
+    meet = (F.bit_count("steps") < F.col("n")) | (turned.bitwiseAND(F.col("steps")) != 0)
+    shared = stored(buckets.where(meet).drop("steps"))
+    return keyed.drop("step").join(shared.hint("shuffle_hash"), "bucket")
+
+
+def _sifted(sharing: DataFrame, verifier: Verifier, block_rows: int) -> DataFrame:
+    """Drop the members without a possible partner in their bucket. Large buckets stay as they are."""
+    spread = F.when(F.col("n") > block_rows, F.col("node"))
+    ordered = sharing.repartition("bucket", spread).sortWithinPartitions("bucket", "size")
+    return ordered.mapInArrow(partial(_sift, verifier, block_rows), sharing.schema)
+
+
+def _sift(
+    verifier: Verifier, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bucket, n, size = (batch[name].to_numpy() for name in ("bucket", "n", "size"))
+        keys = batch["keys"].flatten().to_numpy().reshape(len(batch), -1)
+        _, run, present = np.unique(bucket, return_inverse=True, return_counts=True)
+        kept = (n > block_rows) | (present[run] < n)
+        a = b = np.flatnonzero(~kept)
+        while len(a):
+            a, b = a[b + 1 < len(batch)], b[b + 1 < len(batch)] + 1
+            in_reach = (bucket[a] == bucket[b]) & (size[a] + 1 > verifier.min_size_ratio * size[b])
+            a, b = a[in_reach], b[in_reach]
+            near = verifier.near_keys(keys[a], keys[b])
+            kept[a[near]] = kept[b[near]] = True
+        yield batch.filter(kept)
 
 
 def _single_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -158,10 +202,12 @@ def _spanning_links(verifier: Verifier, tile: list[_Member]) -> Iterator[tuple[i
     _, blocks, nodes, keys, items = zip(*tile)
     keys = np.array(keys)
     candidates = (keys[:, None] == keys).any(axis=2)
+    if verifier.near_keys:
+        candidates &= verifier.near_keys(keys[:, None], keys)
     _, low, high = tile[0].tile
     if low != high:
         candidates &= np.not_equal.outer(blocks, blocks)
-    if len(tile) >= _WORTH_SCREENING:
+    if verifier.screen and len(tile) >= _WORTH_SCREENING:
         candidates &= verifier.screen(items)
     group = np.arange(len(tile))
     for i in range(1, len(tile)):
