@@ -70,9 +70,10 @@ def _unspaced(written: str) -> str:
 
 
 def _card(written: str) -> str | None:
-    """Sixteen digits of a card network count even if mistyped; other lengths need the checksum."""
+    """Sixteen digits count even if mistyped. Other lengths need a card network and the checksum."""
     digits = _unspaced(written)
-    return digits if len(digits) == 16 or luhn_remainder(digits) == 0 else None
+    is_valid = digits[0] in "23456" and luhn_remainder(digits) == 0
+    return digits if is_valid or len(digits) == 16 else None
 
 
 def _iban(written: str) -> str | None:
@@ -172,7 +173,7 @@ _DETECTORS = (
     _pattern(
         "card",
         "[0-9]{4}[ -]?[0-9]{4}",
-        rf"{_NO_NUMBER_BEFORE}(?P<value>[2-6][0-9]{{3}}"
+        rf"{_NO_NUMBER_BEFORE}(?P<value>[0-9]{{4}}"
         rf"(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}})){_NO_NUMBER_AFTER}",
         _card,
     ),
