@@ -84,7 +84,7 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = SAM
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links to nearly equal ones of its label, and its component."""
-    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings")).drop("beam")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
