@@ -3,15 +3,22 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+STAGING, SUPERSEDED = "_staging-", "_superseded"
+# The paths that the library's own writers leave beside data: their folders, drafts and markers.
+NOT_DATA = (
+    rf"(^|/)({STAGING}[0-9a-f]{{32}}/|{SUPERSEDED}/"
+    r"|(\.[0-9a-f]{32}\.draft|_COMPLETE|\.[^/]*\.crc)$)"
+)
+
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -21,13 +28,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in a file; None for a folder."""
-    system, located = _locate(spark, path)
-    status = system.getFileStatus(located)
-    return status.getLen() if status.isFile() else None
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that it means the same on every machine."""
     system, located = _locate(spark, path)
@@ -58,6 +58,22 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(located).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, located = _locate(spark, path)
+    with closing(system.open(located)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears under its name only when it is complete."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
+    system, located = _locate(spark, draft)
+    with closing(system.create(located)) as file:
+        file.write(bytearray(text.encode()))
+    move(spark, draft, path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken."""
     system, located = _locate(spark, source)

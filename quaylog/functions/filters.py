@@ -35,9 +35,12 @@ def equals(value: Column, wanted: str | None) -> Column:
     return value == wanted if wanted else F.lit(True)
 
 
-def among(name: str, numbers: Iterable[int]) -> Column:
-    """Like ``isin``, but built in one call to the JVM rather than in several for each number."""
-    listed = ", ".join(f"{number:d}L" for number in sorted(set(numbers)))
+def among(name: str, values: Iterable[int | str]) -> Column:
+    """Like ``isin``, but built in one call to the JVM rather than in several for each value."""
+    listed = ", ".join(
+        f"CAST(X'{value.encode().hex()}' AS string)" if isinstance(value, str) else f"{value:d}L"
+        for value in sorted(set(values))
+    )
     return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
 
 

@@ -8,8 +8,8 @@ from quaylog.operators.chat import normalize_chat, saved_between
 from quaylog.schemas import CHAT_LOG
 from quaylog.session import run_together
 from quaylog.sinks.csv_files import append_csv
-from quaylog.sinks.loads import AppendTable
 from quaylog.sinks.parquet import clustered
+from quaylog.sinks.tables import AppendTable
 
 SAVED_CHAT = CHAT_LOG.replace("attachments array<string>", "attachments string")
 

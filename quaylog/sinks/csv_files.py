@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quaylog.sinks.loads import write_load
+from quaylog.sinks.loads import replace_folder, write_load
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -12,17 +12,20 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     Sorted rows stay sorted across the files taken in name order, so no export needs one task.
     """
+    replace_folder(rows.sparkSession, folder, partial(_save, rows))
+
+
+def append_csv(rows: DataFrame, root: str, load: str) -> None:
+    """Add such files as a load of their own, unless a load of this name is there already."""
+    write_load(rows.sparkSession, root, load, partial(_save, rows))
+
+
+def _save(rows: DataFrame, folder: str) -> None:
     rows.write.csv(
         folder,
-        mode="overwrite",
         header=True,
         escape='"',
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-
-
-def append_csv(rows: DataFrame, root: str, load: str) -> None:
-    """Add such files as a load of their own, unless a load of this name is there already."""
-    write_load(rows.sparkSession, root, load, partial(write_csv, rows))

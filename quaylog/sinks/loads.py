@@ -1,30 +1,31 @@
-"""Appends that are safe to repeat.
+"""Writes that are safe to stop and to repeat. One writer per table is assumed.
 
 Each append is a named *load* in a folder of its own, ``load=<name>``, which gets a marker once it
 is complete. Readers see marked loads only, and appending a marked load again does nothing. That
-is all it takes for a rerun job or a replayed micro-batch to count exactly once. One writer per
-table is assumed.
+is all it takes for a rerun job or a replayed micro-batch to count exactly once.
+
+Nothing is deleted to make room. Whatever stands in the way of a write is moved to a folder
+``_superseded`` beside it, and left to the owner's retention rules.
 """
 
 import re
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylog import filesystem
-from quaylog.operators.merges import last_per_key
-from quaylog.schemas import column_names
-from quaylog.sinks.parquet import parquet_writer
-from quaylog.sources.tables import empty_table
 
 BASE_LOAD = "base"
+LOADS_PER_MERGE = 8
 
 _MARKER = "_COMPLETE"
 
+Write = Callable[[str], object]
+
 
 def new_load() -> str:
     """A load name that was never used."""
@@ -32,9 +33,10 @@ def new_load() -> str:
 
 
 def load_of(batch: DataFrame) -> str:
-    """A load name from the batch's seq values, so that a rerun on the same rows has it too."""
-    first, last, count = batch.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
-    return f"rows-{count}-from-{first}-to-{last}"
+    """A load name from a digest of all rows, so that only a rerun on the same rows has it too."""
+    digest = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))
+    count, total = batch.agg(F.count("*"), digest).first()
+    return f"rows-{count}-{int(total or 0) % (1 << 64):016x}"
 
 
 def load_folder(root: str, load: str) -> str:
@@ -54,118 +56,113 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(spark, f"{folder}/{_MARKER}")
 
 
-def write_load(spark: SparkSession, root: str, load: str, write: Callable[[str], None]) -> None:
-    """Have `write` fill the load's folder, over any unfinished attempt, unless it is complete."""
+def write_load(spark: SparkSession, root: str, load: str, write: Write) -> None:
+    """Have `write` make the load's folder, unless it is complete."""
     folder = load_folder(root, load)
     if not is_complete(spark, folder):
+        _set_aside(spark, folder)
         write(folder)
         filesystem.touch(spark, f"{folder}/{_MARKER}")
 
 
-def stage_load(spark: SparkSession, root: str, load: str, write: Callable[[str], None]) -> None:
-    """Like `write_load`, but `write` fills a hidden folder, which is renamed once it is complete.
-
-    This is for trees that are also read by those who know nothing of markers.
-    """
-    folder = load_folder(root, load)
-    if not is_complete(spark, folder):
-        with filesystem.own_folder(spark, root, "_staging-") as staging:
-            write(staging)
-            filesystem.touch(spark, f"{staging}/{_MARKER}")
-            filesystem.move(spark, staging, folder)
-
-
-@dataclass(frozen=True)
-class AppendTable:
-    """A Parquet table that grows by loads."""
-
-    spark: SparkSession
-    path: str
-    schema: str
+def stage_load(spark: SparkSession, root: str, load: str, write: Write) -> None:
+    """Like `write_load`, for trees that are also read by those who know nothing of markers."""
 
-    def append(self, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> None:
-        """Add the rows, unless a load of this name is there already."""
-        writer = parquet_writer(rows).partitionBy(*partition_by)
-        write_load(self.spark, self.path, load, writer.save)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make the rows the table's only load."""
-        writer = parquet_writer(rows.withColumn("load", F.lit(BASE_LOAD)))
-        writer.partitionBy("load", *partition_by).save(self.path)
-        filesystem.touch(self.spark, f"{load_folder(self.path, BASE_LOAD)}/{_MARKER}")
+    def write_and_mark(folder: str) -> None:
+        write(folder)
+        filesystem.touch(spark, f"{folder}/{_MARKER}")
 
-    def exists(self) -> bool:
-        """Whether any load is complete."""
-        return bool(complete_folders(self.spark, self.path))
+    if not is_complete(spark, load_folder(root, load)):
+        replace_folder(spark, load_folder(root, load), write_and_mark)
 
-    def read(self, with_load: bool = False) -> DataFrame:
-        """The rows of all complete loads, if asked with the name of each row's load."""
-        rows = self._read(complete_folders(self.spark, self.path))
-        return rows if with_load else rows.drop("load")
 
-    def read_load(self, load: str) -> DataFrame:
-        """The rows of one load."""
-        return self._read([load_folder(self.path, load)]).drop("load")
+def replace_folder(spark: SparkSession, path: str, write: Write) -> None:
+    """Have `write` make a hidden folder, and only then put that in the place of `path`."""
+    path = filesystem.qualified(spark, path)
+    with filesystem.own_folder(spark, path.rpartition("/")[0], filesystem.STAGING) as staging:
+        write(f"{staging}/new")
+        former = _set_aside(spark, path)
+        try:
+            filesystem.move(spark, f"{staging}/new", path)
+        finally:
+            if former and not filesystem.exists(spark, path):
+                filesystem.move(spark, former, path)
 
-    def read_last_load(self) -> DataFrame:
-        """The rows of the complete load whose name sorts last."""
-        return self._read(complete_folders(self.spark, self.path)[-1:]).drop("load")
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, load string"
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(filesystem.literal, folders)).select(*column_names(schema))
+def _set_aside(spark: SparkSession, path: str) -> str | None:
+    if not filesystem.exists(spark, path):
+        return None
+    parent, _, name = path.rpartition("/")
+    filesystem.make_folder(spark, f"{parent}/{filesystem.SUPERSEDED}")
+    target = f"{parent}/{filesystem.SUPERSEDED}/{name}-{new_load()}"
+    filesystem.move(spark, path, target)
+    return target
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A Parquet table with one current row per `key`: the one with the highest `version`.
+class Loads:
+    """The loads that make up a table now, in the order in which they came.
 
-    An upsert only appends, so it costs what its own rows cost; reads pick the current rows.
-    Every `compact_after` loads the current rows are written out as the next generation. Older
-    generations stay readable for queries under way, and expiring them is left to the operator.
+    They are named in the last of the numbered lists in ``_lists``, so a reader never goes through
+    the loads that were merged. A load is listed just before it is marked, which leaves only the
+    last one of a list in doubt.
     """
 
     spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str]
-    version: Sequence[str]
-    compact_after: int = 32
-
-    def upsert(self, rows: DataFrame, load: str) -> DataFrame:
-        """Add at most one version per key, and return these rows as written."""
-        loads = self._generation(self._current())
-        loads.append(rows, load)
-        if len(complete_folders(self.spark, loads.path)) > self.compact_after:
-            self.rewrite(self.read())
-        return loads.read_load(load)
-
-    def has(self, load: str) -> bool:
-        """Whether an upsert of this name would be passed over as done."""
-        return is_complete(self.spark, load_folder(self._generation(self._current()).path, load))
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make the rows, one per key, the whole table. Until that is done the old one is read."""
-        following = self._generation(self._current() + 1)
-        following.replace(rows)
-        filesystem.touch(self.spark, f"{following.path}/{_MARKER}")
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows of all keys, or of the keys in `only`."""
-        loads = self._generation(self._current())
-        versions = loads.read()
-        if only is not None:
-            versions = versions.join(only, list(self.key), "left_semi").select(*versions.columns)
-        if len(complete_folders(self.spark, loads.path)) <= 1:
-            return versions
-        return last_per_key(versions, self.key, self.version)
-
-    def _current(self) -> int:
-        rewritten = complete_folders(self.spark, self.path)
-        return int(rewritten[-1].rpartition("-")[2]) if rewritten else 0
-
-    def _generation(self, number: int) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/generation-{number:06d}", self.schema)
+    root: str
+
+    def folders(self) -> list[str]:
+        """The folders to read."""
+        number = self._last_list()
+        listed = filesystem.read_text(self.spark, self._list(number)).split() if number else []
+        folders = [f"{self.root}/{name}" for name in listed]
+        return folders if folders and is_complete(self.spark, folders[-1]) else folders[:-1]
+
+    def add(self, load: str, write: Write, keep: slice = slice(None)) -> None:
+        """Put a load after the earlier ones in `keep`, unless it was added before."""
+
+        def write_and_list(folder: str) -> None:
+            write(folder)
+            self._publish([*self.folders()[keep], folder])
+
+        write_load(self.spark, self.root, load, write_and_list)
+
+    def supersede(self, write: Write, keep: int = 0, level: int = 9) -> None:
+        """Put one new load in the place of all but the first `keep`."""
+        load = f"merged{level}-{new_load()}"
+        write_load(self.spark, self.root, load, write)
+        self._publish([*self.folders()[:keep], load_folder(self.root, load)])
+
+    def compact(self, merge: Callable[[list[str], str], object]) -> None:
+        """Have `merge` join the last few loads if they have been through equally many merges.
+
+        The number of loads, and how often a row is written, thus grow only logarithmically.
+        """
+        while len(folders := self.folders()) >= LOADS_PER_MERGE:
+            keep = len(folders) - LOADS_PER_MERGE
+            level, *others = {_level(folder) for folder in folders[keep:]}
+            if others:
+                return
+            self.supersede(lambda target: merge(folders[keep:], target), keep, level + 1)
+
+    def _publish(self, folders: list[str]) -> None:
+        names = "".join(f"{folder.rpartition('/')[2]}\n" for folder in folders)
+        filesystem.write_text(self.spark, self._list(self._last_list() + 1), names)
+
+    def _list(self, number: int) -> str:
+        return f"{self.root}/_lists/_{number}"
+
+    def _last_list(self) -> int:
+        """Lists are numbered from 1 without gaps, so the last is found by doubling steps."""
+        number, step = 0, 1
+        while step:
+            if filesystem.exists(self.spark, self._list(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        return number
+
+
+def _level(folder: str) -> int:
+    merged = re.search(r"/load=merged(\d+)-[^/]*$", folder)
+    return int(merged[1]) if merged else 0

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from quaylog import filesystem
 from quaylog.session import task_count
+from quaylog.sinks.loads import replace_folder
 
 # Parquet pages carry their own checksums. On a mounted file system Hadoop would add a second file
 # beside each one; other file systems are not affected.
@@ -16,14 +17,13 @@ _NO_CHECKSUM_FILES = {
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces whatever its folder holds, whole, with compressed Parquet."""
-    writer = rows.write.format("parquet").mode("overwrite")
-    return writer.options(partitionOverwriteMode="static", **_NO_CHECKSUM_FILES)
+    """A writer of compressed Parquet to a new folder."""
+    return rows.write.format("parquet").options(**_NO_CHECKSUM_FILES)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make `rows` the whole content of a table, and return the table as written."""
-    parquet_writer(rows).partitionBy(*partition_by).save(path)
+    """Make `rows` a table's whole content, and return it. A failure leaves the former table."""
+    replace_folder(rows.sparkSession, path, parquet_writer(rows).partitionBy(*partition_by).save)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 

@@ -8,9 +8,10 @@ from quaylog.functions.times import parse_date
 from quaylog.operators.chat import first_alerts
 from quaylog.operators.chat_kpi import TALLY, add_tallies, summarize, tally
 from quaylog.operators.merges import unknown_keys
-from quaylog.sinks.loads import AppendTable
+from quaylog.sinks.tables import AppendTable
 from quaylog.streaming.batches import for_each_load
 from quaylog.streaming.tables import LiveTable, update_from_tallies
+from quaylog.workspace import cached
 
 _ALERTS = """
     message_key string, seq bigint, group_name string, msg_date string, msg_time string,
@@ -26,7 +27,7 @@ class Alerts:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self._alerts = AppendTable(spark, f"{root}/alerts", _ALERTS)
+        self._alerts = AppendTable(spark, f"{root}/alerts", _ALERTS, ["message_key"])
 
     def follow(self, chat: DataFrame) -> DataStreamWriter:
         """Append an alert for every message that has none yet."""
@@ -37,8 +38,8 @@ class Alerts:
         return self._alerts.read().drop("message_key")
 
     def _raise_new(self, batch: DataFrame, load: str) -> None:
-        new = unknown_keys(first_alerts(batch), self._alerts.read(), "message_key")
-        self._alerts.append(new, load)
+        with cached(first_alerts(batch)) as due:
+            self._alerts.append(unknown_keys(due, self._alerts.read_near(due), "message_key"), load)
 
 
 class LiveWeeklyKpi:
@@ -47,7 +48,7 @@ class LiveWeeklyKpi:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.table = LiveTable(spark, f"{root}/weeks", f"{_WEEK_KEYS}, {_WEEK_KPI}", _WEEK)
-        self._tallies = AppendTable(spark, f"{root}/tallies", f"{_WEEK_KEYS}, {TALLY}")
+        self._tallies = AppendTable(spark, f"{root}/tallies", f"{_WEEK_KEYS}, {TALLY}", _WEEK[::-1])
 
     def follow(self, chat: DataFrame) -> DataStreamWriter:
         """Update the weeks that each batch has messages for."""

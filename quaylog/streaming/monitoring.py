@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quaylog.operators.access import ENDPOINT_HOUR, client_traffic, endpoint_traffic
 from quaylog.operators.jobs import current_states, state_changes
-from quaylog.sinks.loads import AppendTable, UpsertTable
+from quaylog.sinks.tables import AppendTable, SnapshotTable, UpsertTable
 from quaylog.streaming.batches import for_each_load
 from quaylog.streaming.tables import LiveTable, update_from_tallies
 
@@ -20,7 +20,7 @@ class LiveJobStates:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.jobs = UpsertTable(spark, f"{root}/jobs", _JOBS, ["job_id"], ["seq"])
-        self._counts = AppendTable(spark, f"{root}/counts", "state string, jobs bigint")
+        self._counts = SnapshotTable(spark, f"{root}/counts", "state string, jobs bigint")
 
     def follow(self, events: DataFrame) -> DataStreamWriter:
         """Apply events, which may come in any order."""
@@ -28,7 +28,7 @@ class LiveJobStates:
 
     def counts(self) -> DataFrame:
         """state and jobs, for the states that any job is in."""
-        return self._counts.read_last_load()
+        return self._counts.read()
 
     def _apply(self, events: DataFrame, load: str) -> None:
         # Counts go first: once they are stored a replay skips them, whatever became of the jobs.
@@ -48,7 +48,7 @@ class LiveTraffic:
         hourly = f"{_HOUR}, requests bigint, clients bigint, without_key bigint"
         by_client = f"{_HOUR}, client_ip string, requests bigint, without_key bigint"
         self.table = LiveTable(spark, f"{root}/traffic", hourly, ENDPOINT_HOUR)
-        self._by_client = AppendTable(spark, f"{root}/clients", by_client)
+        self._by_client = AppendTable(spark, f"{root}/clients", by_client, ENDPOINT_HOUR)
 
     def follow(self, lines: DataFrame) -> DataStreamWriter:
         """Update the hours that each batch has requests for. Bad lines are passed over."""

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylog.sinks.loads import AppendTable, UpsertTable
+from quaylog.sinks.tables import AppendTable, UpsertTable
 
 
 class LiveTable:

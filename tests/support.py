@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
+from quaylog.filesystem import SUPERSEDED
 from quaylog.schemas import TABLES
 from quaylog.sources.tables import table_path
 
@@ -103,7 +104,8 @@ def lay_out(folder: str, files: dict[str, str]) -> None:
 
 def data_files(folder: str | Path, ending: str = "") -> list[Path]:
     """The visible files under a folder, in name order."""
-    found = (path for path in Path(folder).rglob(f"*{ending}") if path.is_file())
+    current = (path for path in Path(folder).rglob(f"*{ending}") if SUPERSEDED not in path.parts)
+    found = (path for path in current if path.is_file())
     return sorted(path for path in found if not path.name.startswith((".", "_")))
 
 

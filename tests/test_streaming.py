@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from quaylog.plans.ingest import IdempotentStore, LogStore
 from quaylog.schemas import ACCESS_LINES, CHAT_LOG, JOB_EVENTS, LOG_REQUESTS
-from quaylog.sources.json_files import stream_lines
+from quaylog.sinks import loads
+from quaylog.sources.lines import stream_lines
 from quaylog.streaming.chat import Alerts, LiveWeeklyKpi
 from quaylog.streaming.daily_kpi import LiveDailyKpi
 from quaylog.streaming.ingest import ingest_requests
@@ -39,8 +40,9 @@ def root(tmp_path):
 
 
 @pytest.fixture
-def run_with_replay(spark, tmp_path, root):
-    """Feed a job the batches, restarting it after each, and have it run the last one twice."""
+def run_with_replay(spark, tmp_path, root, monkeypatch):
+    """Feed a job the batches, restarting it after each, and replay the last after it was merged."""
+    monkeypatch.setattr(loads, "LOADS_PER_MERGE", 2)
 
     def run(job, schema: str, *batches: list[dict]) -> None:
         source = str(tmp_path / "source")
@@ -114,16 +116,19 @@ def test_traffic_counts_a_client_once_and_stores_no_key(spark, root, run_with_re
 def test_the_daily_kpi_stays_readable_and_takes_late_lines(spark, tmp_path, root, stop_before):
     live, bronze = LiveDailyKpi(spark, root), str(tmp_path / "bronze")
     lay_out(bronze, {"2025/01/[a].jsonl": bronze_text(sla_breaches=1) + "\n{\n"})
+    lay_out(
+        bronze, {"_Ops_North.jsonl": bronze_text(), f"_staging-{'0' * 32}/x.jsonl": bronze_text()}
+    )
     catch_up(live.follow(stream_lines(spark, bronze)))
     late = bronze_text(date_gst="2025-01-10 09:00", created_at="2025-03-01T00:00:00")
-    lay_out(bronze, {"2025/03/b.jsonl": late})
+    lay_out(bronze, dict.fromkeys(["2025/03/b.jsonl", "_late/b.jsonl", ".c.jsonl"], late))
     stop_before("/kpi_daily/")
     with pytest.raises(StreamingQueryException):
         catch_up(live.follow(stream_lines(spark, bronze)))
-    assert rows(live.table.read()) == [(DAY, "Yard", 1, 1)]
+    assert rows(live.table.read()) == [(DAY, "Yard", 2, 1)]
     for _ in range(2):
         catch_up(live.follow(stream_lines(spark, bronze)))
-        assert rows(live.table.read()) == [(DAY, "Yard", 2, 1)]
+        assert rows(live.table.read()) == [(DAY, "Yard", 5, 1)]
         forget_last_commit(root)
 
 
