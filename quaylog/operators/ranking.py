@@ -3,12 +3,11 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quaylog.operators.merges import look_up
 from quaylog.session import task_count
-from quaylog.workspace import materialize
+from quaylog.workspace import broadcast_if_fits, materialize
 
 Order = Sequence[Column | str]
 
@@ -24,7 +23,11 @@ def ranked_head(rows: DataFrame, order: Order, n: int) -> DataFrame:
 
 
 def top_n(rows: DataFrame, group: Sequence[str], order: Order, n: int | Column) -> DataFrame:
-    """The first `n` rows of each group, with their rank from 1; `n` may differ by group."""
+    """The first `n` rows of each group, with their rank from 1.
+
+    As a column, `n` may differ by group, and each group is first cut in many parts. That also
+    suits a few groups that every task has rows for.
+    """
     if isinstance(n, Column) or n > _EARLY_CUT_LIMIT:
         salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_CUT_SALTS))
         rows = _cut(rows, [*group, salt], order, n).drop("rank")
@@ -67,15 +70,42 @@ def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str
     return numbered.drop("_group", "_range", "_serial", "_shift")
 
 
-def rank_descending(rows: DataFrame, by: Sequence[str], spread_by: Order, name: str) -> DataFrame:
+def number_lines(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 0 by file_path and line_order, without sorting or shuffling them.
+
+    They must come from `read_lines` through steps that keep rows in place. A row's number is then
+    the count of the earlier pieces of files plus its place in its own piece.
+    """
+    piece = F.struct("file_path", "line_order.offset")
+    stored = materialize(
+        rows.withColumns({"_piece": piece, "_serial": F.monotonically_increasing_id()})
+    )
+    extents = stored.groupBy("_piece").agg(F.min("_serial").alias("first"), F.count("*").alias("n"))
+    shift = _ahead(Window.orderBy("_piece")) - F.col("first")
+    numbered = stored.join(
+        broadcast_if_fits(extents.select("_piece", shift.alias("_shift"))), "_piece"
+    )
+    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def rank_descending(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Rank a whole table, highest first and nulls last: 1 plus the number of rows strictly ahead.
 
-    `spread_by` tells tied rows apart, so that a large tie can be split among tasks.
+    Only counts are summed up. One task sees a count for each value of the first column, which
+    should therefore be coarse, such as a minute.
     """
-    numbered = number_rows(rows, [*map(F.desc_nulls_last, by), *spread_by], "_number")
-    numbered = numbered.withColumn("_tie", F.struct(*by))
-    ranks = numbered.groupBy("_tie").agg(F.min("_number").alias(name))
-    return look_up(numbered, ranks, ["_tie"], "_number").drop("_tie", "_number")
+    first, *rest = (F.desc_nulls_last(column) for column in by)
+    ties = rows.groupBy(*by).agg(F.count("*").alias("n"))
+    leads = ties.groupBy(by[0]).agg(F.sum("n").alias("n"))
+    leads = leads.select(F.col(by[0]).alias("_lead"), _ahead(Window.orderBy(first)).alias("_ahead"))
+    rank = 1 + F.col("_ahead") + _ahead(Window.partitionBy(by[0]).orderBy(first, *rest))
+    ranks = ties.join(leads, F.col(by[0]).eqNullSafe(F.col("_lead")))
+    ranks = ranks.select(F.struct(*by).alias("_tie"), rank.alias(name))
+    return rows.withColumn("_tie", F.struct(*by)).join(ranks, "_tie").drop("_tie")
+
+
+def _ahead(order: WindowSpec) -> Column:
+    return F.sum("n").over(order) - F.col("n")
 
 
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:

@@ -10,7 +10,6 @@ from quaylog.functions.text import is_blank
 from quaylog.functions.times import parse_minute
 from quaylog.operators.columns import with_json_members
 from quaylog.operators.ranking import rank_descending
-from quaylog.workspace import broadcast_if_small
 
 STATUSES = ["queued", "retrying", "deadletter", "done"]
 ENTRY_FIELDS = {
@@ -45,7 +44,7 @@ def status_counts(entries: DataFrame) -> DataFrame:
 def queue_view(entries: DataFrame) -> DataFrame:
     """The entries by latest next try, then latest enqueue time. Ties share a position."""
     damaged = entries.where(~F.col("is_object")).select("file_path").distinct()
-    kept = entries.join(broadcast_if_small(damaged), "file_path", "left_anti")
-    ranked = rank_descending(kept, _TIMES, ["file_path", "line_order"], "position")
+    kept = entries.join(damaged, "file_path", "left_anti")
+    ranked = rank_descending(kept, _TIMES, "position")
     ordered = ranked.orderBy("position", "file_path", "line_order")
     return ordered.select("position", *ENTRY_FIELDS).drop("enqueued_at_gst")

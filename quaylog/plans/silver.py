@@ -1,6 +1,6 @@
 """The silver table: typed logs in partitioned Parquet, built from bronze."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +9,20 @@ from quaylog.functions.text import file_key
 from quaylog.operators.kpi import DAILY_KPI, newest_first, silver_kpi
 from quaylog.operators.layers import SILVER_COLUMNS, SILVER_LOGS, bad_lines, check_bronze, good_logs
 from quaylog.plans.ingest import LogStore
-from quaylog.session import run_together
+from quaylog.session import run_together, setting
 from quaylog.sinks.csv_files import write_csv
-from quaylog.sinks.loads import AppendTable, load_folder
-from quaylog.sinks.parquet import clustered
+from quaylog.sinks.loads import load_folder
+from quaylog.sinks.tables import AppendTable
 from quaylog.sources.csv_files import read_csv_export
-from quaylog.sources.json_files import read_lines
+from quaylog.sources.lines import read_lines
 from quaylog.workspace import materialize
 
 _TEXT_COLUMNS = {"id", "group_name", "summary"}
 _SET_ASIDE = "file_path string, line_text string, problem string"
 
+# A write to many folders is slow however few its bytes are, so it should use all cores.
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
+
 
 class SilverTable:
     """Silver logs under `root`, and the bronze lines that were set aside on the way.
@@ -40,21 +43,11 @@ class SilverTable:
 
     def rebuild(self, checked: DataFrame) -> None:
         """Replace the table with the logs among bronze lines that went through `check_bronze`."""
-        logs, bad = self._split(checked)
-        run_together(
-            self.spark,
-            lambda: self.logs.replace(logs, self._folders),
-            lambda: self.set_aside.replace(bad),
-        )
+        self._write(checked, AppendTable.replace)
 
     def merge(self, checked: DataFrame, load: str) -> None:
         """Add more such lines under their own dates, however late, touching no earlier file."""
-        logs, bad = self._split(checked)
-        run_together(
-            self.spark,
-            lambda: self.logs.append(logs, load, self._folders),
-            lambda: self.set_aside.append(bad, load),
-        )
+        self._write(checked, lambda table, rows, folders: table.append(rows, load, folders))
 
     def read(self, group: str | None = None) -> DataFrame:
         """All logs, or those of exactly one group, for which only its folders are read."""
@@ -69,7 +62,7 @@ class SilverTable:
         """Per date and group: the logs of other loads, those that `load` added, and all of them."""
         is_added = F.col("load") == load
         return (
-            self.logs.read(with_load=True)
+            self.logs.read_with_loads()
             .groupBy("date", "group_name")
             .agg(
                 F.count_if(~is_added).alias("logs_before"),
@@ -78,18 +71,27 @@ class SilverTable:
             )
         )
 
-    def _split(self, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The logs, arranged for writing, and the bad lines, from one pass over the input."""
+    def _write(
+        self, checked: DataFrame, write: Callable[[AppendTable, DataFrame, Sequence[str]], None]
+    ) -> None:
+        """Write the logs and the bad lines from one pass over the input.
+
+        An ordinary folder gets one file, while Spark splits a very large one among many tasks.
+        """
         keyed = checked.select("file_path", "line_text", "problem", *SILVER_COLUMNS).withColumns(
             {
                 "line_text": F.when(F.col("problem").isNotNull(), F.col("line_text")),
-                "serial": F.monotonically_increasing_id(),
                 **{key: file_key(F.col(name)) for key, name in self._keys.items()},
             }
         )
         stored = materialize(keyed)
-        logs = clustered(good_logs(stored, *self._keys, "serial"), self._folders, "serial")
-        return logs.drop("serial"), bad_lines(stored).hint("rebalance")
+        logs = good_logs(stored, *self._keys).hint("rebalance", *self._folders)
+        with setting(self.spark, *_SMALLEST_TASK):
+            run_together(
+                self.spark,
+                lambda: write(self.logs, logs, self._folders),
+                lambda: write(self.set_aside, bad_lines(stored).hint("rebalance"), ()),
+            )
 
 
 def requests_to_kpi(

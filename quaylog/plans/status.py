@@ -3,29 +3,28 @@
 from collections.abc import Mapping
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylog.operators.columns import with_json_members
-from quaylog.operators.inventory import row_counts
 from quaylog.operators.ranking import ranked_head
 from quaylog.operators.requests import BODY_FIELDS
 from quaylog.session import run_together
-from quaylog.sources.json_files import read_latest_json
-from quaylog.sources.tables import empty_table, read_if_present
+from quaylog.sources.listing import read_latest
+from quaylog.sources.tables import count_if_readable
 
 
 def latest_appends(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
     """The logs among the last `limit` single-log files, whose names start with their time."""
-    files = with_json_members(read_latest_json(spark, folder, limit), "file_text", BODY_FIELDS)
+    files = with_json_members(read_latest(spark, folder, ".json", limit), "file_text", BODY_FIELDS)
     shown = ["file_path", "date_gst", "group_name", "summary", "top_keywords", "sla_breaches"]
     return files.where("is_object").select(*shown)
 
 
 def rank_tables(spark: SparkSession, paths: Mapping[str, str], n: int = 10) -> DataFrame:
     """The `n` named Parquet tables with the most rows, skipping missing and unreadable ones."""
-    opened = run_together(spark, *(partial(read_if_present, spark, p) for p in paths.values()))
-    tables = {name: table for name, table in zip(paths, opened) if table is not None}
-    if not tables:
-        return empty_table(spark, "table_name string, row_count bigint, rank int")
-    return ranked_head(row_counts(tables, "table_name"), [F.desc("row_count"), "table_name"], n)
+    counts = run_together(spark, *(partial(count_if_readable, spark, p) for p in paths.values()))
+    schema = pa.schema({"table_name": pa.string(), "row_count": pa.int64()})
+    tables = spark.createDataFrame(pa.table([list(paths), counts], schema=schema))
+    return ranked_head(tables.dropna(), [F.desc("row_count"), "table_name"], n)

@@ -32,7 +32,7 @@ def keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breaches_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total breaches of each group that has any, from silver."""
-    lines = read_table(spark, data_dir, "bronze_lines", spread=True)
+    lines = read_table(spark, data_dir, "bronze_lines")
     return sla.breaching_groups(silver_logs(lines))
 
 

@@ -1,24 +1,20 @@
 """Folders of RFC 4180 CSV files.
 
-Our own exports are read by Spark's CSV source. Files from elsewhere are listed and dealt out by
-Spark, and each task streams its share through Arrow's reader, because Spark's source would lose
-data here: it merges differing headers by position, rewrites line breaks inside quotes unless all
-files end their lines alike, and hides names that start with an underscore, as those of groups do.
+Our own exports are read by Spark's CSV source. For files from elsewhere that source would lose
+data: it merges differing headers by position, rewrites line breaks inside quotes unless all files
+end their lines alike, and lets one quote that never closes swallow the rest of a file. So those are
+read as lines, and Spark expressions put the records together and split them.
 """
 
-import codecs
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.csv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaylog import filesystem
-from quaylog.filesystem import open_in_task
-from quaylog.session import task_count
-from quaylog.sources.listing import list_files
+from quaylog.functions.text import non_empty
+from quaylog.operators.columns import with_computed
+from quaylog.sources.lines import read_lines
 from quaylog.sources.tables import empty_table
 
 # Naming the line separator stops the parser from rewriting line breaks inside quotes.
@@ -28,7 +24,9 @@ _RFC_4180 = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
 # this character for such uses.
 _NOT_A_VALUE = "\uffff"
 
-_LONGEST_RECORD_BYTES = 16 << 20
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_LEAVES_A_QUOTE_OPEN = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
 
 def read_csv_folder(
@@ -38,14 +36,21 @@ def read_csv_folder(
 
     With `by_header`, each file's header says which field is which, and a column that it lacks is
     null. Without, fields are taken in order and a header comes as a record like any other.
-    Records with too many or too few fields are skipped. Empty fields are null; none is trimmed.
+    Records may be of any length. Those with too many or too few fields are skipped, and so is a
+    line whose quote is never properly closed. Empty fields are null; none is trimmed.
     """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
-    files = list_files(spark, folder, ".csv").where(F.col("size_bytes") > 0).select("file_path")
-    read = partial(_read_files, filesystem.qualified(spark, folder), list(columns), by_header)
-    schema = ", ".join(f"{name} string" for name in ["file_path", *columns])
-    return files.repartition(task_count(spark), "file_path").mapInArrow(read, schema)
+    records = _records(read_lines(spark, folder, "*.csv", recursive=False, verbatim=True))
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"))
+    split = with_computed(records, fields=F.transform(fields, _unquoted))
+    in_file = Window.partitionBy("file_path").orderBy("start")
+    first = F.when(F.row_number().over(in_file) > 1, F.first("fields").over(in_file))
+    header = first if by_header else F.lit(list(columns))
+    whole = split.withColumn("header", header).where(F.size("fields") == F.size("header"))
+    places = {name: F.array_position("header", name).cast("int") - 1 for name in columns}
+    values = (non_empty(F.get("fields", place)).alias(name) for name, place in places.items())
+    return whole.select("file_path", *values)
 
 
 def read_csv_export(spark: SparkSession, folders: str | Sequence[str], schema: str) -> DataFrame:
@@ -57,44 +62,44 @@ def read_csv_export(spark: SparkSession, folders: str | Sequence[str], schema: s
     return spark.read.options(**_RFC_4180, nullValue=_NOT_A_VALUE).csv(present, schema)
 
 
-def _read_files(
-    location: str, columns: list[str], by_header: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    system, root = open_in_task(location)
-    for batch in batches:
-        for path in batch["file_path"].to_pylist():
-            with system.open_input_stream(f"{root}/{path}") as file:
-                for records in _csv_batches(file, columns, by_header):
-                    yield records.add_column(0, "file_path", pa.repeat(path, records.num_rows))
-
-
-def _csv_batches(
-    file: pa.NativeFile, columns: list[str], by_header: bool
-) -> Iterator[pa.RecordBatch]:
-    reading = pyarrow.csv.ReadOptions(
-        use_threads=False,
-        block_size=_LONGEST_RECORD_BYTES,
-        column_names=None if by_header else columns,
+def _records(lines: DataFrame) -> DataFrame:
+    """file_path, start and record: the lines, joined wherever a line break stands inside quotes."""
+    line, order, is_open = F.col("line_text"), F.col("line_order"), F.col("is_open")
+    in_file = Window.partitionBy("file_path").orderBy(order)
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # Whether a quote is open after a line depends on whether one was before it. A line that cannot
+    # go on a quoted field starts afresh. Most lines settle the matter; the others keep or flip it.
+    fits, opens = F.col("fits"), F.col("opens")
+    stays_open = line.rlike(rf'\A{_INSIDE_QUOTES}(?:\z|",{_LEAVES_A_QUOTE_OPEN})')
+    classed = with_computed(
+        lines,
+        fits=line.rlike(rf'\A{_INSIDE_QUOTES}(?:\z|",|"\r?\z)'),
+        opens=line.contains('"') & line.rlike(rf"\A{_LEAVES_A_QUOTE_OPEN}"),
+    ).withColumn("settles", ~fits | (opens == stays_open))
+    flipped = F.count_if(opens & ~F.col("settles")).over(so_far) % 2 == 1
+    settled = F.last(F.when(F.col("settles"), opens != F.col("flipped")), True).over(so_far)
+    goes_on = fits & F.lag(is_open, 1, False).over(in_file)
+    placed = (
+        classed.withColumn("flipped", flipped)
+        .withColumn("is_open", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
+        .withColumn("goes_on", goes_on)
+        .withColumn("start", F.last(F.when(~F.col("goes_on"), order), True).over(so_far))
+        .withColumn("closes", F.some(~is_open).over(Window.partitionBy("file_path", "start")))
     )
-    parsing = pyarrow.csv.ParseOptions(
-        newlines_in_values=True, invalid_row_handler=lambda record: "skip"
-    )
-    converting = pyarrow.csv.ConvertOptions(
-        column_types=dict.fromkeys(columns, pa.string()),
-        include_columns=columns,
-        include_missing_columns=True,
-        null_values=[""],
-        strings_can_be_null=True,
-    )
-    try:
-        yield from pyarrow.csv.open_csv(_as_valid_utf8(file), reading, parsing, converting)
-    except pa.ArrowInvalid as error:
-        # Arrow refuses a file without one whole line, which simply has no records.
-        if "Empty CSV file" not in str(error):
-            raise
-
-
-def _as_valid_utf8(file: pa.NativeFile) -> pa.NativeFile:
-    """Put replacement characters for stray bytes, at which Arrow would give up the whole file."""
-    decoder = codecs.getincrementaldecoder("utf-8")("replace")
-    return pa.TransformInputStream(file, lambda block: decoder.decode(block, not block).encode())
+
+    # After a quote that never closes, each of the lines that it would have swallowed stands alone.
+    start = F.when(F.col("closes"), F.col("start")).otherwise(order).alias("start")
+    parts = F.sort_array(F.collect_list(F.struct(order, line)))["line_text"]
+    joined = placed.where(F.col("closes") | ~opens).groupBy("file_path", start)
+    records = joined.agg(F.array_join(parts, "\n").alias("record"))
+    record = F.col("record")
+    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return records.where(~record.isin("", "\r")).withColumn("record", bare)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
+    return F.when(
+        field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))
+    ).otherwise(field)

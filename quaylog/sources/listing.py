@@ -1,10 +1,13 @@
 """Folder trees as tables.
 
-Spark's file sources list on one machine and leave out empty and hidden files. This listing is
-done by the executors and sees every file.
+Spark's file sources leave out empty files, and all names that start with an underscore or a dot,
+as the slugs of groups do. This listing is done by the executors and sees every file.
 """
 
-from collections.abc import Iterator
+import itertools
+import math
+import os
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -15,64 +18,86 @@ from pyspark.sql import functions as F
 from quaylog.filesystem import open_in_task, qualified
 from quaylog.session import task_count
 
+ENTRIES_PER_BATCH = 4096
+
 _ENTRY = "file_path string, size_bytes bigint, is_folder boolean"
 
+Entry = tuple[str, int, bool]
+
 
-def list_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """file_path (relative) and size_bytes of the files directly in a folder, if there is one."""
-    entries = _open_folders(_root_entry(spark), qualified(spark, folder), recursive=False)
-    wanted = ~F.col("is_folder") & F.col("file_path").endswith(ending)
-    return entries.where(wanted).drop("is_folder")
+    return _files(_open_folders(_root_entry(spark), qualified(spark, folder), levels=1))
 
 
 def list_tree(spark: SparkSession, root: str, shared_levels: int = 3) -> DataFrame:
     """file_path (relative) and size_bytes of every file under a folder, if there is one.
 
-    The folders of the first `shared_levels` levels are dealt out among the tasks, level by level.
-    Whatever lies below one of them is listed by the task that holds it.
+    The folders that lie `shared_levels` deep are dealt out among the tasks, each of which lists
+    whatever lies below its own.
     """
     location = qualified(spark, root)
-    entries = _root_entry(spark)
-    for _ in range(shared_levels):
-        entries = _open_folders(entries, location, recursive=False)
-        entries = entries.repartition(task_count(spark), "file_path")
-    entries = _open_folders(entries, location, recursive=True)
-    return entries.where(~F.col("is_folder")).drop("is_folder")
+    upper = _open_folders(_root_entry(spark), location, shared_levels)
+    return _files(_open_folders(upper.repartition(task_count(spark), "file_path"), location))
+
 
+def read_latest(spark: SparkSession, folder: str, ending: str, limit: int) -> DataFrame:
+    """file_path and file_text of the last `limit` files by name. No other file is opened.
 
-def with_file_text(files: DataFrame, root: str) -> DataFrame:
-    """file_path and file_text of the listed files; null text for a file that is not UTF-8."""
-    read = partial(_read_files, qualified(files.sparkSession, root))
-    contents = files.select("file_path").mapInArrow(read, "file_path string, content binary")
+    The text is null for a file that is not UTF-8.
+    """
+    names = list_files(spark, folder).select("file_path").where(F.col("file_path").endswith(ending))
+    contents = names.orderBy(F.desc("file_path")).limit(limit).mapInArrow(
+        partial(_read_files, qualified(spark, folder)), "file_path string, content binary"
+    )
     text = F.try_validate_utf8(F.col("content").cast("string"))
     return contents.select("file_path", text.alias("file_text"))
 
 
+def entries_in(location: str, folder: str = "", levels: float = math.inf) -> Iterator[Entry]:
+    """Path, size and is_folder of what lies in a folder below `location`, so many levels deep."""
+    for name, size, is_folder in _children(location, folder):
+        path = f"{folder}/{name}" if folder else name
+        if is_folder and levels > 1:
+            yield from entries_in(location, path, levels - 1)
+        else:
+            yield path, size, is_folder
+
+
+def _children(location: str, folder: str) -> Iterable[Entry]:
+    system, root = open_in_task(location)
+    path = f"{root}/{folder}"
+    if not isinstance(system, pyarrow.fs.LocalFileSystem):
+        found = system.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True))
+        return ((each.base_name, each.size or 0, not each.is_file) for each in found)
+    # A mounted folder can be read an entry at a time, which Arrow does not offer.
+    found = os.scandir(path) if os.path.isdir(path) else ()
+    return ((each.name, system.get_file_info(each.path).size or 0, each.is_dir()) for each in found)
+
+
+def _files(entries: DataFrame) -> DataFrame:
+    return entries.where(~F.col("is_folder")).drop("is_folder")
+
+
 def _root_entry(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, 1, 1).selectExpr("'' file_path", "0L size_bytes", "true is_folder")
 
 
-def _open_folders(entries: DataFrame, location: str, recursive: bool) -> DataFrame:
-    return entries.mapInArrow(partial(_replace_folders, location, recursive), _ENTRY)
+def _open_folders(entries: DataFrame, location: str, levels: float = math.inf) -> DataFrame:
+    return entries.mapInArrow(partial(_replace_folders, location, levels), _ENTRY)
 
 
 def _replace_folders(
-    location: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+    location: str, levels: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pass files through, and put each folder's entries in its place."""
-    system, root = open_in_task(location)
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder)
-        for folder in batch["file_path"].filter(is_folder).to_pylist():
-            inside = pyarrow.fs.FileSelector(f"{root}/{folder}", True, recursive)
-            found = system.get_file_info(inside)
-            columns = [
-                [entry.path[len(root) + 1 :] for entry in found],
-                [entry.size or 0 for entry in found],
-                [entry.type == pyarrow.fs.FileType.Directory for entry in found],
-            ]
-            yield pa.record_batch(columns, schema=batch.schema)
+        folders = batch["file_path"].filter(is_folder).to_pylist()
+        found = (entry for folder in folders for entry in entries_in(location, folder, levels))
+        for some in itertools.batched(found, ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=batch.schema)
 
 
 def _read_files(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

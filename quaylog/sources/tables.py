@@ -1,7 +1,7 @@
 """Parquet tables and catalog tables."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,13 +12,6 @@ from quaylog import filesystem, schemas
 
 log = logging.getLogger(__name__)
 
-# The sizes between which spreading a file pays. For JSON text, which is slow to parse, the shuffle
-# weighs less and pays for longer.
-_WORTH_SPREADING_BYTES = 512 << 10
-_BYTES_PER_CORE = 1536 << 10
-_JSON_BYTES_PER_CORE = 8 << 20
-_JSON_TABLES = {"log_requests", "bronze_lines", "access_lines"}
-
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
@@ -30,33 +23,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One of the store's tables.
-
-    Spark reads a file of a few megabytes in one or two tasks, however costly its rows are to
-    parse. With `spread`, such a file is dealt out to all cores; larger tables are never shuffled.
-    """
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(schemas.TABLES[name]).parquet(filesystem.literal(path))
-    size = filesystem.file_size(spark, path) if spread else None
-    cores = spark.sparkContext.defaultParallelism
-    per_core = _JSON_BYTES_PER_CORE if name in _JSON_TABLES else _BYTES_PER_CORE
-    if size and _WORTH_SPREADING_BYTES < size < cores * per_core:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the store's tables."""
+    reader = spark.read.schema(schemas.TABLES[name])
+    return reader.parquet(filesystem.literal(table_path(data_dir, name)))
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table, or None if it is missing or cannot be opened."""
+    return _unless_unreadable(spark, path, lambda table: table)
+
+
+def count_if_readable(spark: SparkSession, path: str) -> int | None:
+    """The rows of a Parquet table, or None if it is missing or any of its files is damaged."""
+    return _unless_unreadable(spark, path, lambda table: table.count())
+
+
+def _unless_unreadable[T](
+    spark: SparkSession, path: str, use: Callable[[DataFrame], T]
+) -> T | None:
     if not filesystem.exists(spark, path):
         return None
     try:
-        return spark.read.parquet(filesystem.literal(path))
+        return use(spark.read.option("ignoreCorruptFiles", False).parquet(filesystem.literal(path)))
     except (PySparkException, Py4JJavaError) as error:
         log.warning("skipping unreadable table %s: %s", path, str(error).partition("\n")[0])
         return None
-
-
-def first_catalog_table(spark: SparkSession, names: Iterable[str]) -> DataFrame | None:
-    """The first of the named tables or views that exists."""
-    return next((spark.table(name) for name in names if spark.catalog.tableExists(name)), None)

@@ -43,7 +43,7 @@ def test_number_within(skewed):
 
 def test_ties_share_a_rank(skewed):
     expected = skewed.withColumn("n", rank_over(F.desc("key"), F.desc("value"), group=[F.lit(0)]))
-    assert_same_rows(ranking.rank_descending(skewed, ["key", "value"], ["id"], "n"), rows(expected))
+    assert_same_rows(ranking.rank_descending(skewed, ["key", "value"], "n"), rows(expected))
 
 
 @pytest.mark.parametrize("n", ["3", "1200", "coalesce(key, 2)"])

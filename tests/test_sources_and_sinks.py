@@ -1,7 +1,10 @@
 """Files and tables. All logs and damaged files here are made up for the tests."""
 
+import csv
+import io
+import random
 import re
-import uuid
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,18 +12,18 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from quaylog.sinks import pdf
-from quaylog.sinks.bronze import land_by_event_day
+from quaylog import filesystem
+from quaylog.sinks import loads, pdf
+from quaylog.sinks.bronze import land_by_event_day, read_landed
 from quaylog.sinks.csv_files import write_csv
 from quaylog.sinks.files import write_files
-from quaylog.sinks.loads import AppendTable, UpsertTable
 from quaylog.sinks.parquet import replace_table
+from quaylog.sinks.tables import AppendTable, UpsertTable
 from quaylog.sources.csv_files import read_csv_export, read_csv_folder
-from quaylog.sources.json_files import read_all_lines, read_latest_json, read_lines
-from quaylog.sources.listing import list_tree
-from quaylog.sources.tables import read_table, table_path
+from quaylog.sources.lines import read_lines
+from quaylog.sources.listing import ENTRIES_PER_BATCH, list_files, list_tree, read_latest
 from quaylog.workspace import scratch_folder, shared_folder
-from tests.made_up_tables import GROUPS, TEXTS, write_tables
+from tests.made_up_tables import GROUPS, TEXTS
 from tests.support import (
     assert_same_rows,
     csv_records,
@@ -71,19 +74,48 @@ def test_stray_bytes_do_not_cost_a_csv_file_its_records(spark, tmp_path):
     assert rows(found.select("a")) == [("caf\N{REPLACEMENT CHARACTER}",), ("fine",)]
 
 
+@pytest.mark.parametrize("ending", ["", 'quoted,"x, y"\n"two\nlines","""z"""\n'])
+def test_a_quote_that_never_closes_costs_only_its_own_record(spark, root, ending):
+    good = [(f"r{number}", '5" pipe' if number == 70 else "ok") for number in range(100)]
+    lines = ['first,"a\n\nb"', 'broken,"never closed', *map(",".join, good), ending]
+    lay_out(root, {"a.csv": "\n".join(lines)})
+    last = [("quoted", "x, y"), ("two\nlines", '"z"')] if ending else []
+    found = read_csv_folder(spark, root, ["a", "b"], by_header=False).drop("file_path")
+    assert_same_rows(found, [("first", "a\n\nb"), *good, *last])
+
+
+def test_quotes_commas_and_line_breaks_may_stand_anywhere_in_a_field(spark, root):
+    draw, text = random.Random(0), io.StringIO()
+    given = [
+        ["".join(draw.choices('a",\n\r', k=draw.randrange(7))) for _ in "ab"] for _ in range(2000)
+    ]
+    csv.writer(text).writerows(given)
+    lay_out(root, {"a.csv": text.getvalue()})
+    found = read_csv_folder(spark, root, ["a", "b"], by_header=False).drop("file_path")
+    assert_same_rows(found, [(a or None, b or None) for a, b in given])
+
+
+def test_a_csv_record_may_be_of_any_length(spark, root):
+    long = ("x" * 1023 + "\n") * (34 << 10)
+    lay_out(root, {"a.csv": f'a,b\n1,"{long}"\n2,short\n'})
+    found = read_csv_folder(spark, root, ["a", "b"], by_header=True).select("a", F.length("b"))
+    assert_same_rows(found, [("1", len(long)), ("2", 5)])
+
+
 def test_a_missing_csv_folder_is_an_error_not_an_empty_table(spark, root):
     with pytest.raises(FileNotFoundError):
         read_csv_folder(spark, root, ["a"], by_header=False)
 
 
 @pytest.mark.parametrize("small", [0, 1 << 20])
-def test_lines_keep_their_order_whether_or_not_tasks_share_a_file(spark, root, small):
+@pytest.mark.parametrize("name", ["2025/[a+b] 100%.jsonl", "2025/_a.jsonl"])
+def test_lines_keep_their_order_whether_or_not_tasks_share_a_file(spark, root, name, small):
     lines = [f"line {number}" for number in range(2000)]
     text = "\ufeff" + "".join(map(str.__add__, lines, ["\n", "\r\n", "\r", "\n\n"] * 500))
-    lay_out(root, {"2025/[a+b] 100%.jsonl": text, "_unfinished/x.jsonl": "no"})
+    lay_out(root, {name: text})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = rows(read_lines(spark, root, small=small).orderBy("line_order").drop("line_order"))
-    assert found == [("2025/[a+b] 100%.jsonl", line) for line in lines]
+    assert found == [(name, line) for line in lines]
 
 
 def test_a_large_file_is_never_read_whole(spark, root):
@@ -93,20 +125,32 @@ def test_a_large_file_is_never_read_whole(spark, root):
         assert_same_rows(found, [("a", 1), ("b", 100)])
 
 
-def test_all_lines_include_files_that_spark_hides(spark, root):
-    names = ["a.jsonl", "_b.jsonl", ".c.jsonl", "_d=1.jsonl"]
-    lay_out(root, dict.fromkeys([*names, "e.json", "sub/f.jsonl"], "one\r\ntwo"))
-    expected = [(name, line) for name in names for line in ("one", "two")]
-    assert_same_rows(read_all_lines(spark, root).drop("line_order"), expected)
+def test_every_file_is_read_but_the_librarys_own_leftovers(spark, root):
+    direct = ["a.jsonl", "_Ops_North.jsonl", ".c.jsonl", "_d=1.jsonl"]
+    nested = ["_late/b.jsonl", "sub/f.jsonl", "1/2/3/4/.5/g.jsonl"]
+    leftovers = [f"_staging-{'0' * 32}/x.jsonl", f"sub/.{'0' * 32}.draft", "_superseded/y.jsonl"]
+    lay_out(
+        root, dict.fromkeys([*direct, *nested, *leftovers, "_e.json", "_COMPLETE"], "one\r\ntwo")
+    )
+    for options, names in [
+        ({"recursive": False}, direct), ({"pattern": "*"}, [*direct, *nested, "_e.json"])
+    ]:
+        expected = [(name, line) for name in names for line in ("one", "two")]
+        assert_same_rows(read_lines(spark, root, **options).drop("line_order"), expected)
+
+
+def test_a_flat_folder_of_several_batches_is_listed_whole(spark, root):
+    lay_out(root, dict.fromkeys(map(str, range(ENTRIES_PER_BATCH + 5)), ""))
+    assert list_files(spark, root).distinct().count() == ENTRIES_PER_BATCH + 5
 
 
 def test_latest_files_go_by_name(spark, root):
     lay_out(root, {"3.json": "", "1.json": "old", "2.json": "new", "4.json.bak": "no"})
-    assert_same_rows(read_latest_json(spark, root, 2), [("2.json", "new"), ("3.json", "")])
+    assert_same_rows(read_latest(spark, root, ".json", 2), [("2.json", "new"), ("3.json", "")])
 
 
 def test_missing_folders_read_as_empty(spark, root):
-    for read in (read_lines, read_all_lines, read_latest_json, list_tree):
+    for read in (read_lines, list_files, list_tree):
         assert rows(read(spark, root)) == []
 
 
@@ -123,14 +167,20 @@ def test_no_file_is_written_outside_its_folder(spark, root, path):
         write_files(frame(spark, "file_path string", {"file_path": path}), root, F.lit("x"))
 
 
-def test_only_a_file_too_small_for_all_cores_is_spread(spark, small_dir, tmp_path):
-    lines = [{"seq": seq, "line_text": uuid.uuid4().hex} for seq in range(30_000)]
-    write_tables(str(tmp_path), {"access_lines": lines})
-    spread = read_table(spark, str(tmp_path), "access_lines", spread=True)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    spread.write.parquet(table_path(f"{tmp_path}/many", "access_lines"))
-    for folder in (small_dir, f"{tmp_path}/many"):
-        assert "Exchange" not in physical_plan(read_table(spark, folder, "access_lines", True))
+def test_a_failed_replacement_leaves_the_former_table(spark, root):
+    table = AppendTable(spark, f"{root}/loads", "id bigint")
+    writes = [
+        table.replace,
+        partial(replace_table, path=f"{root}/plain"),
+        partial(write_csv, folder=f"{root}/csv"),
+    ]
+    for write in writes:
+        write(spark.range(2))
+        before = snapshot(root)
+        with pytest.raises(Exception, match="stop"):
+            write(spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS id"))
+        assert snapshot(root) == before
+    assert_same_rows(table.read(), [(0,), (1,)])
 
 
 def test_replacing_a_table_leaves_nothing_of_the_old_one(spark, root):
@@ -157,8 +207,24 @@ def test_a_load_name_cannot_be_a_path(spark, root):
         AppendTable(spark, root, "id bigint").append(spark.range(1), "../x")
 
 
-def test_upserts_keep_the_highest_version_across_compactions(spark, root):
-    table = UpsertTable(spark, root, "id bigint, version int", ["id"], ["version"], compact_after=2)
+def test_a_lookup_after_fifty_batches_lists_nothing_and_reads_few_files(spark, root, monkeypatch):
+    monkeypatch.delattr(filesystem, "folders_holding")
+    table, files_read = AppendTable(spark, root, "key string", ["key"]), []
+    batches = [spark.range(n, 1000, 50, 1).selectExpr("concat(id, \"'s\") key") for n in range(50)]
+    for number, batch in enumerate(batches):
+        table.append(batch, f"batch-{number}")
+        files_read.append(len(table.read().inputFiles()))
+    assert max(files_read) < 2 * loads.LOADS_PER_MERGE
+
+    table.append(batches[3], "batch-3")
+    assert table.read().count() == table.read().distinct().count() == 1000
+    assert "PushedFilters: [In(key, " in physical_plan(table.read_near(batches[3]))
+    assert_same_rows(table.read_near(batches[3]), rows(batches[3]))
+
+
+def test_upserts_keep_the_highest_version_across_compactions(spark, root, monkeypatch):
+    monkeypatch.setattr(loads, "LOADS_PER_MERGE", 2)
+    table = UpsertTable(spark, root, "id bigint, version int", ["id"], ["version"])
     for start, version in enumerate([1, 3, 2, 5, 4]):
         table.upsert(
             spark.range(start, start + 2).withColumn("version", F.lit(version)), f"v{start}"
@@ -177,6 +243,17 @@ def test_a_very_busy_group_is_landed_by_several_tasks(spark, root):
     assert sorted(record["seq"] for record in json_records(root)) == list(range(8000))
 
 
+def test_long_slugs_get_files_of_their_own_and_misfiling_shows(spark, root):
+    slugs = ["x" * 300 + ending for ending in "12"]
+    given = ({"seq": 1, "group_name": slug, "date_gst": "2025-01-10 08:00"} for slug in slugs)
+    schema = "seq bigint, date_gst string, group_name string, summary string"
+    land_by_event_day(frame(spark, schema, *given), root, "first")
+    assert_same_rows(read_landed(spark, root).select("group_slug"), zip(slugs))
+    misfiled, _ = data_files(root)
+    misfiled.rename(misfiled.with_name("2025-01-10_Other~0.jsonl"))
+    assert ("Other",) in rows(read_landed(spark, root).select("group_slug"))
+
+
 def test_scratch_folders_lie_in_the_shared_space_and_go_away(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     with scratch_folder(spark) as folder:
@@ -193,12 +270,30 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session)
 
 
-def test_pdf_holds_the_whole_report_on_a4_pages():
-    lines = ["부두 (1) 주간 보고서", "긴" * 300, *(f"line {number}" for number in range(120))]
+def test_a_reader_finds_the_whole_report_through_the_xref_and_the_page_tree():
+    lines = ["부두 🚢 (1) 주간 보고서", "긴" * 300, *(f"line {number}" for number in range(120))]
     content = pdf.render_pdf("# " + "\n".join(lines) + "\n").decode("ascii")
-    shown = bytes.fromhex("".join(re.findall(r"<(\w*)> Tj", content))).decode("utf-16-be")
-    assert shown == "".join(lines)
-    assert "/MediaBox[0 0 595 842]" in content and "/Count 3" in content
-    for number, offset in enumerate(re.findall(r"(\d{10}) 00000 n", content), start=1):
-        assert content.startswith(f"{number} 0 obj", int(offset))
-    assert content.startswith("xref", int(content.split()[-2]))
+    xref = content[int(re.search(r"startxref\n(\d+)\n%%EOF\n\Z", content)[1]) :]
+    layout = r"xref\n0 (\d+)\n((?:\d{10} \d{5} [fn] \n)+)trailer\n<</Size \1/Root (\d+) 0 R"
+    size, entries, root = re.match(layout, xref).groups()
+    assert len(entries) == 20 * int(size)
+
+    def resolve(number: str) -> str:
+        offset = int(entries[20 * int(number) :][:10])
+        return re.match(rf"(?s){number} 0 obj\n(.*?)\nendobj\n", content[offset:])[1]
+
+    def follow(holder: str, key: str) -> str:
+        return resolve(re.search(rf"/{key}[ \[](\d+) 0 R", holder)[1])
+
+    tree, shown = follow(resolve(root), "Pages"), ""
+    pages = list(map(resolve, re.findall(r"(\d+) 0 R", re.search(r"/Kids\[(.*?)\]", tree)[1])))
+    assert len(pages) == 3 and "/Count 3/" in tree and "/MediaBox[0 0 595 842]" in tree
+    assert "/FontName" in follow(follow(follow(tree, "F1"), "DescendantFonts"), "FontDescriptor")
+    for page in pages:
+        assert follow(page, "Parent") == tree
+        stream = re.fullmatch(
+            r"(?s)<</Length (\d+)>>\nstream\n(.*)\nendstream", follow(page, "Contents")
+        )
+        assert int(stream[1]) == len(stream[2])
+        shown += "".join(re.findall(r"<(\w*)> Tj", stream[2]))
+    assert bytes.fromhex(shown).decode("utf-16-be") == "".join(lines)
