@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaylog.functions.text import or_empty
 from quaylog.models import classifier
+from quaylog.sinks.loads import replace_folder
 
 log = logging.getLogger(__name__)
 
@@ -44,5 +45,5 @@ def report_accuracy(scored: DataFrame, root: str) -> float | None:
     log.info("area under the ROC curve of the breach model: %s", area)
     figure = F.lit(area).cast("double").alias("area_under_roc")
     report = scored.sparkSession.range(0, 1, 1, 1).select(figure)
-    report.write.json(f"{root}/accuracy", mode="overwrite")
+    replace_folder(scored.sparkSession, f"{root}/accuracy", report.write.json)
     return area

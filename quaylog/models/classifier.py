@@ -1,13 +1,13 @@
 """A calibrated naive Bayes classifier over cues: a message's words and short facts about it.
 
-Training takes two scans, for any number of labels, and keeps no copy of the rows. The first counts
-how often each cue goes with each label, which gives the cue its weight of evidence. The second
-counts how often rows with a given sum of weights have the label, and a logistic curve through
-those counts turns sums into probabilities (Platt, 1999).
+Training takes two passes, for any number of labels. The first counts how often each cue goes with
+each label, which gives the cue its weight of evidence. The second counts how often rows with a
+given sum of weights have the label, and a logistic curve through those counts turns sums into
+probabilities (Platt, 1999). The weights are a table joined to the cues, so none is left out.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +17,15 @@ from pyspark.sql import functions as F
 
 from quaylog.filesystem import literal
 from quaylog.functions.text import or_empty
-from quaylog.search.kernels import list_column, sums_by_word
-from quaylog.sinks.parquet import replace_table
-
-# The size of a model: it knows this many cues, the most frequent ones.
-VOCABULARY = 50_000
+from quaylog.sinks.loads import replace_folder
+from quaylog.sinks.parquet import parquet_writer
+from quaylog.workspace import broadcast_if_fits, stored
 
 # Every cue counts as seen in so many average rows more, which mutes rare ones.
 PRIOR_ROWS = 100
 
-# Scores are counted in steps of 0.01 up to this size, which bounds the counts of the second scan.
-_MAX_SCORE = 20.0
 _CURVE_STEPS = 50
 
-_SAVED = """
-    place int, label string, cues array<string>, weights array<double>, slope double,
-    intercept double"""
-
 
 def word_cues(text: Column) -> Column:
     """The text's different runs of letters. Without digits, no code is learned by heart."""
@@ -42,79 +34,85 @@ def word_cues(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A weight per cue and label, and each label's slope and intercept."""
-
-    labels: list[str]
-    cues: pa.Array
-    weights: np.ndarray
-    curves: list[tuple[float, float]]
-
-    def scores(self, cues: Column) -> Column:
-        """For each label, the cues' weights added up, and damped because cues overlap."""
-        known, weights = self.cues, self.weights
+    """A table of each cue's weight for each label, and each label's slope and intercept."""
 
-        @F.arrow_udf("array<double>")
-        def add_up(lists: pa.Array) -> pa.Array:
-            lengths = pc.list_value_length(lists).to_numpy()
-            damped = sums_by_word(lists, known, weights) / np.sqrt(lengths + 1)[:, None]
-            return list_column(damped.clip(-_MAX_SCORE, _MAX_SCORE))
-
-        # Marked so that Catalyst does not evaluate it a second time for a filter that it infers.
-        return add_up.asNondeterministic()(cues)
+    weights: DataFrame
+    curves: Mapping[str, tuple[float, float]]
 
     def with_probabilities(self, rows: DataFrame, cues: Column) -> DataFrame:
         """Add a column for each label with the probability that a row has it."""
+        keyed = rows.withColumns(_cue_set(cues))
+        sets = keyed.select("_digest", "_cues").distinct()
+        scores = _scores(sets, self.weights, list(self.curves))
         probabilities = {
-            label: 1 / (1 + F.exp(-slope * F.col("_scores")[place] - intercept))
-            for place, (label, (slope, intercept)) in enumerate(zip(self.labels, self.curves))
+            label: 1 / (1 + F.exp(-slope * F.col(f"score_{label}") - intercept))
+            for label, (slope, intercept) in self.curves.items()
         }
-        scored = rows.withColumn("_scores", self.scores(cues))
-        return scored.withColumns(probabilities).drop("_scores")
+        scored = keyed.join(scores, "_digest").withColumns(probabilities)
+        return scored.select(*rows.columns, *probabilities)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model, one row per label, in place of any earlier one."""
-        slopes, intercepts = zip(*self.curves)
-        columns = {
-            "place": pa.array(range(len(self.labels)), pa.int32()),
-            "label": self.labels,
-            "cues": pa.array([self.cues.to_pylist()] * len(self.labels), pa.list_(pa.string())),
-            "weights": list_column(self.weights.T),
-            "slope": slopes,
-            "intercept": intercepts,
-        }
-        replace_table(spark.createDataFrame(pa.table(columns)).coalesce(1), path)
+        """Store the model in place of any earlier one."""
+        slopes, intercepts = zip(*self.curves.values())
+        curves = pa.table({"label": list(self.curves), "slope": slopes, "intercept": intercepts})
+
+        def write(folder: str) -> None:
+            parquet_writer(self.weights).save(f"{folder}/weights")
+            parquet_writer(spark.createDataFrame(curves).coalesce(1)).save(f"{folder}/curves")
+
+        replace_folder(spark, path, write)
 
 
 def load(spark: SparkSession, path: str) -> Classifier:
     """A model that was saved."""
-    saved = spark.read.schema(_SAVED).parquet(literal(path)).toArrow().sort_by("place").to_pydict()
-    cues, curves = pa.array(saved["cues"][0], pa.string()), zip(saved["slope"], saved["intercept"])
-    return Classifier(saved["label"], cues, np.array(saved["weights"]).T, list(curves))
+    weights, curves = (spark.read.parquet(literal(f"{path}/{n}")) for n in ("weights", "curves"))
+    return Classifier(weights, {label: (slope, bias) for label, slope, bias in curves.collect()})
 
 
 def train(rows: DataFrame, cues: Column, labels: Mapping[str, Column]) -> Classifier:
     """Learn each of the named conditions from the rows' cues, which differ and are not empty."""
-    labelled = rows.withColumns({f"_{name}": label for name, label in labels.items()})
-    # The empty cue, which every row is given, counts the rows themselves.
-    counts = (
-        labelled.withColumn("cue", F.explode(F.array_append(cues, "")))
-        .groupBy("cue")
-        .agg(F.count("*").alias("rows"), *(F.count_if(f"_{name}").alias(name) for name in labels))
-        .orderBy(F.desc("rows"), "cue")
-        .limit(VOCABULARY)
-        .toArrow()
+    counts = {"rows": F.count("*"), **{f"with_{n}": F.count_if(has) for n, has in labels.items()}}
+    tallies = (count.alias(name) for name, count in counts.items())
+    sets = stored(rows.withColumns(_cue_set(cues)).groupBy("_digest", "_cues").agg(*tallies))
+    totals = [F.sum(name).alias(name) for name in counts]
+    overall = sets.agg(*totals).fillna(0).first()
+
+    def weight(label: str) -> Column:
+        usual = F.lit((overall[f"with_{label}"] + 1) / (overall.rows + 2))
+        share = (F.col(f"with_{label}") + PRIOR_ROWS * usual) / (F.col("rows") + PRIOR_ROWS)
+        return (_logit(share) - _logit(usual)).alias(f"weight_{label}")
+
+    by_cue = sets.withColumn("cue", F.explode("_cues")).groupBy("cue").agg(*totals)
+    weights = stored(by_cue.select("cue", *map(weight, labels)))
+
+    # Scores are counted in steps of 0.01 that widen in proportion beyond 1, so there are few.
+    outcomes = (
+        F.struct(
+            F.lit(name).alias("label"),
+            F.sinh(F.rint(F.asinh(f"score_{name}") * 100) / 100).alias("score"),
+            F.col(f"with_{name}").alias("positive"),
+        )
+        for name in labels
     )
-    seen = counts["rows"].to_numpy()[:, None]
-    positive = np.column_stack([counts[name].to_numpy() for name in labels])
-    overall = (positive[:1] + 1) / (seen[:1] + 2)
-    weights = _logit((positive + PRIOR_ROWS * overall) / (seen + PRIOR_ROWS)) - _logit(overall)
-    model = Classifier(list(labels), counts["cue"].combine_chunks(), weights, [])
+    scored = _scores(sets, weights, list(labels)).select("rows", F.inline(F.array(*outcomes)))
+    sums = F.sum("rows").alias("rows"), F.sum("positive").alias("positive")
+    steps = scored.groupBy("label", "score").agg(*sums).toArrow().sort_by("score")
+    return Classifier(
+        weights, {n: _fit_curve(steps.filter(pc.field("label") == n)) for n in labels}
+    )
+
+
+def _cue_set(cues: Column) -> dict[str, Column]:
+    return {"_cues": cues, "_digest": F.md5(F.to_json(cues))}
+
 
-    scored = rows.select(F.array(*labels.values()).alias("has"), model.scores(cues).alias("scores"))
-    outcomes = scored.select("has", F.posexplode("scores").alias("place", "score"))
-    steps = _count_by_score(outcomes, F.col("has")[F.col("place")], 100, "place")
-    curves = [_fit_curve(steps.filter(pc.field("place") == i)) for i in range(len(labels))]
-    return replace(model, curves=curves)
+def _scores(sets: DataFrame, weights: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """For each set of cues and label, the weights added up, and damped because cues overlap."""
+    kept = sets.drop("_cues").columns
+    cues = sets.select(*kept, F.explode_outer("_cues").alias("cue"))
+    damping = F.sqrt(F.count("cue") + 1)
+    sums = ((F.zeroifnull(F.sum(f"weight_{n}")) / damping).alias(f"score_{n}") for n in labels)
+    return cues.join(broadcast_if_fits(weights), "cue", "left").groupBy(*kept).agg(*sums)
 
 
 def area_under_roc(scored: DataFrame, probability: str, label: Column) -> float | None:
@@ -122,22 +120,17 @@ def area_under_roc(scored: DataFrame, probability: str, label: Column) -> float
 
     Probabilities are compared to four decimals. Without rows of both kinds there is no answer.
     """
-    known = scored.where(label.isNotNull()).withColumn("score", F.col(probability))
-    steps = _count_by_score(known, label, 10_000)
+    known = scored.where(label.isNotNull()).groupBy(F.rint(F.col(probability) * 1e4).alias("step"))
+    totals = F.count("*").alias("rows"), F.count_if(label).alias("positive")
+    steps = known.agg(*totals).toArrow().sort_by("step")
     positive = steps["positive"].to_numpy().astype(float)
     negative = steps["rows"].to_numpy() - positive
     pairs = positive.sum() * negative.sum()
     return float(positive @ (negative.cumsum() - negative / 2) / pairs) if pairs else None
 
 
-def _count_by_score(rows: DataFrame, label: Column, steps_per_unit: int, *keys: str) -> pa.Table:
-    step = (F.rint(F.col("score") * steps_per_unit) / steps_per_unit).alias("score")
-    totals = F.count("*").alias("rows"), F.count_if(label).alias("positive")
-    return rows.groupBy(*keys, step).agg(*totals).toArrow().sort_by("score")
-
-
-def _logit(share: np.ndarray) -> np.ndarray:
-    return np.log(share / (1 - share))
+def _logit(share: Column) -> Column:
+    return F.log(share / (1 - share))
 
 
 def _fit_curve(steps: pa.Table) -> tuple[float, float]:

@@ -30,7 +30,7 @@ COMMON_CELL = -1
 _SAMPLE_PER_CENTRE = 32
 _FITTING_PASSES = 10
 _TRIAL_PROBES = 256
-_MIN_VISITS, _MAX_VISITS = 8, 1024
+_MIN_VISITS = 8
 
 
 @dataclass(frozen=True)
@@ -150,7 +150,7 @@ def _child_centres(sample: pa.Table, fan_out: int) -> pa.Table:
 
 
 def _visits_needed(index: CellIndex, k: int, recall: float, earlier_only: bool, seed: int) -> int:
-    """Search exactly near a few members, and see how far down their cells the answers lie."""
+    """Search exactly near a few members, and widen until their visits reach enough answers."""
     members = index.members
     drawn = members.orderBy(lottery(seed, "row_id")).limit(_TRIAL_PROBES)
     if not earlier_only:
@@ -159,10 +159,23 @@ def _visits_needed(index: CellIndex, k: int, recall: float, earlier_only: bool,
     answers = nearest(trial, members)
     # There are at most k answers for each of the trial probes.
     located = members.join(F.broadcast(answers.select("query_id", "row_id")), "row_id")
-    routes = index.route(trial, _MAX_VISITS).select("query_id", "cell", "rank")
-    rank = F.when(F.col("cell") == COMMON_CELL, 0).otherwise(F.coalesce("rank", F.lit(_MAX_VISITS)))
-    ranks = located.select("query_id", "cell").join(routes, ["query_id", "cell"], "left")
-    return max(ranks.select(F.percentile_approx(rank, recall)).first()[0] or 0, _MIN_VISITS)
+    located = materialize(located.select("query_id", "cell"))
+
+    def needed_among(visits: int) -> float:
+        routes = index.route(trial, visits).select("query_id", "cell", "rank")
+        reached = F.coalesce("rank", F.lit(math.inf))
+        rank = F.when(F.col("cell") == COMMON_CELL, 0).otherwise(reached)
+        ranks = located.join(routes, ["query_id", "cell"], "left")
+        return ranks.select(F.percentile_approx(rank, recall)).first()[0] or 0
+
+    visits = _MIN_VISITS**2
+    while (needed := needed_among(visits)) == math.inf:
+        visits *= _MIN_VISITS
+    # On its way down a narrower search can lose cells that a wide one ranks high.
+    visits = max(int(needed), _MIN_VISITS)
+    while index.lower_levels and needed_among(visits) == math.inf:
+        visits += visits // 2
+    return visits
 
 
 def _like_a_question(seed: int) -> Column:

@@ -1,6 +1,5 @@
 """Spherical k-means over a column named vector. Results depend on the seed, not on partitioning."""
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,8 +21,6 @@ from quaylog.search.kernels import (
     unit_rows,
 )
 
-log = logging.getLogger(__name__)
-
 _TALLY = """
     cluster bigint, size bigint, moved bigint, total array<double>, worst_fit double,
     outlier array<double>"""
@@ -87,12 +84,13 @@ class Clusters:
 
 
 def fit_clusters(
-    vectors: DataFrame, count: int, seed: int = 0, tolerance: float = 0.015, max_passes: int = 100
+    vectors: DataFrame, count: int, seed: int = 0, tolerance: float = 0.015, max_passes: int = 1000
 ) -> Clusters:
     """Cluster non-zero vectors until at most a share `tolerance` of them would still move.
 
     The start is fitted to a bounded sample. Each pass then scans all vectors, and only one
     tally per cluster leaves a task. No cluster stays empty while another holds two directions.
+    It is an error if they have not settled after `max_passes`.
     """
     distinct = vectors.select(distinct_vectors()).first()[0]
     if not distinct:
@@ -109,7 +107,7 @@ def fit_clusters(
         previous = current[[t.cluster for t in tallies]]
         current, are_means = np.vstack([means, *fresh]), not fresh
     else:
-        log.warning("the clusters were still moving after %d passes", max_passes)
+        raise RuntimeError(f"the clusters are still moving after {max_passes} passes")
     return Clusters(previous, current[: len(previous)])
 
 

@@ -94,13 +94,6 @@ def sums_by_label(vectors: np.ndarray, labels: np.ndarray, count: int) -> np.nda
     return np.stack([np.bincount(labels, values, count) for values in vectors.T], axis=1)
 
 
-def sums_by_word(lists: pa.Array, words: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """For each list of words, the sum of their vectors. A word not among `words` adds nothing."""
-    places = pc.index_in(pc.list_flatten(lists), words)
-    owners = pc.list_parent_indices(lists).filter(places.is_valid()).to_numpy()
-    return sums_by_label(vectors[places.drop_null().to_numpy()], owners, len(lists))
-
-
 def sample_centres(sample: np.ndarray, count: int, passes: int) -> np.ndarray:
     """Up to `count` distinct unit centres of a shuffled sample, by spherical k-means."""
     seeds = sample[: 2 * count]

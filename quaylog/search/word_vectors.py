@@ -2,21 +2,20 @@
 
 A word's vector is how the messages that hold it differ, on average, from all messages. Words that
 the model sees as related therefore point the same way even if they never meet, in any language.
+A word that no embedded message holds gets the mean of its character trigrams, and a trigram the
+mean of the words that have it. All of these are rows of tables, so there may be any number.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaylog.functions.text import or_empty, search_tokens
 from quaylog.functions.vectors import has_direction, unit_vector
 from quaylog.operators.columns import with_computed
 from quaylog.search.encoders import Encoder, hashed_words
-from quaylog.search.kernels import list_column, sums_by_word, unit_rows
-
-# The size of the model: it knows this many words, the most frequent ones.
-VOCABULARY = 50_000
+from quaylog.workspace import broadcast_if_fits, stored
 
 # Every word counts as seen in so many average messages more, which mutes rare ones.
 _PRIOR_MESSAGES = 3
@@ -31,27 +30,45 @@ def distilled_encoder(messages: DataFrame) -> Encoder:
     first = embedded.select(F.size("embedding")).first()
     if first is None:
         return hashed_words
-    sums = [F.sum(F.col("unit")[axis]).alias(f"sum_{axis}") for axis in range(first[0])]
+    axes = [f"axis_{number}" for number in range(first[0])]
+    sums = (F.sum(F.col("unit")[number]).alias(axis) for number, axis in enumerate(axes))
     # The empty word, which every message is given, sums up all messages.
     terms = F.array_append(F.array_distinct(search_tokens(or_empty(F.col("body")))), "")
-    totals = (
+    totals = stored(
         with_computed(embedded, unit=unit_vector(F.col("embedding")))
         .select(F.explode(terms).alias("word"), "unit")
         .groupBy("word")
-        .agg(F.count("*").alias("messages"), *sums)
-        .orderBy(F.desc("messages"), "word")
-        .limit(VOCABULARY)
-        .toArrow()
+        .agg(F.count("*").alias("seen"), *sums)
     )
-    words, seen = totals["word"].combine_chunks(), totals["messages"].to_numpy()[:, None]
-    summed = np.column_stack([axis.to_numpy() for axis in totals.columns[2:]])
-    meanings = (summed - seen * summed[0] / seen[0]) / (seen + _PRIOR_MESSAGES)
+    overall, seen = totals.where(F.col("word") == "").first(), F.col("seen")
+    meanings = {
+        axis: (F.col(axis) - seen * (overall[axis] / overall.seen)) / (seen + _PRIOR_MESSAGES)
+        for axis in axes
+    }
+    words = totals.where(F.col("word") != "").withColumns(meanings).drop("seen")
+    by_trigram = words.withColumn("trigram", _trigram()).groupBy("trigram")
+    trigrams = stored(by_trigram.agg(*(F.avg(axis).alias(axis) for axis in axes)))
+    return partial(_encode, broadcast_if_fits(words), broadcast_if_fits(trigrams), axes)
 
-    @F.arrow_udf("array<float>")
-    def add_up(tokens: pa.Array) -> pa.Array:
-        return list_column(unit_rows(sums_by_word(tokens, words, meanings)).astype(np.float32))
 
-    def encode(rows: DataFrame, text: str) -> DataFrame:
-        return rows.withColumn("vector", add_up(search_tokens(or_empty(F.col(text)))))
+def _trigram() -> Column:
+    marked = F.concat(F.lit("<"), "word", F.lit(">"))
+    return F.explode(F.regexp_extract_all(marked, F.lit("(?=(...))."), 1))
 
-    return encode
+
+def _encode(
+    words: DataFrame, trigrams: DataFrame, axes: list[str], rows: DataFrame, text: str
+) -> DataFrame:
+    """Each different text is encoded once, so equal texts get exactly equal vectors."""
+    keyed = rows.withColumn("_digest", F.md5(or_empty(F.col(text))))
+    texts = keyed.select("_digest", or_empty(F.col(text)).alias("text")).distinct()
+    tokens = texts.select("_digest", F.explode(search_tokens(F.col("text"))).alias("word"))
+    unknown = tokens.join(words, "word", "left_anti").withColumn("trigram", _trigram())
+    shares = {axis: F.col(axis) / F.length("word") for axis in axes}
+    spelled = unknown.join(trigrams, "trigram").withColumns(shares).drop("trigram")
+    terms = tokens.join(words, "word").unionByName(spelled)
+    sums = terms.groupBy("_digest").agg(F.array(*map(F.sum, axes)).alias("_sum"))
+    filled = keyed.join(sums, "_digest", "left").withColumn(
+        "_sum", F.coalesce("_sum", F.array_repeat(F.lit(0.0), len(axes)))
+    )
+    return filled.select(*rows.columns, unit_vector(F.col("_sum")).alias("vector"))
