@@ -91,11 +91,6 @@ def saved_between(
     return chat.where(in_range & equals(F.col("group_name"), group))
 
 
-def tagged(chat: DataFrame, tag: str) -> DataFrame:
-    """The rows whose tags contain `tag`."""
-    return chat.where(has_tag(F.col("tags"), tag))
-
-
 def find_keywords(
     chat: DataFrame, keywords: Sequence[str], start: Day, end: Day, group: str | None = None
 ) -> DataFrame:

@@ -16,8 +16,9 @@ from quaylog.operators import briefings, chat_kpi
 from quaylog.operators.chat import saved_between
 from quaylog.operators.reports import with_report_text
 from quaylog.sinks.files import write_files
-from quaylog.sinks.loads import UpsertTable, new_load
+from quaylog.sinks.loads import new_load
 from quaylog.sinks.pdf import to_pdf
+from quaylog.sinks.tables import UpsertTable
 from quaylog.workspace import materialize
 
 _HISTORY = """
@@ -37,7 +38,8 @@ def write_briefings(
     """Write ``morning/<day>/<group>.md`` for all days and groups, or one, and return the texts.
 
     Without `windowed`, a briefing covers its day's whole batch rather than the time up to the
-    meeting. A document of more than `max_lines` lines goes on in ``<group>.2.md`` and so forth.
+    meeting. A document of more than `max_lines` lines is rendered in parts by many tasks, and
+    returned in them. They are streamed into its one file in order, so no task holds it whole.
     """
     last = day and as_date(day)
     saved = saved_between(chat, last and last - datetime.timedelta(days=1), last, group)
@@ -45,10 +47,11 @@ def write_briefings(
     wanted = offered.where(within(F.col("day"), last, last))
     parts = materialize(briefings.render_parts(wanted, max_lines))
 
-    sequel = F.when(F.col("part") > 1, F.col("part"))
-    name = F.concat_ws(".", file_key(F.col("group_name")), sequel, F.lit("md"))
-    path = F.concat_ws("/", F.lit("morning"), "day", name)
-    write_files(parts.withColumn("file_path", path), root, F.col("document"))
+    name = F.concat(file_key(F.col("group_name")), F.lit(".md"))
+    files = parts.withColumn("file_path", F.concat_ws("/", F.lit("morning"), "day", name))
+    split = files.dropna(subset="part").repartition("file_path")
+    in_order = split.sortWithinPartitions("file_path", "part")
+    write_files(files.where(F.col("part").isNull()).union(in_order), root, F.col("document"))
     return parts
 
 

@@ -102,7 +102,7 @@ def test_literal_and_wildcard_search_differ(spark):
 
 def test_tags_match_as_case_sensitive_substrings(spark):
     given = (chat_row(seq, tags=tags) for seq, tags in enumerate(["NONURGENT", "urgent", None]))
-    assert seqs(chat.tagged(chat_log(spark, *given), "URGENT")) == [0]
+    assert seqs(chat_log(spark, *given).where(chat.is_urgent())) == [0]
 
 
 def test_a_briefing_covers_the_time_up_to_the_meeting(spark, root):
@@ -130,13 +130,16 @@ def test_a_rerun_replaces_only_the_briefings_that_it_covers(spark, root):
     assert sorted(("부두" in text, "- m2" in text) for text in texts(root)) == [(0, 0), (1, 1)]
 
 
-def test_a_long_briefing_is_put_together_in_parts(spark, root):
+def test_a_long_briefing_is_rendered_in_parts_and_ends_as_one_file(spark, root):
     busy = (chat_row(seq, tags="ACTION, URGENT") for seq in range(40))
     table = chat_log(spark, *busy, chat_row(99, group_name="Quiet"))
     parts = reports.write_briefings(table, root, windowed=False, max_lines=30)
-    assert len(texts(root)) == 4
+    assert parts.count() == 4
     in_one_piece = briefings.render_parts(briefings.whole_batches(table)).drop("part")
     assert_same_rows(briefings.whole_documents(parts), rows(in_one_piece))
+    assert sorted(texts(root)) == sorted(document for *_, document in rows(in_one_piece))
+    reports.write_briefings(table.where("seq < 3"), root, windowed=False, max_lines=30)
+    assert len(texts(root)) == 2 and not any("m39" in text for text in texts(root))
 
 
 def test_the_history_holds_the_latest_row_of_each_period(spark, root):
