@@ -123,7 +123,9 @@ def _build_shard(shard: pa.Table) -> pa.Table:
     flat = np.empty(offsets[-1], np.int32)
     for layer, where in zip(graph.layers, places):
         flat[where] = layer
-    return shard.append_column("neighbours", pa.ListArray.from_arrays(offsets.astype(np.int32), flat))
+    return shard.append_column(
+        "neighbours", pa.ListArray.from_arrays(offsets.astype(np.int32), flat)
+    )
 
 
 class _ShardSearch:

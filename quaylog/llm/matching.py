@@ -111,7 +111,7 @@ def _shared_buckets(nodes: DataFrame, min_size_ratio: float) -> DataFrame:
 
 
 def _sifted(sharing: DataFrame, verifier: Verifier, block_rows: int) -> DataFrame:
-    """Drop the members without a possible partner in their bucket. Large buckets stay as they are."""
+    """Drop the members without a possible partner in their bucket. Large buckets stay whole."""
     spread = F.when(F.col("n") > block_rows, F.col("node"))
     ordered = sharing.repartition("bucket", spread).sortWithinPartitions("bucket", "size")
     return ordered.mapInArrow(partial(_sift, verifier, block_rows), sharing.schema)

@@ -73,7 +73,9 @@ def cut_pieces(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     pieces = F.transform(
         starts,
         lambda start: F.struct(
-            F.substring("ids", start * ID_TYPE.itemsize + 1, window * ID_TYPE.itemsize).alias("ids"),
+            F.substring(
+                "ids", start * ID_TYPE.itemsize + 1, window * ID_TYPE.itemsize
+            ).alias("ids"),
             start.alias("start"),
             F.least(total - start, F.lit(window)).alias("length"),
             total.alias("doc_tokens"),
@@ -133,7 +135,9 @@ def _place(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Itera
     current, windows = None, None
     for batch in batches:
         sequence_ids, offsets = [], []
-        for shard, length in zip(batch["shard"].to_pylist(), batch["row"].field("length").to_pylist()):
+        for shard, length in zip(
+            batch["shard"].to_pylist(), batch["row"].field("length").to_pylist()
+        ):
             if not 0 < length <= window:
                 raise ValueError(f"a piece of {length} tokens fits no window of {window}")
             if shard != current:

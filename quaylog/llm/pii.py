@@ -59,8 +59,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Give each distinct (kind, value, gender) a surrogate of its own: (kind, value, surrogate).
 
     In each pass the waiting entities propose a few look-alikes. One that is a real value or already
-    assigned is refused, one that several propose goes to the earliest attempt, and each entity takes
-    the first that it won. The few that won none try again, in time with a longer format.
+    assigned is refused, one that several propose goes to the earliest attempt, and each entity
+    takes the first that it won. The few that won none try again, in time with a longer format.
     """
     waiting = stored(entities)
     taken = [waiting.select(F.col("value").alias("surrogate"))]
@@ -100,7 +100,9 @@ def _proposals(key: bytes, first: int) -> Column:
     @F.arrow_udf("array<string>")
     def proposals(kinds: pa.Array, values: pa.Array, genders: pa.Array) -> pa.Array:
         entities = zip(kinds.to_pylist(), values.to_pylist(), genders.to_pylist())
-        return pa.array([[propose(key, *each, attempt) for attempt in attempts] for each in entities])
+        return pa.array(
+            [[propose(key, *each, attempt) for attempt in attempts] for each in entities]
+        )
 
     return proposals("kind", "value", "gender")
 

@@ -121,7 +121,9 @@ def _find_names(text: str) -> Iterator[Mention]:
         titled = names.GENDER_OF_HONORIFIC.get(match.groupdict().get("title"), names.UNSTATED)
         found = [Mention(*match.span("family"), "family_name", _family(match["family"]))]
         for given, span in zip(map(str.lower, match.captures("given")), match.spans("given")):
-            found.append(Mention(*span, "given_name", given, names.GENDER_OF_NAME.get(given, titled)))
+            found.append(
+                Mention(*span, "given_name", given, names.GENDER_OF_NAME.get(given, titled))
+            )
         if match["given"] != match["family"]:
             yield from found
             parts.update((text[each.start : each.end], each) for each in found)
@@ -173,8 +175,9 @@ _DETECTORS = (
     _pattern(
         "card",
         "[0-9]{4}[ -]?[0-9]{4}",
-        rf"{_NO_NUMBER_BEFORE}(?P<value>[0-9]{{4}}"
-        rf"(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}})){_NO_NUMBER_AFTER}",
+        _NO_NUMBER_BEFORE
+        + "(?P<value>[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}))"
+        + _NO_NUMBER_AFTER,
         _card,
     ),
     _pattern(
@@ -192,7 +195,8 @@ _DETECTORS = (
     _pattern(
         "national_id",
         "[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{6}-[0-9]{7}",
-        rf"{_NO_NUMBER_BEFORE}(?P<value>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}|[0-9]{{6}}-[1-4][0-9]{{6}})"
+        _NO_NUMBER_BEFORE
+        + "(?P<value>[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{6}-[1-4][0-9]{6})"
         + _NO_NUMBER_AFTER,
         _unspaced,
     ),

@@ -77,7 +77,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
-def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
+def documents_with_surrogates(
+    spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY
+) -> DataFrame:
     """Every document with look-alikes in place of its personal data and secrets."""
     return replace_personal_data(read_corpus_table(spark, data_dir, "documents"), key)
 

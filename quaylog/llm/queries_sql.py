@@ -15,7 +15,8 @@ covered AS (
     SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step)
     GROUP BY doc_id),
 lined AS (
-    SELECT *, [x FOR x IN string_split(text, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')] AS lines
+    SELECT *, [x FOR x IN string_split(text, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')]
+              AS lines
     FROM split)
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

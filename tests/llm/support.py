@@ -22,8 +22,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "?!",
-    "no break here\x85 \x00 \x1c",
-    "İstanbul ΟΔΟΣ é ́x 🚢🚢 부두 作業。",
+    "no\u00a0break\u2028here\x85 \x00 \x1c",
+    "İstanbul ΟΔΟΣ e\u0301 \u0301x 🚢🚢 부두 作業。",
     " it's 12,5 ~ <|endoftext|>a~b\r\nit's ",
 ]
 
@@ -37,7 +37,9 @@ WORKING_NAMES = (
 def prose(seed: int, words: int = 80) -> str:
     """One line of invented words that ends like a sentence."""
     draw = random.Random(seed)
-    spelled = ("".join(draw.choices("abdeghiklmnoprstu", k=draw.randint(2, 8))) for _ in range(words))
+    spelled = (
+        "".join(draw.choices("abdeghiklmnoprstu", k=draw.randint(2, 8))) for _ in range(words)
+    )
     return " ".join(spelled) + "."
 
 

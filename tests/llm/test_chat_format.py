@@ -40,7 +40,9 @@ def test_the_template_merges_adjacent_turns_and_masks_the_assistant(spark):
 @pytest.mark.parametrize("segment_turns", [1024, 7])
 def test_every_turn_and_the_loss_mask_read_back(spark, segment_turns):
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, *("".join(draw.choices(TRICKY, k=5)) for _ in range(300)), "long " * 200_000]
+    texts = [
+        *ODD_TEXTS, *("".join(draw.choices(TRICKY, k=5)) for _ in range(300)), "long " * 200_000
+    ]
     roles = ["user", "assistant", "assistant", None, "<text>&lt;\n"]
     conversations = [0] * 10 + [None, *range(1, 20)]
     given = [
@@ -58,10 +60,16 @@ def test_every_turn_and_the_loss_mask_read_back(spark, segment_turns):
     seen = []
     for conv_id, segments in itertools.groupby(rows(read_back), key=lambda row: row[0]):
         _, counts, turn_lists, loss_lists = zip(*segments)
-        own = ((n is None, n or 0, role or "", text or "") for c, n, role, text in given if c == conv_id)
+        own = (
+            (n is None, n or 0, role or "", text or "")
+            for c, n, role, text in given
+            if c == conv_id
+        )
         expected = [{"role": role, "text": text} for *_, role, text in sorted(own)]
         assert sum(turn_lists, []) == expected
-        assert sum(loss_lists, []) == [each["text"] for each in expected if each["role"] == "assistant"]
+        assert sum(loss_lists, []) == [
+            each["text"] for each in expected if each["role"] == "assistant"
+        ]
         assert set(counts) == {len(counts)} and max(map(len, turn_lists)) <= segment_turns
         seen.append(conv_id)
     assert set(seen) == {conv_id for conv_id, *_ in given}

@@ -22,7 +22,9 @@ def units(matrix: np.ndarray) -> np.ndarray:
 
 
 def embeddings(spark, given):
-    return frame(spark, EMBEDDINGS, *(dict(zip(["vec_id", "embedding", "label"], g)) for g in given))
+    return frame(
+        spark, EMBEDDINGS, *(dict(zip(["vec_id", "embedding", "label"], g)) for g in given)
+    )
 
 
 def test_a_wider_beam_finds_more_of_the_nearest():

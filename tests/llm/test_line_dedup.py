@@ -35,7 +35,9 @@ def normalized(line: str) -> str:
 def edit_distance(a: str, b: str) -> int:
     row, letters = np.arange(len(b) + 1), np.array([*map(ord, b)], int)
     for done, letter in enumerate(a, start=1):
-        best = np.concatenate(([done], np.minimum(row[1:] + 1, row[:-1] + (letters != ord(letter)))))
+        best = np.concatenate(
+            ([done], np.minimum(row[1:] + 1, row[:-1] + (letters != ord(letter))))
+        )
         row = np.minimum.accumulate(best - np.arange(len(best))) + np.arange(len(best))
     return int(row[-1])
 
@@ -66,7 +68,7 @@ def by_brute_force(texts: list[str | None]) -> list[str | None]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aB7 ,\t\r\néİ٣ —🚢한", max_size=12), min_size=1, max_size=4))
+@given(st.lists(st.text("aB7 ,\t\r\néİ٣\u00a0—🚢한", max_size=12), min_size=1, max_size=4))
 def test_lines_are_normalised_and_fingerprinted_without_regard_to_their_neighbours(texts):
     lines = [line for text in texts for line in text.split("\n")]
     assert simhash.normalize(pa.array(texts)).strings() == list(map(normalized, lines))
@@ -96,10 +98,14 @@ def test_removal_matches_brute_force(spark):
     # These two have nearly the same grams, and are far apart in edits.
     swapped = [f"{prose(20, 30)} {prose(a, 400)} {prose(b, 400)}" for a, b in [(21, 22), (22, 21)]]
     assert np.equal(*fingerprints(swapped)).any()
-    lines = [*crowd, *near, *swapped, *["Posted on 2025-01-09!", "POSTED on 1999/12/31", "", "--"] * 5]
+    lines = [
+        *crowd, *near, *swapped, *["Posted on 2025-01-09!", "POSTED on 1999/12/31", "", "--"] * 5
+    ]
     draw.shuffle(lines)
     texts = [*map("\n".join, itertools.batched(lines, 4)), *ODD_TEXTS * 2]
-    found = records(dedupe_lines(documents(spark, texts).repartition(3), block_rows=8).sort("doc_id"))
+    found = records(
+        dedupe_lines(documents(spark, texts).repartition(3), block_rows=8).sort("doc_id")
+    )
     assert [row["text"] for row in found] == by_brute_force(texts)
     assert [row["n_chars"] for row in found] == [
         None if row["text"] is None else len(row["text"]) for row in found
@@ -118,7 +124,9 @@ def test_repeated_rows_odd_ids_very_long_texts_and_other_columns(spark):
     found = records(dedupe_lines(docs))
     expected = [(1, "a b\nc d", 2, 0)] * 2 + [(2, "e f", 2, 1), (2, "g h", 2, 1), (3, "", 1, 1)]
     expected += [(None, long_line, 1, 0), (4, many_lines, 40_000, 20_000), (5, None, 0, 0)]
-    assert Counter(tuple(map(row.get, ("doc_id", "text", *results))) for row in found) == Counter(expected)
+    assert Counter(
+        tuple(map(row.get, ("doc_id", "text", *results))) for row in found
+    ) == Counter(expected)
     assert_passed_through(found, *results)
 
 

@@ -25,7 +25,9 @@ from tests.support import assert_same_rows, physical_plan, records, rows
 
 def by_source(plan: list[dict]) -> dict[str | None, dict[str, np.ndarray]]:
     ordered = sorted(plan, key=lambda row: str(row["source"]))
-    groups = ((source, list(each)) for source, each in itertools.groupby(ordered, lambda r: r["source"]))
+    groups = (
+        (source, list(each)) for source, each in itertools.groupby(ordered, lambda r: r["source"])
+    )
     return {source: {k: np.array([r[k] for r in each]) for k in each[0]} for source, each in groups}
 
 

@@ -40,9 +40,11 @@ def test_each_piece_goes_to_the_tightest_window(case):
         used[number] += length
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_ids_are_those_of_the_whole_text(spark, name, by_word):
-    texts = [*ODD_TEXTS, prose(1, 3000), "x" * 20_000, "　  "]
+    texts = [*ODD_TEXTS, prose(1, 3000), "x" * 20_000, "\u3000 \u2003"]
     ids = token_ids(spark, "text", tokenizer_file(name), 2, by_word)
     found = rows(documents(spark, texts).select(ids))
     assert found == [(each.tobytes(),) for each in whole_text_ids(name, texts)]

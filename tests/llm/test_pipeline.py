@@ -23,7 +23,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     footer, story = prose(100, 12), [prose(seed, 60) for seed in (101, 102, 103)]
     texts = {number: f"{prose(number)}\nHome | Shop | Help\n{footer}" for number in range(30)}
     texts |= {30: "\n".join(story), 31: edited(" ".join(story), 0, 1) + ".", 32: texts[0]}
-    texts |= {33: prose(104, 6000), 34: prose(105).replace(" ", "!! "), **dict(enumerate(ODD_TEXTS, 40))}
+    texts |= {
+        33: prose(104, 6000), 34: prose(105).replace(" ", "!! "), **dict(enumerate(ODD_TEXTS, 40))
+    }
     given = [{"doc_id": i, "text": t, "source": ["a", "b", None][i % 3]} for i, t in texts.items()]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, *given, given[1]))
 

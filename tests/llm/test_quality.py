@@ -66,7 +66,9 @@ def test_a_document_goes_if_it_loses_too_much_is_short_or_repeats(spark):
 def test_the_base_measures_match_their_statement(spark, tmp_path, tables):
     folder = sample_dir() if tables == "sample" else str(tmp_path)
     if tables != "sample":
-        repeats = ["a a a", "a a a a", "a b\nc x a b c", "x\n\nx\n \n \nx ", "a b", "c a b", "c <#>"]
+        repeats = [
+            "a a a", "a a a a", "a b\nc x a b c", "x\n\nx\n \n \nx ", "a b", "c a b", "c <#>"
+        ]
         texts = [*ODD_TEXTS, *repeats, prose(1, 50), f"{prose(2, 150_000)} {prose(2, 70)}"]
         table = documents(spark, texts if tables == "odd" else []).toArrow()
         pyarrow.parquet.write_table(table, table_path(folder, "documents"))

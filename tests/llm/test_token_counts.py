@@ -1,6 +1,5 @@
 """The longest-match automaton, against greedy matching that builds its pieces."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
@@ -68,4 +67,6 @@ def test_the_sample_corpus_matches_brute_force(spark):
     vocabulary = read_vocabulary(tokenizer_file(queries.COUNTING_VOCABULARY))
     docs = table_rows(sample_dir("sf0.001"), "documents")
     expected = [(row["doc_id"], *counts(vocabulary, row["text"])) for row in docs]
-    assert sorted(rows(queries.document_token_counts(spark, sample_dir("sf0.001")))) == sorted(expected)
+    assert sorted(
+        rows(queries.document_token_counts(spark, sample_dir("sf0.001")))
+    ) == sorted(expected)
