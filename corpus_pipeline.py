@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir). Its result is stored as Parquet in the shared folder and
-read back as the next stage's documents, so the loss of an executor repeats at most one stage's work.
+read back as the next stage's documents, so the loss of an executor repeats at most one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
