@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from quaylog.functions.text import non_empty
 from quaylog.functions.times import parse_iso, precise_utc_text, seconds_between
-from quaylog.operators.columns import with_json_member
+from quaylog.operators.columns import with_json_member, with_json_members
 from quaylog.operators.merges import first_per_key, look_up
 from quaylog.operators.requests import generated_id
 
 TIMES = ["queued_at", "started_at", "finished_at"]
 
+ADMITTED = """
+    seq bigint, idempotency_key string, job_id string, queued_at string, first_seq bigint,
+    response_json string"""
+
 _MICROSECONDS = 1_000_000
 
 
@@ -18,7 +22,8 @@ def admit_submissions(submissions: DataFrame, receipts: DataFrame) -> DataFrame:
     """Answer requests for a transform job, rows of seq, received_at and idempotency_key.
 
     Adds response_json, and the job_id and queued_at of the job that a request starts. A key that
-    was answered before, in `receipts` or in the batch, starts none and gets that answer again.
+    was answered before starts none and gets that answer again: from `receipts`, or from the
+    request of the batch that first_seq names.
     """
     own_key = generated_id("job key", "seq", F.unix_micros("received_at"))
     key = F.coalesce(non_empty(F.col("idempotency_key")), own_key).alias("idempotency_key")
@@ -34,11 +39,24 @@ def admit_submissions(submissions: DataFrame, receipts: DataFrame) -> DataFrame:
 
     # Stored receipts have no seq, which sorts them ahead of every request.
     answers = new.unionByName(old.drop("created_at"), allowMissingColumns=True)
-    first = first_per_key(answers, ["idempotency_key"], ["seq"]).withColumnRenamed("seq", "first")
+    first = first_per_key(answers, ["idempotency_key"], ["seq"])
+    first = first.withColumnRenamed("seq", "first_seq")
     answered = look_up(offers, first, ["idempotency_key"], spread_by="seq")
-    starts = F.col("seq") == F.col("first")
+    starts = F.col("seq") == F.col("first_seq")
     started = {name: F.when(starts, F.col(name)) for name in ("job_id", "queued_at")}
-    return answered.withColumns(started).select(*offers.columns, "response_json")
+    return answered.withColumns(started).select(*offers.columns, "first_seq", "response_json")
+
+
+def submission_answers(admitted: DataFrame) -> DataFrame:
+    """What each submission is told. stored_response is set if the answer is an earlier receipt."""
+    members = dict.fromkeys(["status", "job_id", "queued_at"], "string")
+    return with_json_members(admitted, "response_json", members).select(
+        "seq",
+        (~F.col("seq").eqNullSafe(F.col("first_seq"))).alias("replayed"),
+        "first_seq",
+        *members,
+        F.when(F.col("first_seq").isNull(), F.col("response_json")).alias("stored_response"),
+    )
 
 
 def current_states(events: DataFrame) -> DataFrame:

@@ -150,3 +150,20 @@ def reconcile(stored: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise("repeated_in_bronze")
     )
     return counts.where(in_store != in_bronze).withColumn("problem", problem)
+
+
+def unlanded_logs(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored logs that no bronze line holds.
+
+    A log is known by its request id or, without one, by its event time, group and arrival.
+    """
+    details = ["date_gst", "group_name", "created_at"]
+    by_id = F.when(F.col("request_id") != "", F.array("request_id"))
+    records = with_json_members(
+        lines, "line_text", dict.fromkeys(["request_id", *details], "string")
+    )
+    landed = records.select(
+        F.explode(F.array(by_id, F.array(*details))).alias("identity")
+    ).distinct()
+    known = stored.withColumn("identity", F.coalesce(by_id, F.array(*details)))
+    return known.join(landed, "identity", "left_anti").drop("identity")

@@ -1,16 +1,16 @@
 """Publishing, exporting and serving the daily KPI."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylog.operators import kpi
+from quaylog.plans.ingest import LogStore
+from quaylog.plans.silver import SilverTable
 from quaylog.schemas import column_names
 from quaylog.sinks.csv_files import write_csv
 from quaylog.sinks.parquet import replace_table
 from quaylog.sources.csv_files import read_csv_export
-from quaylog.sources.tables import empty_table, first_catalog_table, read_if_present
+from quaylog.sources.tables import empty_table, read_if_present
 
 KPI_VIEW = "v_kpi_daily"
 KPI_NAMES = (KPI_VIEW, "kpi_daily")
@@ -18,40 +18,48 @@ KPI_NAMES = (KPI_VIEW, "kpi_daily")
 LOG_ROWS = "date_gst string, group_name string, sla_breaches bigint, created_at string"
 
 
-def publish_kpi(sla: DataFrame, root: str, name: str = KPI_VIEW) -> DataFrame:
-    """Store the daily KPI under `root`, and publish it as the session's view `name`."""
-    stored = replace_table(kpi.daily_kpi(sla), f"{root}/kpi_daily")
-    stored.createOrReplaceTempView(name)
-    return stored
+def publish_kpi(daily: DataFrame, root: str, name: str = KPI_VIEW) -> DataFrame:
+    """Store a daily KPI as `name` under `root`, where any session finds it.
+
+    This session can also query it by that name. A failure leaves the former one in place.
+    """
+    published = replace_table(daily.select(*column_names(kpi.DAILY_KPI)), f"{root}/{name}")
+    published.createOrReplaceTempView(name)
+    return published
+
+
+def find_published_kpi(spark: SparkSession, root: str) -> DataFrame | None:
+    """The daily KPI under the first of its names that `root` has, if any."""
+    tables = (read_if_present(spark, f"{root}/{name}") for name in KPI_NAMES)
+    return next((table for table in tables if table is not None), None)
 
 
-def published_kpi(spark: SparkSession, names: Sequence[str] = KPI_NAMES) -> DataFrame:
-    """The daily KPI under the first of its names that exists; empty if it was never published."""
-    table = first_catalog_table(spark, names)
+def published_kpi(spark: SparkSession, root: str) -> DataFrame:
+    """The same, or an empty table if it was never published."""
+    table = find_published_kpi(spark, root)
     return empty_table(spark, kpi.DAILY_KPI) if table is None else table
 
 
 def best_available_kpi(
     spark: SparkSession,
-    view: str,
-    silver_path: str,
-    store: DataFrame,
+    root: str,
+    store: DataFrame | None = None,
     since: str | None = None,
     until: str | None = None,
     group: str | None = None,
 ) -> DataFrame:
-    """Answer a KPI request from the view if it exists, else from silver, else from the store.
+    """Answer a KPI request from the view under `root`, else from its silver, else from the store.
 
     The shape is always the same, and layer tells which one answered. The store applies the bounds
     to arrival times and ignores the case of `group`; only silver counts keyword lists.
     """
-    if spark.catalog.tableExists(view):
-        layer = "view"
-        answer = kpi.without_keyword_count(kpi.slice_kpi(spark.table(view), since, until, group))
-    elif (silver := read_if_present(spark, silver_path)) is not None:
+    if (view := find_published_kpi(spark, root)) is not None:
+        layer, answer = "view", kpi.without_keyword_count(kpi.slice_kpi(view, since, until, group))
+    elif (silver := _find_silver(spark, f"{root}/silver")) is not None:
         layer, answer = "silver", kpi.silver_kpi_with_keywords(silver, since, until, group)
     else:
-        layer, answer = "store", kpi.store_kpi_by_arrival(store, since, until, group)
+        logs = LogStore(spark, f"{root}/store").logs.read() if store is None else store
+        layer, answer = "store", kpi.store_kpi_by_arrival(logs, since, until, group)
     return answer.select(
         F.lit(layer).alias("layer"),
         F.col("date").cast("string"),
@@ -62,6 +70,23 @@ def best_available_kpi(
     )
 
 
+def _find_silver(spark: SparkSession, path: str) -> DataFrame | None:
+    """A `SilverTable`, or a plain Parquet table of dated logs."""
+    table = SilverTable(spark, path)
+    return table.read() if table.logs.loads.folders() else read_if_present(spark, path)
+
+
+def stored_silver_kpi(
+    spark: SparkSession,
+    silver_path: str,
+    since: str | None = None,
+    until: str | None = None,
+    group: str | None = None,
+) -> DataFrame:
+    """Answer a KPI request from a `SilverTable`, opening only the folders of the days asked for."""
+    return kpi.silver_kpi_with_keywords(SilverTable(spark, silver_path).read(), since, until, group)
+
+
 def export_store_kpi(
     logs: DataFrame, folder: str, since: str | None = None, group: str | None = None
 ) -> None:

@@ -1,91 +1,131 @@
 """The search store: messages, their vectors and the keyword index, kept for later searches."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaylog import filesystem
 from quaylog.functions.vectors import unit_vector
 from quaylog.operators.layers import bronze_messages
-from quaylog.operators.ranking import number_rows
+from quaylog.operators.ranking import number_lines, number_rows
 from quaylog.schemas import column_names
 from quaylog.search.answers import Corpus
 from quaylog.search.encoders import Encoder, hashed_words
 from quaylog.search.keywords import POSTINGS, postings
 from quaylog.session import run_together
-from quaylog.sinks.loads import AppendTable
-from quaylog.sources.json_files import JSON_LINES_FILES, read_lines
-from quaylog.workspace import materialize
+from quaylog.sinks.loads import BASE_LOAD, Loads, replace_folder
+from quaylog.sinks.parquet import parquet_writer
+from quaylog.sinks.tables import last_value
+from quaylog.sources.lines import JSON_LINES_FILES, read_lines
+from quaylog.sources.tables import empty_table
 
 MESSAGES = """
     row_id bigint, id string, date_gst timestamp_ntz, group_name string, sender string,
     body string, sla_breaches bigint, date string"""
 
-# Vectors and their mapping to messages are one table, so neither is ever written alone.
+# Vectors are kept as they were given, so that scores are exactly those of the embeddings.
 VECTORS = "row_id bigint, id string, vec_id bigint, group_name string, vector array<float>"
 
+_TABLES = {"messages": MESSAGES, "vectors": VECTORS, "postings": POSTINGS}
+
 
 class SearchStore:
-    """The three tables under `root`. One that was never written reads as empty."""
+    """Three tables under `root`. Each load holds its part of all three, so they never disagree.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A store that was never written reads as empty. Without `keyword_index` no postings are written,
+    and searches scan the bodies instead.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keyword_index: bool = True):
         self.spark = spark
         self.root = root
-        self.messages = AppendTable(spark, f"{root}/messages", MESSAGES)
-        self.vectors = AppendTable(spark, f"{root}/vectors", VECTORS)
-        self.postings = AppendTable(spark, f"{root}/postings", POSTINGS)
+        self._keyword_index = keyword_index
+        self._loads = Loads(spark, f"{root}/tables")
 
     def rebuild(
         self, bronze_folder: str, encoder: Encoder = hashed_words, pattern: str = JSON_LINES_FILES
     ) -> None:
-        """Replace the messages and their vectors with those of a tree of JSON Lines files.
+        """Replace the store with the messages of a tree of JSON Lines files.
 
-        Rows are numbered from 0 by file, then line. A keyword index is rebuilt if there was one.
+        Rows are numbered from 0 by file, then line. A missing folder is an error, and a tree
+        without a message changes nothing. Any failure leaves the former store in place.
         """
+        if not filesystem.exists(self.spark, bronze_folder):
+            raise FileNotFoundError(f"there is no folder {bronze_folder}")
         found = bronze_messages(read_lines(self.spark, bronze_folder, pattern))
-        numbered = number_rows(materialize(found), ["file_path", "line_order"], "row_id", start=0)
-        messages = numbered.select(*column_names(MESSAGES))
+        messages = number_lines(found, "row_id").select(*column_names(MESSAGES))
+        if messages.isEmpty():
+            return
         vectors = encoder(messages.withColumn("vec_id", F.col("row_id")), "body")
-        writes = [lambda: self.messages.replace(messages)]
-        if self.vectors.exists() or not messages.isEmpty():
-            writes.append(lambda: self.vectors.replace(vectors.select(*column_names(VECTORS))))
-        if self.postings.exists():
-            writes.append(lambda: self.index_keywords(messages))
-        run_together(self.spark, *writes)
-
-    def index_keywords(self, messages: DataFrame) -> None:
-        """Replace the keyword index. It is sorted by term, so a search reads little of it."""
-        self.postings.replace(postings(messages))
-
-    def cursor(self) -> tuple[int | None, int]:
-        """The last indexed row_id, if any, and the next vec_id.
-
-        Both are read from the last complete load, so they cannot disagree with the vectors.
-        """
-        row_id, vec_id = self.vectors.read_last_load().agg(F.max("row_id"), F.max("vec_id")).first()
-        return row_id, 0 if vec_id is None else vec_id + 1
+        write = partial(self._write, self._parts(messages, vectors))
+        replace_folder(
+            self.spark, self._loads.root, lambda new: Loads(self.spark, new).add(BASE_LOAD, write)
+        )
 
     def index_new(self, messages: DataFrame, encoder: Encoder | None = None) -> None:
-        """Append vectors for the messages past the cursor, numbered on in row_id order.
+        """Add the messages past the cursor, with vectors numbered on in row_id order.
 
-        Without an encoder their embedding column is used, and rows that lack one are passed over.
+        Without an encoder their embedding column is used. One without it is found by keyword only.
         """
         last_row_id, next_vec_id = self.cursor()
         new = messages if last_row_id is None else messages.where(F.col("row_id") > last_row_id)
-        new = new.select("row_id", "id", "group_name", "body" if encoder else "embedding")
-        if encoder is None:
-            new = new.where(F.col("embedding").isNotNull())
         if new.isEmpty():
             return
-        numbered = number_rows(new, ["row_id"], "vec_id", start=next_vec_id)
-        if encoder is None:
-            vectors = numbered.withColumn("vector", unit_vector(F.col("embedding")))
-        else:
-            vectors = encoder(numbered, "body")
-        self.vectors.append(vectors.select(*column_names(VECTORS)), f"from-{next_vec_id:019d}")
+        sources = new.select("row_id", "id", "group_name", "body" if encoder else "embedding")
+        sources = sources if encoder else sources.dropna(subset="embedding")
+        numbered = number_rows(sources, ["row_id"], "vec_id", start=next_vec_id)
+        vectors = encoder(numbered, "body") if encoder else numbered.withColumnRenamed(
+            "embedding", "vector"
+        )
+        dated = new.withColumn("date", F.col("date_gst").cast("date").cast("string"))
+        load = BASE_LOAD if last_row_id is None else f"after-{last_row_id}"
+        self._loads.add(load, partial(self._write, self._parts(dated, vectors)))
+        self._loads.compact(self._merge)
+
+    def cursor(self) -> tuple[int | None, int]:
+        """The last stored row_id, if any, and the next vec_id. Both come from the last loads."""
+        vec_id = self._last("vectors", "vec_id")
+        return self._last("messages", "row_id"), 0 if vec_id is None else vec_id + 1
+
+    def messages(self) -> DataFrame:
+        """All messages."""
+        return self._read("messages", self._loads.folders())
+
+    def vectors(self) -> DataFrame:
+        """All vectors at length 1, each with the message that it belongs to."""
+        given = self._read("vectors", self._loads.folders())
+        return given.withColumn("vector", unit_vector(F.col("vector")))
 
     def corpus(self) -> Corpus:
-        """The store, ready to be searched. Without a keyword index the bodies are scanned."""
-        index = self.postings.read() if self.postings.exists() else None
-        return Corpus(self.messages.read(), self.vectors.read(), index)
+        """The store as it stands now, ready to be searched. Later additions do not show in it."""
+        folders = self._loads.folders()
+        indexed = all(filesystem.exists(self.spark, f"{folder}/postings") for folder in folders)
+        index = self._read("postings", folders) if indexed else None
+        return Corpus(self._read("messages", folders), self._read("vectors", folders), index)
+
+    def _parts(self, messages: DataFrame, vectors: DataFrame) -> dict[str, DataFrame]:
+        index = {"postings": postings(messages)} if self._keyword_index else {}
+        return {"messages": messages, "vectors": vectors, **index}
+
+    def _write(self, parts: Mapping[str, DataFrame], folder: str) -> None:
+        writers = {
+            n: parquet_writer(rows.select(*column_names(_TABLES[n]))) for n, rows in parts.items()
+        }
+        run_together(self.spark, *(partial(w.save, f"{folder}/{n}") for n, w in writers.items()))
+
+    def _merge(self, folders: Sequence[str], target: str) -> None:
+        messages, vectors = (self._read(name, folders) for name in ("messages", "vectors"))
+        self._write(self._parts(messages.sort("row_id"), vectors.hint("rebalance")), target)
+
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        paths = [filesystem.literal(f"{folder}/{name}") for folder in folders]
+        reader = self.spark.read.schema(_TABLES[name])
+        return reader.parquet(*paths) if paths else empty_table(self.spark, _TABLES[name])
+
+    def _last(self, name: str, column: str) -> int | None:
+        return last_value((self._read(name, [f]) for f in reversed(self._loads.folders())), column)
 
 
 def encode_requests(requests: DataFrame, encoder: Encoder = hashed_words) -> DataFrame:

@@ -9,16 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from quaylog import filesystem
 from quaylog.operators import layers
 from quaylog.operators.kpi import newest_first
-from quaylog.plans.kpi import KPI_VIEW
+from quaylog.plans.kpi import KPI_VIEW, publish_kpi
+from quaylog.session import run_together
 from quaylog.sinks.csv_files import write_csv
 from quaylog.sinks.parquet import replace_table
 from quaylog.sources.csv_files import read_csv_export, read_csv_folder
 
+REPORT_VIEW = "v_kpi_report"
+
+# The report has its own column names, and tells an unknown breach count from zero.
 DEFAULT_TRANSFORMS = f"""
-CREATE OR REPLACE VIEW {KPI_VIEW} AS
+CREATE OR REPLACE VIEW {REPORT_VIEW} AS
 SELECT to_date(date_gst) AS date, group_name, count(*) AS logs, sum(sla_breaches) AS sla_breaches
 FROM sla_log
-GROUP BY ALL
+GROUP BY ALL;
+
+CREATE OR REPLACE VIEW {KPI_VIEW} AS
+SELECT date, group_name, logs AS logs_count, coalesce(sla_breaches, 0) AS total_sla_breaches
+FROM {REPORT_VIEW}
 """
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
@@ -77,8 +85,9 @@ class Warehouse:
     def run_script(self, script: str, variables: Mapping[str, str] | None = None) -> None:
         """Run Spark SQL statements in order; the first failure stops the rest.
 
-        Inside quotes, ``${exports}`` stands for the folder ``<root>/exports``, and ``${name}`` for
-        each of `variables`.
+        Queries are run too, and their rows discarded, so a script can check its data. Inside
+        quotes, ``${exports}`` stands for the folder ``<root>/exports``, and ``${name}`` for each
+        of `variables`.
         """
         session = self.spark.newSession()
         for name, value in self.spark.conf.getAll.items():
@@ -88,7 +97,10 @@ class Warehouse:
             session.conf.set(name, _sql_text(value))
         session.catalog.setCurrentDatabase(self.database)
         for statement in split_statements(script):
-            session.sql(statement)
+            if (result := session.sql(statement)).columns:
+                result.toDF(*map(str, range(len(result.columns)))).write.save(
+                    None, "noop", "append"
+                )
 
     def table(self, name: str) -> DataFrame:
         """A table or view of the database, as it is now."""
@@ -104,13 +116,18 @@ def _sql_text(value: str) -> str:
 def csv_to_report(
     spark: SparkSession, folder: str, root: str, script: str = DEFAULT_TRANSFORMS
 ) -> DataFrame:
-    """Load a folder of message CSVs, run the transforms and export the KPI view that they define.
+    """Load message CSVs, run the transforms, and put out the two views that they define.
 
-    Every stage replaces its output, and a failed one stops the rest. Returns the export.
+    v_kpi_daily is published under `root`, and v_kpi_report is exported and returned. Every stage
+    replaces its output, and a failed one stops the rest.
     """
     warehouse = Warehouse(spark, root)
     warehouse.load(read_raw_csv(spark, folder))
     warehouse.run_script(script)
-    kpi = warehouse.table(KPI_VIEW)
-    write_csv(kpi.orderBy(*newest_first()), f"{root}/kpi_report")
-    return read_csv_export(spark, f"{root}/kpi_report", kpi.schema.toDDL())
+    daily, report = warehouse.table(KPI_VIEW), warehouse.table(REPORT_VIEW)
+    run_together(
+        spark,
+        lambda: publish_kpi(daily, root),
+        lambda: write_csv(report.orderBy(*newest_first()), f"{root}/kpi_report"),
+    )
+    return read_csv_export(spark, f"{root}/kpi_report", report.schema.toDDL())

@@ -10,7 +10,7 @@ from quaylog.functions.text import mask_contacts
 from quaylog.models import breach_risk, tags
 from quaylog.operators import chat
 from quaylog.plans.chat_store import ChatStore
-from quaylog.sinks.loads import new_load
+from quaylog.sinks.loads import load_of, new_load
 from quaylog.sinks.parquet import replace_table
 from quaylog.sources.tables import read_table
 from quaylog.streaming.chat import Alerts
@@ -27,9 +27,24 @@ def save_chat_log(spark: SparkSession, data_dir: str, output: str | None = None)
     return store.read()
 
 
+def load_chat_range(
+    spark: SparkSession,
+    data_dir: str,
+    group: str = "[Ops] Velmarru North Quay",
+    start: str = "2024-12-30",
+    end: str = "2025-01-15",
+    output: str | None = None,
+) -> DataFrame:
+    """Save all chat batches once, then read one group's range of save days back from the store."""
+    store = ChatStore(spark, job_folder(spark, "chat-store", output))
+    batches = read_table(spark, data_dir, "chat_log")
+    store.save(batches, load_of(batches))
+    return store.read(start, end, group)
+
+
 def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its phone numbers and e-mail addresses hidden."""
-    rows = read_table(spark, data_dir, "chat_log", spread=True)
+    rows = read_table(spark, data_dir, "chat_log")
     masked = rows.withColumn("masked", mask_contacts(F.col("message")))
     changed = ~F.col("masked").eqNullSafe(F.col("message"))
     return masked.select("seq", "masked", changed.alias("changed"))
@@ -37,7 +52,7 @@ def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_chat_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each message, however many batches it was saved in."""
-    rows = read_table(spark, data_dir, "chat_log", spread=True)
+    rows = read_table(spark, data_dir, "chat_log")
     return chat.latest_versions(rows.drop(*_NOT_SHOWN)).drop("save_date")
 
 
@@ -90,7 +105,7 @@ def predict_sla_breach(
 ) -> DataFrame:
     """The risk of a breach for messages saved from a day on, learned from those before."""
     root = job_folder(spark, "breach-model", output)
-    earlier, later = _split(read_table(spark, data_dir, "chat_log", spread=True), score_from)
+    earlier, later = _split(read_table(spark, data_dir, "chat_log"), score_from)
     breach_risk.train_breach_model(earlier, root)
     risks = breach_risk.with_breach_risk(later, root).select("seq", "risk", "sla_breach")
     scored = replace_table(risks, f"{root}/risks")
@@ -103,7 +118,7 @@ def suggest_message_tags(
 ) -> DataFrame:
     """The chance of each tag for messages saved from a day on, learned from those before."""
     root = job_folder(spark, "tag-model", output)
-    earlier, later = _split(read_table(spark, data_dir, "chat_log", spread=True), score_from)
+    earlier, later = _split(read_table(spark, data_dir, "chat_log"), score_from)
     tags.train_tag_model(earlier, root)
     return tags.tag_probabilities(later, root)
 

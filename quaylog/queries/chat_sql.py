@@ -62,3 +62,7 @@ FIRST_ALERTS = f"""
 SELECT {_SHOWN}, coalesce(contains(tags, 'URGENT'), false) AS is_urgent,
        coalesce(sla_breach = 1, false) AS is_missed
 FROM chat_log WHERE is_urgent OR is_missed QUALIFY seq = min(seq) OVER ({_COPIES})"""
+
+ONE_GROUPS_SAVED_RANGE = f"""{NORMALIZED_CHAT}
+WHERE group_name = '[Ops] Velmarru North Quay'
+  AND save_date BETWEEN '2024-12-30' AND '2025-01-15'"""

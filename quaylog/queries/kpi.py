@@ -1,14 +1,15 @@
 """The daily KPI: computing, slicing, exporting and forecasting it."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quaylog.models.forecast import forecast_kpi
 from quaylog.operators import kpi
 from quaylog.operators.columns import union_batches
-from quaylog.operators.layers import dated_store_logs, silver_logs, sla_logs
+from quaylog.operators.layers import check_bronze, dated_store_logs, silver_logs, sla_logs
 from quaylog.plans import kpi as serving
+from quaylog.plans.silver import SilverTable
+from quaylog.plans.warehouse import csv_to_report
+from quaylog.queries.folders import inbox_folder
 from quaylog.sinks.csv_files import write_csv
 from quaylog.sinks.parquet import replace_table
 from quaylog.sources.tables import read_table
@@ -20,7 +21,7 @@ from quaylog.workspace import job_folder
 def kpi_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Logs and SLA breaches per day and group, published as v_kpi_daily and exported as CSV."""
     root = job_folder(spark, "kpi", output)
-    published = serving.publish_kpi(_sla(spark, data_dir), root)
+    published = serving.publish_kpi(kpi.daily_kpi(_sla(spark, data_dir)), root)
     write_csv(published, f"{root}/kpi_report")
     return published
 
@@ -41,10 +42,42 @@ def query_kpi(
     return kpi.slice_kpi(kpi.daily_kpi(_sla(spark, data_dir)), since, until, group)
 
 
-def recent_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten newest rows of the published daily KPI, for a status report."""
-    kpi.daily_kpi(_sla(spark, data_dir)).createOrReplaceTempView(serving.KPI_VIEW)
-    return kpi.newest_kpi(serving.published_kpi(spark))
+def recent_kpi(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The ten newest rows of the daily KPI, which is published first only if there is none."""
+    root = job_folder(spark, "kpi", output)
+    if serving.find_published_kpi(spark, root) is None:
+        replace_table(kpi.daily_kpi(_sla(spark, data_dir)), f"{root}/{serving.KPI_NAMES[-1]}")
+    return kpi.newest_kpi(serving.published_kpi(spark, root))
+
+
+def kpi_from_published_view(
+    spark: SparkSession,
+    data_dir: str,
+    since: str | None = None,
+    until: str | None = None,
+    group: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the layers from the message CSVs, then answer a KPI request from the published view."""
+    root = job_folder(spark, "warehouse", output)
+    with inbox_folder(spark, data_dir, "input") as folder:
+        csv_to_report(spark, folder, root)
+    return serving.best_available_kpi(spark, root, since=since, until=until, group=group)
+
+
+def kpi_from_stored_silver(
+    spark: SparkSession,
+    data_dir: str,
+    since: str | None = "2025-01-09 12:00",
+    until: str | None = "2025-01-22",
+    group: str | None = "North",
+    output: str | None = None,
+) -> DataFrame:
+    """Store silver by date, then answer a KPI request from only the days that it asks for."""
+    root = job_folder(spark, "silver", output)
+    lines = check_bronze(read_table(spark, data_dir, "bronze_lines"))
+    SilverTable(spark, root, partition_by=["date"]).rebuild(lines)
+    return serving.stored_silver_kpi(spark, root, since, until, group)
 
 
 def kpi_daily_keywords(
@@ -93,18 +126,16 @@ def kpi_best_available(
 ) -> DataFrame:
     """One request as each layer answers it: the store alone, then with silver, then the view."""
     store = read_table(spark, data_dir, "stored_logs")
-    view, silver_path = f"kpi_{uuid.uuid4().hex}", job_folder(spark, "silver")
+    root = job_folder(spark, "layers")
 
     def ask() -> DataFrame:
-        return serving.best_available_kpi(spark, view, silver_path, store, since, until, group)
+        return serving.best_available_kpi(spark, root, store, since, until, group)
 
     answers = [ask()]
-    replace_table(dated_store_logs(store), silver_path)
-    answers.append(ask())
-    kpi.daily_kpi(_sla(spark, data_dir)).createTempView(view)
+    replace_table(dated_store_logs(store), f"{root}/silver")
     answers.append(ask())
-    spark.catalog.dropTempView(view)
-    return union_batches(answers)
+    replace_table(kpi.daily_kpi(_sla(spark, data_dir)), f"{root}/{serving.KPI_VIEW}")
+    return union_batches([*answers, ask()])
 
 
 def export_kpi_csv(
@@ -129,7 +160,7 @@ def export_log_rows_csv(spark: SparkSession, data_dir: str, output: str | None =
 def refresh_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily KPI current as bronze lines land, late ones included; returns the table."""
     live = LiveDailyKpi(spark, job_folder(spark, "live-kpi"))
-    lines = read_table(spark, data_dir, "bronze_lines", spread=True)
+    lines = read_table(spark, data_dir, "bronze_lines")
     replay(lines, "seq", live.follow, as_lines=True)
     return live.table.read()
 
@@ -146,4 +177,4 @@ def _sla(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_logs(read_table(spark, data_dir, "bronze_lines", spread=True))
+    return silver_logs(read_table(spark, data_dir, "bronze_lines"))

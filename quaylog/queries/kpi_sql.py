@@ -28,6 +28,10 @@ SELECT date, group_name, count(*) AS logs_count, sum(sla_breaches)::BIGINT AS to
        count(DISTINCT top_keywords) AS unique_keywords_count
 FROM silver GROUP BY ALL"""
 
+SILVER_KPI_SLICE = f"""
+SELECT * FROM ({SILVER_KPI_WITH_KEYWORD_LISTS})
+WHERE date BETWEEN '2025-01-09' AND '2025-01-22' AND contains(group_name, 'North')"""
+
 DAILY_LOG_COUNTS = f"WITH {SILVER} SELECT date, count(*) AS logs FROM silver GROUP BY ALL"
 
 STORE_KPI_BY_ARRIVAL = f"""

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from quaylog.operators import access, jobs, log_store, retry_queue
 from quaylog.operators.inventory import rank_files
 from quaylog.plans import status
+from quaylog.plans.jobs import JobStore
 from quaylog.queries.folders import inbox_folder, whole_tree
 from quaylog.schemas import TABLES
-from quaylog.sources.json_files import read_all_lines
+from quaylog.sinks.loads import load_of
+from quaylog.sources.lines import read_lines
 from quaylog.sources.listing import list_tree
 from quaylog.sources.tables import read_table, table_path
 from quaylog.streaming.monitoring import LiveJobStates, LiveTraffic
@@ -19,14 +21,14 @@ from quaylog.workspace import job_folder, materialize
 def retry_queue_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the retry queue's files, latest next try first."""
     with inbox_folder(spark, data_dir, "queue") as folder:
-        entries = materialize(retry_queue.parse_entries(read_all_lines(spark, folder)))
+        entries = materialize(retry_queue.parse_entries(read_lines(spark, folder, recursive=False)))
     return retry_queue.queue_view(entries)
 
 
 def queue_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries of the retry queue are queued, retrying, dead and done."""
     with inbox_folder(spark, data_dir, "queue") as folder:
-        entries = retry_queue.parse_entries(read_all_lines(spark, folder))
+        entries = retry_queue.parse_entries(read_lines(spark, folder, recursive=False))
         return materialize(retry_queue.status_counts(entries))
 
 
@@ -37,6 +39,14 @@ def latest_append_logs(spark: SparkSession, data_dir: str, limit: int = 200) ->
     return logs.withColumn("file_path", F.concat(F.lit("appends/"), "file_path"))
 
 
+def submit_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer requests for transform jobs; a known key gets its stored answer and no second job."""
+    store = JobStore(spark, job_folder(spark, "job-store", output))
+    store.import_receipts(read_table(spark, data_dir, "receipts"))
+    submissions = read_table(spark, data_dir, "job_submissions")
+    return store.submit(submissions, load_of(submissions))
+
+
 def job_status(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
     """The current state, times and outcome of every transform job, or of one."""
     return jobs.fold_events(read_table(spark, data_dir, "job_events"), job_id)
@@ -89,7 +99,7 @@ def recent_access(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the access log and keep hourly counts per endpoint current; returns the table."""
     live = LiveTraffic(spark, job_folder(spark, "live-traffic"))
-    replay(read_table(spark, data_dir, "access_lines", spread=True), "seq", live.follow)
+    replay(read_table(spark, data_dir, "access_lines"), "seq", live.follow)
     return live.table.read()
 
 
@@ -101,5 +111,6 @@ def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten tables of the store with the most rows."""
-    return status.rank_tables(spark, {name: table_path(data_dir, name) for name in TABLES})
+    """The ten tables of the store with the most rows, leaving out the job submissions."""
+    names = (name for name in TABLES if name != "job_submissions")
+    return status.rank_tables(spark, {name: table_path(data_dir, name) for name in names})

@@ -138,9 +138,28 @@ SELECT file_path, split_part(file_path, '/', 1) AS layer, size_bytes,
 FROM files"""
 
 _ROW_COUNTS = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLES
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
+    for name in TABLES
+    if name != "job_submissions"
 )
 
 TABLES_BY_ROWS = f"""
 SELECT *, row_number() OVER (ORDER BY row_count DESC, table_name)::INTEGER AS rank
 FROM ({_ROW_COUNTS}) QUALIFY rank <= 10"""
+
+# The id of a new job is of open form, and stands here as null.
+SUBMISSION_ANSWERS = f"""
+WITH keyed AS (
+    SELECT s.seq, r.idempotency_key IS NOT NULL AS is_known, r.response_json,
+           {json_object("r.response_json")} AS j, min(s.seq) OVER same AS first,
+           arg_min(timezone('UTC', received_at), s.seq) OVER same AS first_received
+    FROM job_submissions s LEFT JOIN receipts r ON nullif(s.idempotency_key, '') = r.idempotency_key
+    WINDOW same AS (
+        PARTITION BY s.idempotency_key, if(coalesce(s.idempotency_key, '') = '', s.seq, NULL)))
+SELECT seq, is_known OR seq <> first AS replayed, if(is_known, NULL, first) AS first_seq,
+       if(is_known, {json_string("status")}, 'accepted') AS status,
+       {json_string("job_id")} AS job_id,
+       if(is_known, {json_string("queued_at")},
+          strftime(first_received, '%Y-%m-%dT%H:%M:%S.%fZ')) AS queued_at,
+       response_json AS stored_response
+FROM keyed"""

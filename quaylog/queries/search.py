@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylog.functions.vectors import has_direction
+from quaylog.operators.columns import union_batches
 from quaylog.plans import vector_models
 from quaylog.plans.search_store import SearchStore, encode_requests
 from quaylog.queries.folders import bronze_tree
@@ -14,6 +15,7 @@ from quaylog.search import answers, cells
 from quaylog.search.answers import Corpus
 from quaylog.search.clustering import fit_clusters
 from quaylog.search.encoders import Encoder, hashed_words, sentence_encoder
+from quaylog.search.keywords import postings
 from quaylog.search.word_vectors import distilled_encoder
 from quaylog.session import run_together
 from quaylog.sinks.parquet import replace_table
@@ -22,6 +24,9 @@ from quaylog.streaming.ingest import index_messages
 from quaylog.streaming.replay import replay
 from quaylog.workspace import job_folder
 
+# A hit counts only among the nearest messages, so a rare word should seldom share its place.
+WIDE_HASHING = partial(hashed_words, width=512)
+
 
 def embed_messages(
     spark: SparkSession, data_dir: str, encoder: Encoder = hashed_words, output: str | None = None
@@ -36,27 +41,50 @@ def bronze_to_search_index(
     spark: SparkSession, data_dir: str, encoder: Encoder = hashed_words, output: str | None = None
 ) -> DataFrame:
     """Rebuild the search store from the landed JSON Lines; returns messages with their vectors."""
+    root = job_folder(spark, "bronze-search-store", output)
+    store = SearchStore(spark, root, keyword_index=False)
+    with bronze_tree(spark, data_dir) as folder:
+        store.rebuild(folder, encoder, pattern="*")
+    corpus = store.corpus()
+    mapped = corpus.messages.join(corpus.vectors.select("row_id", "vec_id", "vector"), "row_id")
+    return mapped.select("vec_id", *corpus.messages.drop("row_id").columns, "vector")
+
+
+def bronze_to_search_answers(
+    spark: SparkSession, data_dir: str, encoder: Encoder = WIDE_HASHING, output: str | None = None
+) -> DataFrame:
+    """Build the search store from the landed JSON Lines, and answer each search from its text."""
     store = SearchStore(spark, job_folder(spark, "bronze-search-store", output))
     with bronze_tree(spark, data_dir) as folder:
         store.rebuild(folder, encoder, pattern="*")
-    messages = store.messages.read()
-    mapped = messages.join(store.vectors.read().select("row_id", "vec_id", "vector"), "row_id")
-    return mapped.select("vec_id", *messages.drop("row_id").columns, "vector")
+    requests = encode_requests(read_table(spark, data_dir, "search_requests"), encoder)
+    return answers.hybrid(store.corpus(), requests).withColumnRenamed("row_id", "vec_id")
 
 
 def index_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow the vector index from a stream of messages, past a saved cursor; returns the index."""
+    """Grow the store from a stream of messages, past a saved cursor; returns its vector index."""
     store = SearchStore(spark, job_folder(spark, "search-store"))
-    rows = read_table(spark, data_dir, "messages").select("row_id", "id", "group_name", "embedding")
-    replay(rows, "row_id", partial(index_messages, store=store))
-    return store.vectors.read().drop("group_name")
+    replay(read_table(spark, data_dir, "messages"), "row_id", partial(index_messages, store=store))
+    return store.vectors().drop("group_name")
+
+
+def search_growing_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hybrid search after storing the earlier half of the messages, and after adding the rest."""
+    corpus, requests = _corpus_and_requests(spark, data_dir)
+    store = SearchStore(spark, job_folder(spark, "search-store"))
+    first, last = corpus.messages.agg(F.min("row_id"), F.max("row_id")).first()
+    store.index_new(corpus.messages.where(F.col("row_id") <= ((first or 0) + (last or 0)) // 2))
+    earlier = store.corpus()
+    store.index_new(corpus.messages)
+    searches = (partial(answers.hybrid, each, requests) for each in (earlier, store.corpus()))
+    stages = enumerate(run_together(spark, *searches), start=1)
+    return union_batches([found.select(F.lit(n).alias("stage"), "*") for n, found in stages])
 
 
 def build_keyword_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store where each term stands in each message, sorted by term."""
-    store = SearchStore(spark, job_folder(spark, "search-store", output))
-    store.index_keywords(read_table(spark, data_dir, "messages"))
-    return store.postings.read()
+    index = postings(read_table(spark, data_dir, "messages"))
+    return replace_table(index, job_folder(spark, "keyword-index", output))
 
 
 def keyword_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +112,8 @@ def search_stored_index(spark: SparkSession, data_dir: str, output: str | None =
     """Hybrid search the way it is served: from a stored keyword index and stored vectors."""
     corpus, requests = _corpus_and_requests(spark, data_dir)
     store = SearchStore(spark, job_folder(spark, "search-store", output))
-    run_together(
-        spark,
-        lambda: store.index_keywords(corpus.messages),
-        lambda: store.index_new(corpus.messages),
-    )
-    return answers.hybrid(replace(store.corpus(), messages=corpus.messages), requests)
+    store.index_new(corpus.messages)
+    return answers.hybrid(store.corpus(), requests)
 
 
 def semantic_search_from_text(
@@ -107,7 +131,7 @@ def semantic_search_from_text(
         encoder = distilled_encoder(corpus.messages)
     bodies = corpus.messages.select("row_id", "body").where(F.col("body").isNotNull())
     encoded = replace(corpus, vectors=encoder(bodies, "body"))
-    questions = encode_requests(requests, encoder).where(has_direction(F.col("embedding")))
+    questions = encode_requests(requests, encoder)
     return answers.vector_search(encoded, questions, *answers.MESSAGE_FIELDS)
 
 

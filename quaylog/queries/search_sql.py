@@ -71,12 +71,14 @@ candidates AS (
        OR EXISTS (SELECT 1 FROM hits h WHERE h.query_id = s.query_id AND h.row_id = s.row_id))
 {_BEST_CANDIDATES}"""
 
-# The store keeps vectors at length 1 in single precision, which can move a score's last digit.
-HITS_AMONG_THE_NEAREST_STORED = f"""
-WITH stored AS ({NUMBERED_UNIT_VECTORS}),
-messages AS (
-    SELECT m.* REPLACE (vector AS embedding) FROM main.messages m LEFT JOIN stored USING (row_id))
-SELECT * FROM ({HITS_AMONG_THE_NEAREST})"""
+HITS_BEFORE_AND_AFTER_GROWTH = f"""
+SELECT 1 AS stage, * FROM (
+    WITH messages AS (
+        SELECT * FROM main.messages
+        WHERE 2 * row_id <= (SELECT min(row_id) + max(row_id) FROM main.messages))
+    SELECT * FROM ({HITS_AMONG_THE_NEAREST}))
+UNION ALL
+SELECT 2, * FROM ({HITS_AMONG_THE_NEAREST})"""
 
 NEAREST_AMONG_THE_HITS = f"""
 WITH {_MATCHES}, {_SCORES},

@@ -38,6 +38,8 @@ JOB_EVENTS = """
     seq bigint, job_id string, state string, queued_at string, started_at string,
     finished_at string, result_summary string, error string"""
 
+JOB_SUBMISSIONS = "seq bigint, received_at timestamp, idempotency_key string"
+
 ACCESS_LINES = "seq bigint, line_text string"
 
 TABLES = {
@@ -53,6 +55,7 @@ TABLES = {
     "search_requests": SEARCH_REQUESTS,
     "job_events": JOB_EVENTS,
     "access_lines": ACCESS_LINES,
+    "job_submissions": JOB_SUBMISSIONS,
 }
 
 

@@ -28,6 +28,8 @@ GROUPS = [
     "[Ops] North Yard",
     "[Ops] North Yard",
     "[Ops] north yard",
+    "[Ops] Velmarru North Quay",
+    "[Ops] Velmarru North Quay ",
     "[Ops] North Yard ",
     'North, "Heavy" 100%/Lift',
     "창고 알림방",
@@ -159,19 +161,21 @@ def chat_row(seq: int, saved: str = "2025-01-10", **columns) -> dict:
 def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
     """Rows for every table, in no particular order."""
     make = _Inventor(seed)
+    stored = [make.stored_log(number) for number in range(80)]
     tables = {
         "chat_log": [make.chat(seq) for seq in range(-30, 900, 3)],
         "raw_logs": [make.raw_log() for _ in range(100)] * 2,
         "chat_summaries": [make.summary() for _ in range(60)] * 2,
         "log_requests": [make.request(seq) for seq in range(-10, 600, 2)],
-        "stored_logs": [make.stored_log(number) for number in range(80)],
+        "stored_logs": stored,
         "receipts": [make.receipt(key) for key in ("k1", "k2", "k3", "r20", "r21", "")],
-        "bronze_lines": [make.bronze_line(seq) for seq in range(0, 400, 2)],
+        "bronze_lines": [make.bronze_line(seq, stored) for seq in range(0, 400, 2)],
         "inbox_files": make.inbox(),
         "messages": [make.message(row_id) for row_id in range(-7, 1500, 7)],
         "search_requests": [make.search(number, q) for number, q in enumerate(SEARCHES * 2)],
         "job_events": [make.job_event(seq) for seq in range(60)],
         "access_lines": [make.access_line(seq) for seq in range(120)],
+        "job_submissions": [make.submission(seq) for seq in range(-9, 300, 3)],
     }
     for table in tables.values():
         make.shuffle(table)
@@ -271,6 +275,10 @@ class _Inventor(random.Random):
             "raw_body": body,
         }
 
+    def submission(self, seq: int) -> dict:
+        key = self.choice([f"k{self.randrange(20)}"] * 4 + ["K1", "k1 ", "r20", "", None])
+        return self.request(self.randrange(600)) | {"seq": seq, "idempotency_key": key}
+
     def stored_log(self, number: int) -> dict:
         lists = [*map(json.dumps, LISTS + NOT_LISTS), "['a']", '["cut', '["a"] x', "", None]
         return {
@@ -290,7 +298,7 @@ class _Inventor(random.Random):
         response = self.choice(['{"status": "ok", "sla_breach": 4}', '{"job_id": "j"}', "{", None])
         return {"idempotency_key": key, "response_json": response}
 
-    def bronze_line(self, seq: int) -> dict:
+    def bronze_line(self, seq: int, stored: list[dict]) -> dict:
         created_at = self.choice([self.second(), self.second(" "), f"{self.second()}.123456Z"])
         text = self.json_text(
             id=self.choice([f"b{seq}", "", 9, None, ABSENT, ABSENT]),
@@ -299,7 +307,10 @@ class _Inventor(random.Random):
             created_at=self.mostly(created_at, "2025-02-30T10:00:00", "2025-01-01T10:00", ABSENT),
             **self.log_members(),
         )
+        if self.random() < 0.1:
+            text = json.dumps(self.choice(stored) | self.choice([{}, {"request_id": "other"}]))
         names = ["2025/01/a+b 100%.jsonl", "2025/01/[manual] 메모.jsonl", "2025-01-01_all.jsonl"]
+        names += ["_Ops_North.jsonl", "_late/b.jsonl", ".c.jsonl", "2025/01/x/_d=1/.e/f.txt"]
         line = text.replace("\u2028", " ").replace("\ufeff", "")
         return {"seq": seq, "file_path": f"bronze/{self.choice(names)}", "line_text": line}
 

@@ -4,12 +4,13 @@ import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 
 from quaylog.operators import kpi, sla
 from quaylog.operators.layers import RAW_COLUMNS, SILVER_LOGS, check_bronze
 from quaylog.plans import kpi as serving
 from quaylog.plans import warehouse
+from quaylog.plans.backfill import land_lost_logs
 from quaylog.plans.silver import SilverTable, requests_to_kpi
 from quaylog.queries.layers import WEEKLY_SLA_SCRIPT
 from quaylog.schemas import BRONZE_LINES, LOG_REQUESTS, RAW_LOGS, STORED_LOGS
@@ -83,6 +84,7 @@ def test_a_rerun_after_a_stop_in_each_layer_doubles_nothing(spark, root, stop_be
             requests_to_kpi(given, root, "first")
     assert rows(requests_to_kpi(given, root, "first").select("logs_count")) == [(2,)]
     assert len(json_records(f"{root}/store/bronze")) == 2
+    assert rows(serving.best_available_kpi(spark, root)["layer", "logs_count"]) == [("silver", 2)]
 
 
 def test_message_csvs_of_another_shape_are_read_by_their_header(spark, root):
@@ -92,7 +94,7 @@ def test_message_csvs_of_another_shape_are_read_by_their_header(spark, root):
     assert rows(found.select("date_gst", "group_name", "sla_breaches")) == [(None, "Yard", 2)]
 
 
-def test_csv_report_is_replaced_by_a_rerun(spark, home):
+def test_a_rerun_replaces_the_report_and_the_view_that_other_sessions_read(spark, home):
     lay_out(f"{home}/input", {"a.csv": CSV})
     warehouse.csv_to_report(spark, f"{home}/input", home)
     lay_out(f"{home}/input", {"b.csv": CSV + ",Yard,,,,,,5,\n2025-01-11 00:00,Yard,,,,,,,\n"})
@@ -101,12 +103,21 @@ def test_csv_report_is_replaced_by_a_rerun(spark, home):
         ["date", "group_name", "logs", "sla_breaches"],
         [["2025-01-11", "Yard", "1", ""], ["2025-01-10", "Yard", "4", "2"]],
     )
+    with pytest.raises(FileNotFoundError):
+        warehouse.csv_to_report(spark, f"{home}/mistyped", home)
+    answer = serving.best_available_kpi(spark.newSession(), home, group="Yard")
+    assert rows(answer) == [
+        ("view", "2025-01-11", "Yard", 1, 0, None), ("view", "2025-01-10", "Yard", 4, 2, None)
+    ]
 
 
-def test_a_failed_transform_stops_the_later_stages(spark, home):
+@pytest.mark.parametrize(
+    "failing", ["SELECT * FROM stop_here", "SELECT raise_error('stop_here') FROM sla_log"]
+)
+def test_a_failed_transform_stops_the_later_stages(spark, home, failing):
     lay_out(f"{home}/input", {"a.csv": CSV})
-    script = f"SELECT * FROM no_such_table; {warehouse.DEFAULT_TRANSFORMS}"
-    with pytest.raises(AnalysisException, match="no_such_table"):
+    script = f"SELECT 1, 1; SHOW TABLES; {failing}; {warehouse.DEFAULT_TRANSFORMS}"
+    with pytest.raises(PySparkException, match="stop_here"):
         warehouse.csv_to_report(spark, f"{home}/input", home, script)
     assert not Path(home, "kpi_report").exists()
 
@@ -147,11 +158,27 @@ def test_statements_end_at_semicolons_outside_quotes_and_comments():
 
 
 def test_publishing_replaces_the_former_kpi(spark, root):
-    names = ["first_choice", "second_choice"]
-    assert rows(kpi.newest_kpi(serving.published_kpi(spark, names))) == []
-    for name, logs in [("second_choice", 1), ("second_choice", 2), ("first_choice", 3)]:
-        serving.publish_kpi(raw_logs(spark, *[{}] * logs), f"{root}/{name}", name)
-        assert rows(serving.published_kpi(spark, names)) == [(DAY, "Yard", logs, 0)]
+    assert rows(kpi.newest_kpi(serving.published_kpi(spark, root))) == []
+    for name, logs in [("kpi_daily", 1), ("kpi_daily", 2), ("v_kpi_daily", 3)]:
+        serving.publish_kpi(kpi.daily_kpi(raw_logs(spark, *[{}] * logs)), root, name)
+        assert rows(serving.published_kpi(spark, root)) == [(DAY, "Yard", logs, 0)]
+
+
+def test_a_backfill_lands_each_lost_log_once_and_touches_no_earlier_file(spark, root):
+    lay_out(root, {"_old/a.jsonl": bronze_text(request_id="landed")})
+    before = snapshot(root)
+    given = [{"id": 1, "request_id": "landed"}, {"id": 2, "request_id": "lost"}, {"id": 3}]
+    log = {
+        "date_gst": "2025-01-10 08:00", "group_name": "Yard", "created_at": "2025-01-10T04:00:09"
+    }
+    stored = frame(
+        spark, STORED_LOGS, *given, **log, summary="a@example.org", top_keywords='["tug"]'
+    )
+    assert_same_rows(land_lost_logs(stored, root).select("id"), [(2,), (3,)])
+    assert rows(land_lost_logs(stored, root)) == [] and before.items() <= snapshot(root).items()
+    _, *added = json_records(root)
+    expected = log | {"summary": "****", "top_keywords": ["tug"], "attachments": []}
+    assert len(added) == 2 and all(expected.items() <= record.items() for record in added)
 
 
 @pytest.mark.parametrize(

@@ -11,8 +11,9 @@ from quaylog.models import breach_risk, classifier
 from quaylog.models.forecast import forecast_kpi
 from quaylog.operators import jobs, log_store, retry_queue, sketches
 from quaylog.plans import status
-from quaylog.schemas import CHAT_LOG, JOB_EVENTS, LOG_REQUESTS, RECEIPTS, STORED_LOGS
-from quaylog.sources.json_files import read_all_lines
+from quaylog.plans.jobs import JobStore
+from quaylog.schemas import CHAT_LOG, JOB_EVENTS, JOB_SUBMISSIONS, RECEIPTS, STORED_LOGS
+from quaylog.sources.lines import read_lines
 from tests import brute_force
 from tests.made_up_tables import chat_row, log_request
 from tests.support import assert_same_rows, data_files, frame, lay_out, records, rows
@@ -29,7 +30,7 @@ def test_a_job_is_looked_up_with_the_times_of_all_its_events(spark):
 
 def test_a_key_starts_one_job_however_often_it_is_submitted(spark):
     keys = ["old", "new", "new", None, ""]
-    submissions = frame(spark, LOG_REQUESTS, *(log_request(i, key) for i, key in enumerate(keys)))
+    submissions = frame(spark, JOB_SUBMISSIONS, *map(log_request, range(5), keys))
     receipts = frame(
         spark, RECEIPTS, {"idempotency_key": "old", "response_json": '{"job_id": "j"}'}
     )
@@ -40,6 +41,22 @@ def test_a_key_starts_one_job_however_often_it_is_submitted(spark):
     assert told[0] == "j" and told[1] == told[2] and len(set(told)) == 4
 
 
+def test_a_later_or_repeated_run_starts_no_second_job(spark, root, stop_before):
+    store = JobStore(spark, root)
+    first = frame(spark, JOB_SUBMISSIONS, log_request(1, "a"), log_request(2))
+    stop_before("/job_events/")
+    with pytest.raises(OSError):
+        store.submit(first, "first")
+    keyed, keyless = records(store.submit(first, "first").orderBy("seq"))
+    (again,) = records(store.submit(frame(spark, JOB_SUBMISSIONS, log_request(3, "a")), "second"))
+    assert again["replayed"] and not keyed["replayed"] and again["job_id"] == keyed["job_id"]
+    queued = [
+        (each["job_id"], "queued", "2025-02-09T20:37:05.000250Z") for each in (keyed, keyless)
+    ]
+    assert_same_rows(jobs.fold_events(store.events.read())["job_id", "state", "queued_at"], queued)
+    assert store.receipts.read().count() == 2
+
+
 def test_recent_logs_default_to_ten_and_have_a_limit(spark):
     logs = frame(spark, STORED_LOGS, *({"id": i} for i in range(12)), created_at="2025-01-10")
     assert rows(log_store.newest_logs(logs).select("id")) == [(i,) for i in range(10)]
@@ -49,15 +66,16 @@ def test_recent_logs_default_to_ten_and_have_a_limit(spark):
 
 
 def test_panels_of_missing_folders_are_empty(spark, root):
-    entries = retry_queue.parse_entries(read_all_lines(spark, root))
+    entries = retry_queue.parse_entries(read_lines(spark, root, recursive=False))
     assert rows(retry_queue.status_counts(entries)) == [(0, 0, 0, 0)]
     assert rows(retry_queue.queue_view(entries)) == rows(status.latest_appends(spark, root)) == []
 
 
 def test_missing_and_unreadable_tables_are_not_ranked(spark, root):
     spark.range(3).write.parquet(f"{root}/good")
-    lay_out(root, {"broken/part.parquet": "not Parquet"})
-    paths = {name: f"{root}/{name}" for name in ("good", "broken", "missing")}
+    spark.range(5).write.parquet(f"{root}/half")
+    lay_out(root, {"broken/part.parquet": "not Parquet", "half/z.parquet": "not Parquet"})
+    paths = {name: f"{root}/{name}" for name in ("good", "broken", "half", "missing")}
     assert rows(status.rank_tables(spark, paths)) == [("good", 3, 1)]
 
 
@@ -87,6 +105,13 @@ def test_classifier_probabilities_are_calibrated_and_survive_saving(spark, root)
     assert found == pytest.approx(np.array([[0.1, 0], [0.6, 0]]), abs=0.01)
 
 
+def test_the_rarest_of_very_many_cues_still_moves_a_prediction(spark):
+    table = spark.range(130_000).selectExpr("array(string(id % 65000)) cues", "id % 2 = 0 label")
+    model = classifier.train(table, F.col("cues"), {"risk": F.col("label")})
+    scored = model.with_probabilities(table, F.col("cues"))
+    assert scored.where("if(label, risk < 0.6, risk > 0.4)").isEmpty()
+
+
 def test_area_under_roc_counts_ties_as_half(spark):
     scored = spark.range(500).selectExpr(
         "id % 20 / 20 AS p", "nullif(id % 20 + id % 7, 9) > 12 AS y"
@@ -100,8 +125,9 @@ def test_risk_ignores_a_rows_own_flag_and_its_accuracy_is_reported(spark, root):
     past = (chat_row(i, message=["fine", "late"][i % 2], sla_breach=i % 2) for i in range(200))
     breach_risk.train_breach_model(frame(spark, CHAT_LOG, *past), root)
     later = [("late", 1), ("late", None), ("fine", 0), (None, 0)]
-    table = frame(spark, CHAT_LOG, *(chat_row(0, message=m, sla_breach=flag) for m, flag in later))
-    scored = breach_risk.with_breach_risk(table, root)
+    given = (chat_row(seq, message=text, sla_breach=flag) for seq, (text, flag) in enumerate(later))
+    table = frame(spark, CHAT_LOG, *given)
+    scored = breach_risk.with_breach_risk(table, root).orderBy("seq")
     late, also_late, fine, unknown = (row["risk"] for row in records(scored))
     assert late == also_late > unknown > fine
     assert breach_risk.report_accuracy(scored, root) == 1

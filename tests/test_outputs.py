@@ -4,10 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from quaylog.plans.kpi import KPI_VIEW
+from quaylog.plans.ingest import LogStore
+from quaylog.plans.kpi import KPI_VIEW, published_kpi
 from quaylog.plans.reports import kpi_history
-from quaylog.queries import chat, ingest, kpi, layers, reports, search
-from tests.support import assert_same_rows, csv_records, data_files, lay_out, rows
+from quaylog.queries import chat, ingest, kpi, layers, monitoring, reports, search
+from tests.made_up_tables import log_request, write_tables
+from tests.support import assert_same_rows, csv_records, data_files, lay_out, rows, snapshot
 
 REPLACING = [
     ingest.validate_log_requests,
@@ -21,6 +23,8 @@ REPLACING = [
     ingest.ingest_logs,
     kpi.kpi_daily,
     kpi.export_kpi_csv,
+    monitoring.submit_jobs,
+    chat.load_chat_range,
     kpi.export_log_rows_csv,
     reports.morning_briefings,
     reports.period_reports_by_message_date,
@@ -48,11 +52,27 @@ def test_an_appending_query_keeps_what_was_there(spark, small_dir, root, query):
     assert_same_rows(query(spark, small_dir, output=root), first * 2)
 
 
+def test_only_the_same_requests_under_the_same_secret_count_as_a_rerun(spark, tmp_path):
+    def statuses(prefix: str, secret: str) -> set[tuple]:
+        given = [log_request(seq, request_id=f"{prefix}{seq}") for seq in range(3)]
+        write_tables(str(tmp_path), {"log_requests": given})
+        receipts = ingest.ingest_logs(spark, str(tmp_path), secret, f"{tmp_path}/out")
+        return set(rows(receipts.select("status")))
+
+    assert statuses("A", "mistyped") == {("bad_signature",)}
+    assert all(statuses(prefix, ingest.SAMPLE_SECRET) == {("ok",)} for prefix in "ABA")
+    stored = LogStore(spark, f"{tmp_path}/out/log-store").logs.read().orderBy("id")
+    assert rows(stored.select("request_id")) == [(f"{p}{seq}",) for p in "AB" for seq in range(3)]
+
+
 def test_the_daily_kpi_is_published_and_exported(spark, small_dir, root):
     result = kpi.kpi_daily(spark, small_dir, output=root)
     assert_same_rows(spark.table(KPI_VIEW), rows(result))
     header, exported = csv_records(root)
     assert header == result.columns and len(exported) == result.count()
+    before = snapshot(root)
+    assert kpi.recent_kpi(spark, small_dir, output=root).count() == 10 and snapshot(root) == before
+    assert_same_rows(published_kpi(spark.newSession(), f"{root}/kpi"), rows(result))
 
 
 def test_weekly_and_monthly_reports_share_a_history(spark, small_dir, root):

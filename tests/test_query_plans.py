@@ -32,6 +32,23 @@ def test_filters_reach_the_scan(spark, small_dir, query, pushed):
     assert pushed in whole_plan(query(spark, small_dir))
 
 
+@pytest.mark.parametrize(
+    "query, first, last",
+    [
+        (chat.load_chat_range, "2024-12-30", "2025-01-15"),
+        (kpi.kpi_from_stored_silver, "2025-01-09", "2025-01-22"),
+    ],
+)
+def test_only_the_folders_of_the_days_asked_for_are_read(spark, small_dir, query, first, last):
+    (pruning,) = re.findall(r"PartitionFilters: \[(.*?)\]", whole_plan(query(spark, small_dir)))
+    assert f">= {first})" in pruning and f"<= {last})" in pruning
+
+
+def test_the_queue_view_is_sorted_once(spark, small_dir):
+    plan = physical_plan(monitoring.retry_queue_view(spark, small_dir))
+    assert plan.count("rangepartitioning") == 1 and "Python" not in plan
+
+
 @pytest.mark.parametrize(
     "query, columns",
     [
@@ -55,8 +72,9 @@ def test_only_the_needed_columns_are_read(spark, small_dir, query, columns):
         (monitoring.recent_logs, 0),
         (monitoring.job_status, 1),
         (chat.dedupe_chat_saves, 1),
-        (search.keyword_match, 1),
+        (search.keyword_match, 2),
         (sla.breaches_by_group, 1),
+        (chat.load_chat_range, 0),
     ],
 )
 def test_work_stays_in_the_jvm_with_few_shuffles(spark, small_dir, query, shuffles):
@@ -83,6 +101,8 @@ def test_chat_kpis_take_one_scan_and_cut_top_lists_before_the_shuffle(spark, sma
         (kpi.kpi_daily_report, "date"),
         (kpi.kpi_by_ingest_time, "date"),
         (kpi.logs_per_day, "date"),
+        (kpi.kpi_from_published_view, "date"),
+        (kpi.kpi_from_stored_silver, "date"),
         (sla.daily_breach_trend, "day"),
         (sla.group_comparison, "breach_pct"),
         (sla.keyword_frequency, "keyword_count"),
