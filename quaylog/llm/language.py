@@ -13,6 +13,7 @@ from quaylog.llm import byte_cnn
 from quaylog.llm.frames import with_fields
 from quaylog.llm.texts import slices, utf8_bytes
 from quaylog.operators.ranking import top_n
+from quaylog.workspace import broadcast_if_fits, stored
 
 UNDETERMINED = "und"
 
@@ -37,15 +38,21 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on a bounded sample of the rows (text, lang) that have a lang and a letter.
 
-    A hash of the text picks up to `documents_per_language` of each language, `max_documents` in
-    all, and an excerpt of `excerpt_chars` from anywhere in each. Only those reach the trainer.
+    A hash picks up to `documents_per_language` different texts of each language, `max_documents`
+    in all, and an excerpt of `excerpt_chars` from anywhere in each. Only those reach the trainer.
     Dozens of languages need more filters and steps than the defaults.
     """
     draw = F.xxhash64("text")
     spare = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
     excerpt = F.substring("text", (F.pmod(draw, spare + 1) + 1).cast("int"), excerpt_chars)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    excerpts = usable.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+    drawn = usable.select("lang", "text", draw.alias("draw"))
+
+    # A lottery leaves about twice the wanted number, so the exact cut gets few rows at any size.
+    sizes = stored(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    is_lucky = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts") <= 2 * documents_per_language
+    lucky = drawn.join(broadcast_if_fits(sizes), "lang").where(is_lucky)
+    excerpts = lucky.select("lang", "draw", excerpt.alias("excerpt")).distinct()
     balanced = top_n(excerpts, ["lang"], ["draw"], documents_per_language)
     sample = balanced.orderBy("rank", "lang").limit(max_documents).toArrow()
     if not len(sample):
