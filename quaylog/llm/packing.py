@@ -9,12 +9,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaylog.llm.frames import other_columns
 from quaylog.llm.tokenizing import ID_TYPE
+from quaylog.session import task_count
 from quaylog.workspace import stored
 
 WINDOW = 4096
@@ -67,20 +68,14 @@ def cut_pieces(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Each piece has its document's columns, its own ids, start, length and doc_tokens. A document
     whose ids are null or empty has no piece. Columns named like a result are replaced.
     """
-    total = F.octet_length("ids").cast("long") / ID_TYPE.itemsize
-    total = total.cast("long")
-    starts = F.sequence(F.lit(0).cast("long"), total - 1, F.lit(window))
-    pieces = F.transform(
-        starts,
-        lambda start: F.struct(
-            F.substring(
-                "ids", start * ID_TYPE.itemsize + 1, window * ID_TYPE.itemsize
-            ).alias("ids"),
-            start.alias("start"),
-            F.least(total - start, F.lit(window)).alias("length"),
-            total.alias("doc_tokens"),
-        ),
-    )
+    total = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
+
+    def piece(start: Column) -> Column:
+        ids = F.substring("ids", start * ID_TYPE.itemsize + 1, window * ID_TYPE.itemsize)
+        length = F.least(total - start, F.lit(window)).alias("length")
+        return F.struct(ids.alias("ids"), start.alias("start"), length, total.alias("doc_tokens"))
+
+    pieces = F.transform(F.sequence(F.lit(0).cast("long"), total - 1, F.lit(window)), piece)
     others = other_columns(docs, ("ids", "start", "length", "doc_tokens"))
     return docs.select(*others, F.inline(F.when(total > 0, pieces)))
 
@@ -102,7 +97,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = 20_
     shard = F.pmod(F.xxhash64("row.doc_id", "row.start", "row.length"), F.lit(shards))
     ordered = (
         rows.withColumn("shard", shard)
-        .repartition(shards, "shard")
+        .repartition(min(shards, task_count(rows.sparkSession)), "shard")
         .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.start")
     )
     schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
@@ -135,9 +130,8 @@ def _place(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Itera
     current, windows = None, None
     for batch in batches:
         sequence_ids, offsets = [], []
-        for shard, length in zip(
-            batch["shard"].to_pylist(), batch["row"].field("length").to_pylist()
-        ):
+        lengths = batch["row"].field("length").to_pylist()
+        for shard, length in zip(batch["shard"].to_pylist(), lengths):
             if not 0 < length <= window:
                 raise ValueError(f"a piece of {length} tokens fits no window of {window}")
             if shard != current:
