@@ -21,14 +21,19 @@ _MAX_DIFFERING_BITS = 0.3
 
 
 def dedupe_lines(
-    docs: DataFrame, min_similarity: float = 0.9, blocks: int = 12, block_rows: int = BLOCK_ROWS
+    docs: DataFrame,
+    min_similarity: float = 0.9,
+    blocks: int = 12,
+    block_bits: int = 32,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Keep one occurrence of each group of similar lines; adds n_lines and n_removed_lines.
 
     Lines are compared without regard to case, punctuation, spacing and the values of digits. Each
-    distinct line gets a SimHash of `blocks` 32-bit blocks. Lines that share a block are candidates,
-    as by the pigeonhole principle all do that differ in fewer than `blocks` bits. Candidates are
-    linked if 70% of their bits agree and 1 - edit distance / longer length >= `min_similarity`.
+    distinct line gets a SimHash of `blocks` blocks of `block_bits`, at most 64. Lines that share a
+    block are candidates: by the pigeonhole principle all that differ in fewer than `blocks` bits,
+    and many that differ in more. Candidates are linked if 70% of their bits agree and
+    1 - edit distance / longer length >= `min_similarity`.
     Of each connected group the first occurrence stays, by doc_id (null first) and line number.
 
     Every row of `docs` (doc_id, text) is returned with the lines that stay, unchanged and in order,
@@ -39,8 +44,8 @@ def dedupe_lines(
     keyed = docs.select(document_key().alias("doc"), "text")
     schema = f"doc {keyed.schema['doc'].dataType.simpleString()}, line int"
     occurrences = keyed.mapInArrow(
-        partial(_fingerprint_lines, simhash.hyperplanes(blocks)),
-        f"{schema}, digest binary, size int, keys array<int>",
+        partial(_fingerprint_lines, simhash.hyperplanes(blocks, block_bits)),
+        f"{schema}, digest binary, size int, keys array<{'int' if block_bits <= 32 else 'long'}>",
     )
     place = F.struct("doc", "line").alias("place")
     distinct = occurrences.groupBy("digest", F.when(F.col("digest").isNull(), place)).agg(
@@ -48,7 +53,7 @@ def dedupe_lines(
     )
     nodes = stored(distinct.select(F.monotonically_increasing_id().alias("node"), "first.*"))
 
-    verifier = _verifier(min_similarity, blocks)
+    verifier = _verifier(min_similarity, blocks * block_bits)
     groups = similar_groups(nodes, partial(_fetch_lines, keyed), verifier, block_rows)
     placed = nodes.join(groups, "node", "left")
     firsts = placed.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
@@ -109,10 +114,10 @@ def _keep_lines(docs: DataFrame, staying: DataFrame) -> DataFrame:
     return recount_chars(counted.select("row.*", *_RESULTS))
 
 
-def _verifier(min_similarity: float, blocks: int) -> Verifier:
+def _verifier(min_similarity: float, bits: int) -> Verifier:
     def near_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        differing = np.bitwise_count((a ^ b).view(np.uint32)).sum(axis=-1)
-        return differing <= _MAX_DIFFERING_BITS * blocks * simhash.BLOCK_BITS
+        differing = np.bitwise_count((a ^ b).view(f"u{a.itemsize}")).sum(axis=-1)
+        return differing <= _MAX_DIFFERING_BITS * bits
 
     def similar(a: str, b: str) -> bool:
         return simhash.within_edits(a, b, int((1 - min_similarity) * max(len(a), len(b)) + 1e-9))

@@ -12,12 +12,11 @@ import pyarrow as pa
 
 from quaylog.llm.texts import ranges, scramble
 
-BLOCK_BITS = 32
-
 _SPACE, _LINE_END = ord(" "), ord("\n")
 _SKETCH_BITS = 8
 _LINES_PER_PRODUCT = 512
 _SHORT_GRAM_PLACES = 96
+_ANCHOR, _ANCHOR_TRIES = 12, 32
 _ODD = np.uint32(0x9E3779B1)
 _OTHER_ODD = np.uint32(0x85EBCA6B)
 
@@ -60,22 +59,26 @@ def _folded(character: str) -> str:
     return "0" if kind == "N" else character if character == "\n" else " "
 
 
-def hyperplanes(blocks: int) -> np.ndarray:
+def hyperplanes(blocks: int, block_bits: int) -> np.ndarray:
     """Fixed random directions, one per bit. Whole numbers give every machine the same signs."""
-    count = (1 << _SKETCH_BITS) * blocks * BLOCK_BITS
+    count = (1 << _SKETCH_BITS) * blocks * block_bits
     random = scramble(np.arange(1, count + 1, dtype=np.uint64)) >> np.uint64(59)
-    return (2 * random.astype(np.int8) - 31).reshape(1 << _SKETCH_BITS, -1)
+    return (2 * random.astype(np.int8) - 31).reshape(-1, blocks, block_bits)
 
 
 def fingerprints(lines: Lines, directions: np.ndarray) -> np.ndarray:
-    """One row of 32-bit blocks per line: the side of each hyperplane that its grams lie on.
+    """One row of blocks per line: the side of each hyperplane that its grams lie on.
 
     The character grams are first summed, with random signs, into a short vector. That keeps the
-    angles between lines, and all bits then come from one matrix product.
+    angles between lines, and all bits then come from one matrix product. A block is an integer of
+    32 bits, or of 64 if it needs them.
     """
     cells = _gram_hashes(lines) >> np.uint32(31 - _SKETCH_BITS)
     width = 2 << _SKETCH_BITS
-    directions = directions.astype(np.float32)
+    _, blocks, block_bits = directions.shape
+    stored_bits = 32 if block_bits <= 32 else 64
+    padded = np.pad(directions, [(0, 0), (0, 0), (0, stored_bits - block_bits)])
+    directions = padded.reshape(-1, blocks * stored_bits).astype(np.float32)
     rows = []
     for first in range(0, len(lines.marks) - 1, _LINES_PER_PRODUCT):
         marks = lines.marks[first : first + _LINES_PER_PRODUCT + 1]
@@ -87,7 +90,7 @@ def fingerprints(lines: Lines, directions: np.ndarray) -> np.ndarray:
         tally[places[marks[1:] - marks[0] - 1]] -= 1
         plus, minus = tally.reshape(count, 2, -1).transpose(1, 0, 2)
         rows.append(np.packbits((plus - minus) @ directions > 0, axis=1))
-    return np.concatenate(rows).view("<i4")
+    return np.concatenate(rows).view(f"<i{stored_bits // 8}")
 
 
 def _gram_hashes(lines: Lines) -> np.ndarray:
@@ -112,10 +115,25 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     """Whether at most `limit` insertions, deletions and replacements turn `a` into `b`."""
     if abs(len(a) - len(b)) > limit:
         return False
+    a, b = _differing_parts(a, b)
+    return _edits_at_most(a, b) <= limit or _edit_distance(a, b) <= limit
+
+
+def _edits_at_most(a: str, b: str) -> int:
+    """A quick upper bound: cut both texts at a shared passage, and rewrite what is left."""
+    for cut in range(len(a) // 2, len(a) - _ANCHOR, _ANCHOR)[:_ANCHOR_TRIES]:
+        anchor = a[cut : cut + _ANCHOR]
+        if (at := b.find(anchor)) == b.rfind(anchor) >= 0:
+            halves = (a[:cut], b[:at]), (a[cut:], b[at:])
+            return sum(_edits_at_most(*_differing_parts(*half)) for half in halves)
+    return max(len(a), len(b))
+
+
+def _differing_parts(a: str, b: str) -> tuple[str, str]:
     for _ in range(2):
         same = _common_prefix(a, b)
         a, b = a[same:][::-1], b[same:][::-1]
-    return max(len(a), len(b)) <= limit or _edit_distance(a, b) <= limit
+    return a, b
 
 
 def _common_prefix(a: str, b: str) -> int:

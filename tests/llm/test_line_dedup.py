@@ -24,7 +24,7 @@ from tests.llm.support import (
 )
 from tests.support import records, rows
 
-DIRECTIONS = simhash.hyperplanes(12)
+DIRECTIONS = simhash.hyperplanes(12, 32)
 
 
 def normalized(line: str) -> str:
@@ -77,8 +77,9 @@ def test_lines_are_normalised_and_fingerprinted_without_regard_to_their_neighbou
 
 
 @settings(deadline=None)
-@given(st.text("abé", max_size=80), st.text("abé", max_size=80))
-def test_the_edit_limit_is_exact(a, b):
+@given(st.lists(st.tuples(st.text("abé", max_size=20), st.text("abé", max_size=20)), max_size=5))
+def test_the_edit_limit_is_exact(differences):
+    a, b = ("".join(d[side] + prose(i, i) for i, d in enumerate(differences)) for side in (0, 1))
     distance = edit_distance(a, b)
     assert simhash.within_edits(a, b, distance) and not simhash.within_edits(a, b, distance - 1)
 
@@ -117,7 +118,7 @@ def test_removal_matches_brute_force(spark):
 def test_repeated_rows_odd_ids_very_long_texts_and_other_columns(spark):
     long_line = prose(1, 100_000)
     many_lines = "\n".join(prose(seed, 6) for seed in range(10_000, 30_000))
-    texts = ["a b\nc d", "a b\nc d", "e f\na b", "c d\ng h", long_line, misspelled(long_line, 0)]
+    texts = ["a b\nc d", "a b\nc d", "e f\na b", "c d\ng h", long_line, edited(long_line, 0, 200)]
     texts += [f"{many_lines}\n{many_lines}", None]
     results = "n_lines", "n_removed_lines"
     docs = with_clashing_columns(documents(spark, texts, [1, 1, 2, 2, None, 3, 4, 5]), *results)
@@ -130,5 +131,11 @@ def test_repeated_rows_odd_ids_very_long_texts_and_other_columns(spark):
     assert_passed_through(found, *results)
 
 
+def test_wider_blocks_still_find_a_long_misspelled_line(spark):
+    line = prose(1, 2000)
+    found = dedupe_lines(documents(spark, [line, misspelled(line, 0)]), block_bits=44)
+    assert rows(found.sort("doc_id").select("text")) == [(line,), ("",)]
+
+
 def test_no_documents_have_no_lines(spark):
     assert rows(dedupe_lines(documents(spark, []))) == []
