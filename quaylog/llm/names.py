@@ -19,9 +19,9 @@ GIVEN_NAMES = {
     ).split(),
     (LATIN, UNSTATED): "alex casey charlie dominique jamie leslie sasha taylor".split(),
     (CYRILLIC, FEMALE): "анна дарья екатерина елена ирина мария наталья ольга татьяна юлия".split(),
-    (
-        CYRILLIC, MALE
-    ): "александр алексей андрей борис дмитрий иван михаил павел сергей юрий".split(),
+    (CYRILLIC, MALE): (
+        "александр алексей андрей борис дмитрий иван михаил павел сергей юрий"
+    ).split(),
     (CYRILLIC, UNSTATED): "валя женя саша".split(),
     (HANGUL, FEMALE): "미영 민지 서연 수진 영희 유나 은지 지은 하은 혜진".split(),
     (HANGUL, MALE): "도윤 동현 민수 민준 서준 성호 영수 준호 지훈 철수".split(),

@@ -69,6 +69,10 @@ def propose(key: bytes, kind: str, value: str, gender: str, attempt: int) -> str
         case "ipv6":
             body = _scrambled(random, value[1:], hexadecimal=True)
             return str(ipaddress.ip_address(value[0] + body))
+        case "national_id" if len(value) == 13:
+            # A Korean resident number: the date of birth, a digit for century and gender, a serial.
+            born = f"{random.randrange(100):02}{random.randint(1, 12):02}{random.randint(1, 28):02}"
+            return born + value[6] + _scrambled(random, value[7:])
         case _:
             return random.choice("2345678") + _scrambled(random, value[1:] + "0" * extra)
 
