@@ -70,9 +70,9 @@ def similar_groups(
 ) -> DataFrame:
     """The nodes that have a link, each with the smallest node of its group: (node, component).
 
-    `nodes` is a stored table with a unique long `node`, the `size` of its text and an
-    array `keys`; nodes share a bucket if they have the same key at the same position. `fetch` gets
-    the rows of `nodes` that share any bucket and returns them with their `text`.
+    `nodes` is a stored table with a unique long `node`, the `size` of its text and an array `keys`.
+    Nodes share a bucket if they have the same key at the same position. `fetch` gets the rows of
+    `nodes` that may have a link, and returns them with their `text`.
     """
     sharing = _shared_buckets(nodes, verifier.min_size_ratio).join(nodes, "node")
     if verifier.near_keys:
@@ -96,7 +96,8 @@ def _shared_buckets(nodes: DataFrame, min_size_ratio: float) -> DataFrame:
 
     Sizes are counted in steps of the ratio, as bits on a ring, and must meet or be neighbours.
     """
-    step = F.log(F.greatest("size", F.lit(1))) / (1e-6 - math.log(min_size_ratio or 1e-99))
+    stride = 1e-6 - math.log(min_size_ratio) if min_size_ratio else math.inf
+    step = F.log(F.greatest("size", F.lit(1))) / stride
     keyed = nodes.select("node", step.cast("int").alias("step"), F.posexplode("keys"))
     keyed = keyed.select("node", "step", F.xxhash64("pos", "col").alias("bucket"))
     buckets = keyed.groupBy("bucket").agg(
@@ -120,6 +121,7 @@ def _sifted(sharing: DataFrame, verifier: Verifier, block_rows: int) -> DataFram
 def _sift(
     verifier: Verifier, block_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Compare each row with the next ones in turn. A bucket that a batch cuts off is kept whole."""
     for batch in batches:
         bucket, n, size = (batch[name].to_numpy() for name in ("bucket", "n", "size"))
         keys = batch["keys"].flatten().to_numpy().reshape(len(batch), -1)
@@ -137,7 +139,7 @@ def _sift(
 
 def _single_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """One tile for each block, with the pivot in all of them."""
-    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
+    own = F.array(F.pmod(F.xxhash64("pivot", "node"), F.col("blocks")))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     block = F.explode(F.when(F.col("node") == F.col("pivot"), every).otherwise(own))
     placed = members.join(blocks, "pivot").select("pivot", "node", block.alias("block"))

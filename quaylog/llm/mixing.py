@@ -70,8 +70,9 @@ def plan_mix(
     turn = F.xxhash64("row.doc_id")
     salt = F.pmod(turn, F.ceil(F.col("n") / rows_per_salt))
     position = F.row_number().over(Window.partitionBy("origin", "size", salt).orderBy(turn))
-    dealt = (F.round((F.col("position") - back) * (F.col("extra") / F.col("n"))) for back in (0, 1))
-    copies = F.floor("rate") + (next(dealt) - next(dealt)).cast("long")
+    share = F.col("extra") / F.col("n")
+    dealt = F.round(F.col("position") * share) - F.round((F.col("position") - 1) * share)
+    copies = F.floor("rate") + dealt.cast("long")
     return planned.withColumn("position", position).select(
         "row.*", "size", "source_size", "target", "rate", copies.alias("copies")
     )
@@ -102,9 +103,8 @@ def _targets(cells: DataFrame, weight: Column, budget_share: float, max_copies:
     in_order = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "origin")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = budget_share * F.sum("source_size").over(everywhere) - F.zeroifnull(
-        F.sum(cap).over(before)
-    )
+    budget = budget_share * F.sum("source_size").over(everywhere)
+    left = budget - F.zeroifnull(F.sum(cap).over(before))
     sharing = F.sum("weight").over(everywhere) - F.zeroifnull(F.sum("weight").over(before))
     levels = weighed.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(left, sharing)))
     target = F.least(cap, F.col("weight") * F.zeroifnull(F.max("level").over(everywhere)))
@@ -146,15 +146,13 @@ def _newton_step(cells: DataFrame, state: DataFrame, max_copies: int) -> DataFra
             F.sum(F.when(below_cap, tokens * F.col("size"))).alias("curvature"),
         )
     )
-    solved = F.col("solved") | (
-        F.abs(expected - target) <= F.greatest(_TOLERANCE * target, F.lit(0.01))
-    )
+    tolerance = F.greatest(_TOLERANCE * target, F.lit(0.01))
+    solved = F.col("solved") | (F.abs(expected - target) <= tolerance)
     low = F.when(expected < target, multiplier).otherwise(F.col("low"))
     high = F.when(expected > target, multiplier).otherwise(F.col("high"))
     # The step is taken on log(expected / target), which is nearly linear in the multiplier.
-    newton = multiplier - F.log(F.try_divide(expected, target)) * F.try_divide(
-        expected, "curvature"
-    )
+    excess = F.log(F.try_divide(expected, target))
+    newton = multiplier - excess * F.try_divide(expected, "curvature")
     following = F.when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
     # Sums of doubles differ in their last digits with the order of the rows; reruns must not.
     following = F.format_string("%.9e", following).cast("double")

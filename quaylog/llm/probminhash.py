@@ -128,10 +128,9 @@ def similarity_bounds(texts: Sequence[Shingles]) -> np.ndarray:
     order, column = order[common], np.cumsum(~follows[common]) - 1
 
     overlap = np.zeros((len(texts), len(texts)))
-    cuts = np.flatnonzero(np.diff(column // _SHINGLES_PER_PRODUCT)) + 1
-    for items, columns in zip(
-        np.split(order, cuts), np.split(column % _SHINGLES_PER_PRODUCT, cuts)
-    ):
+    product, column = np.divmod(column, _SHINGLES_PER_PRODUCT)
+    cuts = np.flatnonzero(np.diff(product)) + 1
+    for items, columns in zip(np.split(order, cuts), np.split(column, cuts)):
         shares = np.zeros((len(texts), columns.max(initial=0) + 1), np.float32)
         shares[owner[items], columns] = share[items]
         overlap += shares @ (shares.T > 0).astype(np.float32)

@@ -1,6 +1,8 @@
 """The five stages together, on made-up documents that each stage has something to do with."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet
 
@@ -51,3 +53,10 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     empty = documents(spark, []).toArrow()
     pyarrow.parquet.write_table(empty, table_path(str(tmp_path), "documents"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_the_documented_example_runs(spark):
+    guide = Path(__file__).parents[2].joinpath("docs/training_data.md").read_text(encoding="utf-8")
+    names = {"spark": spark, "key": "made-up", "docs": documents(spark, [prose(1), prose(2)])}
+    exec(re.search(r"```python\n(.*?)```", guide, re.DOTALL)[1], names)
+    assert rows(names["sequences"].selectExpr("array_sort(doc_ids)")) == [([0, 1],)]
