@@ -1,6 +1,6 @@
 """Transform jobs, folded from the events that they emit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaylog.functions.text import non_empty
@@ -18,6 +18,12 @@ ADMITTED = """
 _MICROSECONDS = 1_000_000
 
 
+def submission_key() -> Column:
+    """A submission's idempotency key, or one of its own if it came without."""
+    own_key = generated_id("job key", "seq", F.unix_micros("received_at"))
+    return F.coalesce(non_empty(F.col("idempotency_key")), own_key).alias("idempotency_key")
+
+
 def admit_submissions(submissions: DataFrame, receipts: DataFrame) -> DataFrame:
     """Answer requests for a transform job, rows of seq, received_at and idempotency_key.
 
@@ -25,8 +31,7 @@ def admit_submissions(submissions: DataFrame, receipts: DataFrame) -> DataFrame:
     was answered before starts none and gets that answer again: from `receipts`, or from the
     request of the batch that first_seq names.
     """
-    own_key = generated_id("job key", "seq", F.unix_micros("received_at"))
-    key = F.coalesce(non_empty(F.col("idempotency_key")), own_key).alias("idempotency_key")
+    key = submission_key()
     offers = submissions.select(
         "seq",
         key,

@@ -162,8 +162,6 @@ def unlanded_logs(stored: DataFrame, lines: DataFrame) -> DataFrame:
     records = with_json_members(
         lines, "line_text", dict.fromkeys(["request_id", *details], "string")
     )
-    landed = records.select(
-        F.explode(F.array(by_id, F.array(*details))).alias("identity")
-    ).distinct()
+    landed = records.select(F.explode(F.array(by_id, F.array(*details))).alias("identity"))
     known = stored.withColumn("identity", F.coalesce(by_id, F.array(*details)))
-    return known.join(landed, "identity", "left_anti").drop("identity")
+    return known.join(landed.distinct(), "identity", "left_anti").drop("identity")

@@ -29,7 +29,7 @@ class JobStore:
 
     def submit(self, submissions: DataFrame, load: str) -> DataFrame:
         """Answer every submission, queueing a job and keeping a receipt for each new key."""
-        known = self.receipts.read_near(submissions)
+        known = self.receipts.read_near(submissions.select(jobs.submission_key()))
         self._answers.append(jobs.admit_submissions(submissions, known), load)
         admitted = self._answers.read_load(load)
 

@@ -73,12 +73,12 @@ class SearchStore:
         new = messages if last_row_id is None else messages.where(F.col("row_id") > last_row_id)
         if new.isEmpty():
             return
-        sources = new.select("row_id", "id", "group_name", "body" if encoder else "embedding")
-        sources = sources if encoder else sources.dropna(subset="embedding")
-        numbered = number_rows(sources, ["row_id"], "vec_id", start=next_vec_id)
-        vectors = encoder(numbered, "body") if encoder else numbered.withColumnRenamed(
-            "embedding", "vector"
-        )
+        number = partial(number_rows, order=["row_id"], name="vec_id", start=next_vec_id)
+        if encoder:
+            vectors = encoder(number(new.select("row_id", "id", "group_name", "body")), "body")
+        else:
+            given = new.select("row_id", "id", "group_name", F.col("embedding").alias("vector"))
+            vectors = number(given.dropna(subset="vector"))
         dated = new.withColumn("date", F.col("date_gst").cast("date").cast("string"))
         load = BASE_LOAD if last_row_id is None else f"after-{last_row_id}"
         self._loads.add(load, partial(self._write, self._parts(dated, vectors)))

@@ -98,9 +98,8 @@ class Warehouse:
         session.catalog.setCurrentDatabase(self.database)
         for statement in split_statements(script):
             if (result := session.sql(statement)).columns:
-                result.toDF(*map(str, range(len(result.columns)))).write.save(
-                    None, "noop", "append"
-                )
+                without_twins = result.toDF(*map(str, range(len(result.columns))))
+                without_twins.write.format("noop").mode("append").save()
 
     def table(self, name: str) -> DataFrame:
         """A table or view of the database, as it is now."""
@@ -116,15 +115,17 @@ def _sql_text(value: str) -> str:
 def csv_to_report(
     spark: SparkSession, folder: str, root: str, script: str = DEFAULT_TRANSFORMS
 ) -> DataFrame:
-    """Load message CSVs, run the transforms, and put out the two views that they define.
+    """Load message CSVs, run the transforms, and put out the views that they define.
 
-    v_kpi_daily is published under `root`, and v_kpi_report is exported and returned. Every stage
-    replaces its output, and a failed one stops the rest.
+    v_kpi_daily is published under `root`. v_kpi_report, or without it v_kpi_daily, is exported and
+    returned. Every stage replaces its output, and a failed one stops the rest.
     """
     warehouse = Warehouse(spark, root)
     warehouse.load(read_raw_csv(spark, folder))
     warehouse.run_script(script)
-    daily, report = warehouse.table(KPI_VIEW), warehouse.table(REPORT_VIEW)
+    daily = warehouse.table(KPI_VIEW)
+    has_report = spark.catalog.tableExists(f"`{warehouse.database}`.{REPORT_VIEW}")
+    report = warehouse.table(REPORT_VIEW) if has_report else daily
     run_together(
         spark,
         lambda: publish_kpi(daily, root),

@@ -36,7 +36,7 @@ def load_chat_range(
     output: str | None = None,
 ) -> DataFrame:
     """Save all chat batches once, then read one group's range of save days back from the store."""
-    store = ChatStore(spark, job_folder(spark, "chat-store", output))
+    store = ChatStore(spark, job_folder(spark, "chat-archive", output))
     batches = read_table(spark, data_dir, "chat_log")
     store.save(batches, load_of(batches))
     return store.read(start, end, group)

@@ -36,16 +36,15 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a block."""
-    before = spark.conf.get(name, None)
+    """Give a setting a value for the length of a block, unless the session has one of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        spark.conf.unset(name)
 
 
 def task_count(spark: SparkSession) -> int:

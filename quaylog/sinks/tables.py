@@ -72,9 +72,8 @@ class AppendTable:
         """At least the rows whose first key occurs in the batch. Few keys go into the scan."""
         key = self.key[0]
         wanted = [value for (value,) in batch.select(key).dropna().take(MAX_PUSHED_KEYS + 1)]
-        return self.read().where(
-            among(key, wanted)
-        ) if len(wanted) <= MAX_PUSHED_KEYS else self.read()
+        rows = self.read()
+        return rows.where(among(key, wanted)) if len(wanted) <= MAX_PUSHED_KEYS else rows
 
     def read_load(self, load: str) -> DataFrame:
         """The rows of one load, merged since or not."""

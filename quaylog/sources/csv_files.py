@@ -100,6 +100,5 @@ def _records(lines: DataFrame) -> DataFrame:
 
 def _unquoted(field: Column) -> Column:
     inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(
-        field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))
-    ).otherwise(field)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
