@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaylog.llm.frames import document_key, other_columns, recount_chars
-from quaylog.llm.pii_detection import Mention, find_mentions
+from quaylog.llm.pii_detection import Mention, find_mentions, may_hold_mentions
 from quaylog.llm.pii_surrogates import propose, write_like
 from quaylog.llm.texts import slice_bounds
 from quaylog.workspace import stored
@@ -46,13 +46,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
     )
     row = F.struct(*other_columns(docs, ["n_replaced"])).alias("row")
-    joined = docs.select(row, document_key().alias("doc")).join(stored(edits), "doc", "left")
-    edited = _apply_edits(F.when(F.col("edits").isNotNull(), F.col("row.text")), F.col("edits"))
-    replaced = joined.select(
-        F.col("row").withField("text", F.coalesce(edited, "row.text")).alias("row"),
-        F.zeroifnull(F.array_size("edits")).cast("long").alias("n_replaced"),
-    )
-    return recount_chars(replaced.select("row.*", "n_replaced"))
+    rows = docs.select(row, document_key().alias("doc"))
+
+    # Most documents hold nothing to replace. A quick test lets them pass without a shuffle.
+    is_suspect = F.arrow_udf(may_hold_mentions, "boolean")("row.text")
+    edited = F.col("row").withField("text", _apply_edits(F.col("row.text"), F.col("edits")))
+    n_replaced = F.zeroifnull(F.array_size("edits")).cast("long").alias("n_replaced")
+    suspects = rows.where(is_suspect).join(stored(edits), "doc", "left")
+    replaced = suspects.select(edited.alias("row"), n_replaced)
+    whole = replaced.union(rows.where(~is_suspect).select("row", F.lit(0)))
+    return recount_chars(whole.select("row.*", "n_replaced"))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -110,8 +113,8 @@ def _proposals(key: bytes, first: int) -> Column:
 def _apply_edits(text: Column, edits: Column) -> Column:
     @F.arrow_udf("string")
     def apply_edits(texts: pa.Array, edit_lists: pa.Array) -> pa.Array:
-        pairs = ((each.as_py(), some.as_py()) for each, some in zip(texts, edit_lists))
-        return pa.array((each and _splice(each, some) for each, some in pairs), pa.string())
+        pairs = zip(texts, edit_lists)
+        return pa.array(_splice(each.as_py(), some.as_py() or []) for each, some in pairs)
 
     return apply_edits(text, edits)
 

@@ -29,6 +29,12 @@ class _Detector(NamedTuple):
     find: Callable[[str], Iterator[Mention]]
 
 
+def may_hold_mentions(texts: pa.Array) -> pa.Array:
+    """True at least for the texts in which `find_mentions` finds any, in a single quick pass."""
+    any_cue = "|".join(f"(?:{detector.cue})" for detector in _DETECTORS)
+    return pc.match_substring_regex(texts, any_cue).fill_null(False)
+
+
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, Mention]]:
     """The mentions in some texts, each with its text's number. Of overlaps the surer one stays."""
     cued = np.array([pc.match_substring_regex(texts, each.cue) for each in _DETECTORS], bool)
