@@ -1,5 +1,6 @@
 """The Spark session, and what jobs need to know about it."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,7 +17,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of the daily KPI never expires, so it should not lie on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+if sys.platform == "linux":
+    # Without its native library Hadoop starts chmod for each local file, which this makes cheaper.
+    DEFAULT_SETTINGS["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(
