@@ -1,10 +1,12 @@
 """The longest-match automaton, against greedy matching that builds its pieces."""
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
 from quaylog.llm import queries
+from quaylog.llm.texts import WordMemo
 from quaylog.llm.token_counts import UNKNOWN, LongestMatch, count_tokens, read_vocabulary
 from quaylog.llm.tokenizing import tokenizer_file
 from tests.llm.support import (
@@ -52,6 +54,15 @@ def test_a_word_piece_file_counts_as_the_tokenizers_library_does(tmp_path):
         assert automaton.count(word) == (UNKNOWN if tokens == ["[UNK]"] else len(tokens))
 
 
+def test_a_full_memo_starts_afresh(monkeypatch):
+    monkeypatch.setattr("quaylog.llm.texts._REMEMBERED_BYTES", 0)
+    asked = []
+    lengths = WordMemo(lambda words: asked.extend(words) or map(len, words), pa.int64())
+    for _ in range(2):
+        assert lengths(pa.array(["a", "bb", "a", "ccc", "dddd"])).to_pylist() == [1, 2, 1, 3, 4]
+    assert asked == ["a", "bb", "ccc", "dddd"] * 2
+
+
 def test_odd_long_and_repeated_texts_are_counted(spark):
     vocabulary = read_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken")) - {b"\x00", b" \x00"}
     texts = [*ODD_TEXTS * 2, prose(1, 20_000), prose(2, 5000).replace(" ", "")]
