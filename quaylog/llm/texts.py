@@ -8,8 +8,7 @@ import pyarrow.compute as pc
 
 _SLICE_BYTES = 1 << 19
 _SLICE_ROWS = 4096
-_REMEMBERED_BYTES = 100 << 20
-_BYTES_PER_ENTRY = 150
+_REMEMBERED_BYTES = 48 << 20
 
 
 def slices(batches: Iterable[pa.Array], max_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:
@@ -93,23 +92,37 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class WordMemo:
-    """Applies a costly function of words to each distinct word once, in bounded memory."""
+    """Applies a costly function of words to each distinct word once, in bounded memory.
+
+    Words and results are held as Arrow columns, in a fraction of the room that a dict would take.
+    Each call scans them, so it should bring about SLICE_BYTES of text. Frequent words are met
+    early, so a full memo forgets its later half.
+    """
+
+    SLICE_BYTES = 4 << 20
 
     def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType):
         self._compute = compute
-        self._result_type = result_type
-        self._known = {}
-        self._bytes = 0
+        self._known = pa.schema({"word": pa.string(), "result": result_type}).empty_table()
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if self._bytes > _REMEMBERED_BYTES:
-            self._known, self._bytes = {}, 0
         encoded = pc.dictionary_encode(words)
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        results = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        unknown = np.equal(results, None)
-        new_words = distinct[unknown].tolist()
-        results[unknown] = np.fromiter(self._compute(new_words), object, len(new_words))
-        self._known.update(zip(new_words, results[unknown]))
-        self._bytes += sum(map(len, new_words)) + _BYTES_PER_ENTRY * len(new_words)
-        return pa.array(results, self._result_type).take(encoded.indices)
+        distinct = encoded.dictionary.cast(pa.string())
+        places = pc.index_in(self._known["word"], distinct)
+        recalled = self._known["result"].filter(places.is_valid())
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        results = pa.concat_arrays([*recalled.chunks, self._learn(distinct.take(new))])
+        order = np.empty(len(distinct), np.int32)
+        order[np.concatenate((old, new))] = np.arange(len(distinct))
+        return results.take(order).take(encoded.indices)
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        computed = self._compute(words.to_numpy(zero_copy_only=False).tolist())
+        results = pa.array(computed, self._known["result"].type)
+        if len(words):
+            learned = pa.table([words, results], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, learned])
+        while len(self._known) and self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known.slice(0, len(self._known) // 2).combine_chunks()
+        return results

@@ -23,7 +23,6 @@ UNKNOWN = 0
 _RESULTS = ("n_words", "n_tokens", "n_unknown_words")
 _WORD_START = b" "
 _ROOT = 0
-_SLICE_BYTES = 4 << 20
 
 
 def read_vocabulary(path: str) -> set[bytes]:
@@ -105,7 +104,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:
     @F.arrow_udf(", ".join(f"{name} long" for name in _RESULTS))
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces_of = WordMemo(lambda words: map(automaton.count, words), pa.int64())
-        for texts in slices(batches, _SLICE_BYTES):
+        for texts in slices(batches, WordMemo.SLICE_BYTES):
             words, n_words = split_words(texts)
             pieces, offsets = pieces_of(words).to_numpy(), offsets_of(n_words)
             unknown = run_sums(pieces == UNKNOWN, offsets)

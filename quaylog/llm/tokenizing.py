@@ -16,7 +16,6 @@ from quaylog.llm.texts import WordMemo, offsets_of, slices, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 128
 _DIVIDER = "~"
 
@@ -39,11 +38,13 @@ def token_ids(
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core, on which the tokenizer's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         ids_of = WordMemo(lambda words: _encode_words(tokenizer, words), pa.binary())
-        for texts in slices(batches, _SLICE_BYTES):
+        for texts in slices(batches, WordMemo.SLICE_BYTES):
             if by_word:
                 words, counts = split_words(texts)
                 lists = pa.LargeListArray.from_arrays(offsets_of(counts), ids_of(words))

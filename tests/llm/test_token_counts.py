@@ -1,5 +1,7 @@
 """The longest-match automaton, against greedy matching that builds its pieces."""
 
+from unittest.mock import patch
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,6 +65,16 @@ def test_a_full_memo_starts_afresh(monkeypatch):
     assert asked == ["a", "bb", "ccc", "dddd"] * 2
 
 
+@given(st.lists(st.lists(st.text("abé", max_size=3))), st.sampled_from([40, 100, 1 << 20]))
+def test_a_memo_of_any_size_gives_each_word_its_own_result(calls, room):
+    asked = []
+    capitals = WordMemo(lambda words: asked.extend(words) or map(str.upper, words), pa.string())
+    with patch("quaylog.llm.texts._REMEMBERED_BYTES", room):
+        for words in calls:
+            assert capitals(pa.array(words, pa.string())).to_pylist() == [*map(str.upper, words)]
+    assert room <= 100 or len(asked) == len(set(asked))
+
+
 def test_odd_long_and_repeated_texts_are_counted(spark):
     vocabulary = read_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken")) - {b"\x00", b" \x00"}
     texts = [*ODD_TEXTS * 2, prose(1, 20_000), prose(2, 5000).replace(" ", "")]
