@@ -1,8 +1,10 @@
 """Token ids of documents, from a tokenizer file of the `tokenizers` library."""
 
+import codecs
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from quaylog.llm.texts import WordMemo, offsets_of, slices, split_words
 
@@ -18,6 +20,10 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 128
 _DIVIDER = "~"
+# A plain word is made of Latin-1 letters, which normalising only lower-cases, and closing marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_CLOSING_MARKS = ".,;:!?"
+_TRIAL_TEXT = "Déjà vu,  it's\tGRÖSSER: größer than 42... (Or not?)\n안녕 a~b"
 
 
 def tokenizer_file(name: str) -> str:
@@ -31,35 +37,105 @@ def token_ids(
     """A text's ids followed by `end_id`, as little-endian unsigned 32-bit numbers.
 
     Null counts as empty. The file is read once and sent to the executors. Set `by_word` for a
-    tokenizer that drops white space and never looks across it: each distinct word is then encoded
-    once per task, which gives the same ids several times faster.
+    byte-level BPE with word ends that lower-cases, drops white space and parts letters from
+    punctuation. Each worker then encodes a distinct word once, which gives the same ids several
+    times faster. A tokenizer for which that fails on a trial text is refused.
     """
-    definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    content = Path(path).read_text(encoding="utf-8")
+    if by_word and not WordEncoder.suits(_load(content)):
+        raise ValueError(f"{path} cannot be applied word by word")
+    definition = spark.sparkContext.broadcast(content)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A task has one core, on which the tokenizer's own threads would only cost time and memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        ids_of = WordMemo(lambda words: _encode_words(tokenizer, words), pa.binary())
+        ids_of = _worker_encoder(definition.value, by_word)
+        end = np.array(end_id, ID_TYPE).tobytes()
         for texts in slices(batches, WordMemo.SLICE_BYTES):
-            if by_word:
-                words, counts = split_words(texts)
-                lists = pa.LargeListArray.from_arrays(offsets_of(counts), ids_of(words))
-                ids = pc.binary_join(lists, b"")
-            else:
-                ids = pa.array([_encode(tokenizer, each).tobytes() for each in texts.to_pylist()])
-            yield pc.binary_join_element_wise(ids, np.array(end_id, ID_TYPE).tobytes(), b"")
+            yield pc.binary_join_element_wise(ids_of(texts), end, b"")
 
     return encode(text)
 
 
+class WordEncoder:
+    """Puts the ids of texts together from the remembered ids of their words.
+
+    The letters of a plain word are remembered apart from its marks and capitals, and go straight
+    to the tokenizer's model. Everything else passes through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._alphabet = _byte_alphabet()
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._of_letters = WordMemo(self._encode_letters, pa.binary())
+        self._of_others = WordMemo(partial(_encode_words, tokenizer), pa.binary())
+
+    @classmethod
+    def suits(cls, tokenizer: Tokenizer) -> bool:
+        """Whether the tokenizer marks word ends, and gives a trial text the same ids both ways."""
+        trial = pa.array([_TRIAL_TEXT])
+        marks_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
+        return marks_ends and cls(tokenizer)(trial).equals(_encode_texts(tokenizer, trial))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words, counts = split_words(texts)
+        encoded = pc.dictionary_encode(words)
+        distinct = encoded.dictionary.cast(pa.string())
+        trimmed = pc.ascii_rtrim(distinct, _CLOSING_MARKS)
+        is_plain = pc.match_substring_regex(trimmed, f"^[{_LETTERS}]+$")
+        letters = pc.if_else(is_plain, pc.utf8_lower(trimmed), "")
+        others = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LETTERS), distinct)
+        ids = pc.binary_join_element_wise(self._of_letters(letters), self._of_others(others), b"")
+        per_text = pa.LargeListArray.from_arrays(offsets_of(counts), ids.take(encoded.indices))
+        return pc.binary_join(per_text, b"")
+
+    def _encode_letters(self, words: list[str]) -> pa.Array:
+        """Encode many words in one call, and cut the ids where a word ends. A word may be empty."""
+        joined = (" ".join(some).encode() for some in itertools.batched(words, _WORDS_PER_CALL))
+        spelled = (codecs.charmap_decode(each, "strict", self._alphabet)[0] for each in joined)
+        ids = np.concatenate([_encode(self._model, each) for each in ("", *spelled)])
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize
+        offsets = ends[offsets_of(np.fromiter(map(bool, words), bool))].astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Array]:
+    """Spark reuses its Python workers, so later tasks profit from the words of earlier ones."""
+    # A task has one core, on which the tokenizer's own threads would only cost time and memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = _load(definition)
+    return WordEncoder(tokenizer) if by_word else partial(_encode_texts, tokenizer)
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _byte_alphabet() -> str:
+    """The character that stands for each byte in a byte-level vocabulary. A space stays one."""
+    alphabet = pre_tokenizers.ByteLevel.alphabet()
+    spare = iter(sorted(each for each in alphabet if ord(each) > 255))
+    spelled = [each if each in alphabet else next(spare) for each in map(chr, range(256))]
+    spelled[ord(" ")] = " "
+    return "".join(spelled)
+
+
 def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array([_encode(tokenizer, each).tobytes() for each in texts.to_pylist()])
+
+
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
     """Encode many words in one call with a divider after each, unless they hold its id too."""
     (divider,) = _encode(tokenizer, _DIVIDER)

@@ -4,14 +4,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quaylog.llm import queries
 from quaylog.llm.packing import OpenWindows, assemble_sequences, cut_pieces, pack_pieces
-from quaylog.llm.tokenizing import ID_TYPE, token_ids, tokenizer_file
+from quaylog.llm.tokenizing import ID_TYPE, WordEncoder, token_ids, tokenizer_file
 from tests.llm.support import (
     ODD_TEXTS,
     assert_passed_through,
@@ -22,6 +23,8 @@ from tests.llm.support import (
 )
 from tests.support import records, rows, table_rows
 
+FRAGMENTS = [*"JjÉéßİΣ.,?'~7 \n\xa0\u030c", "The", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+
 
 def whole_text_ids(name: str, texts: list[str | None]) -> list[np.ndarray]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
@@ -50,6 +53,34 @@ def test_ids_are_those_of_the_whole_text(spark, name, by_word):
     assert found == [(each.tobytes(),) for each in whole_text_ids(name, texts)]
 
 
+@pytest.fixture(scope="module")
+def both_ways():
+    """A check that texts get the same ids word by word as whole, with one encoder for all calls."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    by_word = WordEncoder(tokenizer)
+
+    def check(texts: list[str]) -> None:
+        found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in by_word(pa.array(texts)).tolist()]
+        assert found == [tokenizer.encode(each, add_special_tokens=False).ids for each in texts]
+
+    return check
+
+
+def test_every_latin_character_is_encoded_as_in_a_whole_text(both_ways):
+    both_ways([f"{c} a{c}. {c}Bc, A{c}{c}?! .{c}" for c in map(chr, range(0x400))])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)), min_size=1))
+def test_capitals_marks_and_accents_are_encoded_as_in_a_whole_text(both_ways, texts):
+    both_ways(["".join(fragments) for fragments in texts])
+
+
+def test_a_tokenizer_that_looks_across_words_is_not_applied_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        token_ids(spark, "text", tokenizer_file("byte_bpe_50k.json"), 2, by_word=True)
+
+
 def test_sequences_give_back_every_document(spark):
     lengths = [0, 1, 16, 32, 33, 1000, 7, 7, *np.random.default_rng(0).integers(1, 40, 200)]
     ids = [np.arange(n, dtype=ID_TYPE) + 2000 * int(n) for n in lengths]
