@@ -1,6 +1,7 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -9,15 +10,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaylog.llm import simhash
+from quaylog.llm import line_grams, simhash
 from quaylog.llm.frames import document_key, other_columns, recount_chars
-from quaylog.llm.matching import BLOCK_ROWS, Verifier, similar_groups
+from quaylog.llm.matching import BLOCK_ROWS, Verifier, repeated_keys, similar_groups
 from quaylog.llm.texts import owners_of, ranges, slice_bounds
 from quaylog.workspace import stored
 
 _RESULTS = ("n_lines", "n_removed_lines")
-# Unrelated lines differ in half of their bits. Beyond this share a common block is chance.
-_MAX_DIFFERING_BITS = 0.3
+# One edit changes at most so many of the grams that a SimHash is made of.
+_GRAMS_PER_EDIT = 6
 
 
 def dedupe_lines(
@@ -30,10 +31,10 @@ def dedupe_lines(
     """Keep one occurrence of each group of similar lines; adds n_lines and n_removed_lines.
 
     Lines are compared without regard to case, punctuation, spacing and the values of digits. Each
-    distinct line gets a SimHash of `blocks` blocks of `block_bits`, at most 64. Lines that share a
-    block are candidates: by the pigeonhole principle all that differ in fewer than `blocks` bits,
-    and many that differ in more. Candidates are linked if 70% of their bits agree and
-    1 - edit distance / longer length >= `min_similarity`.
+    distinct line gets a SimHash of `blocks` blocks of `block_bits`, at most 64, and MinHash bands
+    of its grams, sized so that 99% of word-edited lines at `min_similarity` share one. Lines that
+    share a block or a band are candidates, unless their SimHashes lie too far apart for so few
+    edits. Candidates are linked if 1 - edit distance / longer length >= `min_similarity`.
     Of each connected group the first occurrence stays, by doc_id (null first) and line number.
 
     Every row of `docs` (doc_id, text) is returned with the lines that stay, unchanged and in order,
@@ -43,8 +44,9 @@ def dedupe_lines(
     """
     keyed = docs.select(document_key().alias("doc"), "text")
     schema = f"doc {keyed.schema['doc'].dataType.simpleString()}, line int"
+    directions = simhash.hyperplanes(blocks, block_bits)
     occurrences = keyed.mapInArrow(
-        partial(_fingerprint_lines, simhash.hyperplanes(blocks, block_bits)),
+        partial(_fingerprint_lines, directions, line_grams.band_rows(min_similarity)),
         f"{schema}, digest binary, size int, keys array<{'int' if block_bits <= 32 else 'long'}>",
     )
     place = F.struct("doc", "line").alias("place")
@@ -53,8 +55,9 @@ def dedupe_lines(
     )
     nodes = stored(distinct.select(F.monotonically_increasing_id().alias("node"), "first.*"))
 
-    verifier = _verifier(min_similarity, blocks * block_bits)
-    groups = similar_groups(nodes, partial(_fetch_lines, keyed), verifier, block_rows)
+    verifier = _verifier(min_similarity, blocks, block_bits)
+    fetch = partial(_fetch_lines, keyed)
+    groups = similar_groups(nodes, fetch, verifier, block_rows, repeated_keys(nodes))
     placed = nodes.join(groups, "node", "left")
     firsts = placed.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
     staying = firsts.groupBy("place.doc").agg(F.collect_list("place.line").alias("staying"))
@@ -62,7 +65,7 @@ def dedupe_lines(
 
 
 def _fingerprint_lines(
-    directions: np.ndarray, batches: Iterator[pa.RecordBatch]
+    directions: np.ndarray, band_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row per line. Digest and keys are null if normalising leaves nothing of it."""
     for batch in batches:
@@ -71,7 +74,8 @@ def _fingerprint_lines(
             counts = np.array([text.count("\n") + 1 for text in texts.to_pylist()])
             lines = simhash.normalize(texts)
             digests = [xxhash.xxh3_128_digest(line.encode()) for line in lines.strings()]
-            keys = simhash.fingerprints(lines, directions)
+            blocks = simhash.fingerprints(lines, directions)
+            keys = np.hstack((blocks, line_grams.band_keys(lines, band_rows).astype(blocks.dtype)))
             sizes = np.diff(lines.marks).astype(np.int32) - 1
             blank = sizes == 0
             ends = pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32())
@@ -114,17 +118,30 @@ def _keep_lines(docs: DataFrame, staying: DataFrame) -> DataFrame:
     return recount_chars(counted.select("row.*", *_RESULTS))
 
 
-def _verifier(min_similarity: float, bits: int) -> Verifier:
+def _verifier(min_similarity: float, blocks: int, block_bits: int) -> Verifier:
+    # Scattered edits flip the most bits. Allow for those, and for two standard deviations more.
+    bits = blocks * block_bits
+    max_differing = bits * math.acos(min_similarity**_GRAMS_PER_EDIT) / math.pi + math.sqrt(bits)
+
     def near_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         differing = np.bitwise_count((a ^ b).view(f"u{a.itemsize}")).sum(axis=-1)
-        return differing <= _MAX_DIFFERING_BITS * bits
+        return differing <= max_differing
+
+    def max_edits(line: str) -> int:
+        return int((1 - min_similarity) * len(line) + 1e-9)
 
     def similar(a: str, b: str) -> bool:
-        return simhash.within_edits(a, b, int((1 - min_similarity) * max(len(a), len(b)) + 1e-9))
+        return simhash.within_edits(a, b, max(max_edits(a), max_edits(b)))
+
+    def screen(lines: Sequence[str]) -> np.ndarray:
+        limits = [max_edits(line) for line in lines]
+        return line_grams.least_edits(lines) <= np.maximum.outer(limits, limits)
 
     return Verifier(
         prepare=lambda texts: simhash.normalize(texts).strings(),
         similar=similar,
+        screen=screen,
         min_size_ratio=min_similarity,
         near_keys=near_keys,
+        near_width=blocks,
     )

@@ -11,8 +11,9 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quaylog.llm import simhash
+from quaylog.llm import line_grams, simhash
 from quaylog.llm.line_dedup import dedupe_lines
+from quaylog.llm.matching import repeated_keys
 from tests.llm.support import (
     ODD_TEXTS,
     assert_passed_through,
@@ -55,8 +56,9 @@ def by_brute_force(texts: list[str | None]) -> list[str | None]:
     lines = sorted({normalized(line) for text in texts for line in (text or "").split("\n")} - {""})
     links = (
         (a, b)
-        for (a, x), (b, y) in itertools.combinations(zip(lines, fingerprints(lines)), 2)
-        if any(x == y) and 10 * edit_distance(a, b) <= max(len(a), len(b))
+        for a, b in itertools.combinations(lines, 2)
+        if 10 * abs(len(a) - len(b)) <= max(len(a), len(b))
+        and 10 * edit_distance(a, b) <= max(len(a), len(b))
     )
     group, seen = smallest_reachable(lines, links), Counter()
 
@@ -92,6 +94,36 @@ def test_a_misspelled_line_usually_shares_a_block_and_an_unrelated_one_does_not(
     assert not (originals[1:] == copies[:-1]).any()
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abé ", max_size=30), min_size=2, max_size=5))
+def test_the_gram_bound_never_exceeds_the_edit_distance(lines):
+    distances = [[edit_distance(a, b) for b in lines] for a in lines]
+    assert (line_grams.least_edits(lines) <= distances).all()
+
+
+def test_repeated_keys_are_found_within_and_across_batches(spark):
+    draw = random.Random(0)
+    given = [(node, 1, [7, draw.randrange(-200, 200), node]) for node in range(300)]
+    entries = [(node, size, *entry) for node, size, keys in given for entry in enumerate(keys)]
+    counts = Counter(entry[2:] for entry in entries)
+    nodes = spark.createDataFrame(given, "node long, size int, keys array<int>")
+    found = repeated_keys(nodes, shard_keys=50).select("node", "size", "pos", "col")
+    assert sorted(rows(found)) == [entry for entry in entries if counts[entry[2:]] > 1]
+
+
+def test_lines_with_changed_words_are_found_down_to_the_threshold(spark):
+    # Made up for the test: copies of lines with a tenth of their words replaced.
+    lines = [prose(seed, words) for seed, words in enumerate([10, 20, 60, 150] * 100)]
+    copies = [edited(line, seed, len(line.split()) // 10) for seed, line in enumerate(lines)]
+    found = dedupe_lines(documents(spark, [*lines, *copies])).sort("doc_id")
+    removed = np.array(rows(found.select("n_removed_lines")), bool).reshape(2, -1)
+    pairs = zip(map(normalized, lines), map(normalized, copies))
+    similar = np.array([10 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in pairs])
+    assert 100 < similar.sum() < len(lines)
+    assert removed[1][similar].mean() >= 0.98
+    assert not removed[0].any() and not removed[1][~similar].any()
+
+
 def test_removal_matches_brute_force(spark):
     draw = random.Random(0)
     crowd = [misspelled(prose(1, 40), seed) for seed in range(60)]
