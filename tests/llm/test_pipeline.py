@@ -49,6 +49,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert all(row["offset"] + row["length"] <= 4096 for row in after["packing"])
 
 
+def test_a_copy_with_changed_words_in_each_line_leaves_nothing_behind(spark):
+    # Made up for the test: a copy with three words replaced in each of its lines.
+    lines = [prose(seed, 60) for seed in range(12)]
+    copy = [edited(line.removesuffix("."), seed, 3) + "." for seed, line in enumerate(lines)]
+    docs, ids = documents(spark, ["\n".join(lines), "\n".join(copy)]), {}
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, ""))
+        ids[name] = {doc_id for (doc_id,) in rows(docs.select("doc_id"))}
+    assert ids["quality_rules"] == {0, 1}
+    assert ids["line_dedup"] == ids["packing"] == {0}
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     empty = documents(spark, []).toArrow()
     pyarrow.parquet.write_table(empty, table_path(str(tmp_path), "documents"))
