@@ -37,7 +37,8 @@ def format_conversations(
 
     loss_spans lists the (start, length) of each text of `loss_role`, in code points from 0. A
     conversation is one row. One of more than `segment_turns` turns is cut into several complete
-    texts, numbered by `segment` from 0, so that no task has to hold it whole.
+    texts, numbered by `segment` from 0, so that no task has to hold it whole. A further
+    column, own_span, leaves out the marks that close and reopen a run at a cut: see `read_own_text`.
 
     A null text or role is empty. Rows go by turn with null last, and ties by role and then text.
     Repeated rows all appear. Rows without a conv_id form one conversation. Other columns are
@@ -50,23 +51,34 @@ def format_conversations(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     rows = turns.select(F.struct(F.col("conv_id").alias("id")).alias("conv"), turn.alias("turn"))
+    side = F.col("side")
     collected = (
         _segments(rows, segment_turns)
         .groupBy(F.col("conv.id").alias("conv_id"), "segment", "n_segments")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(side == 0, F.col("turn")))).alias("turns"),
+            F.max(F.when(side < 0, F.col("turn.role"))).alias("role_before"),
+            F.max(F.when(side > 0, F.col("turn.role"))).alias("role_after"),
+        )
     )
     laid_out = collected.withColumn("starts", _run_starts(F.col("turns"))).withColumn(
         "pieces", _pieces(_runs(F.col("turns"), F.col("starts")), loss_role)
     )
-    return laid_out.select(
+    return laid_out.withColumn("formatted", F.array_join("pieces.text", "")).select(
         "conv_id",
         "segment",
         "n_segments",
-        F.array_join("pieces.text", "").alias("formatted"),
+        "formatted",
         _loss_spans(F.col("pieces")).alias("loss_spans"),
+        _own_span(F.col("turns"), F.col("formatted")).alias("own_span"),
     )
 
 
+def read_own_text(formatted: Column, own_span: Column) -> Column:
+    """A segment's part of the uncut text. In order, these parts make up exactly that text."""
+    return F.substring(formatted, own_span.start + 1, own_span.length)
+
+
 def read_turns(formatted: Column) -> Column:
     """The original (role, text) turns of a formatted text."""
 
@@ -86,22 +98,34 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
 
 
 def _segments(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Add segment and n_segments. Only the turns of overlong conversations need numbering."""
+    """Add segment, n_segments and side. Only the turns of overlong conversations need numbering.
+
+    A turn next to a cut also goes to the segment beyond it, on side -1 (before) or 1 (after).
+    """
     overlong = stored(rows.groupBy("conv").count().where(F.col("count") > segment_turns))
-    whole = {"segment": F.lit(0).cast("long"), "n_segments": F.lit(1).cast("long")}
+    whole = {"segment": F.expr("0L"), "n_segments": F.expr("1L"), "side": F.lit(0)}
     if overlong.isEmpty():
         return rows.withColumns(whole)
     overlong = broadcast_if_fits(overlong)
     numbered = number_within(rows.join(overlong, "conv", "left_semi"), ["conv"], ["turn"], "place")
-    cut = numbered.select(
-        "conv",
-        "turn",
-        F.floor((F.col("place") - 1) / segment_turns),
-        F.ceil(F.col("group_size") / segment_turns),
+    place, side, size = F.col("place"), F.col("side"), F.col("group_size")
+    own, segment = (F.floor((at - 1) / segment_turns) for at in (place, place - side))
+    cut = (
+        numbered.withColumn("side", F.explode(F.lit([-1, 0, 1])))
+        .where((side == 0) | ((segment != own) & (place - side).between(1, size)))
+        .select("conv", "turn", segment, F.ceil(size / segment_turns), side)
     )
     return rows.join(overlong, "conv", "left_anti").withColumns(whole).union(cut)
 
 
+def _own_span(turns: Column, formatted: Column) -> Column:
+    first, last = turns[0].role, F.element_at(turns, -1).role
+    header = F.length(F.concat(F.lit(TURN_START), escape(first)))
+    start = F.when(F.col("role_before") == first, header).otherwise(0)
+    end = F.length(formatted) - F.when(F.col("role_after") == last, len(TURN_END)).otherwise(0)
+    return F.struct(start.alias("start"), (end - start).alias("length"))
+
+
 def _rest(items: Column) -> Column:
     return F.filter(items, lambda _, index: index > 0)
 

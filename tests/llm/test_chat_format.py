@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quaylog.llm.chat_format import format_conversations, read_loss_texts, read_turns
+from quaylog.llm.chat_format import format_conversations, read_loss_texts, read_own_text, read_turns
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import frame, physical_plan, records, rows
 
@@ -75,5 +75,16 @@ def test_every_turn_and_the_loss_mask_read_back(spark, segment_turns):
     assert set(seen) == {conv_id for conv_id, *_ in given}
 
 
+@pytest.mark.parametrize("segment_turns", [1, 3])
+def test_rejoined_segments_are_the_uncut_text(spark, segment_turns):
+    roles = ["user"] * 3 + ["assistant"] * 7 + ["<turn>🚢"] * 3 + [None, "", None, "user", "user"]
+    given = turns(spark, [(1, n, role, f"turn {n}") for n, role in enumerate(roles)])
+    (whole,) = records(format_conversations(given))
+    cut = format_conversations(given, segment_turns=segment_turns).orderBy("segment")
+    parts = rows(cut.select(read_own_text(F.col("formatted"), F.col("own_span"))))
+    assert len(parts) == len(roles) // segment_turns
+    assert "".join(part for (part,) in parts) == whole["formatted"]
+
+
 def test_no_turns_give_no_conversations(spark):
     assert rows(format_conversations(turns(spark, []))) == []
