@@ -3,11 +3,14 @@
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaylog import filesystem
 from quaylog.llm.embedding_dedup import embedding_duplicates
+from quaylog.llm.exact_dedup import mark_exact_duplicates
 from quaylog.llm.frames import word_count
 from quaylog.llm.language import fit_language_model, identify_languages
 from quaylog.llm.line_dedup import dedupe_lines
@@ -18,12 +21,15 @@ from quaylog.llm.pii import replace_personal_data
 from quaylog.llm.quality import assess_quality
 from quaylog.llm.token_counts import count_tokens, read_vocabulary
 from quaylog.llm.tokenizing import token_ids, tokenizer_file
+from quaylog.llm.vector_codes import compress_vectors
+from quaylog.llm.whitening import Whitening, whiten_vectors
 from quaylog.sources.tables import table_path
-from quaylog.workspace import stored
+from quaylog.workspace import broadcast_if_fits, stored
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+WHITENING_OFFSET = 1_000_000
 # Only an example: whoever knows the key can test guesses at the replaced values.
 SAMPLE_KEY = "example-key"
 
@@ -105,3 +111,58 @@ def document_token_counts(
     """How many word pieces greedy longest match cuts each document into."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return count_tokens(docs, read_vocabulary(tokenizer_file(vocabulary))).drop("text")
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the largest doc_id is kept."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = mark_exact_duplicates(docs, keep="largest", report_text=lambda text: F.sha2(text, 256))
+    digest = F.col("text").alias("text_sha256")
+    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code and error, the error of its label, and a digest of the codebooks."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    compressed = compress_vectors(vectors.select("vec_id", "embedding", "label"))
+    listed = ",".join(map(str, compressed.codebooks.ravel()))
+    # Inside a struct, null labels are equal to each other.
+    coded = stored(compressed.rows.withColumn("label", F.struct("label")))
+    per_label = stored(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    return coded.join(broadcast_if_fits(per_label), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the 16 leading components, with figures that let the fit be checked."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    result = whiten_vectors(vectors, offset=WHITENING_OFFSET)
+    measured = result.rows.withColumn("deviation", _scaled_deviation(result.model))
+    spread = measured.select("vec_id", "deviation", F.posexplode("whitened"))
+    shares = F.lit(result.model.explained().tolist()).cast("array<double>")
+    return spread.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(result.model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, "pos").alias("explained"),
+        F.lit(result.identity_error()).alias("identity_error"),
+    )
+
+
+def _scaled_deviation(model: Whitening) -> Column:
+    """A point's squared distance from the mean, times n squared. Null if it exceeds 64 bits."""
+    whole, rest = zip(*(divmod(total, max(model.n, 1)) for total in model.sums))
+    steps = F.zip_with("point", F.lit(list(whole)), lambda x, mean: x - mean)
+    gaps = F.zip_with(
+        steps, F.lit(list(rest)), lambda x, r: F.try_subtract(F.try_multiply(x, F.lit(model.n)), r)
+    )
+    return F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )

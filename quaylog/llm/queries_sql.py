@@ -57,3 +57,68 @@ reach(vec_id, reached) AS (
 SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links,
        min(reached) AS component_id, vec_id = component_id AS kept
 FROM reach GROUP BY vec_id"""
+
+IDENTICAL_TEXTS = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       row_number() OVER (same ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))"""
+
+_FINITE_VECTORS = """
+finite AS (
+    SELECT * FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))"""
+
+
+def _nearest_entries(step: int) -> str:
+    return f"""
+assigned_{step} AS MATERIALIZED (
+    SELECT place, part, entry, sum((x - y) * (x - y)) AS distance
+    FROM components JOIN books_{step} USING (part, position) GROUP BY place, part, entry
+    QUALIFY row_number() OVER (PARTITION BY place, part ORDER BY distance, entry) = 1)"""
+
+
+def _moved_entries(step: int) -> str:
+    return f"""
+books_{step + 1} AS MATERIALIZED (
+    SELECT part, entry, position, coalesce(mean, y) AS y
+    FROM books_{step} LEFT JOIN (
+        SELECT part, entry, position, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM components JOIN assigned_{step} USING (place, part) GROUP BY ALL
+    ) USING (part, entry, position))"""
+
+
+PRODUCT_CODES = f"""
+WITH {_FINITE_VECTORS},
+points AS MATERIALIZED (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point,
+           row_number() OVER (ORDER BY vec_id NULLS LAST, point) - 1 AS place
+    FROM finite),
+components AS MATERIALIZED (
+    SELECT place, x, position, position // length AS part
+    FROM (SELECT place, len(point) // 16 AS length, unnest(point) AS x,
+                 generate_subscripts(point, 1) - 1 AS position FROM points)),
+books_0 AS (SELECT part, place AS entry, position, x AS y FROM components WHERE place < 64),
+{_nearest_entries(0)}, {_moved_entries(0)}, {_nearest_entries(1)}, {_moved_entries(1)},
+{_nearest_entries(2)},
+coded AS (
+    SELECT place, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+           sum(distance)::BIGINT AS error
+    FROM assigned_2 GROUP BY place)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(y, ',' ORDER BY part, entry, position)) FROM books_2)
+       AS codebooks_sha256
+FROM coded JOIN points USING (place)"""
+
+SCALED_DEVIATIONS = f"""
+WITH {_FINITE_VECTORS},
+points AS MATERIALIZED (
+    SELECT vec_id, [floor(64 * c::DOUBLE)::BIGINT + 1000000 FOR c IN embedding] AS x FROM finite),
+fit AS MATERIALIZED (SELECT DISTINCT x FROM points),
+sums AS (
+    SELECT position, sum(value) AS total
+    FROM (SELECT unnest(x) AS value, generate_subscripts(x, 1) AS position FROM fit) GROUP BY ALL),
+model AS (SELECT (SELECT count(*) FROM fit) AS n, list(total ORDER BY position) AS s FROM sums)
+SELECT vec_id, n,
+       list_sum([(n * x[i] - s[i]) * (n * x[i] - s[i]) FOR i IN range(1, len(x) + 1)])::BIGINT
+       AS deviation
+FROM points, model"""

@@ -5,7 +5,9 @@ import random
 from collections.abc import Hashable, Iterable
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from quaylog.sources.tables import table_path
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 CORPUS_TABLES = ("documents", "embeddings", "conversations")
 
 ODD_TEXTS = [
@@ -58,6 +61,29 @@ def documents(spark: SparkSession, texts: Iterable, ids: Iterable | None = None)
     return frame(spark, DOCUMENTS, *({"doc_id": i, "text": t} for i, t in given), source="web")
 
 
+def embeddings(spark: SparkSession, vectors: Iterable, ids: Iterable | None = None) -> DataFrame:
+    """A table of embeddings with the labels 1, 2 and null, numbered unless `ids` are given."""
+    vectors = [each if each is None else list(each) for each in vectors]
+    given = enumerate(zip(range(len(vectors)) if ids is None else ids, vectors))
+    listed = ({"vec_id": i, "embedding": v, "label": n % 3 or None} for n, (i, v) in given)
+    return frame(spark, EMBEDDINGS, *listed)
+
+
+def odd_embeddings(spark: SparkSession, width: int = 32) -> DataFrame:
+    """Coarse vectors with many ties, a third of them one copy, beside unusable and repeated rows."""
+    usual = (np.random.default_rng(0).integers(-3, 3, (200, width)) / 100).tolist()
+    spoiled = [[bad, *usual[0][1:]] for bad in (None, np.nan, np.inf, -np.inf)]
+    vectors = [None, *spoiled, *usual, *[usual[5]] * 100]
+    ids = [None if n == 9 else n - 20 - (n == 12) for n in range(len(vectors))]
+    return embeddings(spark, [*vectors, vectors[7]], [*ids, ids[7]])
+
+
+def write_corpus_table(table: DataFrame, folder, name: str) -> str:
+    """Put a table where the queries look for it, in several row groups, and return the folder."""
+    pyarrow.parquet.write_table(table.toArrow(), table_path(str(folder), name), row_group_size=50)
+    return str(folder)
+
+
 def with_clashing_columns(table: DataFrame, *results: str) -> DataFrame:
     """Add a column "mine" under each working name, and in capitals under each result's name."""
     names = [*WORKING_NAMES, *(name.upper() for name in results if name not in WORKING_NAMES)]
