@@ -10,10 +10,10 @@ import pyarrow.fs
 from pyspark.sql import SparkSession
 
 STAGING, SUPERSEDED = "_staging-", "_superseded"
-# The paths that the library's own writers leave beside data: their folders, drafts and markers.
+# The paths that the library's and Hadoop's writers leave beside data: folders, drafts and markers.
 NOT_DATA = (
-    rf"(^|/)({STAGING}[0-9a-f]{{32}}/|{SUPERSEDED}/"
-    r"|(\.[0-9a-f]{32}\.draft|_COMPLETE|\.[^/]*\.crc)$)"
+    rf"(^|/)({STAGING}[0-9a-f]{{32}}/|{SUPERSEDED}/[^/]*-run-\d+-[0-9a-f]{{8}}(/|$)"
+    r"|(\.[0-9a-f]{32}\.draft|_COMPLETE|\.[^/]*\.crc|[^/]*\._COPYING_)$)"
 )
 
 
@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder."""
+    system, located = _locate(spark, path)
+    return system.isFile(located)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that it means the same on every machine."""
     system, located = _locate(spark, path)
@@ -39,11 +45,11 @@ def literal(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
-def folders_holding(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Sorted names of the folders directly under `root` that hold a file called `name`."""
-    system, pattern = _locate(spark, f"{literal(root)}/*/{name}")
-    found = system.globStatus(pattern) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The paths under `root` that match a pattern with wildcards, relative and sorted."""
+    system, located = _locate(spark, f"{literal(root)}/{pattern}")
+    found = (status.getPath().toString().split("/") for status in system.globStatus(located) or [])
+    return sorted("/".join(parts[-1 - pattern.count("/") :]) for parts in found)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -31,6 +31,11 @@ def parse_minute(text: Column) -> Column:
     return _parse(text, rf"{_DATE} \d\d:\d\d")
 
 
+def parse_date_or_time(text: Column) -> Column:
+    """``YYYY-MM-DD``, which is midnight, or with ``HH:MM`` or ``HH:MM:SS`` after ``T`` or a space."""
+    return _parse(text, rf"{_DATE}([T ]\d\d:\d\d(:\d\d)?)?")
+
+
 def parse_date_and_time(date: Column, time: Column) -> Column:
     """A ``YYYY-MM-DD`` column and an ``HH:MM`` column, taken together."""
     return parse_minute(F.concat(date, F.lit(" "), time))

@@ -9,7 +9,7 @@ from quaylog.functions.filters import Day, equals, has_tag, like_anywhere, withi
 from quaylog.functions.text import SLUG_STYLES, joined_unambiguously, non_empty, or_empty
 from quaylog.functions.times import parse_date_and_time, seconds_between
 from quaylog.operators.columns import encode_lists, select_present, with_computed
-from quaylog.operators.merges import first_per_key, last_per_key, look_up, salt_of
+from quaylog.operators.merges import last_per_key, look_up, salt_of
 from quaylog.workspace import materialize
 
 BATCH_COLUMNS = ["seq", "group_name", "save_date", "save_period"]
@@ -72,15 +72,14 @@ def latest_versions(chat: DataFrame) -> DataFrame:
     return last_per_key(chat, [F.xxhash64(message_key()), message_key()], ["seq"], *totals)
 
 
-def first_alerts(chat: DataFrame) -> DataFrame:
-    """The first urgent or missed row of each message, with its message_key."""
-    flagged = chat.where(is_urgent() | is_missed()).select(
+def alerting_rows(chat: DataFrame) -> DataFrame:
+    """The urgent or missed rows of a table or stream, with their message_key."""
+    return chat.where(is_urgent() | is_missed()).select(
         message_key().alias("message_key"),
         *_SHOWN,
         is_urgent().alias("is_urgent"),
         is_missed().alias("is_missed"),
     )
-    return first_per_key(flagged, ["message_key"], ["seq"])
 
 
 def saved_between(

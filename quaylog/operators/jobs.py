@@ -40,10 +40,9 @@ def admit_submissions(submissions: DataFrame, receipts: DataFrame) -> DataFrame:
     )
     response = F.to_json(F.struct(F.lit("accepted").alias("status"), "job_id", "queued_at"))
     new = offers.select("idempotency_key", "seq", response.alias("response_json"))
-    old = receipts.join(offers.select("idempotency_key").distinct(), "idempotency_key", "left_semi")
 
     # Stored receipts have no seq, which sorts them ahead of every request.
-    answers = new.unionByName(old.drop("created_at"), allowMissingColumns=True)
+    answers = new.unionByName(receipts.drop("created_at"), allowMissingColumns=True)
     first = first_per_key(answers, ["idempotency_key"], ["seq"])
     first = first.withColumnRenamed("seq", "first_seq")
     answered = look_up(offers, first, ["idempotency_key"], spread_by="seq")
@@ -70,12 +69,6 @@ def current_states(events: DataFrame) -> DataFrame:
     return events.groupBy("job_id").agg(last_state, F.max("seq").alias("seq"))
 
 
-def state_changes(known: DataFrame, latest: DataFrame) -> DataFrame:
-    """state and jobs: -1 for each `known` state, and +1 for each job's state with `latest` seen."""
-    entered = current_states(known.unionByName(latest)).select("state", F.lit(1).alias("jobs"))
-    return entered.union(known.select("state", F.lit(-1)))
-
-
 def fold_events(events: DataFrame, job_id: str | None = None) -> DataFrame:
     """The state, times and outcome of every job, or of one, with the outcome's message."""
     jobs = _folded(events if job_id is None else events.where(F.col("job_id") == job_id))

@@ -88,9 +88,9 @@ def check_bronze(lines: DataFrame) -> DataFrame:
     return records.withColumns(typed).select(*lines.columns, *SILVER_COLUMNS, "problem")
 
 
-def good_logs(checked: DataFrame, *more_columns: str) -> DataFrame:
+def good_logs(checked: DataFrame) -> DataFrame:
     """The silver logs among checked bronze lines, repeats included."""
-    return checked.where(F.col("problem").isNull()).select(*SILVER_COLUMNS, *more_columns)
+    return checked.where(F.col("problem").isNull()).select(*SILVER_COLUMNS)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:

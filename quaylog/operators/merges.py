@@ -37,16 +37,6 @@ def _pick_per_key(
     return picked.select("_row.*", "_totals.*")
 
 
-def unknown_keys(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The incoming rows, one per key, whose key is not in the store.
-
-    The store is first narrowed to the incoming keys. When Spark finds those few enough to
-    broadcast, the store's key column is only scanned; otherwise both joins share one shuffle.
-    """
-    known = stored.select(key).join(incoming.select(key), key, "left_semi")
-    return incoming.join(known, key, "left_anti")
-
-
 def salt_of(rows: DataFrame, spread_by: str) -> Column:
     """One of as many numbers as there are tasks, from a column that differs between rows."""
     return F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession)))

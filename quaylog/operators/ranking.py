@@ -1,13 +1,13 @@
 """Ranks and row numbers that never gather a whole group, or a whole table, in one task."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quaylog.session import task_count
-from quaylog.workspace import broadcast_if_fits, materialize
+from quaylog.workspace import broadcast_if_small, materialize
 
 Order = Sequence[Column | str]
 
@@ -76,16 +76,13 @@ def number_lines(rows: DataFrame, name: str) -> DataFrame:
     They must come from `read_lines` through steps that keep rows in place. A row's number is then
     the count of the earlier pieces of files plus its place in its own piece.
     """
-    piece = F.struct("file_path", "line_order.offset")
-    stored = materialize(
-        rows.withColumns({"_piece": piece, "_serial": F.monotonically_increasing_id()})
-    )
-    extents = stored.groupBy("_piece").agg(F.min("_serial").alias("first"), F.count("*").alias("n"))
-    shift = _ahead(Window.orderBy("_piece")) - F.col("first")
-    numbered = stored.join(
-        broadcast_if_fits(extents.select("_piece", shift.alias("_shift"))), "_piece"
-    )
-    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    return _number_pieces(rows, name, _after_all_earlier_pieces)
+
+
+def number_lines_per_file(rows: DataFrame, name: str) -> DataFrame:
+    """Like `number_lines`, but from 1 within each file."""
+    start = 1 + _ahead(Window.partitionBy("_piece.file_path").orderBy("_piece"))
+    return _number_pieces(rows, name, lambda pieces: pieces.withColumn("start", start))
 
 
 def rank_descending(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
@@ -104,6 +101,31 @@ def rank_descending(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     return rows.withColumn("_tie", F.struct(*by)).join(ranks, "_tie").drop("_tie")
 
 
+def _number_pieces(
+    rows: DataFrame, name: str, with_starts: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    piece = F.struct("file_path", "line_order.offset")
+    stored = materialize(
+        rows.withColumns({"_piece": piece, "_serial": F.monotonically_increasing_id()})
+    )
+    pieces = stored.groupBy("_piece").agg(F.min("_serial").alias("first"), F.count("*").alias("n"))
+    shifts = with_starts(pieces).select("_piece", (F.col("start") - F.col("first")).alias("_shift"))
+    # Spark gave each task only a few dozen files. Fewer, longer tasks do better from here on.
+    gathered = stored.coalesce(task_count(rows.sparkSession))
+    numbered = gathered.join(broadcast_if_small(shifts), "_piece")
+    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def _after_all_earlier_pieces(pieces: DataFrame) -> DataFrame:
+    """Add start, a running sum in two levels: over the ranges' totals, and within each range."""
+    ranges = _sorted_ranges(pieces, ["_piece"])
+    totals = dict(ranges.groupBy("_range").sum("n").collect())
+    sizes = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    before = F.lit(list(itertools.accumulate(sizes, initial=0)))[F.col("_range")]
+    within = _ahead(Window.partitionBy("_range").orderBy("_piece"))
+    return ranges.withColumn("start", before + within)
+
+
 def _ahead(order: WindowSpec) -> Column:
     return F.sum("n").over(order) - F.col("n")
 

@@ -10,6 +10,7 @@ from quaylog.functions.text import is_blank
 from quaylog.functions.times import parse_minute
 from quaylog.operators.columns import with_json_members
 from quaylog.operators.ranking import rank_descending
+from quaylog.workspace import broadcast_if_small
 
 STATUSES = ["queued", "retrying", "deadletter", "done"]
 ENTRY_FIELDS = {
@@ -29,8 +30,13 @@ _TIMES = ["next_try_at_gst", "enqueued_at_gst"]
 def parse_entries(lines: DataFrame) -> DataFrame:
     """The typed fields of every line that is not blank, and whether it is_object."""
     filled = lines.where(~is_blank(F.col("line_text")))
-    entries = with_json_members(filled, "line_text", ENTRY_FIELDS).drop("line_text")
-    return entries.withColumns({name: parse_minute(F.col(name)) for name in _TIMES})
+    return with_json_members(filled, "line_text", ENTRY_FIELDS).drop("line_text")
+
+
+def in_whole_files(entries: DataFrame) -> DataFrame:
+    """The entries of the files that are not damaged."""
+    damaged = entries.where(~F.col("is_object")).select("file_path").distinct()
+    return entries.join(broadcast_if_small(damaged), "file_path", "anti").drop("is_object")
 
 
 def status_counts(entries: DataFrame) -> DataFrame:
@@ -43,8 +49,7 @@ def status_counts(entries: DataFrame) -> DataFrame:
 
 def queue_view(entries: DataFrame) -> DataFrame:
     """The entries by latest next try, then latest enqueue time. Ties share a position."""
-    damaged = entries.where(~F.col("is_object")).select("file_path").distinct()
-    kept = entries.join(damaged, "file_path", "left_anti")
+    kept = in_whole_files(entries).withColumns({name: parse_minute(F.col(name)) for name in _TIMES})
     ranked = rank_descending(kept, _TIMES, "position")
     ordered = ranked.orderBy("position", "file_path", "line_order")
     return ordered.select("position", *ENTRY_FIELDS).drop("enqueued_at_gst")

@@ -13,22 +13,24 @@ from quaylog.sources.lines import JSON_LINES_FILES, read_lines
 from quaylog.workspace import materialize
 
 
-def land_lost_logs(stored: DataFrame, bronze: str, pattern: str = JSON_LINES_FILES) -> DataFrame:
+def land_lost_logs(
+    stored: DataFrame, bronze: str, pattern: str = JSON_LINES_FILES, landed: bool = False
+) -> DataFrame:
     """Land, masked, the stored logs that no bronze file holds. A second run finds none to add.
 
     Returns one row for each, with status "added" and how it was filed, as read back. A log without
     a real event time cannot be filed, and has the status "bad_date". A log's id becomes its seq.
     """
     spark, load = stored.sparkSession, new_load()
-    lost = materialize(unlanded_logs(stored, read_lines(spark, bronze, pattern)))
+    lost = materialize(unlanded_logs(stored, read_lines(spark, bronze, pattern, landed=landed)))
     is_dated = parse_minute(F.col("date_gst")).isNotNull()
     records = decode_log_lists(lost.where(is_dated))
     land_by_event_day(
         records.select("request_id", *LOG_CONTENT, F.col("id").alias("seq")), bronze, load
     )
 
-    landed = read_landed(spark, load_folder(bronze, load)).withColumnRenamed("seq", "id")
+    filed = read_landed(spark, load_folder(bronze, load)).withColumnRenamed("seq", "id")
     named = ["id", "request_id", "group_name"]
-    added = landed.select(*named, F.lit("added").alias("status"), "day", "group_slug", "summary")
+    added = filed.select(*named, F.lit("added").alias("status"), "day", "group_slug", "summary")
     undated = lost.where(~is_dated).select(*named, F.lit("bad_date").alias("status"))
     return added.unionByName(undated, allowMissingColumns=True)

@@ -7,7 +7,7 @@ from quaylog.operators import jobs
 from quaylog.schemas import JOB_EVENTS, RECEIPTS
 from quaylog.session import run_together
 from quaylog.sinks.loads import BASE_LOAD
-from quaylog.sinks.tables import AppendTable
+from quaylog.sinks.tables import AppendTable, BucketedTable
 
 
 class JobStore:
@@ -17,11 +17,12 @@ class JobStore:
     running a load again finishes it and doubles nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.events = AppendTable(spark, f"{root}/job_events", JOB_EVENTS, ["job_id"])
-        self.receipts = AppendTable(spark, f"{root}/receipts", RECEIPTS, ["idempotency_key"])
-        self._answers = AppendTable(spark, f"{root}/job_answers", jobs.ADMITTED, ["seq"])
+        self.events = AppendTable(spark, f"{root}/job_events", JOB_EVENTS)
+        path = f"{root}/receipts"
+        self.receipts = BucketedTable(spark, path, RECEIPTS, "idempotency_key", buckets)
+        self._answers = AppendTable(spark, f"{root}/job_answers", jobs.ADMITTED)
 
     def import_receipts(self, receipts: DataFrame) -> None:
         """Start the store with answers that were already given."""
@@ -29,7 +30,7 @@ class JobStore:
 
     def submit(self, submissions: DataFrame, load: str) -> DataFrame:
         """Answer every submission, queueing a job and keeping a receipt for each new key."""
-        known = self.receipts.read_near(submissions.select(jobs.submission_key()))
+        known = self.receipts.matching(submissions.select(jobs.submission_key()))
         self._answers.append(jobs.admit_submissions(submissions, known), load)
         admitted = self._answers.read_load(load)
 
@@ -43,3 +44,7 @@ class JobStore:
             lambda: self.receipts.append(receipts, load),
         )
         return jobs.submission_answers(admitted)
+
+    def compact(self) -> None:
+        """Merge the small loads of many submissions. Run it between them."""
+        run_together(self.spark, self.events.compact, self.receipts.compact)

@@ -73,7 +73,7 @@ def best_available_kpi(
 def _find_silver(spark: SparkSession, path: str) -> DataFrame | None:
     """A `SilverTable`, or a plain Parquet table of dated logs."""
     table = SilverTable(spark, path)
-    return table.read() if table.logs.loads.folders() else read_if_present(spark, path)
+    return table.read() if table.logs.loads() else read_if_present(spark, path)
 
 
 def stored_silver_kpi(

@@ -16,7 +16,6 @@ from quaylog.operators import briefings, chat_kpi
 from quaylog.operators.chat import saved_between
 from quaylog.operators.reports import with_report_text
 from quaylog.sinks.files import write_files
-from quaylog.sinks.loads import new_load
 from quaylog.sinks.pdf import to_pdf
 from quaylog.sinks.tables import UpsertTable
 from quaylog.workspace import materialize
@@ -58,7 +57,7 @@ def write_briefings(
 def kpi_history(spark: SparkSession, root: str) -> UpsertTable:
     """The KPIs of all weekly and monthly reports. A rerun supersedes the rows that it covers."""
     key = ["period", "start_date", "group_name"]
-    return UpsertTable(spark, f"{root}/kpi_history", _HISTORY, key, ["recorded_at"])
+    return UpsertTable(spark, f"{root}/kpi_history", _HISTORY, key, by_day="start_date")
 
 
 def write_period_reports(
@@ -68,10 +67,10 @@ def write_period_reports(
 
     Covers all periods and groups unless one is named. Returns the KPIs with their documents.
     """
-    kpi = chat_kpi.period_kpi(chat, [period], start, group)
+    kpi = materialize(chat_kpi.period_kpi(chat, [period], start, group))
     history = kpi_history(chat.sparkSession, root)
-    recorded = history.upsert(kpi.withColumn("recorded_at", F.current_timestamp()), new_load())
-    return write_markdown_reports(recorded.drop("recorded_at"), root)
+    history.upsert(kpi.withColumn("recorded_at", F.current_timestamp()))
+    return write_markdown_reports(kpi, root)
 
 
 def write_markdown_reports(kpi: DataFrame, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The search store: messages, their vectors and the keyword index, kept for later searches."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,11 @@ from quaylog.schemas import column_names
 from quaylog.search.answers import Corpus
 from quaylog.search.encoders import Encoder, hashed_words
 from quaylog.search.keywords import POSTINGS, postings
-from quaylog.session import run_together
-from quaylog.sinks.loads import BASE_LOAD, Loads, replace_folder
+from quaylog.session import run_together, task_count
+from quaylog.sinks.loads import BASE_LOAD, complete_folders, replace_folder, stage_load, write_load
 from quaylog.sinks.parquet import parquet_writer
-from quaylog.sinks.tables import last_value
 from quaylog.sources.lines import JSON_LINES_FILES, read_lines
-from quaylog.sources.tables import empty_table
+from quaylog.sources.tables import empty_table, file_stream
 
 MESSAGES = """
     row_id bigint, id string, date_gst timestamp_ntz, group_name string, sender string,
@@ -28,105 +27,160 @@ MESSAGES = """
 # Vectors are kept as they were given, so that scores are exactly those of the embeddings.
 VECTORS = "row_id bigint, id string, vec_id bigint, group_name string, vector array<float>"
 
-_TABLES = {"messages": MESSAGES, "vectors": VECTORS, "postings": POSTINGS}
+_ENTRIES = f"{MESSAGES}, vec_id bigint, vector array<float>"
+_TABLES = {"messages": _ENTRIES, "postings": POSTINGS}
+_ENCODED_BYTES_PER_TASK = 64 << 20
 
 
 class SearchStore:
-    """Three tables under `root`. Each load holds its part of all three, so they never disagree.
+    """Messages, vectors and postings under `root`. A store that was never written reads as empty.
 
-    A store that was never written reads as empty. Without `keyword_index` no postings are written,
-    and searches scan the bodies instead.
+    A rebuild writes each vector beside its message. Later messages come as loads, numbered and with
+    their postings, and their vectors follow through Spark's exactly-once file sink. Without
+    `keyword_index` no postings are written, and searches scan the bodies instead.
     """
 
     def __init__(self, spark: SparkSession, root: str, keyword_index: bool = True):
         self.spark = spark
         self.root = root
         self._keyword_index = keyword_index
-        self._loads = Loads(spark, f"{root}/tables")
+        self._tables = f"{root}/tables"
 
     def rebuild(
-        self, bronze_folder: str, encoder: Encoder = hashed_words, pattern: str = JSON_LINES_FILES
+        self,
+        bronze_folder: str,
+        encoder: Encoder = hashed_words,
+        pattern: str = JSON_LINES_FILES,
+        landed: bool = False,
     ) -> None:
-        """Replace the store with the messages of a tree of JSON Lines files.
+        """Replace the store with the messages of a tree of JSON Lines files; see `read_lines`.
 
         Rows are numbered from 0 by file, then line. A missing folder is an error, and a tree
         without a message changes nothing. Any failure leaves the former store in place.
         """
         if not filesystem.exists(self.spark, bronze_folder):
             raise FileNotFoundError(f"there is no folder {bronze_folder}")
-        found = bronze_messages(read_lines(self.spark, bronze_folder, pattern))
-        messages = number_lines(found, "row_id").select(*column_names(MESSAGES))
-        if messages.isEmpty():
-            return
-        vectors = encoder(messages.withColumn("vec_id", F.col("row_id")), "body")
-        write = partial(self._write, self._parts(messages, vectors))
-        replace_folder(
-            self.spark, self._loads.root, lambda new: Loads(self.spark, new).add(BASE_LOAD, write)
-        )
+        found = bronze_messages(read_lines(self.spark, bronze_folder, pattern, landed=landed))
+        messages = number_lines(found, "row_id").withColumn("vec_id", F.col("row_id"))
+        if not messages.isEmpty():
+            self._replace(encoder(messages, "body"), messages)
 
     def index_new(self, messages: DataFrame, encoder: Encoder | None = None) -> None:
         """Add the messages past the cursor, with vectors numbered on in row_id order.
 
-        Without an encoder their embedding column is used. One without it is found by keyword only.
+        Without an encoder their embedding column is used, and one without it is found by keyword
+        only. An encoder must work row by row. The numbers are stored before anything is encoded, so
+        after a stop the next call, with the same encoder, appends exactly the missing vectors.
         """
         last_row_id, next_vec_id = self.cursor()
         new = messages if last_row_id is None else messages.where(F.col("row_id") > last_row_id)
-        if new.isEmpty():
-            return
-        number = partial(number_rows, order=["row_id"], name="vec_id", start=next_vec_id)
-        if encoder:
-            vectors = encoder(number(new.select("row_id", "id", "group_name", "body")), "body")
-        else:
-            given = new.select("row_id", "id", "group_name", F.col("embedding").alias("vector"))
-            vectors = number(given.dropna(subset="vector"))
-        dated = new.withColumn("date", F.col("date_gst").cast("date").cast("string"))
-        load = BASE_LOAD if last_row_id is None else f"after-{last_row_id}"
-        self._loads.add(load, partial(self._write, self._parts(dated, vectors)))
-        self._loads.compact(self._merge)
+        if not new.isEmpty():
+            given = F.lit(None) if encoder else F.col("embedding")
+            day = F.col("date_gst").cast("date").cast("string")
+            dated = new.withColumns({"date": day, "vector": given.cast("array<float>")})
+            dated = dated.select(*column_names(MESSAGES), "vector")
+            is_due = F.lit(True) if encoder else F.col("vector").isNotNull()
+            numbered = number_rows(dated.where(is_due), ["row_id"], "vec_id", next_vec_id)
+            entries = numbered.unionByName(dated.where(~is_due), allowMissingColumns=True)
+            load = f"new-{len(self._folders()):012d}"
+            stage_load(self.spark, self._tables, load, partial(self._write, entries, new))
+        if self._added(self._folders()):
+            self._append_vectors(encoder)
+
+    def compact(self) -> None:
+        """Write the store anew as one load. Run it between additions, when none is unfinished."""
+        entries = self.entries()
+        if not entries.where(F.col("vec_id").isNotNull() & F.col("vector").isNull()).isEmpty():
+            raise RuntimeError("some messages still wait for their vectors: call index_new first")
+        self._replace(entries.sort("row_id"), self.messages())
 
     def cursor(self) -> tuple[int | None, int]:
         """The last stored row_id, if any, and the next vec_id. Both come from the last loads."""
-        vec_id = self._last("vectors", "vec_id")
-        return self._last("messages", "row_id"), 0 if vec_id is None else vec_id + 1
+        last_row_id = None
+        for folder in reversed(self._folders()):
+            entries = self._read("messages", [folder])
+            row_id, vec_id = entries.agg(F.max("row_id"), F.max("vec_id")).first()
+            last_row_id = row_id if last_row_id is None else last_row_id
+            if vec_id is not None:
+                return last_row_id, vec_id + 1
+        return last_row_id, 0
 
     def messages(self) -> DataFrame:
         """All messages."""
-        return self._read("messages", self._loads.folders())
+        return self._read("messages", self._folders()).select(*column_names(MESSAGES))
 
     def vectors(self) -> DataFrame:
         """All vectors at length 1, each with the message that it belongs to."""
-        given = self._read("vectors", self._loads.folders())
-        return given.withColumn("vector", unit_vector(F.col("vector")))
+        return self._vectors(self._folders()).withColumn("vector", unit_vector(F.col("vector")))
+
+    def entries(self) -> DataFrame:
+        """All messages with their vec_id and stored vector. Only added ones take a join."""
+        folders = self._folders()
+        added = self._read("messages", self._added(folders)).drop("vector")
+        added = added.join(self._appended_vectors().select("row_id", "vector"), "row_id", "left")
+        return self._rebuilt(folders).unionByName(added)
 
     def corpus(self) -> Corpus:
         """The store as it stands now, ready to be searched. Later additions do not show in it."""
-        folders = self._loads.folders()
+        folders = self._folders()
         indexed = all(filesystem.exists(self.spark, f"{folder}/postings") for folder in folders)
         index = self._read("postings", folders) if indexed else None
-        return Corpus(self._read("messages", folders), self._read("vectors", folders), index)
+        messages = self._read("messages", folders).select(*column_names(MESSAGES))
+        return Corpus(messages, self._vectors(folders), index)
+
+    def _append_vectors(self, encoder: Encoder | None) -> None:
+        """Encode the added messages that the sink's progress lacks, in portions that each count."""
+        portion = _ENCODED_BYTES_PER_TASK * task_count(self.spark)
+        reader = file_stream(self.spark).option("maxBytesPerTrigger", portion)
+        source = f"{filesystem.literal(self._tables)}/load=new-*/messages"
+        due = reader.schema(_ENTRIES).parquet(source).dropna(subset="vec_id")
+        if encoder:
+            vectors = encoder(due.drop("vector"), "body")
+        else:
+            failure = F.raise_error("some messages still wait for the encoder they were added with")
+            vectors = due.withColumn("vector", F.coalesce("vector", failure))
+        writer = vectors.select(*column_names(VECTORS)).writeStream.trigger(availableNow=True)
+        writer = writer.option("checkpointLocation", f"{self._tables}/_progress")
+        writer.start(f"{self._tables}/vectors", "parquet").awaitTermination()
+
+    def _appended_vectors(self) -> DataFrame:
+        sink = f"{self._tables}/vectors"
+        if not filesystem.exists(self.spark, f"{sink}/_spark_metadata"):
+            return empty_table(self.spark, VECTORS)
+        # Spark finds the sink's list of committed files only under the path as it is, unescaped.
+        return self.spark.read.schema(VECTORS).parquet(sink)
+
+    def _vectors(self, folders: Sequence[str]) -> DataFrame:
+        rebuilt = self._rebuilt(folders).dropna(subset="vec_id")
+        return rebuilt.select(*column_names(VECTORS)).union(self._appended_vectors())
+
+    def _replace(self, entries: DataFrame, messages: DataFrame) -> None:
+        write = partial(self._write, entries, messages)
+        replace_folder(
+            self.spark, self._tables, lambda new: write_load(self.spark, new, BASE_LOAD, write)
+        )
 
-    def _parts(self, messages: DataFrame, vectors: DataFrame) -> dict[str, DataFrame]:
-        index = {"postings": postings(messages)} if self._keyword_index else {}
-        return {"messages": messages, "vectors": vectors, **index}
+    def _write(self, entries: DataFrame, messages: DataFrame, folder: str) -> None:
+        def save(name: str, rows: DataFrame) -> None:
+            parquet_writer(rows.select(*column_names(_TABLES[name]))).save(f"{folder}/{name}")
 
-    def _write(self, parts: Mapping[str, DataFrame], folder: str) -> None:
-        writers = {
-            n: parquet_writer(rows.select(*column_names(_TABLES[n]))) for n, rows in parts.items()
-        }
-        run_together(self.spark, *(partial(w.save, f"{folder}/{n}") for n, w in writers.items()))
+        index = [partial(save, "postings", postings(messages))] if self._keyword_index else []
+        run_together(self.spark, partial(save, "messages", entries), *index)
 
-    def _merge(self, folders: Sequence[str], target: str) -> None:
-        messages, vectors = (self._read(name, folders) for name in ("messages", "vectors"))
-        self._write(self._parts(messages.sort("row_id"), vectors.hint("rebalance")), target)
+    def _folders(self) -> list[str]:
+        return complete_folders(self.spark, self._tables)
+
+    def _added(self, folders: Sequence[str]) -> list[str]:
+        return [folder for folder in folders if not folder.endswith(BASE_LOAD)]
+
+    def _rebuilt(self, folders: Sequence[str]) -> DataFrame:
+        return self._read("messages", [folder for folder in folders if folder.endswith(BASE_LOAD)])
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         paths = [filesystem.literal(f"{folder}/{name}") for folder in folders]
         reader = self.spark.read.schema(_TABLES[name])
         return reader.parquet(*paths) if paths else empty_table(self.spark, _TABLES[name])
 
-    def _last(self, name: str, column: str) -> int | None:
-        return last_value((self._read(name, [f]) for f in reversed(self._loads.folders())), column)
-
 
 def encode_requests(requests: DataFrame, encoder: Encoder = hashed_words) -> DataFrame:
     """Set each request's embedding to the encoding of its q."""

@@ -1,10 +1,11 @@
 """The silver table: typed logs in partitioned Parquet, built from bronze."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaylog.functions.filters import Day
 from quaylog.functions.text import file_key
 from quaylog.operators.kpi import DAILY_KPI, newest_first, silver_kpi
 from quaylog.operators.layers import SILVER_COLUMNS, SILVER_LOGS, bad_lines, check_bronze, good_logs
@@ -49,6 +50,25 @@ class SilverTable:
         """Add more such lines under their own dates, however late, touching no earlier file."""
         self._write(checked, lambda table, rows, folders: table.append(rows, load, folders))
 
+    def replace(self, logs: DataFrame) -> None:
+        """Make silver logs from another source the whole table."""
+        with setting(self.spark, *_SMALLEST_TASK):
+            self.logs.replace(self._arranged(logs), self._folders)
+
+    def replace_days(self, logs: DataFrame, emptied: Iterable[Day] = ()) -> None:
+        """Make silver logs the whole content of their dates. No file of another date is touched.
+
+        The days in `emptied` are replaced too, by nothing if no log has that date.
+        """
+        if self._folders[:1] != ["date"]:
+            raise ValueError("only a table that is partitioned by date first can replace days")
+        with setting(self.spark, *_SMALLEST_TASK):
+            self.logs.overwrite(self._arranged(logs), self._folders, [*map(str, emptied)])
+
+    def read_days(self, days: Iterable[Day]) -> DataFrame:
+        """The logs of some dates, for which only their folders are read."""
+        return self.read().where(F.col("date").cast("string").isin([*map(str, days)]))
+
     def read(self, group: str | None = None) -> DataFrame:
         """All logs, or those of exactly one group, for which only its folders are read."""
         logs = self.logs.read()
@@ -71,21 +91,18 @@ class SilverTable:
             )
         )
 
+    def _arranged(self, logs: DataFrame) -> DataFrame:
+        """An ordinary folder gets one file, while Spark splits a very large one among many tasks."""
+        keys = {key: file_key(F.col(name)) for key, name in self._keys.items()}
+        return logs.withColumns(keys).hint("rebalance", *self._folders)
+
     def _write(
         self, checked: DataFrame, write: Callable[[AppendTable, DataFrame, Sequence[str]], None]
     ) -> None:
-        """Write the logs and the bad lines from one pass over the input.
-
-        An ordinary folder gets one file, while Spark splits a very large one among many tasks.
-        """
-        keyed = checked.select("file_path", "line_text", "problem", *SILVER_COLUMNS).withColumns(
-            {
-                "line_text": F.when(F.col("problem").isNotNull(), F.col("line_text")),
-                **{key: file_key(F.col(name)) for key, name in self._keys.items()},
-            }
-        )
-        stored = materialize(keyed)
-        logs = good_logs(stored, *self._keys).hint("rebalance", *self._folders)
+        """Write the logs and the bad lines from one pass over the input."""
+        bad_text = F.when(F.col("problem").isNotNull(), F.col("line_text")).alias("line_text")
+        stored = materialize(checked.select("file_path", bad_text, "problem", *SILVER_COLUMNS))
+        logs = self._arranged(good_logs(stored))
         with setting(self.spark, *_SMALLEST_TASK):
             run_together(
                 self.spark,
@@ -106,6 +123,7 @@ def requests_to_kpi(
     store = LogStore(spark, f"{root}/store")
     store.ingest(requests, load, secret)
     silver = SilverTable(spark, f"{root}/silver", partition_by=["date"])
-    silver.merge(check_bronze(read_lines(spark, load_folder(store.bronze_path, load))), load)
+    lines = read_lines(spark, load_folder(store.bronze_path, load), landed=True)
+    silver.merge(check_bronze(lines), load)
     write_csv(silver_kpi(silver.read()).orderBy(*newest_first()), f"{root}/kpi_report")
     return read_csv_export(spark, f"{root}/kpi_report", DAILY_KPI)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from quaylog.operators.columns import with_json_members
 from quaylog.operators.ranking import ranked_head
 from quaylog.operators.requests import BODY_FIELDS
+from quaylog.operators.retry_queue import in_whole_files, parse_entries
 from quaylog.session import run_together
+from quaylog.sources.lines import read_numbered_lines
 from quaylog.sources.listing import read_latest
 from quaylog.sources.tables import count_if_readable
 
@@ -22,6 +24,18 @@ def latest_appends(spark: SparkSession, folder: str, limit: int = 50) -> DataFra
     return files.where("is_object").select(*shown)
 
 
+def queue_entries(
+    spark: SparkSession, path: str, first_lines: int | None = None, landed: bool = False
+) -> DataFrame:
+    """The entries of one queue file or of a folder of them, with their file_path and line_no.
+
+    With `first_lines`, only so many lines of each file count, also for whether it is damaged. A
+    missing file or folder has no entries.
+    """
+    lines = read_numbered_lines(spark, path, first_lines, landed)
+    return in_whole_files(parse_entries(lines))
+
+
 def rank_tables(spark: SparkSession, paths: Mapping[str, str], n: int = 10) -> DataFrame:
     """The `n` named Parquet tables with the most rows, skipping missing and unreadable ones."""
     counts = run_together(spark, *(partial(count_if_readable, spark, p) for p in paths.values()))

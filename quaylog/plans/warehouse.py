@@ -10,7 +10,7 @@ from quaylog import filesystem
 from quaylog.operators import layers
 from quaylog.operators.kpi import newest_first
 from quaylog.plans.kpi import KPI_VIEW, publish_kpi
-from quaylog.session import run_together
+from quaylog.session import run_together, sql_text
 from quaylog.sinks.csv_files import write_csv
 from quaylog.sinks.parquet import replace_table
 from quaylog.sources.csv_files import read_csv_export, read_csv_folder
@@ -34,18 +34,21 @@ _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 
 
-def read_raw_csv(spark: SparkSession, folder: str, by_header: bool = False) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, folder: str, by_header: bool = False, landed: bool = False
+) -> DataFrame:
     """The good records of a folder of message CSVs, as raw logs.
 
     With `by_header`, files may order their columns as they like, lack some and add others.
     """
-    records = read_csv_folder(spark, folder, layers.RAW_COLUMNS, by_header)
+    records = read_csv_folder(spark, folder, layers.RAW_COLUMNS, by_header, landed)
     return layers.type_raw_records(records.drop("file_path"))
 
 
-def read_summary_exports(spark: SparkSession, folder: str) -> DataFrame:
+def read_summary_exports(spark: SparkSession, folder: str, landed: bool = False) -> DataFrame:
     """The chat summaries in a folder of exports, whatever their headers and list encodings."""
-    records = read_csv_folder(spark, folder, layers.SUMMARY_EXPORT_COLUMNS, by_header=True)
+    columns = layers.SUMMARY_EXPORT_COLUMNS
+    records = read_csv_folder(spark, folder, columns, by_header=True, landed=landed)
     return layers.type_summary_records(records)
 
 
@@ -73,10 +76,10 @@ class Warehouse:
         """Replace the raw table, and the SLA table with the raw logs that have an event time."""
         written = replace_table(raw, f"{self.root}/raw_logs")
         replace_table(layers.sla_logs(written), f"{self.root}/sla_log")
-        location = _sql_text(f"{self.root}/tables")
+        location = sql_text(f"{self.root}/tables")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
         for name in ("raw_logs", "sla_log"):
-            location = _sql_text(f"{self.root}/{name}")
+            location = sql_text(f"{self.root}/{name}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{self.database}`.{name} ({written.schema.toDDL()}) "
                 f"USING parquet LOCATION '{location}'"
@@ -94,7 +97,7 @@ class Warehouse:
             if name.startswith("spark.sql.") and session.conf.isModifiable(name):
                 session.conf.set(name, value)
         for name, value in {"exports": f"{self.root}/exports", **(variables or {})}.items():
-            session.conf.set(name, _sql_text(value))
+            session.conf.set(name, sql_text(value))
         session.catalog.setCurrentDatabase(self.database)
         for statement in split_statements(script):
             if (result := session.sql(statement)).columns:
@@ -108,12 +111,12 @@ class Warehouse:
         return self.spark.table(full_name)
 
 
-def _sql_text(value: str) -> str:
-    return re.sub(r"(['\\])", r"\\\1", value)
-
-
 def csv_to_report(
-    spark: SparkSession, folder: str, root: str, script: str = DEFAULT_TRANSFORMS
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    script: str = DEFAULT_TRANSFORMS,
+    landed: bool = False,
 ) -> DataFrame:
     """Load message CSVs, run the transforms, and put out the views that they define.
 
@@ -121,7 +124,7 @@ def csv_to_report(
     returned. Every stage replaces its output, and a failed one stops the rest.
     """
     warehouse = Warehouse(spark, root)
-    warehouse.load(read_raw_csv(spark, folder))
+    warehouse.load(read_raw_csv(spark, folder, landed=landed))
     warehouse.run_script(script)
     daily = warehouse.table(KPI_VIEW)
     has_report = spark.catalog.tableExists(f"`{warehouse.database}`.{REPORT_VIEW}")

@@ -1,5 +1,6 @@
 """The Spark session, and what jobs need to know about it."""
 
+import re
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -56,6 +57,11 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+def sql_text(value: str) -> str:
+    """The text as it must stand between single quotes in a statement."""
+    return re.sub(r"(['\\])", r"\\\1", value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step that costs more than its size in bytes suggests.
 

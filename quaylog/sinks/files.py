@@ -41,7 +41,7 @@ def _write_partition(location: str, batches: Iterator[pa.RecordBatch]) -> Iterat
     for path, run in itertools.groupby(pieces, key=itemgetter(0)):
         if path.startswith("/") or ".." in path.split("/"):
             raise ValueError(f"{path!r} lies outside the target folder")
-        _write_file(system, f"{root}/{path}", map(itemgetter(1), run))
+        write_file(system, f"{root}/{path}", map(itemgetter(1), run))
         written += 1
     yield pa.record_batch({"files": [written]})
 
@@ -53,7 +53,8 @@ def _joined_runs(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     return zip(paths.values.to_pylist(), contents.to_pylist())
 
 
-def _write_file(system: pyarrow.fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:
+def write_file(system: pyarrow.fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:
+    """Within a task, write a file that appears under its name only when it is complete."""
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     system.create_dir(folder)

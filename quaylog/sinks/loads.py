@@ -8,11 +8,11 @@ Nothing is deleted to make room. Whatever stands in the way of a write is moved
 ``_superseded`` beside it, and left to the owner's retention rules.
 """
 
+import json
 import re
 import time
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from quaylog import filesystem
 
 BASE_LOAD = "base"
-LOADS_PER_MERGE = 8
 
 _MARKER = "_COMPLETE"
+_PENDING, _PARTITIONS = "_pending", "_PARTITIONS"
 
 Write = Callable[[str], object]
 
@@ -48,7 +48,8 @@ def load_folder(root: str, load: str) -> str:
 
 def complete_folders(spark: SparkSession, root: str) -> list[str]:
     """The marked folders under `root`, in name order."""
-    return [f"{root}/{name}" for name in filesystem.folders_holding(spark, root, _MARKER)]
+    markers = filesystem.matching(spark, root, f"load=*/{_MARKER}")
+    return [f"{root}/{marker.partition('/')[0]}" for marker in markers]
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -60,7 +61,7 @@ def write_load(spark: SparkSession, root: str, load: str, write: Write) -> None:
     """Have `write` make the load's folder, unless it is complete."""
     folder = load_folder(root, load)
     if not is_complete(spark, folder):
-        _set_aside(spark, folder)
+        set_aside(spark, folder)
         write(folder)
         filesystem.touch(spark, f"{folder}/{_MARKER}")
 
@@ -77,19 +78,46 @@ def stage_load(spark: SparkSession, root: str, load: str, write: Write) -> None:
 
 
 def replace_folder(spark: SparkSession, path: str, write: Write) -> None:
-    """Have `write` make a hidden folder, and only then put that in the place of `path`."""
+    """Have `write` make a hidden folder or file, and only then put that in the place of `path`."""
     path = filesystem.qualified(spark, path)
     with filesystem.own_folder(spark, path.rpartition("/")[0], filesystem.STAGING) as staging:
         write(f"{staging}/new")
-        former = _set_aside(spark, path)
-        try:
-            filesystem.move(spark, f"{staging}/new", path)
-        finally:
-            if former and not filesystem.exists(spark, path):
-                filesystem.move(spark, former, path)
+        _swap(spark, f"{staging}/new", path)
 
 
-def _set_aside(spark: SparkSession, path: str) -> str | None:
+def replace_partitions(
+    spark: SparkSession, path: str, write: Callable[[str], Sequence[str]]
+) -> None:
+    """Have `write` make some partition folders of a table anew, and return their relative names.
+
+    A name that it returns without having made the folder empties that partition. This has the
+    effect of Spark's dynamic partition overwrite, which however deletes the former files before it
+    moves the new ones in, and so loses a partition if it is stopped in between. Here nothing
+    changes until all new folders are complete, and from then on `finish_replacing` can go on.
+    """
+    finish_replacing(spark, path)
+    pending = f"{path}/{_PENDING}"
+    has_rows = {name: filesystem.exists(spark, f"{pending}/{name}") for name in write(pending)}
+    filesystem.write_text(spark, f"{pending}/{_PARTITIONS}", json.dumps(has_rows))
+    filesystem.touch(spark, f"{pending}/{_MARKER}")
+    finish_replacing(spark, path)
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Move in the partitions that are still waiting, or drop them if they are not all there."""
+    pending = f"{path}/{_PENDING}"
+    if is_complete(spark, pending):
+        partitions = json.loads(filesystem.read_text(spark, f"{pending}/{_PARTITIONS}"))
+        for name, has_rows in partitions.items():
+            if not has_rows:
+                set_aside(spark, f"{path}/{name}")
+            elif filesystem.exists(spark, f"{pending}/{name}"):
+                _swap(spark, f"{pending}/{name}", f"{path}/{name}")
+    set_aside(spark, pending)
+
+
+def set_aside(spark: SparkSession, path: str) -> str | None:
+    """Move whatever is at `path` out of the way, and return where it now is."""
     if not filesystem.exists(spark, path):
         return None
     parent, _, name = path.rpartition("/")
@@ -99,70 +127,10 @@ def _set_aside(spark: SparkSession, path: str) -> str | None:
     return target
 
 
-@dataclass(frozen=True)
-class Loads:
-    """The loads that make up a table now, in the order in which they came.
-
-    They are named in the last of the numbered lists in ``_lists``, so a reader never goes through
-    the loads that were merged. A load is listed just before it is marked, which leaves only the
-    last one of a list in doubt.
-    """
-
-    spark: SparkSession
-    root: str
-
-    def folders(self) -> list[str]:
-        """The folders to read."""
-        number = self._last_list()
-        listed = filesystem.read_text(self.spark, self._list(number)).split() if number else []
-        folders = [f"{self.root}/{name}" for name in listed]
-        return folders if folders and is_complete(self.spark, folders[-1]) else folders[:-1]
-
-    def add(self, load: str, write: Write, keep: slice = slice(None)) -> None:
-        """Put a load after the earlier ones in `keep`, unless it was added before."""
-
-        def write_and_list(folder: str) -> None:
-            write(folder)
-            self._publish([*self.folders()[keep], folder])
-
-        write_load(self.spark, self.root, load, write_and_list)
-
-    def supersede(self, write: Write, keep: int = 0, level: int = 9) -> None:
-        """Put one new load in the place of all but the first `keep`."""
-        load = f"merged{level}-{new_load()}"
-        write_load(self.spark, self.root, load, write)
-        self._publish([*self.folders()[:keep], load_folder(self.root, load)])
-
-    def compact(self, merge: Callable[[list[str], str], object]) -> None:
-        """Have `merge` join the last few loads if they have been through equally many merges.
-
-        The number of loads, and how often a row is written, thus grow only logarithmically.
-        """
-        while len(folders := self.folders()) >= LOADS_PER_MERGE:
-            keep = len(folders) - LOADS_PER_MERGE
-            level, *others = {_level(folder) for folder in folders[keep:]}
-            if others:
-                return
-            self.supersede(lambda target: merge(folders[keep:], target), keep, level + 1)
-
-    def _publish(self, folders: list[str]) -> None:
-        names = "".join(f"{folder.rpartition('/')[2]}\n" for folder in folders)
-        filesystem.write_text(self.spark, self._list(self._last_list() + 1), names)
-
-    def _list(self, number: int) -> str:
-        return f"{self.root}/_lists/_{number}"
-
-    def _last_list(self) -> int:
-        """Lists are numbered from 1 without gaps, so the last is found by doubling steps."""
-        number, step = 0, 1
-        while step:
-            if filesystem.exists(self.spark, self._list(number + step)):
-                number, step = number + step, 2 * step
-            else:
-                step //= 2
-        return number
-
-
-def _level(folder: str) -> int:
-    merged = re.search(r"/load=merged(\d+)-[^/]*$", folder)
-    return int(merged[1]) if merged else 0
+def _swap(spark: SparkSession, new: str, path: str) -> None:
+    former = set_aside(spark, path)
+    try:
+        filesystem.move(spark, new, path)
+    finally:
+        if former and not filesystem.exists(spark, path):
+            filesystem.move(spark, former, path)

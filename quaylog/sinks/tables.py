@@ -1,141 +1,275 @@
-"""Parquet tables that grow by loads."""
+"""Parquet tables that grow by loads, and tables whose partitions are written anew."""
 
+import hashlib
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaylog import filesystem
 from quaylog.functions.filters import among
-from quaylog.operators.merges import last_per_key
 from quaylog.schemas import column_names
-from quaylog.sinks.loads import BASE_LOAD, Loads, is_complete, load_folder, replace_folder
+from quaylog.session import sql_text, task_count
+from quaylog.sinks import loads
+from quaylog.sinks.loads import BASE_LOAD, Write, load_folder
 from quaylog.sinks.parquet import parquet_writer
 from quaylog.sources.tables import empty_table
 
 MAX_PUSHED_KEYS = 4096
 
-
-def last_value(newest_first: Iterable[DataFrame], name: str) -> int | None:
-    """The highest value of a column in the first of some loads that has any."""
-    highest = (load.agg(F.max(name)).first()[0] for load in newest_first)
-    return next((value for value in highest if value is not None), None)
+# A filter of 1 MiB has 64 bits for each of so many keys, so thousands of absent keys all miss it.
+_KEYS_PER_BLOOM_FILTER = 1 << 17
+_LITERAL_LOCATION = {"__globPaths__": "false"}
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table of the rows of all its loads.
-
-    One with a `key` merges its loads as they pile up, sorted by that key. Reading it then takes few
-    folders, and a lookup only the pages that can hold the keys. It cannot be partitioned.
-    """
+    """A table of the rows of all its complete loads."""
 
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str] = ()
-
-    @property
-    def loads(self) -> Loads:
-        """The table's folders."""
-        return Loads(self.spark, self.path)
 
     def append(self, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> None:
-        """Add the rows, unless a load of this name is there already."""
-        arranged = rows.sortWithinPartitions(*self.key) if self.key else rows
-        self.loads.add(load, parquet_writer(arranged).partitionBy(*partition_by).save)
-        if self.key:
-            self.loads.compact(lambda folders, target: self._save(self._rows(folders), target))
+        """Add the rows, unless a load of this name was added before."""
+        if not self.has(load):
+            self._add(load, partial(self._save, rows, partition_by))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the rows the table's only load. A failure leaves the former table in place."""
-        replace_folder(
+        loads.replace_folder(
             self.spark,
             self.path,
             lambda folder: replace(self, path=folder).append(rows, BASE_LOAD, partition_by),
         )
 
+    def overwrite(
+        self, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable[str] = ()
+    ) -> None:
+        """Replace the partitions that the rows name by their first partition column, in all loads.
+
+        The values in `emptied` lose their rows even if there are no new ones. No other file moves.
+        """
+        column, base = partition_by[0], f"load={BASE_LOAD}"
+
+        def write(folder: str) -> list[str]:
+            self._save(rows, partition_by, f"{folder}/{base}")
+            written = filesystem.matching(self.spark, folder, f"{base}/{column}=*")
+            values = {*emptied, *(name.rpartition("=")[2] for name in written)}
+            present = filesystem.matching(self.spark, self.path, f"load=*/{column}=*")
+            return written + [name for name in present if name.rpartition("=")[2] in values]
+
+        self._add(BASE_LOAD, partial(filesystem.make_folder, self.spark))
+        loads.replace_partitions(self.spark, self.path, write)
+
+    def compact(self, partition_by: Sequence[str] = ()) -> None:
+        """Rewrite all loads as one, in one job. They still count as added."""
+        self.recover()
+        merged, load = self.loads(), f"compacted-{loads.new_load()}"
+
+        def write(folder: str) -> list[str]:
+            rows = self.read().hint("rebalance", *partition_by)
+            loads.write_load(self.spark, folder, load, partial(self._save, rows, partition_by))
+            for name in merged:
+                filesystem.touch(self.spark, f"{self.path}/_compacted/_{name}")
+            return [f"load={name}" for name in (load, *merged)]
+
+        if len(merged) > 1:
+            loads.replace_partitions(self.spark, self.path, write)
+
+    def recover(self) -> None:
+        """Finish a stopped `overwrite` or `compact`. A writer calls this before it reads."""
+        loads.finish_replacing(self.spark, self.path)
+
     def has(self, load: str) -> bool:
         """Whether a load of this name would be passed over as done."""
-        return is_complete(self.spark, load_folder(self.path, load))
+        is_there = loads.is_complete(self.spark, load_folder(self.path, load))
+        return is_there or filesystem.exists(self.spark, f"{self.path}/_compacted/_{load}")
+
+    def loads(self) -> list[str]:
+        """The names of the complete loads, in order."""
+        folders = loads.complete_folders(self.spark, self.path)
+        return [folder.rpartition("=")[2] for folder in folders]
 
     def read(self) -> DataFrame:
         """The rows of all complete loads."""
-        return self._rows(self.loads.folders())
+        return self.read_with_loads().drop("load")
 
     def read_with_loads(self) -> DataFrame:
         """The same, with the name of each row's load."""
-        return self._read(self.loads.folders())
-
-    def read_near(self, batch: DataFrame) -> DataFrame:
-        """At least the rows whose first key occurs in the batch. Few keys go into the scan."""
-        key = self.key[0]
-        wanted = [value for (value,) in batch.select(key).dropna().take(MAX_PUSHED_KEYS + 1)]
-        rows = self.read()
-        return rows.where(among(key, wanted)) if len(wanted) <= MAX_PUSHED_KEYS else rows
+        return self._read(self.loads())
 
     def read_load(self, load: str) -> DataFrame:
-        """The rows of one load, merged since or not."""
-        return self._rows([load_folder(self.path, load)])
-
-    def last_value(self, name: str) -> int | None:
-        """The highest value of a column that rises from load to load, read from the last loads."""
-        return last_value((self._read([folder]) for folder in self.loads.folders()[::-1]), name)
+        """The rows of one load that has not been compacted since."""
+        return self._read([load]).drop("load")
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        parquet_writer(rows.sort(*self.key)).save(folder)
+    def _add(self, load: str, write: Write) -> None:
+        loads.write_load(self.spark, self.path, load, write)
 
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        return self._read(folders).drop("load")
+    def _save(self, rows: DataFrame, partition_by: Sequence[str], folder: str) -> None:
+        parquet_writer(rows).partitionBy(*partition_by).save(folder)
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, load string"
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(filesystem.literal, folders)).select(*column_names(schema))
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        folders = [f"load={name}" for name in names]
+        return _read_folders(self.spark, self.path, folders, f"{self.schema}, load string")
 
 
 @dataclass(frozen=True)
-class SnapshotTable(AppendTable):
-    """A table in which each load takes the place of the one before."""
+class BucketedTable(AppendTable):
+    """A table to look keys up in: bucketed and sorted by `key`, with Bloom filters on it.
 
-    def append(self, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> None:
-        """Make the rows the table's content, unless a load of this name was there already."""
-        self.loads.add(load, parquet_writer(rows).partitionBy(*partition_by).save, slice(-1, None))
+    The number of `buckets` is fixed by the first load, by default at the session's shuffle
+    partitions, and only `replace` changes it. Spark knows of buckets only through its catalog, so
+    reading the table declares it there, as an external one.
+    """
+
+    key: str
+    buckets: int | None = None
 
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        return super()._rows(folders[-1:])
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The rows whose key occurs in the batch. They are never shuffled.
+
+        Few keys go into the scan, which skips the buckets and the row groups that lack them. Many
+        keys are shuffled to the buckets instead.
+        """
+        keys, rows = batch.select(self.key).dropna(), self.read()
+        few = [key for (key,) in keys.take(MAX_PUSHED_KEYS + 1)]
+        if len(few) <= MAX_PUSHED_KEYS:
+            return rows.where(among(self.key, few))
+        return rows.join(keys.distinct().repartition(self._buckets(), self.key), self.key, "semi")
+
+    def read(self) -> DataFrame:
+        """The rows of all complete loads, in a scan that knows their buckets."""
+        if not filesystem.exists(self.spark, self.path):
+            return empty_table(self.spark, self.schema)
+        options = {**_LITERAL_LOCATION, "recursiveFileLookup": "true"}
+        definition = f"""
+            ({self.schema}) USING parquet
+            OPTIONS ({", ".join(f"'{name}' '{value}'" for name, value in options.items())})
+            CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self._buckets()} BUCKETS
+            LOCATION '{sql_text(filesystem.qualified(self.spark, self.path))}'"""
+        table = f"quaylog_{hashlib.sha256(definition.encode()).hexdigest()[:32]}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
+
+    def _add(self, load: str, write: Write) -> None:
+        loads.stage_load(self.spark, self.path, load, write)
+
+    def _save(self, rows: DataFrame, partition_by: Sequence[str], folder: str) -> None:
+        buckets, draft = self._buckets(), f"quaylog_{uuid.uuid4().hex}"
+        bloom_filters = {
+            f"parquet.bloom.filter.enabled#{self.key}": "true",
+            f"parquet.bloom.filter.fpp#{self.key}": "0.000001",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            f"parquet.bloom.filter.candidates.number#{self.key}": "9",
+            "parquet.block.row.count.limit": _KEYS_PER_BLOOM_FILTER,
+        }
+        writer = parquet_writer(rows.repartition(buckets, self.key)).options(**bloom_filters)
+        bucketed = writer.bucketBy(buckets, self.key).sortBy(self.key)
+        bucketed.saveAsTable(draft, path=folder, **_LITERAL_LOCATION)
+        rows.sparkSession.sql(f"DROP TABLE {draft}")
+
+    def _buckets(self) -> int:
+        return _fixed_count(self.spark, self.path, self.buckets)
 
 
 @dataclass(frozen=True)
-class UpsertTable(AppendTable):
-    """A table with one current row per `key`: the one with the highest `version`.
+class UpsertTable:
+    """A table that holds only the current rows of each `key`, so that reading it is a plain scan.
 
-    An upsert only appends, so it costs what its own rows cost. Reads pick the current rows, and
-    merges drop the others.
+    It is partitioned by a hash of the key, or by the day of the key column `by_day`, and an upsert
+    writes anew only the partitions of its rows. The number of hash `partitions` is fixed like that
+    of buckets; choose it so that one partition suits one task.
     """
 
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str]
     version: Sequence[str] = ()
+    by_day: str | None = None
+    partitions: int | None = None
+
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return filesystem.exists(self.spark, self.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole table. A failure leaves the former table in place."""
+
+        def write(folder: str) -> None:
+            placed = rows.withColumn("part", replace(self, path=folder)._part())
+            parquet_writer(self._by_part(placed)).partitionBy("part").mode("append").save(folder)
+
+        loads.replace_folder(self.spark, self.path, write)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put each key's rows in the place of its stored ones, unless those have a higher version.
+
+        A failed job leaves the former table, and doing it again changes nothing.
+        """
+        self.recover()
+        incoming = rows.select(*column_names(self.schema), self._part().alias("part")).persist()
+        try:
+            stored = self._parts_of(incoming).withColumn("is_new", F.lit(False))
+            both = self._by_part(stored.unionByName(incoming.withColumn("is_new", F.lit(True))))
+            same_key = Window.partitionBy("part", *self.key)
+            last = F.max(F.struct(*self.version, "is_new")).over(same_key)
+            current = both.withColumn("stays", F.col("is_new") == last["is_new"]).where("stays")
 
-    def upsert(self, rows: DataFrame, load: str) -> DataFrame:
-        """Add at most one version per key, and return these rows as written."""
-        self.append(rows, load)
-        return self.read_load(load)
+            def write(folder: str) -> list[str]:
+                parquet_writer(current.select(*incoming.columns)).partitionBy("part").save(folder)
+                return filesystem.matching(self.spark, folder, "part=*")
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make the rows, one per key, the whole table. Until that is done the old one is read."""
-        self.loads.supersede(parquet_writer(rows).save)
+            loads.replace_partitions(self.spark, self.path, write)
+        finally:
+            incoming.unpersist()
+
+    def recover(self) -> None:
+        """Finish a stopped `upsert`. A writer calls this before it reads."""
+        loads.finish_replacing(self.spark, self.path)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows of all keys, or of the keys in `only`."""
+        """All rows, or those that match a row of `only`, whose columns must decide the partition."""
+        if not self.exists():
+            return empty_table(self.spark, self.schema)
         if only is None:
-            return super().read()
-        versions = AppendTable(self.spark, self.path, self.schema, self.key).read_near(only)
-        wanted = versions.join(only, list(self.key), "left_semi").select(*versions.columns)
-        return last_per_key(wanted, self.key, self.version)
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        versions = super()._rows(folders)
-        return versions if len(folders) <= 1 else last_per_key(versions, self.key, self.version)
+            return self._read(filesystem.matching(self.spark, self.path, "part=*")).drop("part")
+        near = self._parts_of(only.withColumn("part", self._part()))
+        return near.join(only, only.columns, "semi").select(*column_names(self.schema))
+
+    def _part(self) -> Column:
+        if day := self.by_day:
+            return F.zeroifnull(F.year(day) * 10_000 + F.month(day) * 100 + F.day(day))
+        count = _fixed_count(self.spark, self.path, self.partitions)
+        return F.pmod(F.xxhash64(*self.key), F.lit(count)).cast("int")
+
+    def _by_part(self, placed: DataFrame) -> DataFrame:
+        return placed.repartitionById(task_count(self.spark), "part")
+
+    def _parts_of(self, placed: DataFrame) -> DataFrame:
+        names = (f"part={part}" for (part,) in placed.select("part").distinct().collect())
+        return self._read([n for n in names if filesystem.exists(self.spark, f"{self.path}/{n}")])
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        return _read_folders(self.spark, self.path, names, f"{self.schema}, part int")
+
+
+def _read_folders(spark: SparkSession, path: str, names: Sequence[str], schema: str) -> DataFrame:
+    if not names:
+        return empty_table(spark, schema)
+    folders = (filesystem.literal(f"{path}/{name}") for name in names)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*folders).select(*column_names(schema))
+
+
+def _fixed_count(spark: SparkSession, path: str, wanted: int | None) -> int:
+    """Into how many parts the table at `path` is hashed. The first to ask decides."""
+    note = f"{path}/_HASHED_INTO"
+    if not filesystem.exists(spark, note):
+        filesystem.write_text(spark, note, str(wanted or task_count(spark)))
+    return int(filesystem.read_text(spark, note))

@@ -1,36 +1,38 @@
-"""Folders of RFC 4180 CSV files.
+"""Folders of RFC 4180 CSV files, parsed by Spark without a shuffle.
 
-Our own exports are read by Spark's CSV source. For files from elsewhere that source would lose
-data: it merges differing headers by position, rewrites line breaks inside quotes unless all files
-end their lines alike, and lets one quote that never closes swallow the rest of a file. So those are
-read as lines, and Spark expressions put the records together and split them.
+Read in one step, files with differing headers would be merged by position, and a quote that never
+closes would swallow the records after it. So for files from elsewhere Spark's CSV source only cuts
+the records, and ``from_csv`` splits each against its own file's header.
 """
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from quaylog import filesystem
-from quaylog.functions.text import non_empty
 from quaylog.operators.columns import with_computed
-from quaylog.sources.lines import read_lines
+from quaylog.session import task_count
+from quaylog.sources.listing import Files, find_files, scanned_location
 from quaylog.sources.tables import empty_table
+from quaylog.workspace import broadcast_if_fits, materialize
 
 # Naming the line separator stops the parser from rewriting line breaks inside quotes.
-_RFC_4180 = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
+_RFC_4180 = {"multiLine": "true", "escape": '"', "lineSep": "\n"}
 
-# Unless another text stands for null, a quoted empty field reads as null too. Unicode reserves
-# this character for such uses.
-_NOT_A_VALUE = "\uffff"
+# Unicode reserves these for internal use. Unless the first stands for null, a quoted empty field
+# reads as null too. The second marks the end of a record, to tell missing fields from empty ones.
+_NOT_A_VALUE, _END = "\uffff", "\ufffe"
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_LEAVES_A_QUOTE_OPEN = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, columns: Sequence[str], by_header: bool
+    spark: SparkSession, folder: str, columns: Sequence[str], by_header: bool, landed: bool = False
 ) -> DataFrame:
     """file_path and the columns, as text, of the records in a folder's ``*.csv`` files.
 
@@ -39,66 +41,90 @@ def read_csv_folder(
     Records may be of any length. Those with too many or too few fields are skipped, and so is a
     line whose quote is never properly closed. Empty fields are null; none is trimmed.
     """
-    if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(f"there is no folder {folder}")
-    records = _records(read_lines(spark, folder, "*.csv", recursive=False, verbatim=True))
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = with_computed(records, fields=F.transform(fields, _unquoted))
-    in_file = Window.partitionBy("file_path").orderBy("start")
-    first = F.when(F.row_number().over(in_file) > 1, F.first("fields").over(in_file))
-    header = first if by_header else F.lit(list(columns))
-    whole = split.withColumn("header", header).where(F.size("fields") == F.size("header"))
-    places = {name: F.array_position("header", name).cast("int") - 1 for name in columns}
-    values = (non_empty(F.get("fields", place)).alias(name) for name, place in places.items())
+    if by_header:
+        _, records = read_headed_records(spark, folder, landed)
+        return records.select("file_path", *(field_named(name).alias(name) for name in columns))
+    records = _record_texts(spark, _csv_files(spark, folder, landed), after_header=False)
+    whole = _with_fields(records, F.lit(len(columns)), len(columns))
+    values = (F.col("fields")[place].alias(name) for place, name in enumerate(columns))
     return whole.select("file_path", *values)
 
 
+def read_headed_records(
+    spark: SparkSession, folder: str, landed: bool = False
+) -> tuple[list[str], DataFrame]:
+    """The sorted names in a folder's headers, and file_path, header and fields of its records."""
+    files = _csv_files(spark, folder, landed)
+    listed = files.read(spark.read.format("binaryFile")).withColumn("location", scanned_location())
+    listed = listed.select("file_path", "location").coalesce(task_count(spark))
+    headers = materialize(listed.mapInArrow(_headers, "file_path string, header array<string>"))
+    shapes = [header for (header,) in headers.select("header").distinct().collect()]
+    records = _record_texts(spark, files, after_header=True)
+    headed = records.join(broadcast_if_fits(headers), "file_path")
+    whole = _with_fields(headed, F.size("header"), max(map(len, shapes), default=0))
+    return sorted({name for header in shapes for name in header}), whole
+
+
+def field_named(name: str) -> Column:
+    """A headed record's first field under that name; null if its file has none."""
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+
+def export_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for what `write_csv` wrote."""
+    return spark.read.options(**_RFC_4180, header=True, nullValue=_NOT_A_VALUE)
+
+
 def read_csv_export(spark: SparkSession, folders: str | Sequence[str], schema: str) -> DataFrame:
     """Read back what `write_csv` wrote, value for value. A missing export is an empty table."""
     wanted = [folders] if isinstance(folders, str) else folders
     present = [filesystem.literal(path) for path in wanted if filesystem.exists(spark, path)]
-    if not present:
-        return empty_table(spark, schema)
-    return spark.read.options(**_RFC_4180, nullValue=_NOT_A_VALUE).csv(present, schema)
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """file_path, start and record: the lines, joined wherever a line break stands inside quotes."""
-    line, order, is_open = F.col("line_text"), F.col("line_order"), F.col("is_open")
-    in_file = Window.partitionBy("file_path").orderBy(order)
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    # Whether a quote is open after a line depends on whether one was before it. A line that cannot
-    # go on a quoted field starts afresh. Most lines settle the matter; the others keep or flip it.
-    fits, opens = F.col("fits"), F.col("opens")
-    stays_open = line.rlike(rf'\A{_INSIDE_QUOTES}(?:\z|",{_LEAVES_A_QUOTE_OPEN})')
-    classed = with_computed(
-        lines,
-        fits=line.rlike(rf'\A{_INSIDE_QUOTES}(?:\z|",|"\r?\z)'),
-        opens=line.contains('"') & line.rlike(rf"\A{_LEAVES_A_QUOTE_OPEN}"),
-    ).withColumn("settles", ~fits | (opens == stays_open))
-    flipped = F.count_if(opens & ~F.col("settles")).over(so_far) % 2 == 1
-    settled = F.last(F.when(F.col("settles"), opens != F.col("flipped")), True).over(so_far)
-    goes_on = fits & F.lag(is_open, 1, False).over(in_file)
-    placed = (
-        classed.withColumn("flipped", flipped)
-        .withColumn("is_open", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
-        .withColumn("goes_on", goes_on)
-        .withColumn("start", F.last(F.when(~F.col("goes_on"), order), True).over(so_far))
-        .withColumn("closes", F.some(~is_open).over(Window.partitionBy("file_path", "start")))
-    )
-
-    # After a quote that never closes, each of the lines that it would have swallowed stands alone.
-    start = F.when(F.col("closes"), F.col("start")).otherwise(order).alias("start")
-    parts = F.sort_array(F.collect_list(F.struct(order, line)))["line_text"]
-    joined = placed.where(F.col("closes") | ~opens).groupBy("file_path", start)
-    records = joined.agg(F.array_join(parts, "\n").alias("record"))
-    record = F.col("record")
-    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return records.where(~record.isin("", "\r")).withColumn("record", bare)
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    return export_reader(spark).csv(present, schema) if present else empty_table(spark, schema)
+
+
+def _csv_files(spark: SparkSession, folder: str, landed: bool) -> Files:
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    return find_files(spark, folder, "*.csv", recursive=False, landed=landed)
+
+
+def _record_texts(spark: SparkSession, files: Files, after_header: bool) -> DataFrame:
+    """file_path and record. Spark hands over the text of each record that one column cannot hold."""
+    reader = spark.read.format("csv").schema("only string, text string")
+    options = {"header": after_header, "columnNameOfCorruptRecord": "text", **_RFC_4180}
+    records = files.read(reader.options(**options))
+    text, only = F.col("text"), F.regexp_replace("only", r"\r\z", "")
+    requoted = F.concat(F.lit('"'), F.replace(only, F.lit('"'), F.lit('""')), F.lit('"'))
+    is_blank_line = text.isNull() & F.col("only").eqNullSafe("\r")
+
+    # After a quote that never closes, each of the lines that it swallowed stands alone.
+    ran_on = text.contains("\n") & ~text.rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\z")
+    as_it_is = F.array(F.coalesce(text, requoted, F.lit('""')))
+    each = F.explode(F.when(ran_on, F.split(text, r"\r?\n")).otherwise(as_it_is))
+    return records.where(~is_blank_line).select("file_path", each.alias("record"))
+
+
+def _with_fields(records: DataFrame, count: Column, most: int) -> DataFrame:
+    """Put fields in the place of record, and keep the records that have `count` of them."""
+    names = [f"field_{place}" for place in range(most + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    parsed = F.from_csv(F.concat("record", F.lit(f",{_END}")), schema, _RFC_4180)
+    fields = F.array(*(f"parsed.{name}" for name in names))
+    whole = with_computed(records, parsed=parsed).where(F.get(fields, count) == _END)
+    return whole.withColumn("fields", F.slice(fields, 1, count)).drop("record", "parsed")
+
+
+def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's first record. Spark's sources would read the whole file to get at it."""
+    open_folder = cache(filesystem.open_in_task)
+
+    def header_of(location: str) -> list[str]:
+        folder, _, name = location.rpartition("/")
+        system, root = open_folder(folder)
+        with system.open_input_stream(f"{root}/{name}") as file:
+            start = io.TextIOWrapper(file, "utf-8-sig", "replace", "").read(csv.field_size_limit())
+        return next(filter(None, csv.reader(io.StringIO(start, newline=""))), [])
+
+    for paths, locations in (batch.columns for batch in batches):
+        headers = pa.array(map(header_of, locations.to_pylist()), pa.list_(pa.string()))
+        yield pa.record_batch({"file_path": paths, "header": headers})

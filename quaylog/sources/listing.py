@@ -1,44 +1,101 @@
-"""Folder trees as tables.
+"""The files of a folder, for Spark's readers and as a table.
 
-Spark's file sources leave out empty files, and all names that start with an underscore or a dot,
-as the slugs of groups do. This listing is done by the executors and sees every file.
+Spark lists and reads whatever it can see. It leaves out empty files, and names that start with an
+underscore or a dot, as the slugs of groups do. Those are looked for by tasks, and hidden files are
+copied under visible names, so that the same Spark reader gets them too. A tree that was written
+under such names in the first place, a *landed* one, needs neither step.
 """
 
 import itertools
-import math
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from quaylog.filesystem import open_in_task, qualified
+from quaylog import filesystem
+from quaylog.filesystem import NOT_DATA, open_in_task, qualified
+from quaylog.functions.filters import among
+from quaylog.operators.columns import union_batches
 from quaylog.session import task_count
+from quaylog.sinks.files import write_file
+from quaylog.sources.tables import empty_table
+from quaylog.workspace import materialize, shared_folder
 
 ENTRIES_PER_BATCH = 4096
 
-_ENTRY = "file_path string, size_bytes bigint, is_folder boolean"
+# A path with such a part is left out by Spark's file sources.
+_HIDDEN = r"(^|/)(\.|_(?!(common_)?metadata[^/]*/)[^=/]*(/|$))|\._COPYING_(/|$)"
+_SHOWN = "shown~"
+_FILES = "file_path string, size_bytes bigint"
+_COPIED_BYTES = 1 << 22
 
-Entry = tuple[str, int, bool]
+
+def visible_path(path: Column) -> Column:
+    """The relative path with a mark before each part that Spark would hide. It is reversible."""
+    return F.regexp_replace(path, rf"(^|/)(?=[._]|{_SHOWN})", f"$1{_SHOWN}")
+
+
+@dataclass(frozen=True)
+class Files:
+    """Files under the qualified path `root`: all that match `pattern`, or only the one `name`."""
+
+    root: str
+    name: str = ""
+    pattern: str = "*"
+    recursive: bool = True
+    landed: bool = False
+    copies: str | None = None
+
+    def read(self, reader: DataFrameReader) -> DataFrame:
+        """What one scan by `reader` gives, with the original relative file_path of each row."""
+        paths = [f"{self.root}/{self.name}", *filter(None, [self.copies])]
+        options = {"pathGlobFilter": f"{{,{_SHOWN}}}{self.pattern}", "recursiveFileLookup": True}
+        rows = reader.load([*map(filesystem.literal, paths)], **options)
+        path = _original(_below(self.root)) if self.landed else _below(self.root)
+        if self.copies:
+            path = F.coalesce(_original(_below(self.copies)), path)
+        named = rows.withColumn("file_path", path)
+        return named if self.recursive else named.where(~F.col("file_path").contains("/"))
+
+
+def find_files(
+    spark: SparkSession, path: str, pattern: str, recursive: bool = True, landed: bool = False
+) -> Files:
+    """One file, or the data files of a folder whatever they are called, ready to be read."""
+    root, name = qualified(spark, path), ""
+    if filesystem.is_file(spark, path):
+        (root, _, name), pattern = root.rpartition("/"), "*"
+    files = Files(root, name, pattern, recursive, landed)
+    return files if landed else _with_copies(files, _hidden_data(spark, files))
+
+
+def copy_hidden_files(spark: SparkSession, folder: str, pattern: str, target: str) -> None:
+    """Copy a tree's hidden data files to visible names under `target`, unless they are there."""
+    files = Files(qualified(spark, folder), pattern=pattern)
+    filesystem.make_folder(spark, target)
+    _copy(_hidden_data(spark, files), files.root, qualified(spark, target))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """file_path (relative) and size_bytes of the files directly in a folder, if there is one."""
-    return _files(_open_folders(_root_entry(spark), qualified(spark, folder), levels=1))
-
+    return list_tree(spark, folder, recursive=False)
 
-def list_tree(spark: SparkSession, root: str, shared_levels: int = 3) -> DataFrame:
-    """file_path (relative) and size_bytes of every file under a folder, if there is one.
 
-    The folders that lie `shared_levels` deep are dealt out among the tasks, each of which lists
-    whatever lies below its own.
-    """
-    location = qualified(spark, root)
-    upper = _open_folders(_root_entry(spark), location, shared_levels)
-    return _files(_open_folders(upper.repartition(task_count(spark), "file_path"), location))
+def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """file_path (relative) and size_bytes of every file under a folder, if there is one."""
+    if not filesystem.exists(spark, root):
+        return empty_table(spark, _FILES)
+    files = Files(qualified(spark, root), recursive=recursive)
+    # Spark gives each task only a few dozen files. Fewer, longer tasks do better.
+    seen = files.read(spark.read.format("binaryFile")).select("file_path", "length")
+    return _unseen(spark, files, with_empty=True).union(seen.coalesce(task_count(spark)))
 
 
 def read_latest(spark: SparkSession, folder: str, ending: str, limit: int) -> DataFrame:
@@ -47,62 +104,114 @@ def read_latest(spark: SparkSession, folder: str, ending: str, limit: int) -> Da
     The text is null for a file that is not UTF-8.
     """
     names = list_files(spark, folder).select("file_path").where(F.col("file_path").endswith(ending))
-    contents = names.orderBy(F.desc("file_path")).limit(limit).mapInArrow(
-        partial(_read_files, qualified(spark, folder)), "file_path string, content binary"
-    )
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return contents.select("file_path", text.alias("file_text"))
+    chosen = [name for (name,) in names.orderBy(F.desc("file_path")).take(limit)]
+    if not chosen:
+        return empty_table(spark, "file_path string, file_text string")
+    latest = spark.createDataFrame(pa.table({"file_path": chosen}))
+    files = _with_copies(Files(qualified(spark, folder)), latest.where(_is_hidden()))
+    contents = files.read(spark.read.format("binaryFile")).where(among("file_path", chosen))
+    text = F.try_validate_utf8(F.coalesce(F.col("content").cast("string"), F.lit("")))
+    return latest.join(contents, "file_path", "left").select("file_path", text.alias("file_text"))
+
 
+def scanned_location() -> Column:
+    """The qualified path of the file that a scan's row comes from."""
+    # The scan reports a URI, in which a plus sign is not the space that url_decode takes it for.
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
-def entries_in(location: str, folder: str = "", levels: float = math.inf) -> Iterator[Entry]:
-    """Path, size and is_folder of what lies in a folder below `location`, so many levels deep."""
-    for name, size, is_folder in _children(location, folder):
-        path = f"{folder}/{name}" if folder else name
-        if is_folder and levels > 1:
-            yield from entries_in(location, path, levels - 1)
-        else:
-            yield path, size, is_folder
 
+def _below(root: str) -> Column:
+    path = F.regexp_replace(scanned_location(), r"\A[^:]+:/+", "")
+    above = f"{root.partition(':')[2].strip('/')}/"
+    return F.when(path.startswith(above), F.substr(path, F.lit(len(above) + 1)))
 
-def _children(location: str, folder: str) -> Iterable[Entry]:
-    system, root = open_in_task(location)
-    path = f"{root}/{folder}"
-    if not isinstance(system, pyarrow.fs.LocalFileSystem):
-        found = system.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True))
-        return ((each.base_name, each.size or 0, not each.is_file) for each in found)
-    # A mounted folder can be read an entry at a time, which Arrow does not offer.
-    found = os.scandir(path) if os.path.isdir(path) else ()
-    return ((each.name, system.get_file_info(each.path).size or 0, each.is_dir()) for each in found)
 
+def _original(path: Column) -> Column:
+    return F.regexp_replace(path, f"(^|/){_SHOWN}", "$1")
 
-def _files(entries: DataFrame) -> DataFrame:
-    return entries.where(~F.col("is_folder")).drop("is_folder")
 
+def _is_hidden() -> Column:
+    return F.col("file_path").rlike(_HIDDEN)
 
-def _root_entry(spark: SparkSession) -> DataFrame:
-    return spark.range(0, 1, 1, 1).selectExpr("'' file_path", "0L size_bytes", "true is_folder")
 
+def _hidden_data(spark: SparkSession, files: Files) -> DataFrame:
+    return _unseen(spark, files, with_empty=False).where(_is_hidden())
 
-def _open_folders(entries: DataFrame, location: str, levels: float = math.inf) -> DataFrame:
-    return entries.mapInArrow(partial(_replace_folders, location, levels), _ENTRY)
 
+def _unseen(spark: SparkSession, files: Files, with_empty: bool) -> DataFrame:
+    """The hidden data files, or `with_empty` all files that Spark's own listing leaves out.
 
-def _replace_folders(
-    location: str, levels: float, batches: Iterator[pa.RecordBatch]
+    The names that each level of folders holds are dealt out afresh, so a task only ever reads the
+    names of one folder at a time, and any task may be the one to look at them.
+    """
+    waiting, found = spark.range(0, 1, 1, 1).select(F.lit(files.name).alias("file_path")), []
+    while True:
+        level = materialize(waiting.mapInArrow(partial(_look_at, files, with_empty), _FILES))
+        found.append(level.dropna())
+        waiting = level.where(F.col("size_bytes").isNull())
+        if waiting.isEmpty():
+            return union_batches(found)
+        waiting = waiting.repartition(task_count(spark), "file_path")
+
+
+def _look_at(
+    files: Files, with_empty: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pass files through, and put each folder's entries in its place."""
+    """The unseen files among the paths with their sizes, and without a size what is next to see."""
+    system, root = open_in_task(files.root)
+
+    def is_worth_a_look(path: str, is_folder: bool) -> bool:
+        if is_folder:
+            return files.recursive and (with_empty or not re.search(NOT_DATA, f"{path}/"))
+        is_data = fnmatchcase(os.path.basename(path), files.pattern) and not re.search(NOT_DATA, path)
+        return with_empty or (is_data and re.search(_HIDDEN, path) is not None)
+
+    def entries(paths: list[str]) -> Iterator[tuple[str, int | None]]:
+        for path, info in zip(paths, system.get_file_info([f"{root}/{each}" for each in paths])):
+            if info.type == pyarrow.fs.FileType.Directory:
+                inside = ((f"{path}/{n}".lstrip("/"), f) for n, f in _names_in(system, info.path))
+                yield from ((each[0], None) for each in inside if is_worth_a_look(*each))
+            elif info.is_file and (not info.size or re.search(_HIDDEN, path)):
+                yield path, info.size
+
+    schema = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
     for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder)
-        folders = batch["file_path"].filter(is_folder).to_pylist()
-        found = (entry for folder in folders for entry in entries_in(location, folder, levels))
-        for some in itertools.batched(found, ENTRIES_PER_BATCH):
-            yield pa.record_batch(list(zip(*some)), schema=batch.schema)
+        for some in itertools.batched(entries(batch["file_path"].to_pylist()), ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+
+def _names_in(system: pyarrow.fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    if isinstance(system, pyarrow.fs.LocalFileSystem):
+        # Arrow would ask a mounted folder for the size of every entry.
+        return ((each.name, each.is_dir()) for each in os.scandir(folder))
+    found = system.get_file_info(pyarrow.fs.FileSelector(folder))
+    return ((each.base_name, not each.is_file) for each in found)
 
 
-def _read_files(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = open_in_task(location)
+def _with_copies(files: Files, hidden: DataFrame) -> Files:
+    """Add copies of the hidden files, which last until the application ends."""
+    if hidden.isEmpty():
+        return files
+    spark = hidden.sparkSession
+    copies = qualified(spark, filesystem.session_folder(spark, shared_folder(spark), "copies-"))
+    _copy(hidden, files.root, copies)
+    return replace(files, copies=copies)
+
+
+def _copy(files: DataFrame, source: str, target: str) -> None:
+    names = files.select("file_path", visible_path(F.col("file_path")).alias("copy"))
+    dealt = names.repartition(task_count(files.sparkSession), "file_path")
+    copied = dealt.mapInArrow(partial(_copy_files, source, target), names.schema)
+    copied.write.format("noop").mode("append").save()
+
+
+def _copy_files(
+    source: str, target: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    (origin, origin_root), (system, root) = open_in_task(source), open_in_task(target)
     for batch in batches:
-        for path in batch["file_path"].to_pylist():
-            with system.open_input_stream(f"{root}/{path}") as file:
-                yield pa.record_batch({"file_path": [path], "content": [file.read()]})
+        for path, copy in zip(*batch.to_pydict().values()):
+            if not system.get_file_info(f"{root}/{copy}").is_file:
+                with origin.open_input_stream(f"{origin_root}/{path}", compression=None) as file:
+                    write_file(system, f"{root}/{copy}", iter(partial(file.read, _COPIED_BYTES), b""))
+        yield batch

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quaylog import filesystem, schemas
 
@@ -18,6 +19,15 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that streams each file of a tree exactly once.
+
+    By default Spark passes over files that are a week older than the newest. Without the recursive
+    lookup it reads a batch's files once more for each path that holds a bracket.
+    """
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table of the store is kept: one Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"

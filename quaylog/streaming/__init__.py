@@ -2,6 +2,6 @@
 
 Each takes a streaming DataFrame and gives a configured writer; call ``start()`` on it, after
 setting another trigger if you like. Progress is saved beside the job's tables, and every
-micro-batch is written as a load named after it, so a restart neither loses nor doubles a row.
-There are no watermarks: no row is ever too late, and no key expires.
+micro-batch is written as a load named after it, or as an upsert that can be repeated, so a restart
+neither loses nor doubles a row. There are no watermarks: no row is too late, and no key expires.
 """

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quaylog.functions.times import parse_date
-from quaylog.operators.chat import first_alerts
-from quaylog.operators.chat_kpi import TALLY, add_tallies, summarize, tally
-from quaylog.operators.merges import unknown_keys
-from quaylog.sinks.tables import AppendTable
-from quaylog.streaming.batches import for_each_load
-from quaylog.streaming.tables import LiveTable, update_from_tallies
-from quaylog.workspace import cached
+from quaylog.operators.chat import alerting_rows
+from quaylog.operators.chat_kpi import add_tallies, summarize, tally
+from quaylog.operators.merges import first_per_key
+from quaylog.sinks.tables import AppendTable, UpsertTable
+from quaylog.streaming.batches import for_each_load, for_each_load_with_known_keys
+from quaylog.streaming.tables import update_from_tallies
 
 _ALERTS = """
     message_key string, seq bigint, group_name string, msg_date string, msg_time string,
@@ -27,19 +26,25 @@ class Alerts:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self._alerts = AppendTable(spark, f"{root}/alerts", _ALERTS, ["message_key"])
+        self._alerts = AppendTable(spark, f"{root}/alerts", _ALERTS)
 
     def follow(self, chat: DataFrame) -> DataStreamWriter:
         """Append an alert for every message that has none yet."""
-        return for_each_load(chat, self.root, self._raise_new)
+        due = alerting_rows(chat)
+        return for_each_load_with_known_keys(due, self.root, self._raise_new, F.col("message_key"))
 
     def read(self) -> DataFrame:
         """All alerts so far."""
         return self._alerts.read().drop("message_key")
 
-    def _raise_new(self, batch: DataFrame, load: str) -> None:
-        with cached(first_alerts(batch)) as due:
-            self._alerts.append(unknown_keys(due, self._alerts.read_near(due), "message_key"), load)
+    def compact(self) -> None:
+        """Merge the batches' small loads. Run it while the stream is stopped."""
+        self._alerts.compact()
+
+    def _raise_new(self, due: DataFrame, known: DataFrame, load: str) -> None:
+        firsts = first_per_key(due, ["message_key"], ["seq"])
+        raised = known.select(F.col("key").alias("message_key"))
+        self._alerts.append(firsts.join(raised, "message_key", "anti"), load)
 
 
 class LiveWeeklyKpi:
@@ -47,8 +52,8 @@ class LiveWeeklyKpi:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.table = LiveTable(spark, f"{root}/weeks", f"{_WEEK_KEYS}, {_WEEK_KPI}", _WEEK)
-        self._tallies = AppendTable(spark, f"{root}/tallies", f"{_WEEK_KEYS}, {TALLY}", _WEEK[::-1])
+        schema = f"{_WEEK_KEYS}, {_WEEK_KPI}"
+        self.table = UpsertTable(spark, f"{root}/weeks", schema, _WEEK, by_day="start_date")
 
     def follow(self, chat: DataFrame) -> DataStreamWriter:
         """Update the weeks that each batch has messages for."""
@@ -56,8 +61,8 @@ class LiveWeeklyKpi:
 
     def _count(self, batch: DataFrame, load: str) -> None:
         dated = batch.withColumn("start_date", F.trunc(parse_date(F.col("msg_date")), "week"))
-        self._tallies.append(tally(dated.dropna(subset="start_date"), _WEEK, tokenizer=None), load)
-        update_from_tallies(self.table, self._tallies, _weekly_kpi, "start_date", load)
+        new = tally(dated.dropna(subset="start_date"), _WEEK, tokenizer=None)
+        update_from_tallies(self.table, f"{self.root}/tallies", new, _weekly_kpi, load)
 
 
 def _weekly_kpi(tallies: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quaylog.operators.access import ENDPOINT_HOUR, client_traffic, endpoint_traffic
-from quaylog.operators.jobs import current_states, state_changes
-from quaylog.sinks.tables import AppendTable, SnapshotTable, UpsertTable
+from quaylog.operators.jobs import current_states
+from quaylog.sinks.tables import AppendTable, UpsertTable
 from quaylog.streaming.batches import for_each_load
-from quaylog.streaming.tables import LiveTable, update_from_tallies
+from quaylog.streaming.tables import update_from_tallies
 
 _JOBS = "job_id string, state string, seq bigint"
 _HOUR = "hour_start timestamp_ntz, method string, path string"
@@ -20,7 +20,7 @@ class LiveJobStates:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.jobs = UpsertTable(spark, f"{root}/jobs", _JOBS, ["job_id"], ["seq"])
-        self._counts = SnapshotTable(spark, f"{root}/counts", "state string, jobs bigint")
+        self._counts = AppendTable(spark, f"{root}/counts", "state string, jobs bigint")
 
     def follow(self, events: DataFrame) -> DataStreamWriter:
         """Apply events, which may come in any order."""
@@ -31,13 +31,8 @@ class LiveJobStates:
         return self._counts.read()
 
     def _apply(self, events: DataFrame, load: str) -> None:
-        # Counts go first: once they are stored a replay skips them, whatever became of the jobs.
-        latest = current_states(events)
-        known = self.jobs.read(only=latest.select("job_id"))
-        moves = self.counts().unionByName(state_changes(known, latest))
-        counts = moves.groupBy("state").agg(F.sum("jobs").alias("jobs"))
-        self._counts.append(counts.where(F.col("jobs") > 0), load)
-        self.jobs.upsert(latest, load)
+        self.jobs.upsert(current_states(events))
+        self._counts.replace(self.jobs.read().groupBy("state").agg(F.count("*").alias("jobs")))
 
 
 class LiveTraffic:
@@ -46,14 +41,13 @@ class LiveTraffic:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         hourly = f"{_HOUR}, requests bigint, clients bigint, without_key bigint"
-        by_client = f"{_HOUR}, client_ip string, requests bigint, without_key bigint"
-        self.table = LiveTable(spark, f"{root}/traffic", hourly, ENDPOINT_HOUR)
-        self._by_client = AppendTable(spark, f"{root}/clients", by_client, ENDPOINT_HOUR)
+        path = f"{root}/traffic"
+        self.table = UpsertTable(spark, path, hourly, ENDPOINT_HOUR, by_day="hour_start")
 
     def follow(self, lines: DataFrame) -> DataStreamWriter:
         """Update the hours that each batch has requests for. Bad lines are passed over."""
         return for_each_load(lines, self.root, self._count)
 
     def _count(self, lines: DataFrame, load: str) -> None:
-        self._by_client.append(client_traffic(lines), load)
-        update_from_tallies(self.table, self._by_client, endpoint_traffic, "hour_start", load)
+        new = client_traffic(lines)
+        update_from_tallies(self.table, f"{self.root}/clients", new, endpoint_traffic, load)

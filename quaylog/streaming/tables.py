@@ -1,48 +1,29 @@
-"""Tables that continuous jobs keep current."""
+"""Figures that continuous jobs keep current from stored tallies."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaylog.sinks.tables import AppendTable, UpsertTable
-
-
-class LiveTable:
-    """One row per key, as the latest micro-batch that touched the key left it."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self.key = list(key)
-        self._versions = UpsertTable(spark, path, f"{schema}, as_of string", key, ["as_of"])
-
-    def update(self, rows: DataFrame, load: str) -> None:
-        """Put the rows in place of those with their keys."""
-        self._versions.upsert(rows.withColumn("as_of", F.lit(load)), load)
-
-    def has(self, load: str) -> bool:
-        """Whether an update of this name would be passed over as done."""
-        return self._versions.has(load)
-
-    def read(self) -> DataFrame:
-        """The table after the last complete update."""
-        return self._versions.read().drop("as_of")
+from quaylog.sinks.tables import UpsertTable
+from quaylog.workspace import cached
 
 
 def update_from_tallies(
-    table: LiveTable,
-    tallies: AppendTable,
+    table: UpsertTable,
+    tallies_path: str,
+    new: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
-    time: str,
     load: str,
 ) -> None:
-    """Summarize again, from all of their tallies, the keys that a load of tallies touched.
+    """Store a batch's `new` tallies, and summarize again all tallies of the keys that they touch.
 
     This serves figures that cannot be updated from their last value, such as a top five or a
-    distinct count, without unbounded state on the executors. `time` is the key's time column, by
-    which Parquet skips the tallies of other times.
+    distinct count, without unbounded state on the executors. Tallies are partitioned by day like
+    the table, and those of a replayed batch take their own place.
     """
-    touched = tallies.read_load(load).select(*table.key)
-    first, last = touched.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    bounds = (F.lit(bound).cast(touched.schema[time].dataType) for bound in (first, last))
-    recent = tallies.read().where(F.col(time).between(*bounds))
-    table.update(summarize(recent.join(touched.distinct(), table.key, "left_semi")), load)
+    with cached(new.withColumn("load", F.lit(load))) as added:
+        key, schema = [*table.key, "load"], added.schema.toNullable().toDDL()
+        tallies = UpsertTable(table.spark, tallies_path, schema, key, by_day=table.by_day)
+        tallies.upsert(added)
+        table.upsert(summarize(tallies.read(only=added.select(*table.key).distinct())))

@@ -1,6 +1,7 @@
 """The Spark session and the sets of tables that the tests share."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
@@ -85,6 +86,28 @@ def stop_before(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def crash_at_move(monkeypatch):
+    """A block that dies at a move to a path with the given piece: nothing is moved back either."""
+
+    @contextmanager
+    def block(piece: str):
+        crashes = []
+
+        def move_until_crash(spark, source, target):
+            if crashes or piece in target:
+                crashes.append(target)
+                raise OSError("stopped by the test")
+            move(spark, source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+            patch.setattr(filesystem, "move", move_until_crash)
+            yield
+
+    move = filesystem.move
+    return block
+
+
 @pytest.fixture
 def root(tmp_path):
     """A folder to write to, with characters in its name that readers take for wildcards."""

@@ -52,14 +52,17 @@ def evaluate(
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -114,6 +117,11 @@ def snapshot(folder: str | Path) -> dict[Path, tuple[int, bytes]]:
     return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in data_files(folder)}
 
 
+def changed_folders(before: dict, after: dict) -> set[Path]:
+    """The folders in which two snapshots differ."""
+    return {path.parent for path, _ in before.items() ^ after.items()}
+
+
 def json_records(folder: str | Path) -> list[dict]:
     """The objects in all JSON Lines files under a folder."""
     files = data_files(folder, ".jsonl")
@@ -137,6 +145,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the first scan of a collected, non-adaptive result has read."""
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _without_zone(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
         return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from quaylog.operators import kpi, sla
-from quaylog.operators.layers import RAW_COLUMNS, SILVER_LOGS, check_bronze
+from quaylog.operators.layers import RAW_COLUMNS, SILVER_LOGS, check_bronze, good_logs
 from quaylog.plans import kpi as serving
 from quaylog.plans import warehouse
 from quaylog.plans.backfill import land_lost_logs
@@ -17,6 +17,7 @@ from quaylog.schemas import BRONZE_LINES, LOG_REQUESTS, RAW_LOGS, STORED_LOGS
 from tests.made_up_tables import bronze_text, log_request
 from tests.support import (
     assert_same_rows,
+    changed_folders,
     csv_records,
     data_files,
     frame,
@@ -76,6 +77,19 @@ def test_late_lines_are_merged_once_and_touch_no_earlier_file(spark, root):
     assert before.items() <= snapshot(root).items()
 
 
+def test_a_corrected_day_is_replaced_in_all_loads_and_no_other_days_file_changes(spark, root):
+    silver, other_day = SilverTable(spark, root), bronze_text(date_gst="2025-01-11 08:00")
+    silver.rebuild(checked(spark, bronze_text(), other_day))
+    silver.merge(checked(spark, bronze_text(group_name="Quay"), other_day), "late")
+    before = snapshot(root)
+    silver.replace_days(good_logs(checked(spark, bronze_text(summary="corrected"))))
+    days = {folder.parent.name for folder in changed_folders(before, snapshot(root))}
+    assert days == {"date=2025-01-10"} and silver.read().count() == 3
+    assert rows(silver.read_days([DAY]).select("summary")) == [("corrected",)]
+    with pytest.raises(ValueError, match="by date first"):
+        SilverTable(spark, root, ["group_name"]).replace_days(silver.read())
+
+
 def test_a_rerun_after_a_stop_in_each_layer_doubles_nothing(spark, root, stop_before):
     given = frame(spark, LOG_REQUESTS, log_request(1, request_id="a"), log_request(2))
     for layer in ("/store/bronze/", "/silver/logs/"):

@@ -1,6 +1,7 @@
 """Status panels and learned models. All jobs, logs and messages are made up for the tests."""
 
 import datetime
+import gzip
 import json
 
 import numpy as np
@@ -16,7 +17,7 @@ from quaylog.schemas import CHAT_LOG, JOB_EVENTS, JOB_SUBMISSIONS, RECEIPTS, STO
 from quaylog.sources.lines import read_lines
 from tests import brute_force
 from tests.made_up_tables import chat_row, log_request
-from tests.support import assert_same_rows, data_files, frame, lay_out, records, rows
+from tests.support import assert_same_rows, data_files, frame, lay_out, records, rows, settings
 
 
 def test_a_job_is_looked_up_with_the_times_of_all_its_events(spark):
@@ -71,6 +72,34 @@ def test_panels_of_missing_folders_are_empty(spark, root):
     assert rows(retry_queue.queue_view(entries)) == rows(status.latest_appends(spark, root)) == []
 
 
+@pytest.mark.parametrize(
+    "name, first_lines", [("", None), ("", 400), ("long.jsonl", 400), ("_cut [1].jsonl", 2)]
+)
+def test_queue_entries_are_numbered_and_limited_by_line(spark, root, name, first_lines):
+    entries = "".join(f'{{"attempt":\r{n}}}' + ["\n", "\r\n", "\n \n"][n % 3] for n in range(600))
+    files = {"long.jsonl": entries, "late.jsonl": entries + "{", "_cut [1].jsonl": "\n{}\n[]"}
+    lay_out(root, files)
+    expected = []
+    for path in [name] if name else files:
+        lines = enumerate(files[path].split("\n")[:first_lines], start=1)
+        objects = {n: brute_force.json_object(line) for n, line in lines if line.strip()}
+        if None not in objects.values():
+            expected += [(path, n, entry.get("attempt")) for n, entry in objects.items()]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = status.queue_entries(spark, f"{root}/{name}", first_lines)
+    assert_same_rows(found.select("file_path", "line_no", "attempt"), expected)
+
+
+def test_the_scan_of_a_queue_file_stops_at_the_limit(spark, tmp_path):
+    # Its end is cut off, so a scan that got there would fail.
+    text = "".join(f'{{"attempt": {number}}}\n' for number in range(300_000))
+    (tmp_path / "a.jsonl.gz").write_bytes(gzip.compress(text.encode())[:-100])
+    found = status.queue_entries(spark, f"{tmp_path}/a.jsonl.gz", first_lines=2)
+    assert_same_rows(found.select("line_no", "attempt"), [(1, 0), (2, 1)])
+    missing = status.queue_entries(spark, f"{tmp_path}/b.jsonl", first_lines=2)
+    assert rows(missing) == [] and missing.dtypes == found.dtypes
+
+
 def test_missing_and_unreadable_tables_are_not_ranked(spark, root):
     spark.range(3).write.parquet(f"{root}/good")
     spark.range(5).write.parquet(f"{root}/half")

@@ -59,10 +59,6 @@ def test_first_and_last_per_key_keep_whole_rows(skewed):
         assert_same_rows(pick(skewed, ["key"], ["id"]), rows(expected))
 
 
-def test_unknown_keys(spark):
-    assert_same_rows(merges.unknown_keys(spark.range(4), spark.range(2, 9), "id"), [(0,), (1,)])
-
-
 def test_look_up_spreads_a_frequent_key(spark, skewed):
     table = spark.range(50).selectExpr("id AS key", "id + 100 AS found")
     with settings(spark, WITHOUT_HELP):

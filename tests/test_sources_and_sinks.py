@@ -1,6 +1,7 @@
 """Files and tables. All logs and damaged files here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 import re
@@ -12,22 +13,28 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from quaylog import filesystem
 from quaylog.sinks import loads, pdf
 from quaylog.sinks.bronze import land_by_event_day, read_landed
 from quaylog.sinks.csv_files import write_csv
 from quaylog.sinks.files import write_files
 from quaylog.sinks.parquet import replace_table
-from quaylog.sinks.tables import AppendTable, UpsertTable
+from quaylog.sinks.tables import AppendTable
 from quaylog.sources.csv_files import read_csv_export, read_csv_folder
 from quaylog.sources.lines import read_lines
-from quaylog.sources.listing import ENTRIES_PER_BATCH, list_files, list_tree, read_latest
+from quaylog.sources.listing import (
+    ENTRIES_PER_BATCH,
+    list_files,
+    list_tree,
+    read_latest,
+    visible_path,
+)
 from quaylog.workspace import scratch_folder, shared_folder
 from tests.made_up_tables import GROUPS, TEXTS
 from tests.support import (
     assert_same_rows,
     csv_records,
     data_files,
+    evaluate,
     frame,
     json_records,
     lay_out,
@@ -64,10 +71,17 @@ def test_csv_folder_skips_bad_records_and_other_files(spark, root):
     }
     lay_out(root, files)
     found = read_csv_folder(spark, root, ["a", "b", "c"], by_header=True)
+    assert re.findall(r"FileScan \w+|\bExchange|Window", physical_plan(found)) == ["FileScan csv"]
     assert_same_rows(found, [("_1.csv", " 1\r", "x\r\ny", None), ("_1.csv", "last", None, None)])
     assert found.count() == 2
 
 
+def test_a_csv_may_have_a_single_column(spark, root):
+    lay_out(root, {"a.csv": 'plain\r\n\r\n"x, ""y"""\r\n""\r\ntwo,fields\r\n'})
+    found = read_csv_folder(spark, root, ["a"], by_header=False, landed=True)
+    assert rows(found.select("a")) == [("plain",), ('x, "y"',), (None,)]
+
+
 def test_stray_bytes_do_not_cost_a_csv_file_its_records(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"a,b\ncaf\xe9,1\nshort\xff\nfine,2\n")
     found = read_csv_folder(spark, str(tmp_path), ["a"], by_header=True)
@@ -107,28 +121,46 @@ def test_a_missing_csv_folder_is_an_error_not_an_empty_table(spark, root):
         read_csv_folder(spark, root, ["a"], by_header=False)
 
 
-@pytest.mark.parametrize("small", [0, 1 << 20])
 @pytest.mark.parametrize("name", ["2025/[a+b] 100%.jsonl", "2025/_a.jsonl"])
-def test_lines_keep_their_order_whether_or_not_tasks_share_a_file(spark, root, name, small):
+def test_lines_keep_their_order_whether_or_not_tasks_share_a_file(spark, root, name):
     lines = [f"line {number}" for number in range(2000)]
     text = "\ufeff" + "".join(map(str.__add__, lines, ["\n", "\r\n", "\r", "\n\n"] * 500))
     lay_out(root, {name: text})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        found = rows(read_lines(spark, root, small=small).orderBy("line_order").drop("line_order"))
+        found = rows(read_lines(spark, root).orderBy("line_order").drop("line_order"))
     assert found == [(name, line) for line in lines]
 
 
 def test_a_large_file_is_never_read_whole(spark, root):
     lay_out(root, {"small.jsonl": "a\n", "large.jsonl": "b\n" * 100})
     with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "50"}):
-        found = read_lines(spark, root, small=50).groupBy("line_text").count()
+        found = read_lines(spark, root).groupBy("line_text").count()
         assert_same_rows(found, [("a", 1), ("b", 100)])
 
 
+def test_one_scan_unpacks_compressed_files_of_any_size_and_name(spark, tmp_path):
+    counts = {"small.jsonl.gz": 1000, "large.jsonl.gz": 40_000, "_small.jsonl.gz": 1000}
+    for name, count in counts.items():
+        text = random.Random(0).randbytes(40 * count).hex("\n", 40)
+        (tmp_path / name).write_bytes(gzip.compress(text.encode()))
+    lines = read_lines(spark, str(tmp_path), pattern="*")
+    whole = lines.where(F.length("line_text") == 80)
+    assert_same_rows(whole.groupBy("file_path").count(), counts.items())
+    assert re.findall(r"FileScan \w+|Arrow|Exchange", physical_plan(lines)) == ["FileScan text"]
+
+
+def test_a_landed_tree_gives_back_its_original_names(spark, root):
+    names = ["_a/.b.jsonl", "shown~c.jsonl", "shown~_d/e.jsonl", "f=1/_g=2.jsonl"]
+    lay_out(root, dict.fromkeys(evaluate(spark, visible_path, names), "x"))
+    assert_same_rows(read_lines(spark, root, landed=True).select("file_path"), zip(names))
+
+
 def test_every_file_is_read_but_the_librarys_own_leftovers(spark, root):
     direct = ["a.jsonl", "_Ops_North.jsonl", ".c.jsonl", "_d=1.jsonl"]
     nested = ["_late/b.jsonl", "sub/f.jsonl", "1/2/3/4/.5/g.jsonl"]
-    leftovers = [f"_staging-{'0' * 32}/x.jsonl", f"sub/.{'0' * 32}.draft", "_superseded/y.jsonl"]
+    nested += ["_superseded/d.jsonl", "_metadata/h.jsonl"]
+    leftovers = [f"_staging-{'0' * 32}/x.jsonl", f"sub/.{'0' * 32}.draft"]
+    leftovers += [f"_superseded/load=a-{loads.new_load()}/y.jsonl"]
     lay_out(
         root, dict.fromkeys([*direct, *nested, *leftovers, "_e.json", "_COMPLETE"], "one\r\ntwo")
     )
@@ -207,32 +239,6 @@ def test_a_load_name_cannot_be_a_path(spark, root):
         AppendTable(spark, root, "id bigint").append(spark.range(1), "../x")
 
 
-def test_a_lookup_after_fifty_batches_lists_nothing_and_reads_few_files(spark, root, monkeypatch):
-    monkeypatch.delattr(filesystem, "folders_holding")
-    table, files_read = AppendTable(spark, root, "key string", ["key"]), []
-    batches = [spark.range(n, 1000, 50, 1).selectExpr("concat(id, \"'s\") key") for n in range(50)]
-    for number, batch in enumerate(batches):
-        table.append(batch, f"batch-{number}")
-        files_read.append(len(table.read().inputFiles()))
-    assert max(files_read) < 2 * loads.LOADS_PER_MERGE
-
-    table.append(batches[3], "batch-3")
-    assert table.read().count() == table.read().distinct().count() == 1000
-    assert "PushedFilters: [In(key, " in physical_plan(table.read_near(batches[3]))
-    assert_same_rows(table.read_near(batches[3]), rows(batches[3]))
-
-
-def test_upserts_keep_the_highest_version_across_compactions(spark, root, monkeypatch):
-    monkeypatch.setattr(loads, "LOADS_PER_MERGE", 2)
-    table = UpsertTable(spark, root, "id bigint, version int", ["id"], ["version"])
-    for start, version in enumerate([1, 3, 2, 5, 4]):
-        table.upsert(
-            spark.range(start, start + 2).withColumn("version", F.lit(version)), f"v{start}"
-        )
-    assert_same_rows(table.read(), [(0, 1), (1, 3), (2, 3), (3, 5), (4, 5), (5, 4)])
-    assert rows(table.read(only=spark.range(2, 3))) == [(2, 3)]
-
-
 def test_a_very_busy_group_is_landed_by_several_tasks(spark, root):
     logs = spark.range(0, 8000, 1, 8).selectExpr(
         "id AS seq", "'2025-01-10 08:00' AS date_gst", "'Yard' AS group_name", "uuid() AS summary"

@@ -2,23 +2,31 @@
 
 import datetime
 import json
+import os
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from quaylog.plans.ingest import IdempotentStore, LogStore
+from quaylog.queries.ingest import SAMPLE_SECRET
 from quaylog.schemas import ACCESS_LINES, CHAT_LOG, JOB_EVENTS, LOG_REQUESTS
-from quaylog.sinks import loads
+from quaylog.sinks.tables import AppendTable, BucketedTable
 from quaylog.sources.lines import stream_lines
 from quaylog.streaming.chat import Alerts, LiveWeeklyKpi
 from quaylog.streaming.daily_kpi import LiveDailyKpi
 from quaylog.streaming.ingest import ingest_requests
+from quaylog.streaming.live_ingest import LiveIngest
 from quaylog.streaming.monitoring import LiveJobStates, LiveTraffic
 from quaylog.streaming.replay import replay
 from tests.made_up_tables import bronze_text, chat_row, log_request
-from tests.support import assert_same_rows, frame, json_records, lay_out, rows
+from tests.support import assert_same_rows, frame, json_records, lay_out, rows, snapshot
 
 DAY = datetime.date(2025, 1, 10)
 
@@ -40,9 +48,8 @@ def root(tmp_path):
 
 
 @pytest.fixture
-def run_with_replay(spark, tmp_path, root, monkeypatch):
-    """Feed a job the batches, restarting it after each, and replay the last after it was merged."""
-    monkeypatch.setattr(loads, "LOADS_PER_MERGE", 2)
+def run_with_replay(spark, tmp_path, root):
+    """Feed a job the batches, restarting it after each, and replay the last."""
 
     def run(job, schema: str, *batches: list[dict]) -> None:
         source = str(tmp_path / "source")
@@ -72,6 +79,64 @@ def test_a_replayed_batch_of_requests_doubles_nothing(spark, root, run_with_repl
         assert store.receipts.read().count() == 2
 
 
+@pytest.mark.parametrize("policy", [LogStore, IdempotentStore])
+def test_micro_batches_know_the_taken_keys_from_their_state_alone(
+    spark, tmp_path, root, monkeypatch, policy
+):
+    store, source = policy(spark, root), str(tmp_path / "source")
+    store.ingest(frame(spark, LOG_REQUESTS, log_request(1, request_id="a", sla_breaches=1)), "early")
+    for table in (AppendTable, BucketedTable):
+        monkeypatch.delattr(table, "read")
+    unsigned = log_request(2, request_id="c", signed=False)
+    for batch in ({9: "b", 7: "b", 8: "a"}, {3: "b", 10: "c"}):
+        given = [log_request(seq, request_id=key, sla_breaches=seq) for seq, key in batch.items()]
+        frame(spark, LOG_REQUESTS, *given, unsigned).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(LOG_REQUESTS).parquet(source)
+        catch_up(ingest_requests(stream, store, SAMPLE_SECRET))
+
+    written = store.journal.read().select("summary")
+    assert_same_rows(written, [("log 1",), ("log 7",), ("log 10",)])
+    if policy is IdempotentStore:
+        replayed = spark.read.parquet(f"{root}/decisions").where("status = 'replayed'")
+        assert_same_rows(replayed.select("seq", "sla_breach"), [(8, 1), (9, 7), (3, 7)])
+
+
+def test_a_failed_refresh_leaves_the_ingest_running_and_then_catches_up(
+    spark, tmp_path, root, stop_before, caplog
+):
+    bronze, source, stop = str(tmp_path / "bronze"), str(tmp_path / "source"), threading.Event()
+    lay_out(bronze, {"2025/01/a.jsonl": bronze_text() + "\n{\n"})
+    earlier = snapshot(bronze)
+    live = LiveIngest(spark, root, bronze, refresh_seconds=3)
+    request = log_request(1, date_gst="2025-01-10 09:00", group_name="Yard", summary="a@example.org")
+    frame(spark, LOG_REQUESTS, request).write.parquet(source)
+    stop_before("/kpi_daily/")
+
+    def wait_for(condition) -> None:
+        deadline = time.monotonic() + 180
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(1)
+
+    def is_current() -> bool:
+        # A day's file may be replaced while it is being read.
+        with suppress(PySparkException, Py4JJavaError):
+            return live.kpi.table.read().collect() == [(DAY, "Yard", 3, 0)]
+        return False
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(live.run, spark.readStream.schema(LOG_REQUESTS).parquet(source), stop)
+        try:
+            wait_for(lambda: "restarting the KPI refresh" in caplog.text)
+            lay_out(bronze, {"_late.jsonl": bronze_text()})
+            wait_for(is_current)
+        finally:
+            stop.set()
+    running.result()
+    assert [record["summary"] for record in json_records(live.store.bronze_path)] == ["****"]
+    assert earlier.items() <= snapshot(bronze).items()
+
+
 def test_a_message_raises_one_alert(spark, root, run_with_replay):
     alerts = Alerts(spark, root)
     first = [chat_row(1, msg_id="a"), chat_row(3, msg_id="a", sla_breach=1)]
@@ -115,19 +180,21 @@ def test_traffic_counts_a_client_once_and_stores_no_key(spark, root, run_with_re
 
 def test_the_daily_kpi_stays_readable_and_takes_late_lines(spark, tmp_path, root, stop_before):
     live, bronze = LiveDailyKpi(spark, root), str(tmp_path / "bronze")
+    landed_lines = partial(stream_lines, spark, bronze, f"{root}/copies")
     lay_out(bronze, {"2025/01/[a].jsonl": bronze_text(sla_breaches=1) + "\n{\n"})
     lay_out(
         bronze, {"_Ops_North.jsonl": bronze_text(), f"_staging-{'0' * 32}/x.jsonl": bronze_text()}
     )
-    catch_up(live.follow(stream_lines(spark, bronze)))
+    catch_up(live.follow(landed_lines()))
     late = bronze_text(date_gst="2025-01-10 09:00", created_at="2025-03-01T00:00:00")
     lay_out(bronze, dict.fromkeys(["2025/03/b.jsonl", "_late/b.jsonl", ".c.jsonl"], late))
+    os.utime(f"{bronze}/2025/03/b.jsonl", (1e9, 1e9))
     stop_before("/kpi_daily/")
     with pytest.raises(StreamingQueryException):
-        catch_up(live.follow(stream_lines(spark, bronze)))
+        catch_up(live.follow(landed_lines()))
     assert rows(live.table.read()) == [(DAY, "Yard", 2, 1)]
     for _ in range(2):
-        catch_up(live.follow(stream_lines(spark, bronze)))
+        catch_up(live.follow(landed_lines()))
         assert rows(live.table.read()) == [(DAY, "Yard", 5, 1)]
         forget_last_commit(root)
 
