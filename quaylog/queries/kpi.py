@@ -9,11 +9,13 @@ from quaylog.operators.layers import check_bronze, dated_store_logs, silver_logs
 from quaylog.plans import kpi as serving
 from quaylog.plans.silver import SilverTable
 from quaylog.plans.warehouse import csv_to_report
-from quaylog.queries.folders import inbox_folder
+from quaylog.queries.folders import bronze_tree, inbox_folder
+from quaylog.queries.ingest import SAMPLE_SECRET
 from quaylog.sinks.csv_files import write_csv
 from quaylog.sinks.parquet import replace_table
 from quaylog.sources.tables import read_table
 from quaylog.streaming.daily_kpi import LiveDailyKpi
+from quaylog.streaming.live_ingest import LiveIngest
 from quaylog.streaming.replay import replay
 from quaylog.workspace import job_folder
 
@@ -61,7 +63,7 @@ def kpi_from_published_view(
     """Run the layers from the message CSVs, then answer a KPI request from the published view."""
     root = job_folder(spark, "warehouse", output)
     with inbox_folder(spark, data_dir, "input") as folder:
-        csv_to_report(spark, folder, root)
+        csv_to_report(spark, folder, root, landed=True)
     return serving.best_available_kpi(spark, root, since=since, until=until, group=group)
 
 
@@ -165,6 +167,18 @@ def refresh_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.table.read()
 
 
+def ingest_to_live_kpi(
+    spark: SparkSession, data_dir: str, secret: str | None = SAMPLE_SECRET
+) -> DataFrame:
+    """Stream the requests into the bronze tree, and keep the daily KPI current from its files."""
+    with bronze_tree(spark, data_dir) as tree:
+        root = job_folder(spark, "live-ingest")
+        live = LiveIngest(spark, root, tree, secret, pattern="*", landed=True)
+        live.store.import_logs(read_table(spark, data_dir, "stored_logs"))
+        replay(read_table(spark, data_dir, "log_requests"), "seq", live.follow)
+    return live.kpi.table.read()
+
+
 def forecast_daily_kpi(
     spark: SparkSession, data_dir: str, first_day: str = "2025-02-03"
 ) -> DataFrame:

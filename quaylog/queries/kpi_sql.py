@@ -1,6 +1,7 @@
 """What the KPI queries return, stated in DuckDB's SQL."""
 
 from quaylog.queries.common_sql import KPI_MEASURES, SILVER, SLA_LOG, real_minute
+from quaylog.queries.ingest_sql import FIRST_WRITES
 
 DAILY_KPI = f"""
 WITH {SLA_LOG}
@@ -22,6 +23,14 @@ FROM ({DAILY_KPI}) QUALIFY rank <= 10"""
 
 SILVER_KPI = f"WITH {SILVER} SELECT date, group_name, {KPI_MEASURES} FROM silver GROUP BY ALL"
 
+KPI_OF_BRONZE_AND_ACCEPTED_REQUESTS = f"""
+WITH {SILVER}, {FIRST_WRITES},
+landed AS (
+    SELECT date, group_name, sla_breaches FROM silver
+    UNION ALL
+    SELECT date_gst[:10]::DATE, group_name, sla_breaches FROM accepted)
+SELECT date, group_name, {KPI_MEASURES} FROM landed GROUP BY ALL"""
+
 SILVER_KPI_WITH_KEYWORD_LISTS = f"""
 WITH {SILVER}
 SELECT date, group_name, count(*) AS logs_count, sum(sla_breaches)::BIGINT AS total_sla_breaches,

@@ -1,7 +1,14 @@
 """What the layer queries return, stated in DuckDB's SQL."""
 
-from quaylog.queries.common_sql import KPI_MEASURES, SILVER, SLA_LOG, json_object, json_string
-from quaylog.queries.ingest_sql import FIRST_WRITES
+from quaylog.queries.common_sql import (
+    KPI_MEASURES,
+    SILVER,
+    SLA_LOG,
+    json_object,
+    json_string,
+    real_minute,
+)
+from quaylog.queries.ingest_sql import FIRST_WRITES, checked_requests
 
 SLA_LOGS = f"WITH {SLA_LOG} SELECT * FROM sla_log"
 
@@ -29,6 +36,24 @@ KPI_OF_REQUESTS = f"""
 WITH stored_logs AS (SELECT '' AS request_id WHERE false), {FIRST_WRITES}
 SELECT date_gst[:10]::DATE AS date, group_name, {KPI_MEASURES} FROM accepted GROUP BY ALL"""
 
+KPI_BEFORE_AND_AFTER_CORRECTIONS = f"""
+WITH {checked_requests(allow_negative=True)},
+applied AS (
+    SELECT * FROM checked WHERE is_valid
+    QUALIFY coalesce(request_id, '') = '' OR seq = max(seq) OVER (PARTITION BY request_id)),
+logs AS (
+    SELECT date_gst, group_name, coalesce(sla_breaches, 0) AS breaches, true AS was_stored,
+           EXISTS (SELECT 1 FROM applied a WHERE a.request_id = nullif(s.request_id, '')) AS replaced
+    FROM stored_logs s
+    UNION ALL
+    SELECT date_gst, group_name, sla_breaches, false, false FROM applied),
+dated AS (SELECT *, ({real_minute("date_gst")})::DATE AS date FROM logs)
+SELECT date, group_name, count(*) FILTER (was_stored) AS logs_before,
+       sum(if(was_stored, breaches, 0))::BIGINT AS breaches_before,
+       count(*) FILTER (replaced) AS logs_replaced, count(*) FILTER (NOT replaced) AS logs_count,
+       sum(if(replaced, 0, breaches))::BIGINT AS total_sla_breaches
+FROM dated WHERE date IS NOT NULL GROUP BY ALL"""
+
 STORE_AND_BRONZE_MISMATCHES = f"""
 WITH in_store AS (SELECT request_id, count(*) AS n FROM stored_logs GROUP BY ALL),
 bronze AS (SELECT {json_object("line_text")} AS j FROM bronze_lines),

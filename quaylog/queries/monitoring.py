@@ -21,20 +21,27 @@ from quaylog.workspace import job_folder, materialize
 def retry_queue_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the retry queue's files, latest next try first."""
     with inbox_folder(spark, data_dir, "queue") as folder:
-        entries = materialize(retry_queue.parse_entries(read_lines(spark, folder, recursive=False)))
+        entries = materialize(_queue_entries(spark, folder))
     return retry_queue.queue_view(entries)
 
 
+def load_queue_entries(spark: SparkSession, data_dir: str, first_lines: int = 0) -> DataFrame:
+    """The retry queue's entries with their file and line: all, or those of each file's first lines."""
+    with inbox_folder(spark, data_dir, "queue") as folder:
+        entries = status.queue_entries(spark, folder, first_lines or None, landed=True)
+    in_inbox = entries.withColumn("file_path", F.concat(F.lit("queue/"), "file_path"))
+    return in_inbox.orderBy("file_path", "line_no")
+
+
 def queue_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries of the retry queue are queued, retrying, dead and done."""
     with inbox_folder(spark, data_dir, "queue") as folder:
-        entries = retry_queue.parse_entries(read_lines(spark, folder, recursive=False))
-        return materialize(retry_queue.status_counts(entries))
+        return materialize(retry_queue.status_counts(_queue_entries(spark, folder)))
 
 
 def latest_append_logs(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
     """The logs in the newest single-log JSON files."""
-    with inbox_folder(spark, data_dir, "appends") as folder:
+    with inbox_folder(spark, data_dir, "appends", landed=False) as folder:
         logs = materialize(status.latest_appends(spark, folder, limit))
     return logs.withColumn("file_path", F.concat(F.lit("appends/"), "file_path"))
 
@@ -111,6 +118,9 @@ def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten tables of the store with the most rows, leaving out the job submissions."""
-    names = (name for name in TABLES if name != "job_submissions")
-    return status.rank_tables(spark, {name: table_path(data_dir, name) for name in names})
+    """The ten tables of the store with the most rows."""
+    return status.rank_tables(spark, {name: table_path(data_dir, name) for name in TABLES})
+
+
+def _queue_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return retry_queue.parse_entries(read_lines(spark, folder, recursive=False, landed=True))

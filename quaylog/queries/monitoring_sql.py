@@ -44,6 +44,25 @@ SELECT rank() OVER (ORDER BY next_try_at_gst DESC NULLS LAST, enqueued DESC NULL
        * EXCLUDE (enqueued)
 FROM typed"""
 
+NUMBERED_QUEUE_ENTRIES = rf"""
+WITH files AS (
+    SELECT file_path, string_split(ltrim(file_text, chr(65279)), chr(10)) AS lines
+    FROM inbox_files WHERE regexp_full_match(file_path, 'queue/[^/]*\.jsonl')),
+lines AS (
+    SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files),
+entries AS (
+    SELECT file_path, line_no, {json_object("line")} AS j
+    FROM lines WHERE regexp_matches(line, '[^{WHITE_SPACE}]')
+    QUALIFY bool_and(j IS NOT NULL) OVER (PARTITION BY file_path))
+SELECT file_path, line_no, {json_string("type")} AS type, {json_string("status")} AS status,
+       {json_integer("attempt", data_type="INTEGER")} AS attempt,
+       {json_integer("max_attempts", data_type="INTEGER")} AS max_attempts,
+       {json_string("next_try_at_gst")} AS next_try_at_gst,
+       {json_string("enqueued_at_gst")} AS enqueued_at_gst,
+       {json_string("last_error")} AS last_error,
+       {json_string("idempotency_key")} AS idempotency_key
+FROM entries"""
+
 ENTRIES_PER_STATUS = f"""
 WITH {_ENTRIES}
 SELECT count(*) FILTER (status = 'queued') AS queued,
@@ -138,9 +157,7 @@ SELECT file_path, split_part(file_path, '/', 1) AS layer, size_bytes,
 FROM files"""
 
 _ROW_COUNTS = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
-    for name in TABLES
-    if name != "job_submissions"
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLES
 )
 
 TABLES_BY_ROWS = f"""

@@ -44,10 +44,9 @@ def bronze_to_search_index(
     root = job_folder(spark, "bronze-search-store", output)
     store = SearchStore(spark, root, keyword_index=False)
     with bronze_tree(spark, data_dir) as folder:
-        store.rebuild(folder, encoder, pattern="*")
-    corpus = store.corpus()
-    mapped = corpus.messages.join(corpus.vectors.select("row_id", "vec_id", "vector"), "row_id")
-    return mapped.select("vec_id", *corpus.messages.drop("row_id").columns, "vector")
+        store.rebuild(folder, encoder, pattern="*", landed=True)
+    entries = store.entries()
+    return entries.select("vec_id", *entries.drop("row_id", "vec_id").columns)
 
 
 def bronze_to_search_answers(
@@ -56,7 +55,7 @@ def bronze_to_search_answers(
     """Build the search store from the landed JSON Lines, and answer each search from its text."""
     store = SearchStore(spark, job_folder(spark, "bronze-search-store", output))
     with bronze_tree(spark, data_dir) as folder:
-        store.rebuild(folder, encoder, pattern="*")
+        store.rebuild(folder, encoder, pattern="*", landed=True)
     requests = encode_requests(read_table(spark, data_dir, "search_requests"), encoder)
     return answers.hybrid(store.corpus(), requests).withColumnRenamed("row_id", "vec_id")
 

@@ -88,6 +88,17 @@ def raw_records(data_dir: str) -> list[tuple]:
     return good
 
 
+def typed_column(values: list[str | None]) -> tuple[str, list[str | None]]:
+    """The kind of a CSV column of counts, event times or text, and its values as they are shown."""
+    given = [value for value in values if value is not None]
+    if given and all(integer(value) is not None for value in given):
+        return "integer", [value and str(integer(value)) for value in values]
+    times = [re.fullmatch(r"(.{10})[ T](.{5})(:[0-5]\d)?", value) for value in given]
+    if given and all(time and real_minute(f"{time[1]} {time[2]}") for time in times):
+        return "timestamp", [value and str(datetime.datetime.fromisoformat(value)) for value in values]
+    return "text", values
+
+
 def unit_vectors(rows: list[dict], key: str) -> dict[int, np.ndarray]:
     """The embeddings that are neither null nor zero, at length 1, in the order of their keys."""
     directed = sorted((row[key], row["embedding"]) for row in rows if any(row["embedding"] or []))

@@ -15,11 +15,13 @@ REPLACING = [
     ingest.validate_log_requests,
     ingest.upsert_logs,
     layers.load_raw_csv,
+    layers.load_csv_inferred,
     layers.raw_to_sla,
     layers.import_summary_exports,
     layers.run_user_transforms,
     layers.merge_late_bronze,
     layers.requests_to_daily_kpi,
+    layers.corrections_to_daily_kpi,
     ingest.ingest_logs,
     kpi.kpi_daily,
     kpi.export_kpi_csv,
