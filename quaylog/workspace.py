@@ -57,7 +57,18 @@ def stored(rows: DataFrame) -> DataFrame:
     shuffles that made it, so their files are released at once.
     """
     spark = rows.sparkSession
-    path = f"{filesystem.session_folder(spark, shared_folder(spark), 'stored-')}/rows"
+    return _store(rows, filesystem.session_folder(spark, shared_folder(spark), "stored-"))
+
+
+@contextmanager
+def briefly_stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stored`, for a large table that is needed only for the length of a block."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _store(rows, folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
     with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
