@@ -24,7 +24,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one occurrence of each group of similar lines. A document left without a word goes."""
-    return dedupe_lines(docs).where(F.col("text").rlike(WORD)).drop("n_lines", "n_removed_lines")
+    worded = dedupe_lines(docs).where(F.col("text").rlike(WORD))
+    return worded.drop("n_lines", "n_removed_lines", "n_removed_chars")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,24 +1,28 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus."""
 
-import math
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaylog.llm import line_grams, simhash
+from quaylog.llm import line_grams, line_links, simhash
 from quaylog.llm.frames import document_key, other_columns, recount_chars
-from quaylog.llm.matching import BLOCK_ROWS, Verifier, repeated_keys, similar_groups
-from quaylog.llm.texts import owners_of, ranges, slice_bounds
-from quaylog.workspace import stored
+from quaylog.llm.line_buckets import shared_buckets
+from quaylog.llm.matching import BLOCK_ROWS, neighbourhood_groups
+from quaylog.llm.texts import binary_runs, byte_rows, owners_of, ranges, slice_bounds
+from quaylog.workspace import briefly_stored, stored
 
-_RESULTS = ("n_lines", "n_removed_lines")
-# One edit changes at most so many of the grams that a SimHash is made of.
-_GRAMS_PER_EDIT = 6
+_RESULTS = ("n_lines", "n_removed_lines", "n_removed_chars")
+# A line's SimHash, and the low and the high bytes of its gram samples.
+_SKETCH = ("blocks", "brief", "rest")
+_LINES_AT_ONCE = 256
+_BAND_WAVES = 2
 
 
 def dedupe_lines(
@@ -28,76 +32,115 @@ def dedupe_lines(
     block_bits: int = 32,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Keep one occurrence of each group of similar lines; adds n_lines and n_removed_lines.
+    """Keep one occurrence of each group of similar lines, and count what each document loses.
 
     Lines are compared without regard to case, punctuation, spacing and the values of digits. Each
     distinct line gets a SimHash of `blocks` blocks of `block_bits`, at most 64, and MinHash bands
-    of its grams, sized so that 99% of word-edited lines at `min_similarity` share one. Lines that
-    share a block or a band are candidates, unless their SimHashes lie too far apart for so few
-    edits. Candidates are linked if 1 - edit distance / longer length >= `min_similarity`.
+    of its grams. Lines that share a block or a band are candidates, unless they have too few grams
+    in common. Candidates are linked if 1 - edit distance / longer length >= `min_similarity`.
     Of each connected group the first occurrence stays, by doc_id (null first) and line number.
 
     Every row of `docs` (doc_id, text) is returned with the lines that stay, unchanged and in order,
-    and n_chars follows the text. Lines without a letter or digit always stay. A null text stays
+    and with n_lines, n_removed_lines and n_removed_chars; n_chars follows the text. Lines of any
+    length are compared whole, and those without a letter or digit always stay. A null text stays
     null and has no lines; a text that loses all lines is empty. Repeated rows count as one document
-    and get the same answer. Other columns pass through, unless they are named like a result.
+    and get the same answer. No rows give no rows. Other columns pass through, unless they are named
+    like a result.
     """
     keyed = docs.select(document_key().alias("doc"), "text")
-    schema = f"doc {keyed.schema['doc'].dataType.simpleString()}, line int"
-    directions = simhash.hyperplanes(blocks, block_bits)
+    sketch = partial(
+        _sketches, simhash.hyperplanes(blocks, block_bits), line_grams.gram_width(min_similarity)
+    )
     occurrences = keyed.mapInArrow(
-        partial(_fingerprint_lines, directions, line_grams.band_rows(min_similarity)),
-        f"{schema}, digest binary, size int, keys array<{'int' if block_bits <= 32 else 'long'}>",
+        partial(_fingerprint_lines, sketch),
+        f"doc {keyed.schema['doc'].dataType.simpleString()}, line int, digest binary, size int, "
+        + ", ".join(f"{name} binary" for name in _SKETCH),
     )
     place = F.struct("doc", "line").alias("place")
-    distinct = occurrences.groupBy("digest", F.when(F.col("digest").isNull(), place)).agg(
-        F.min(F.struct(place, "size", "keys")).alias("first")
+    distinct = occurrences.groupBy("digest", F.when(F.col("size") == 0, place)).agg(
+        F.min(F.struct(place, "size", *_SKETCH)).alias("first")
     )
-    nodes = stored(distinct.select(F.monotonically_increasing_id().alias("node"), "first.*"))
-
-    verifier = _verifier(min_similarity, blocks, block_bits)
-    fetch = partial(_fetch_lines, keyed)
-    groups = similar_groups(nodes, fetch, verifier, block_rows, repeated_keys(nodes))
-    placed = nodes.join(groups, "node", "left")
-    firsts = placed.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
-    staying = firsts.groupBy("place.doc").agg(F.collect_list("place.line").alias("staying"))
-    return _keep_lines(docs, stored(staying))
+    numbered = distinct.select(F.monotonically_increasing_id().alias("node"), "first.*")
+    with briefly_stored(numbered) as nodes:
+        lettered = nodes.where(F.col("size") > 0)
+        members = _neighbourhoods(lettered, min_similarity, blocks, block_rows)
+        with briefly_stored(_fetch_lines(keyed, nodes.join(members, "node", "semi"))) as texts:
+            match = partial(line_links.match_tiles, min_similarity)
+            groups = neighbourhood_groups(members, texts, match, block_rows)
+        firsts = nodes.join(groups, "node").groupBy("component").agg(F.min("place")).drop("component")
+        places = nodes.join(groups, "node", "anti").select("place").union(firsts)
+        staying = places.groupBy("place.doc").agg(F.collect_list("place.line").alias("staying"))
+        return _keep_lines(docs, stored(staying))
 
 
 def _fingerprint_lines(
-    directions: np.ndarray, band_rows: int, batches: Iterator[pa.RecordBatch]
+    sketch: Callable[[simhash.Lines], list[np.ndarray]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per line. Digest and keys are null if normalising leaves nothing of it."""
+    """One row per line, with a digest of what normalising leaves of it."""
     for batch in batches:
         for start, count in slice_bounds(batch["text"]):
             texts = batch["text"].slice(start, count).fill_null("")
-            counts = np.array([text.count("\n") + 1 for text in texts.to_pylist()])
+            counts = pc.count_substring(texts, "\n").to_numpy() + 1
             lines = simhash.normalize(texts)
-            digests = [xxhash.xxh3_128_digest(line.encode()) for line in lines.strings()]
-            blocks = simhash.fingerprints(lines, directions)
-            keys = np.hstack((blocks, line_grams.band_keys(lines, band_rows).astype(blocks.dtype)))
-            sizes = np.diff(lines.marks).astype(np.int32) - 1
-            blank = sizes == 0
-            ends = pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32())
+            points, bounds = lines.points.data, itertools.pairwise(lines.marks.tolist())
+            digests = [xxhash.xxh3_128_digest(points[first:end]) for first, end in bounds]
+            firsts = range(0, len(digests), _LINES_AT_ONCE)
+            parts = zip(*(sketch(lines.part(first, _LINES_AT_ONCE)) for first in firsts))
             yield pa.record_batch(
                 {
                     "doc": batch["doc"].take(start + owners_of(counts)),
                     "line": ranges(0, counts).astype(np.int32),
-                    "digest": pa.array(digests, pa.binary(), mask=blank),
-                    "size": sizes,
-                    "keys": pa.ListArray.from_arrays(ends, keys.ravel(), mask=pa.array(blank)),
+                    "digest": pa.array(digests, pa.binary()),
+                    "size": lines.sizes().astype(np.int32),
+                    **{n: binary_runs(np.concatenate(part)) for n, part in zip(_SKETCH, parts)},
                 }
             )
 
 
+def _sketches(directions: np.ndarray, width: int, lines: simhash.Lines) -> list[np.ndarray]:
+    grams = simhash.grams_of(lines, width)
+    samples = line_grams.gram_samples(grams)
+    blocks = simhash.fingerprints(grams, directions).reshape(len(samples), -1)
+    return [blocks, samples.astype(np.uint8), (samples >> 8).astype(np.uint8)]
+
+
+def _neighbourhoods(
+    nodes: DataFrame, min_similarity: float, blocks: int, block_rows: int
+) -> DataFrame:
+    """(pivot, node, size). Chance members are sifted out of all but large ones, without any text."""
+    samples = nodes.select("node", "size", "brief", "rest")
+    waves = [(nodes.select("node", "size", "blocks"), partial(_block_keys, blocks))]
+    for bands in np.array_split(np.arange(line_grams.BANDS), _BAND_WAVES):
+        waves.append((samples, partial(_band_keys, bands)))
+    members = shared_buckets(waves, min_similarity)
+
+    large = stored(members.groupBy("pivot").count().where(F.col("count") > block_rows))
+    small = members.join(large, "pivot", "anti").join(samples.drop("rest"), "node")
+    sifted = small.repartition("pivot").sortWithinPartitions("pivot", "node").mapInArrow(
+        partial(line_links.sift_neighbourhoods, min_similarity), "pivot long, node long, size int"
+    )
+    whole = members.join(large, "pivot", "semi").join(nodes.select("node", "size"), "node")
+    return stored(sifted.unionByName(whole).distinct())
+
+
+def _block_keys(blocks: int, batch: pa.RecordBatch) -> np.ndarray:
+    octets = byte_rows(batch["blocks"]).reshape(len(batch), blocks, -1)
+    return (octets @ (1 << 8 * np.arange(octets.shape[2], dtype=np.uint64))).T
+
+
+def _band_keys(bands: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    samples = byte_rows(batch["rest"]).astype(np.uint16) << 8 | byte_rows(batch["brief"])
+    return line_grams.band_keys(samples, bands)
+
+
 def _fetch_lines(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cut the wanted lines out of their documents, each of which is split only once."""
     per_doc = wanted.groupBy("place.doc").agg(
-        F.collect_list(F.struct("node", "keys", "place.line")).alias("wanted")
+        F.collect_list(F.struct("node", "brief", "place.line")).alias("wanted")
     )
     split = keyed.join(per_doc, "doc").select("wanted", F.split("text", "\n").alias("lines"))
     each = split.select("lines", F.inline("wanted"))
-    return each.withColumn("text", F.get("lines", F.col("line")))
+    return each.select("node", "brief", F.get("lines", F.col("line")).alias("text"))
 
 
 def _keep_lines(docs: DataFrame, staying: DataFrame) -> DataFrame:
@@ -110,38 +153,10 @@ def _keep_lines(docs: DataFrame, staying: DataFrame) -> DataFrame:
     )
     remaining = F.array_join(F.transform("staying", lambda line: F.get("lines", line)), "\n")
     n_lines = F.zeroifnull(F.array_size("lines")).cast("long")
-    counted = split.select(
-        F.col("row").withField("text", F.when(n_lines > 0, remaining)).alias("row"),
+    counted = split.withColumn("text", F.when(n_lines > 0, remaining)).select(
+        F.col("row").withField("text", F.col("text")).alias("row"),
         n_lines.alias("n_lines"),
         F.greatest(n_lines - F.size("staying"), F.lit(0)).alias("n_removed_lines"),
+        F.zeroifnull(F.length("row.text") - F.length("text")).cast("long").alias("n_removed_chars"),
     )
     return recount_chars(counted.select("row.*", *_RESULTS))
-
-
-def _verifier(min_similarity: float, blocks: int, block_bits: int) -> Verifier:
-    # Scattered edits flip the most bits. Allow for those, and for two standard deviations more.
-    bits = blocks * block_bits
-    max_differing = bits * math.acos(min_similarity**_GRAMS_PER_EDIT) / math.pi + math.sqrt(bits)
-
-    def near_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        differing = np.bitwise_count((a ^ b).view(f"u{a.itemsize}")).sum(axis=-1)
-        return differing <= max_differing
-
-    def max_edits(line: str) -> int:
-        return int((1 - min_similarity) * len(line) + 1e-9)
-
-    def similar(a: str, b: str) -> bool:
-        return simhash.within_edits(a, b, max(max_edits(a), max_edits(b)))
-
-    def screen(lines: Sequence[str]) -> np.ndarray:
-        limits = [max_edits(line) for line in lines]
-        return line_grams.least_edits(lines) <= np.maximum.outer(limits, limits)
-
-    return Verifier(
-        prepare=lambda texts: simhash.normalize(texts).strings(),
-        similar=similar,
-        screen=screen,
-        min_size_ratio=min_similarity,
-        near_keys=near_keys,
-        near_width=blocks,
-    )

@@ -1,76 +1,55 @@
-"""The character grams that lines have in common, as buckets and as a bound on their edits.
+"""Samples of each line's character grams, and bands of them that lines at the threshold share.
 
-A few changed words flip an eighth of a line's SimHash bits, and unrelated lines differ in only
+Edits to a tenth of a line flip a third of its SimHash bits, and unrelated lines differ in only
 half. Blocks narrow enough to survive the former are thus shared by many of the latter. Unrelated
-lines have almost no grams in common, so bands of smallest gram hashes tell the two apart.
+lines have almost no long grams in common, so bands of two sampled grams tell the two apart.
 
-See Broder, "On the Resemblance and Containment of Documents" (1997), and Ukkonen, "Approximate
-String-Matching with q-Grams and Maximal Matches" (1992).
+See Broder, "On the Resemblance and Containment of Documents" (1997), and Shrivastava and Li,
+"Densifying One Permutation Hashing via Rotation for Fast Near Neighbor Search" (2014).
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 
-from quaylog.llm.simhash import Lines
-from quaylog.llm.texts import scramble
-
-BANDS = 32
-
-_BAND_GRAM, _MAX_ROWS, _RECALL = 5, 8, 0.99
-_PIECE, _CELLS_PER_GRAM = 6, 12
-_LINE_END = ord("\n")
-_ODD = np.uint32(0x9E3779B1)
+from quaylog.llm.simhash import Grams
 
+SAMPLES = 128
 
-def band_rows(min_similarity: float) -> int:
-    """The most hashes per band with which 99% of word-edited lines at the threshold share a band.
+# Lines that have a fifth of their grams in common miss all of so many bands 3 times in 100, and
+# hardly ever have fewer equal samples than this.
+BANDS = 80
+LEAST_AGREEMENT = 10
 
-    A changed word spoils about twice as many grams as it has letters.
-    """
-    surviving = min_similarity**2
-    jaccard = surviving / (2 - surviving)
-    enough = (n for n in range(1, _MAX_ROWS + 1) if 1 - (1 - jaccard**n) ** BANDS >= _RECALL)
-    return max(enough, default=1)
+_SAMPLE_BITS = SAMPLES.bit_length() - 1
+_NO_GRAM = ~np.uint32(0)
+_SHORTEST_GRAM, _LONGEST_GRAM = 3, 20
+_SHARE_OF_AN_END = 1 / 6
 
 
-def band_keys(lines: Lines, rows: int) -> np.ndarray:
-    """One row of BANDS 64-bit keys per line, each made of its smallest grams in `rows` orders."""
-    hashes, starts = _gram_hashes(lines, _BAND_GRAM)
-    factors = scramble(np.arange(1, rows * BANDS + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    keys, ordered = np.zeros((BANDS, len(starts)), np.uint64), np.empty_like(hashes)
-    for row in factors.reshape(rows, BANDS):
-        for band, factor in zip(keys, row):
-            band += np.minimum.reduceat(np.multiply(hashes, factor, out=ordered), starts)
-        keys = scramble(keys)
-    return keys.T
+def gram_width(min_similarity: float) -> int:
+    """The mean gap between edits at the threshold. Over a third of such grams survive them."""
+    return max(round(1 / max(1 - min_similarity, 1 / _LONGEST_GRAM)), _SHORTEST_GRAM)
 
 
-def least_edits(lines: Sequence[str]) -> np.ndarray:
-    """For each pair of lines, a number that their edit distance cannot be below.
+def gram_samples(grams: Grams) -> np.ndarray:
+    """For each line, 16 bits of its first gram hash at or after each of SAMPLES points on a ring.
 
-    A line is cut into pieces, and each one that the other line lacks takes an edit of its own.
-    Colliding hashes can only lower the bound.
+    Two lines draw the same gram at a point as often as they share grams. A gram that hangs over an
+    end of its line says little, and is drawn only if it still holds a fair part of the line.
     """
-    points = np.frombuffer("\n".join(["", *lines, ""]).encode("utf-32-le"), np.uint32)
-    marks = np.flatnonzero(points == _LINE_END)
-    hashes, starts = _gram_hashes(Lines(points, marks), _PIECE)
-    absent = np.ones((_CELLS_PER_GRAM * len(hashes) // len(lines), len(lines)), bool)
-    grams = np.split(hashes % len(absent), starts[1:])
-    for line, cells in enumerate(grams):
-        absent[cells, line] = False
-    pieces = (cells[_PIECE - 1 : 1 - _PIECE : _PIECE] for cells in grams)
-    lost = np.array([absent[cells].sum(axis=0, dtype=np.int32) for cells in pieces])
-    sizes = np.diff(marks)
-    return np.maximum(np.maximum(lost, lost.T), np.abs(np.subtract.outer(sizes, sizes)))
-
-
-def _gram_hashes(lines: Lines, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each gram, and where each line's grams start. Line ends are repeated as padding."""
-    points = np.repeat(lines.points, np.where(lines.points == _LINE_END, width - 1, 1))
-    hashes = np.zeros(len(points) - width + 1, np.uint32)
-    for place in range(width):
-        hashes += points[place : place + len(hashes)]
-        hashes *= _ODD
-        hashes ^= hashes >> np.uint32(15)
-    return hashes, lines.marks[:-1] + (width - 2) * np.arange(len(lines.marks) - 1)
+    hashes, letters = grams.hashes.copy(), np.arange(1, grams.width)
+    is_slight = letters < _SHARE_OF_AN_END * (np.diff(grams.offsets)[:, None] - len(letters))
+    hashes[(grams.offsets[:-1, None] + letters - 1)[is_slight]] = _NO_GRAM
+    hashes[(grams.offsets[1:, None] - letters)[is_slight]] = _NO_GRAM
+
+    smallest = np.full((len(is_slight), SAMPLES), _NO_GRAM)
+    cells = grams.owners * SAMPLES + (hashes >> (32 - _SAMPLE_BITS))
+    np.minimum.at(smallest.reshape(-1), cells, hashes)
+    following = np.minimum.accumulate(smallest[:, ::-1], axis=1)[:, ::-1]
+    return (np.where(following == _NO_GRAM, following[:, :1], following) >> 2).astype(np.uint16)
+
+
+def band_keys(samples: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """By band and line, two samples from far apart on the ring, which are rarely the same gram."""
+    halves = SAMPLES // 2
+    partners = (bands + np.where(bands < halves, halves, SAMPLES // 3)) % SAMPLES
+    return samples.T[bands].astype(np.uint64) << 16 | samples.T[partners]

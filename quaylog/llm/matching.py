@@ -3,9 +3,8 @@
 Two texts are linked if they share a bucket and pass verification. Only the connected groups are
 wanted, so a task returns a spanning forest of its links and skips pairs that are already connected.
 
-1. Members that share a bucket by chance are sifted out by their sizes and keys, before any text is
-   read. Buckets with the same smallest member then form one *neighbourhood*. Near copies share most
-   of their buckets, so a text travels to a few neighbourhoods instead of to every bucket.
+1. Buckets with the same smallest member form one *neighbourhood*. Near copies share most of their
+   buckets, so a text travels to a few neighbourhoods instead of to every bucket.
 2. A neighbourhood is hashed into *blocks* of bounded size. Each block is matched in one task,
    together with the smallest member. That settles all neighbourhoods of one block, and at linear
    cost every large group of close copies.
@@ -14,7 +13,6 @@ wanted, so a task returns a spanning forest of its links and skips pairs that ar
 """
 
 import itertools
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,20 +20,20 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaylog.llm.components import connected_components
-from quaylog.llm.texts import offsets_of, scramble, slice_bounds
+from quaylog.llm.texts import slice_bounds
 from quaylog.session import task_count
 from quaylog.workspace import stored
 
+TileMatcher = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 BLOCK_ROWS = 512
 _BLOCK_BYTES = 4 << 20
 _LINKS_PER_BATCH = 50_000
 _WORTH_SCREENING = 6
-_SHARD_KEYS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -44,18 +42,11 @@ class Verifier:
 
     `prepare` turns texts into items, and `similar` judges two items. `screen` takes n items and
     returns an n by n matrix that is true at least for the pairs that `similar` accepts.
-
-    Optionally, a link also needs the smaller size to be `min_size_ratio` of the larger, and keys
-    that pass `near_keys`, which compares two arrays of keys along their last axis. It is given only
-    the first `near_width` keys of each node.
     """
 
     prepare: Callable[[pa.Array], Sequence]
     similar: Callable[[Any, Any], bool]
     screen: Callable[[Sequence], np.ndarray] | None = None
-    min_size_ratio: float = 0.0
-    near_keys: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
-    near_width: int = 0
 
 
 class _Member(NamedTuple):
@@ -71,140 +62,46 @@ def similar_groups(
     fetch: Callable[[DataFrame], DataFrame],
     verifier: Verifier,
     block_rows: int = BLOCK_ROWS,
-    entries: DataFrame | None = None,
 ) -> DataFrame:
     """The nodes that have a link, each with the smallest node of its group: (node, component).
 
     `nodes` is a stored table with a unique long `node`, the `size` of its text and an array `keys`.
     Nodes share a bucket if they have the same key at the same position. `fetch` gets the rows of
-    `nodes` that may have a link, and returns them with their `text`. Where most keys occur only
-    once, the result of `repeated_keys` as `entries` gives the same groups for less work.
+    `nodes` that may have a link, and returns them with their `text`.
+    """
+    members = stored(_shared_buckets(nodes).join(nodes, "node").drop("bucket").distinct())
+    texts = stored(fetch(members.drop("pivot").distinct()).select("node", "keys", "text"))
+    return neighbourhood_groups(members, texts, partial(_match_tiles, verifier), block_rows)
+
+
+def neighbourhood_groups(
+    members: DataFrame, texts: DataFrame, match: TileMatcher, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The same from stored neighbourhoods (pivot, node, size) and their `texts` (node, ...).
+
+    `match` gets rows of pivot, low, high, block and the columns of `texts`, sorted into tiles by
+    the first three, and returns links (a, b) that connect what is linked within each tile. Where
+    low and high differ, only pairs from different blocks need comparing.
     """
-    if entries is None:
-        entries = nodes.select("node", "size", F.posexplode("keys"))
-    sharing = _shared_buckets(entries, verifier)
-    if verifier.near_keys:
-        brief = nodes.select("node", "size", F.slice("keys", 1, verifier.near_width).alias("keys"))
-        sifted = _sifted(sharing.join(brief, "node"), verifier, block_rows)
-        members = stored(sifted.select("pivot", "node", "size").distinct())
-        wanted = stored(nodes.join(members, "node", "left_semi"))
-    else:
-        members = stored(sharing.join(nodes, "node").drop("bucket", "n").distinct())
-        wanted = members.drop("pivot").distinct()
-    texts = stored(fetch(wanted).select("node", "keys", "text"))
     members = members.select("pivot", "node", "size")
     block_count = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_BYTES))
     blocks = stored(members.groupBy("pivot").agg(block_count.alias("blocks")))
 
-    groups = connected_components(_links(_single_blocks(members, blocks), texts, verifier))
+    groups = connected_components(_links(_single_blocks(members, blocks), texts, match))
     large = blocks.where(F.col("blocks") > 1).select("pivot")
     if large.isEmpty():
         return groups
     tiles = _block_pairs(members.join(large, "pivot"), groups, block_count)
-    return connected_components(_links(tiles, texts, verifier).union(groups))
-
+    return connected_components(_links(tiles, texts, match).union(groups))
 
-def repeated_keys(nodes: DataFrame, shard_keys: int = _SHARD_KEYS) -> DataFrame:
-    """(node, size, pos, col) for each key `col` that another node has at the same position.
 
-    The keys are shuffled once, in arrays instead of a row each, to shards of about `shard_keys`.
-    """
-    key_type = nodes.schema["keys"].dataType.elementType.simpleString()
-    keyed = nodes.select("node", "keys").where(F.col("keys").isNotNull())
-    packed = keyed.mapInArrow(
-        partial(_pack_keys, nodes.count() // shard_keys + 1),
-        f"pos long, shard long, nodes array<long>, keys array<{key_type}>",
-    )
-    found = packed.groupBy("pos", "shard").applyInArrow(
-        _unpack_repeated, f"node long, pos long, col {key_type}"
-    )
-    return stored(found.join(nodes.select("node", "size"), "node").distinct())
-
-
-def _pack_keys(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A batch sends each key to that key's shard only once, so a frequent one cannot swamp it.
-
-    The keys that repeat within the batch also go to a shard of the batch's choice, and meet there.
-    """
-    for batch in batches:
-        nodes = batch["node"].to_numpy()
-        spare = int(scramble(nodes[:1].astype(np.uint64))[0]) % shards
-        for pos, keys in enumerate(batch["keys"].flatten().to_numpy().reshape(len(batch), -1).T):
-            order = np.argsort(keys)
-            again = np.append(False, np.diff(keys[order]) == 0)
-            firsts, repeats = order[~again], order[again | np.roll(again, -1)]
-            shard = np.append(keys[firsts].astype(np.int64) % shards, np.full(len(repeats), spare))
-            places = np.sort(shard * len(batch) + np.append(firsts, repeats))
-            shard, sent = np.divmod(places, len(batch))
-            used, counts = np.unique(shard, return_counts=True)
-            ends = pa.array(offsets_of(counts), pa.int32())
-            yield pa.record_batch(
-                {
-                    "pos": np.full(len(used), pos),
-                    "shard": used,
-                    "nodes": pa.ListArray.from_arrays(ends, nodes[sent]),
-                    "keys": pa.ListArray.from_arrays(ends, keys[sent]),
-                }
-            )
-
-
-def _unpack_repeated(shard: pa.Table) -> pa.Table:
-    nodes, keys = (pc.list_flatten(shard[name]) for name in ("nodes", "keys"))
-    ordered = np.sort(keys.to_numpy())
-    repeated = pc.is_in(keys, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
-    nodes, keys = nodes.filter(repeated), keys.filter(repeated)
-    return pa.table({"node": nodes, "pos": pa.repeat(shard["pos"][0], len(keys)), "col": keys})
-
-
-def _shared_buckets(entries: DataFrame, verifier: Verifier) -> DataFrame:
-    """(bucket, node, pivot, n) for the buckets with at least two members of about the same size.
-
-    Sizes are counted in steps of the ratio, as bits on a ring, and must meet or be neighbours.
-    """
-    stride = 1e-6 - math.log(verifier.min_size_ratio) if verifier.min_size_ratio else math.inf
-    step = F.log(F.greatest("size", F.lit(1))) / stride
-    keyed = entries.withColumn("step", step.cast("int"))
-    keyed = keyed.select("node", "step", F.xxhash64("pos", "col").alias("bucket"))
-    buckets = keyed.groupBy("bucket").agg(
-        F.min("node").alias("pivot"),
-        F.count("*").alias("n"),
-        F.bit_or(F.expr("shiftleft(1L, step)")).alias("steps"),
-        F.bit_xor(F.xxhash64("node")).alias("members"),
-    )
-    turned = F.shiftleft("steps", 1).bitwiseOR(F.shiftrightunsigned("steps", 63))
-    meet = (F.bit_count("steps") < F.col("n")) | (turned.bitwiseAND(F.col("steps")) != 0)
-    buckets = buckets.where(meet)
-    if verifier.near_keys:
-        # Near copies meet in many buckets, and the same members need to be sifted only once.
-        buckets = buckets.dropDuplicates(["pivot", "n", "members"])
-    shared = stored(buckets.drop("steps", "members"))
-    return keyed.drop("step").join(shared.hint("shuffle_hash"), "bucket")
-
-
-def _sifted(sharing: DataFrame, verifier: Verifier, block_rows: int) -> DataFrame:
-    """Drop the members without a possible partner in their bucket. Large buckets stay whole."""
-    spread = F.when(F.col("n") > block_rows, F.col("node"))
-    ordered = sharing.repartition("bucket", spread).sortWithinPartitions("bucket", "size")
-    return ordered.mapInArrow(partial(_sift, verifier, block_rows), sharing.schema)
-
-
-def _sift(
-    verifier: Verifier, block_rows: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the next ones in turn. A bucket that a batch cuts off is kept whole."""
-    for batch in batches:
-        bucket, n, size = (batch[name].to_numpy() for name in ("bucket", "n", "size"))
-        keys = batch["keys"].flatten().to_numpy().reshape(len(batch), -1)
-        _, run, present = np.unique(bucket, return_inverse=True, return_counts=True)
-        kept = (n > block_rows) | (present[run] < n)
-        a = b = np.flatnonzero(~kept)
-        while len(a):
-            a, b = a[b + 1 < len(batch)], b[b + 1 < len(batch)] + 1
-            in_reach = (bucket[a] == bucket[b]) & (size[a] + 1 > verifier.min_size_ratio * size[b])
-            a, b = a[in_reach], b[in_reach]
-            near = verifier.near_keys(keys[a], keys[b])
-            kept[a[near]] = kept[b[near]] = True
-        yield batch.filter(kept)
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """(bucket, node, pivot) for the buckets with at least two members."""
+    entries = nodes.select("node", F.posexplode("keys"))
+    keyed = entries.select("node", F.xxhash64("pos", "col").alias("bucket"))
+    buckets = keyed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+    shared = stored(buckets.where(F.col("n") > 1).drop("n"))
+    return keyed.join(shared.hint("shuffle_hash"), "bucket")
 
 
 def _single_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -242,14 +139,14 @@ def _block_pairs(members: DataFrame, groups: DataFrame, block_count: Column) ->
     )
 
 
-def _links(tiles: DataFrame, texts: DataFrame, verifier: Verifier) -> DataFrame:
+def _links(tiles: DataFrame, texts: DataFrame, match: TileMatcher) -> DataFrame:
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     rows = tiles.join(texts, "node").select(
-        "pivot", low.alias("low"), high.alias("high"), "block", "node", "keys", "text"
+        "pivot", low.alias("low"), high.alias("high"), "block", *texts.columns
     )
     tile = ["pivot", "low", "high"]
     ordered = rows.repartition(task_count(rows.sparkSession), *tile).sortWithinPartitions(*tile)
-    return ordered.mapInArrow(partial(_match_tiles, verifier), "a long, b long")
+    return ordered.mapInArrow(match, "a long, b long")
 
 
 def _match_tiles(verifier: Verifier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,9 +171,6 @@ def _spanning_links(verifier: Verifier, tile: list[_Member]) -> Iterator[tuple[i
     _, blocks, nodes, keys, items = zip(*tile)
     keys = np.array(keys)
     candidates = (keys[:, None] == keys).any(axis=2)
-    if verifier.near_keys:
-        leading = keys[:, : verifier.near_width]
-        candidates &= verifier.near_keys(leading[:, None], leading)
     _, low, high = tile[0].tile
     if low != high:
         candidates &= np.not_equal.outer(blocks, blocks)

@@ -1,23 +1,20 @@
-"""Normalised lines, their SimHash fingerprints, and their edit distance.
+"""Normalised lines, their character grams and their SimHash fingerprints.
 
-See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002), and Myers, "A Fast
-Bit-Vector Algorithm for Approximate String Matching Based on Dynamic Programming" (1999).
+See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
 """
 
 import unicodedata
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from quaylog.llm.texts import ranges, scramble
+from quaylog.llm.texts import offsets_of, owners_of, scramble
 
 _SPACE, _LINE_END = ord(" "), ord("\n")
-_SKETCH_BITS = 8
-_LINES_PER_PRODUCT = 512
-_SHORT_GRAM_PLACES = 96
-_ANCHOR, _ANCHOR_TRIES = 12, 32
-_ODD = np.uint32(0x9E3779B1)
+_SKETCH_BITS = 7
+_ODD = 0x9E3779B1
 _OTHER_ODD = np.uint32(0x85EBCA6B)
 
 
@@ -31,6 +28,24 @@ class Lines(NamedTuple):
         """The lines as text."""
         return self.points[1:-1].tobytes().decode("utf-32-le").split("\n")
 
+    def sizes(self) -> np.ndarray:
+        """The length of each line."""
+        return np.diff(self.marks) - 1
+
+    def part(self, first: int, count: int) -> "Lines":
+        """Up to so many lines from the `first` on."""
+        marks = self.marks[first : first + count + 1]
+        return Lines(self.points[marks[0] : marks[-1] + 1], marks - marks[0])
+
+
+class Grams(NamedTuple):
+    """The hashes of some lines' grams in order, where each line's start, and each one's line."""
+
+    width: int
+    hashes: np.ndarray
+    offsets: np.ndarray
+    owners: np.ndarray
+
 
 def normalize(texts: pa.Array) -> Lines:
     """The lines of all texts in lower case, with 0 for every digit.
@@ -39,7 +54,7 @@ def normalize(texts: pa.Array) -> Lines:
     """
     joined = "\n".join(["", *texts.to_numpy(zero_copy_only=False), ""])
     raw = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    present = [*range(128), *np.unique(raw[raw > 127]).tolist()]
+    present = [*range(128), *np.flatnonzero(np.bincount(raw[raw > 127])).tolist()]
     table = np.zeros(present[-1] + 1, np.uint32)
     table[present] = [ord(_folded(chr(point))) for point in present]
     points = table.take(raw)
@@ -52,6 +67,7 @@ def normalize(texts: pa.Array) -> Lines:
     return Lines(points, np.flatnonzero(points == _LINE_END))
 
 
+@cache
 def _folded(character: str) -> str:
     kind = unicodedata.category(character)[0]
     if kind in "LM":
@@ -63,98 +79,33 @@ def hyperplanes(blocks: int, block_bits: int) -> np.ndarray:
     """Fixed random directions, one per bit. Whole numbers give every machine the same signs."""
     count = (1 << _SKETCH_BITS) * blocks * block_bits
     random = scramble(np.arange(1, count + 1, dtype=np.uint64)) >> np.uint64(59)
-    return (2 * random.astype(np.int8) - 31).reshape(-1, blocks, block_bits)
+    return (2 * random.astype(np.float32) - 31).reshape(-1, blocks, block_bits)
 
 
-def fingerprints(lines: Lines, directions: np.ndarray) -> np.ndarray:
-    """One row of blocks per line: the side of each hyperplane that its grams lie on.
+def grams_of(lines: Lines, width: int) -> Grams:
+    """All grams that hold a character of a line. Line ends are repeated as padding."""
+    padding = np.repeat(lines.marks, width - 2)
+    hashes, span = np.insert(lines.points, padding, _LINE_END), 1
+    while span < width:
+        step = min(span, width - span)
+        hashes = hashes[:-step] * np.uint32(pow(_ODD, span, 1 << 32)) + hashes[step:]
+        span += step
+    for _ in range(2):
+        hashes *= _OTHER_ODD
+        hashes ^= hashes >> 15
+    counts = lines.sizes() + width - 1
+    return Grams(width, hashes, offsets_of(counts), owners_of(counts))
 
-    The character grams are first summed, with random signs, into a short vector. That keeps the
-    angles between lines, and all bits then come from one matrix product. A block is an integer of
-    32 bits, or of 64 if it needs them.
-    """
-    cells = _gram_hashes(lines) >> np.uint32(31 - _SKETCH_BITS)
-    width = 2 << _SKETCH_BITS
-    _, blocks, block_bits = directions.shape
-    stored_bits = 32 if block_bits <= 32 else 64
-    padded = np.pad(directions, [(0, 0), (0, 0), (0, stored_bits - block_bits)])
-    directions = padded.reshape(-1, blocks * stored_bits).astype(np.float32)
-    rows = []
-    for first in range(0, len(lines.marks) - 1, _LINES_PER_PRODUCT):
-        marks = lines.marks[first : first + _LINES_PER_PRODUCT + 1]
-        count = len(marks) - 1
-        places = np.repeat(np.arange(count) * width, np.diff(marks))
-        places += cells[marks[0] : marks[-1]]
-        tally = np.bincount(places, minlength=count * width).astype(np.float32)
-        # A line's last gram is centred on its end, and reaches into the next line.
-        tally[places[marks[1:] - marks[0] - 1]] -= 1
-        plus, minus = tally.reshape(count, 2, -1).transpose(1, 0, 2)
-        rows.append(np.packbits((plus - minus) @ directions > 0, axis=1))
-    return np.concatenate(rows).view(f"<i{stored_bits // 8}")
-
-
-def _gram_hashes(lines: Lines) -> np.ndarray:
-    """A hash of the gram at each place: 3 characters near a line's ends, and 6 in between.
-
-    Short grams keep a short line close to its misspellings. Long lines of one language would all
-    look alike in them, and fill the same buckets.
+
+def fingerprints(grams: Grams, directions: np.ndarray) -> np.ndarray:
+    """By line and block, the bytes that tell on which side of each hyperplane its grams lie.
+
+    The grams are first summed, with random signs, into a short vector. That keeps the angles
+    between lines, and all bits then come from one matrix product.
     """
-    points = np.concatenate((lines.points, np.zeros(5, np.uint32)))
-    short = ((points[:-2] * _ODD + points[1:-1]) * _ODD + points[2:]) * _ODD
-    hashes = short[:-3] * _OTHER_ODD + short[3:]
-    lengths = np.diff(lines.marks)
-    head, tail = np.minimum(lengths, _SHORT_GRAM_PLACES), np.minimum(lengths, 4)
-    for places in (ranges(lines.marks[:-1], head), ranges(lines.marks[1:] - tail, tail)):
-        hashes[places] = short[places]
-    hashes ^= hashes >> np.uint32(15)
-    hashes *= _OTHER_ODD
-    return hashes
-
-
-def within_edits(a: str, b: str, limit: int) -> bool:
-    """Whether at most `limit` insertions, deletions and replacements turn `a` into `b`."""
-    if abs(len(a) - len(b)) > limit:
-        return False
-    a, b = _differing_parts(a, b)
-    return _edits_at_most(a, b) <= limit or _edit_distance(a, b) <= limit
-
-
-def _edits_at_most(a: str, b: str) -> int:
-    """A quick upper bound: cut both texts at a shared passage, and rewrite what is left."""
-    for cut in range(len(a) // 2, len(a) - _ANCHOR, _ANCHOR)[:_ANCHOR_TRIES]:
-        anchor = a[cut : cut + _ANCHOR]
-        if (at := b.find(anchor)) == b.rfind(anchor) >= 0:
-            halves = (a[:cut], b[:at]), (a[cut:], b[at:])
-            return sum(_edits_at_most(*_differing_parts(*half)) for half in halves)
-    return max(len(a), len(b))
-
-
-def _differing_parts(a: str, b: str) -> tuple[str, str]:
-    for _ in range(2):
-        same = _common_prefix(a, b)
-        a, b = a[same:][::-1], b[same:][::-1]
-    return a, b
-
-
-def _common_prefix(a: str, b: str) -> int:
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        middle = (low + high + 1) // 2
-        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
-    return low
-
-
-def _edit_distance(a: str, b: str) -> int:
-    """Each column of the usual table is two bit sets: where it rises and where it falls."""
-    places = {}
-    for place, character in enumerate(a):
-        places[character] = places.get(character, 0) | 1 << place
-    everywhere = (1 << len(a)) - 1
-    rises, falls = everywhere, 0
-    for character in b:
-        free = places.get(character, 0) | falls
-        level = ((free & rises) + rises ^ rises) | free
-        gains = (falls | everywhere ^ (level | rises)) << 1 | 1
-        rises = ((rises & level) << 1 | everywhere ^ (level | gains)) & everywhere
-        falls = gains & level & everywhere
-    return len(b) + rises.bit_count() - falls.bit_count()
+    width, count = 2 << _SKETCH_BITS, len(grams.offsets) - 1
+    cells = grams.owners * width + (grams.hashes & (width - 1))
+    tally = np.bincount(cells, minlength=count * width).reshape(count, 2, -1)
+    sketches = (tally[:, 0] - tally[:, 1]).astype(np.float32)
+    sides = sketches @ directions.reshape(len(directions), -1) > 0
+    return np.packbits(sides.reshape(count, *directions.shape[1:]), axis=2)

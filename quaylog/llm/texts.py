@@ -45,6 +45,25 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
 
 
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts."""
+    changes = np.any([values[1:] != values[:-1] for values in columns], axis=0)
+    return np.flatnonzero(np.append(len(columns[0]) > 0, changes))
+
+
+def binary_runs(values: np.ndarray, starts: np.ndarray | None = None) -> pa.Array:
+    """The bytes of each run of an array's rows as one binary value; by default, of each row."""
+    bounds = np.append(np.arange(len(values)) if starts is None else starts, len(values))
+    offsets = (bounds * values[:1].nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def byte_rows(values: pa.Array) -> np.ndarray:
+    """Binary values of one length as the rows of a matrix."""
+    return utf8_bytes(values.cast(pa.binary()))[0].reshape(len(values), -1)
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of the integers in each run, empty runs included."""
     return np.diff(offsets_of(values)[offsets])

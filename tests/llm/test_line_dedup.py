@@ -2,7 +2,8 @@
 
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +12,21 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quaylog.llm import line_grams, simhash
+from quaylog.llm import line_grams, queries, simhash
+from quaylog.llm.edit_distance import EditLimits
+from quaylog.llm.line_buckets import shared_buckets
 from quaylog.llm.line_dedup import dedupe_lines
-from quaylog.llm.matching import repeated_keys
 from tests.llm.support import (
     ODD_TEXTS,
     assert_passed_through,
     documents,
     edited,
     prose,
+    sample_dir,
     smallest_reachable,
     with_clashing_columns,
 )
-from tests.support import records, rows
+from tests.support import records, rows, table_rows
 
 DIRECTIONS = simhash.hyperplanes(12, 32)
 
@@ -44,7 +47,36 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def fingerprints(lines: list[str]) -> np.ndarray:
-    return simhash.fingerprints(simhash.normalize(pa.array(lines)), DIRECTIONS)
+    """Each line's SimHash blocks, followed by its bands."""
+    grams = simhash.grams_of(simhash.normalize(pa.array(lines)), line_grams.gram_width(0.9))
+    bands = line_grams.band_keys(line_grams.gram_samples(grams), np.arange(line_grams.BANDS))
+    return np.hstack((simhash.fingerprints(grams, DIRECTIONS).view(np.uint32)[:, :, 0], bands.T))
+
+
+def scattered(line: str, seed: int, share: float) -> str:
+    """The line with a share of its characters replaced, dropped or doubled."""
+    draw, letters = random.Random(seed), list(line)
+    for place in draw.sample(range(len(line)), int(share * len(line))):
+        letters[place] = "x" if seed % 2 else draw.choice(["x", "", 2 * line[place]])
+    return "".join(letters)
+
+
+def sample_texts() -> list[str]:
+    listed = table_rows(sample_dir(), "documents")
+    return [row["text"] for row in sorted(listed, key=lambda row: row["doc_id"])]
+
+
+def pairs_with_enough_grams(lines: list[str]):
+    """An edit spoils at most seven 7-grams, so no other pair of such long lines can be similar."""
+    holders = defaultdict(list)
+    for line in sorted(lines, key=len):
+        grams = [line[start : start + 7] for start in range(len(line) - 6)]
+        needed = len(grams) - 7 * (len(line) // 10)
+        shared = Counter(itertools.chain.from_iterable(map(holders.__getitem__, grams)))
+        others = (other for other, count in shared.items() if count >= needed)
+        yield from ((line, other) for other in (others if needed > 0 else lines))
+        for gram in set(grams):
+            holders[gram].append(line)
 
 
 def misspelled(line: str, seed: int) -> str:
@@ -52,11 +84,11 @@ def misspelled(line: str, seed: int) -> str:
     return f"{line[:place]}x{line[place + 1 :]}"
 
 
-def by_brute_force(texts: list[str | None]) -> list[str | None]:
+def by_brute_force(texts: list[str | None], pairs=partial(itertools.combinations, r=2)) -> list:
     lines = sorted({normalized(line) for text in texts for line in (text or "").split("\n")} - {""})
     links = (
         (a, b)
-        for a, b in itertools.combinations(lines, 2)
+        for a, b in pairs(lines)
         if 10 * abs(len(a) - len(b)) <= max(len(a), len(b))
         and 10 * edit_distance(a, b) <= max(len(a), len(b))
     )
@@ -82,33 +114,48 @@ def test_lines_are_normalised_and_fingerprinted_without_regard_to_their_neighbou
 @given(st.lists(st.tuples(st.text("abé", max_size=20), st.text("abé", max_size=20)), max_size=5))
 def test_the_edit_limit_is_exact(differences):
     a, b = ("".join(d[side] + prose(i, i) for i, d in enumerate(differences)) for side in (0, 1))
-    distance = edit_distance(a, b)
-    assert simhash.within_edits(a, b, distance) and not simhash.within_edits(a, b, distance - 1)
+    lines = [a, b, a[::-1], 4 * a, 4 * b]
+    given = [(0, 1), (1, 0), (1, 2), (3, 4), (0, 3)]
+    distances = np.array([edit_distance(*(normalized(lines[n]) for n in pair)) for pair in given])
+    edits = EditLimits(simhash.normalize(pa.array(lines)))
+    for slack in (-1, 0, 200):
+        assert (edits.within(*np.array(given).T, distances + slack) == (slack >= 0)).all()
 
 
-@pytest.mark.parametrize("words, least", [(15, 0.5), (60, 0.8), (200, 0.97)])
-def test_a_misspelled_line_usually_shares_a_block_and_an_unrelated_one_does_not(words, least):
+@pytest.mark.parametrize("words, least", [(3, 0.9), (15, 1), (60, 1), (200, 1)])
+def test_a_misspelled_line_shares_a_block_or_band_and_an_unrelated_one_does_not(words, least):
     lines = [prose(seed, words) for seed in range(400)]
     originals, copies = fingerprints(lines), fingerprints([*map(misspelled, lines, range(400))])
     assert (originals == copies).any(axis=1).mean() >= least
     assert not (originals[1:] == copies[:-1]).any()
 
 
-@settings(deadline=None)
-@given(st.lists(st.text("abé ", max_size=30), min_size=2, max_size=5))
-def test_the_gram_bound_never_exceeds_the_edit_distance(lines):
-    distances = [[edit_distance(a, b) for b in lines] for a in lines]
-    assert (line_grams.least_edits(lines) <= distances).all()
+def test_buckets_hold_the_nodes_of_one_key_and_size_however_crowded(spark):
+    draw = random.Random(0)
+    given = [(n * 40, draw.choice([100, 110, 200]), 7, draw.randrange(200)) for n in range(600)]
+    buckets = defaultdict(set)
+    for node, size, *keys in given:
+        for entry in enumerate(keys):
+            buckets[entry, size // 200].add(node)
+    nodes = spark.createDataFrame(given, "node long, size int, a long, b long")
+    waves = [(nodes, lambda batch: np.array([batch["a"], batch["b"]]).astype(np.uint64))]
+    expected = {(min(each), node) for each in buckets.values() for node in each if len(each) > 1}
+    assert sorted(rows(shared_buckets(waves, 0.9, shard_lines=200))) == sorted(expected)
+
+
+def test_sample_lines_with_scattered_edits_are_found_down_to_the_threshold(spark):
+    lines = {normalized(line) for text in sample_texts() for line in text.split("\n")}
+    lines = sorted({line[:20]: line for line in sorted(lines) if line}.values())[:1600]
+    shares = np.repeat([0.05, 0.07, 0.08, 0.099], 400)
+    copies = list(map(scattered, lines, range(len(lines)), shares))
+    found = dedupe_lines(documents(spark, [*lines, *copies])).sort("doc_id")
+    removed = np.array(rows(found.select("n_removed_lines")))[len(lines) :].reshape(4, -1)
+    assert (removed.mean(axis=1) >= [0.99, 0.97, 0.95, 0.9]).all()
 
 
-def test_repeated_keys_are_found_within_and_across_batches(spark):
-    draw = random.Random(0)
-    given = [(node, 1, [7, draw.randrange(-200, 200), node]) for node in range(300)]
-    entries = [(node, size, *entry) for node, size, keys in given for entry in enumerate(keys)]
-    counts = Counter(entry[2:] for entry in entries)
-    nodes = spark.createDataFrame(given, "node long, size int, keys array<int>")
-    found = repeated_keys(nodes, shard_keys=50).select("node", "size", "pos", "col")
-    assert sorted(rows(found)) == [entry for entry in entries if counts[entry[2:]] > 1]
+def test_the_query_matches_brute_force_on_the_sample_documents(spark):
+    found = queries.deduplicated_lines(spark, sample_dir()).sort("doc_id").select("text")
+    assert rows(found) == list(zip(by_brute_force(sample_texts(), pairs_with_enough_grams)))
 
 
 def test_lines_with_changed_words_are_found_down_to_the_threshold(spark):
