@@ -26,60 +26,94 @@ class EditLimits:
 
     def __init__(self, lines: Lines):
         codes = np.cumsum(np.bincount(lines.points) > 0) + _AFTER
-        self._symbols = codes.astype(np.min_scalar_type(codes[-1]))[lines.points]
-        self._symbols[lines.marks] = _AFTER
-        self._starts, self._sizes = lines.marks[:-1] + 1, lines.sizes()
+        self._sizes = lines.sizes()
+        # No band reaches further outside the lines than this.
+        margin = 4 * int(self._sizes.max()) + 2 * _COLUMNS_PER_STEP
+        symbols = codes.astype(np.min_scalar_type(codes[-1])).take(lines.points)
+        self._symbols = np.pad(symbols, margin)
+        self._starts = lines.marks[:-1] + 1 + margin
 
     def within(self, a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Whether at most so many insertions, deletions and replacements turn each a into its b.
 
-        Narrow bands are tried first, so that long lines cost only as much as they differ.
+        Equal beginnings and ends are left out and narrow bands are tried first, so that long lines
+        cost only as much as they differ.
         """
-        a, b = np.where(self._sizes[a] < self._sizes[b], (b, a), (a, b))
-        excess = self._sizes[a] - self._sizes[b]
-        found, widest = np.zeros(len(a), bool), _FIRST_WIDTH
-        waiting = np.flatnonzero(excess <= limits)
+        pairs = np.where(self._sizes[a] < self._sizes[b], (b, a), (a, b))
+        starts, sizes = self._starts[pairs], self._sizes[pairs]
+        skipped = _equal_run(self._symbols, starts, sizes[1])
+        starts, sizes = starts + skipped, sizes - skipped
+        sizes -= _equal_run(self._symbols[::-1], len(self._symbols) - starts - sizes, sizes[1])
+
+        found, excess, widest = sizes[0] <= limits, sizes[0] - sizes[1], _FIRST_WIDTH
+        waiting = np.flatnonzero(~found & (excess <= limits))
         while len(waiting):
             allowed = np.minimum(limits, widest - 2)
             tried = waiting[excess[waiting] <= allowed[waiting]]
             widths = 2 ** np.ceil(np.log2(np.maximum(allowed[tried] + 2, 8))).astype(int)
             for width in np.unique(widths).tolist():
-                alike = tried[widths == width]
-                for some in np.array_split(alike, math.ceil(len(alike) * width / _BITS_AT_ONCE)):
-                    found[some] = self._in_band(a[some], b[some], allowed[some], width)
+                alike, lanes = tried[widths == width], math.ceil(_BITS_AT_ONCE / width)
+                for some in np.split(alike, range(lanes, len(alike), lanes)):
+                    texts = starts[:, some], sizes[:, some]
+                    found[some] = self._in_band(*texts, allowed[some], width)
             waiting = waiting[~found[waiting] & (allowed[waiting] < limits[waiting])]
             widest *= _WIDENING
         return found
 
-    def _in_band(self, a: np.ndarray, b: np.ndarray, limits: np.ndarray, width: int) -> np.ndarray:
-        """Each pair has a lane of `width` bits, the last of which only catches the carry.
+    def _in_band(
+        self, starts: np.ndarray, sizes: np.ndarray, limits: np.ndarray, width: int
+    ) -> np.ndarray:
+        """Each pair, longer text first, has a lane of `width` bits. The last takes the carry.
 
-        No a is shorter than its b. The distance is followed along the diagonal on which both end.
-        Both go on with the same filler, which changes nothing, so all lanes can keep in step.
+        The distance is followed along the diagonal on which both texts end. Both go on with the
+        same filler, which changes nothing, so all lanes can keep in step.
         """
-        distances = self._sizes[a] - self._sizes[b]
+        distances = sizes[0] - sizes[1]
         above = (limits - distances) // 2
         goals = above + distances
         lanes = np.argsort(goals)
         falling = np.arange(width) < above[lanes, None]
         rising, column = ~falling, 0
         while len(lanes):
-            rows = self._cut(a[lanes], column - above[lanes], _COLUMNS_PER_STEP + width - 1)
-            letters = self._cut(b[lanes], column, _COLUMNS_PER_STEP).T[:, :, None]
-            equal = np.equal(sliding_window_view(rows, width, 1).swapaxes(0, 1), letters, order="C")
+            longer, shorter = zip(starts[:, lanes], sizes[:, lanes])
+            rows = self._cut(*longer, column - above[lanes], _COLUMNS_PER_STEP + width - 1)
+            letters = self._cut(*shorter, np.full(len(lanes), column), _COLUMNS_PER_STEP)
+            bands = _windows(rows, width).swapaxes(0, 1)
+            equal = np.equal(bands, letters.T[:, :, None], order="C")
             rising, falling, edits = _advance(equal, rising, falling, goals[lanes])
             distances[lanes] += edits
             column += _COLUMNS_PER_STEP
-            going = (distances[lanes] <= limits[lanes]) & (column < self._sizes[b[lanes]])
+            going = (distances[lanes] <= limits[lanes]) & (column < sizes[1, lanes])
             lanes, rising, falling = lanes[going], rising[going], falling[going]
         return distances <= limits
 
-    def _cut(self, lines: np.ndarray, first: np.ndarray | int, count: int) -> np.ndarray:
-        """So many symbols of each line from its place `first` on, filled up on either side."""
-        starts = self._starts[lines, None]
-        places = starts + np.reshape(first, (-1, 1)) + np.arange(count)
-        cut = self._symbols.take(np.minimum(places, starts + self._sizes[lines, None]), mode="clip")
-        return cut if np.min(first) >= 0 else np.where(places < starts, _BEFORE, cut)
+    def _cut(
+        self, starts: np.ndarray, sizes: np.ndarray, first: np.ndarray, count: int
+    ) -> np.ndarray:
+        """So many symbols of each text from its place `first` on, filled up on either side."""
+        cut, places = _windows(self._symbols, count)[starts + first], np.arange(count)
+        early, late = np.flatnonzero(first < 0), np.flatnonzero(first + count > sizes)
+        cut[early] = np.where(places < -first[early, None], _BEFORE, cut[early])
+        cut[late] = np.where(places >= (sizes - first)[late, None], _AFTER, cut[late])
+        return cut
+
+
+def _windows(symbols: np.ndarray, size: int) -> np.ndarray:
+    """Sliding windows along the last axis of a contiguous array, without numpy's costly checks."""
+    shape = (*symbols.shape[:-1], symbols.shape[-1] - size + 1, size)
+    return np.ndarray(shape, symbols.dtype, symbols, strides=(*symbols.strides, symbols.itemsize))
+
+
+def _equal_run(symbols: np.ndarray, starts: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many symbols are equal from each two starts on, up to `most`."""
+    windows = sliding_window_view(symbols, _COLUMNS_PER_STEP)
+    lengths, going = np.zeros_like(most), np.arange(len(most))
+    while len(going):
+        differs = np.not_equal(*windows[starts[:, going] + lengths[going]])
+        ends = differs.any(axis=1)
+        lengths[going] += np.where(ends, differs.argmax(axis=1), _COLUMNS_PER_STEP)
+        going = going[~ends & (lengths[going] < most[going])]
+    return np.minimum(lengths, most)
 
 
 def _advance(

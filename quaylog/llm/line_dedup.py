@@ -22,7 +22,7 @@ _RESULTS = ("n_lines", "n_removed_lines", "n_removed_chars")
 # A line's SimHash, and the low and the high bytes of its gram samples.
 _SKETCH = ("blocks", "brief", "rest")
 _LINES_AT_ONCE = 256
-_BAND_WAVES = 2
+_BAND_WAVES = 3
 
 
 def dedupe_lines(
@@ -62,15 +62,18 @@ def dedupe_lines(
     )
     numbered = distinct.select(F.monotonically_increasing_id().alias("node"), "first.*")
     with briefly_stored(numbered) as nodes:
-        lettered = nodes.where(F.col("size") > 0)
-        members = _neighbourhoods(lettered, min_similarity, blocks, block_rows)
-        with briefly_stored(_fetch_lines(keyed, nodes.join(members, "node", "semi"))) as texts:
-            match = partial(line_links.match_tiles, min_similarity)
-            groups = neighbourhood_groups(members, texts, match, block_rows)
-        firsts = nodes.join(groups, "node").groupBy("component").agg(F.min("place")).drop("component")
-        places = nodes.join(groups, "node", "anti").select("place").union(firsts)
-        staying = places.groupBy("place.doc").agg(F.collect_list("place.line").alias("staying"))
-        return _keep_lines(docs, stored(staying))
+        candidates = _candidates(nodes.where(F.col("size") > 0), min_similarity, blocks, block_rows)
+        firsts = stored(_lines_per_document(nodes, "firsts"))
+
+    members = stored(candidates.select("pivot", "node", "size").distinct())
+    with briefly_stored(_fetch_lines(keyed, candidates)) as texts:
+        match = partial(line_links.match_tiles, min_similarity)
+        groups = neighbourhood_groups(members, texts, match, block_rows)
+    linked = candidates.select("node", "place").join(groups, "node")
+    winners = linked.groupBy("component").agg(F.min("place").alias("place"))
+    losers = _lines_per_document(linked.join(winners, "place", "anti"), "losers")
+    staying = F.array_except("firsts", F.coalesce("losers", F.array())).alias("staying")
+    return _keep_lines(docs, firsts.join(losers, "doc", "left").select("doc", staying))
 
 
 def _fingerprint_lines(
@@ -104,10 +107,8 @@ def _sketches(directions: np.ndarray, width: int, lines: simhash.Lines) -> list[
     return [blocks, samples.astype(np.uint8), (samples >> 8).astype(np.uint8)]
 
 
-def _neighbourhoods(
-    nodes: DataFrame, min_similarity: float, blocks: int, block_rows: int
-) -> DataFrame:
-    """(pivot, node, size). Chance members are sifted out of all but large ones, without any text."""
+def _candidates(nodes: DataFrame, min_similarity: float, blocks: int, block_rows: int) -> DataFrame:
+    """Each neighbourhood's pivot with its nodes. Chance members are sifted out of all small ones."""
     samples = nodes.select("node", "size", "brief", "rest")
     waves = [(nodes.select("node", "size", "blocks"), partial(_block_keys, blocks))]
     for bands in np.array_split(np.arange(line_grams.BANDS), _BAND_WAVES):
@@ -115,12 +116,16 @@ def _neighbourhoods(
     members = shared_buckets(waves, min_similarity)
 
     large = stored(members.groupBy("pivot").count().where(F.col("count") > block_rows))
-    small = members.join(large, "pivot", "anti").join(samples.drop("rest"), "node")
-    sifted = small.repartition("pivot").sortWithinPartitions("pivot", "node").mapInArrow(
-        partial(line_links.sift_neighbourhoods, min_similarity), "pivot long, node long, size int"
-    )
-    whole = members.join(large, "pivot", "semi").join(nodes.select("node", "size"), "node")
-    return stored(sifted.unionByName(whole).distinct())
+    spread = F.nvl2("count", "node", F.lit(-1)).alias("spread")
+    sketched = members.join(large, "pivot", "left").join(nodes, "node")
+    rows = sketched.select("pivot", spread, "node", "place", "size", "brief")
+    ordered = rows.repartition("pivot", "spread").sortWithinPartitions("pivot", "node")
+    sift = partial(line_links.sift_neighbourhoods, min_similarity)
+    return stored(ordered.mapInArrow(sift, rows.schema).drop("spread"))
+
+
+def _lines_per_document(nodes: DataFrame, name: str) -> DataFrame:
+    return nodes.groupBy("place.doc").agg(F.collect_list("place.line").alias(name))
 
 
 def _block_keys(blocks: int, batch: pa.RecordBatch) -> np.ndarray:
@@ -135,9 +140,9 @@ def _band_keys(bands: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
 
 def _fetch_lines(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cut the wanted lines out of their documents, each of which is split only once."""
-    per_doc = wanted.groupBy("place.doc").agg(
-        F.collect_list(F.struct("node", "brief", "place.line")).alias("wanted")
-    )
+    lines = wanted.select("place.doc", F.struct("node", "brief", "place.line").alias("line"))
+    per_doc = lines.repartition("doc").distinct().groupBy("doc").agg(F.collect_list("line"))
+    per_doc = per_doc.toDF("doc", "wanted")
     split = keyed.join(per_doc, "doc").select("wanted", F.split("text", "\n").alias("lines"))
     each = split.select("lines", F.inline("wanted"))
     return each.select("node", "brief", F.get("lines", F.col("line")).alias("text"))

@@ -28,13 +28,15 @@ def sift_neighbourhoods(
 ) -> Iterator[pa.RecordBatch]:
     """Split sorted neighbourhoods (pivot, node, size, brief) into the parts that could be linked.
 
-    Returns (pivot, node, size), with each part's first node as its pivot. Lone lines are left out.
+    Each part's first node becomes its pivot, and lone lines are left out. The rows of a large
+    neighbourhood, whose spread is their node instead of -1, pass as they are.
     """
-    for rows, starts in _whole_tiles(batches, ["pivot"], "brief"):
-        sizes = rows["size"].to_numpy()
-        groups = _Tiles(rows, starts, _sizes_allow(sizes, min_similarity)).groups()
-        parts = [rows["node"].take(groups), rows["node"], rows["size"]]
-        yield pa.record_batch(parts, ["pivot", "node", "size"]).filter(np.bincount(groups)[groups] > 1)
+    for rows, starts in _whole_tiles(batches, ["pivot", "spread"], "brief"):
+        groups = _Tiles(rows, starts, _sizes_allow(rows["size"].to_numpy(), min_similarity)).groups()
+        is_large = rows["spread"].to_numpy() >= 0
+        pivots = np.where(is_large, rows["pivot"], rows["node"].take(groups))
+        parted = rows.set_column(rows.schema.get_field_index("pivot"), "pivot", pa.array(pivots))
+        yield parted.filter(is_large | (np.bincount(groups)[groups] > 1))
 
 
 def match_tiles(min_similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from collections import Counter, defaultdict
 from functools import partial
 
@@ -210,6 +211,14 @@ def test_repeated_rows_odd_ids_very_long_texts_and_other_columns(spark):
     assert_passed_through(found, *results)
 
 
+def test_very_long_lines_cost_only_as_much_as_they_differ():
+    line = prose(1, 170_000)
+    lines = simhash.normalize(pa.array([line, edited(line, 0, 100), line[5000:] + line[:5000]]))
+    started, limits = time.monotonic(), np.array([len(line) // 10, 4000])
+    assert EditLimits(lines).within(np.array([0, 0]), np.array([1, 2]), limits).tolist() == [1, 0]
+    assert time.monotonic() - started < 120
+
+
 def test_wider_blocks_still_find_a_long_misspelled_line(spark):
     line = prose(1, 2000)
     found = dedupe_lines(documents(spark, [line, misspelled(line, 0)]), block_bits=44)
