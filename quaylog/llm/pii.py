@@ -13,7 +13,7 @@ from quaylog.llm.pii_surrogates import propose, write_like
 from quaylog.llm.texts import slice_bounds
 from quaylog.workspace import stored
 
-_ENTITY = ["kind", "value"]
+_ENTITY = ["kind", "value", "gender"]
 _ATTEMPTS_PER_PASS = 4
 _MAX_PASSES = 25
 
@@ -28,17 +28,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     document later uses alone. Different entities get different surrogates, and no surrogate is a
     real value of the corpus. Surrogates follow from `key`; only where they would collide do they
     also depend on the rest of the corpus. The real values lie in the shared folder until the
-    application ends.
+    application ends. A given name is another entity under each gender that a title states.
 
     A null text stays null. A text without findings is unchanged, and n_chars follows the text.
-    Repeated rows get the same answer. Other columns pass through, unless named like a result.
+    Texts of any length are searched whole. Repeated rows get the same answer, and no rows give no
+    rows. Other columns pass through, unless named like a result.
     """
     keyed = docs.select(document_key().alias("doc"), "text")
     schema = "start long, end long, kind string, value string, gender string"
     doc_type = keyed.schema["doc"].dataType.simpleString()
     mentions = stored(keyed.mapInArrow(_detect, f"doc {doc_type}, {schema}"))
 
-    entities = mentions.groupBy(*_ENTITY).agg(F.max("gender").alias("gender"))
+    entities = mentions.select(*_ENTITY).distinct()
     edit = F.struct("start", "end", "kind", "surrogate")
     edits = (
         mentions.join(assign_surrogates(entities, key), _ENTITY)
@@ -59,7 +60,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """Give each distinct (kind, value, gender) a surrogate of its own: (kind, value, surrogate).
+    """Give each distinct (kind, value, gender) a surrogate of its own, as a further column.
 
     In each pass the waiting entities propose a few look-alikes. One that is a real value or already
     assigned is refused, one that several propose goes to the earliest attempt, and each entity
@@ -77,7 +78,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             .agg(F.min(F.struct("attempt", *_ENTITY)).alias("winner"))
             .join(reduce(DataFrame.union, taken), "surrogate", "left_anti")
         )
-        chosen = won.groupBy("winner.kind", "winner.value").agg(
+        chosen = won.groupBy(*(f"winner.{name}" for name in _ENTITY)).agg(
             F.min_by("surrogate", "winner.attempt").alias("surrogate")
         )
         assigned.append(stored(chosen))

@@ -127,9 +127,8 @@ def _find_names(text: str) -> Iterator[Mention]:
         titled = names.GENDER_OF_HONORIFIC.get(match.groupdict().get("title"), names.UNSTATED)
         found = [Mention(*match.span("family"), "family_name", _family(match["family"]))]
         for given, span in zip(map(str.lower, match.captures("given")), match.spans("given")):
-            found.append(
-                Mention(*span, "given_name", given, names.GENDER_OF_NAME.get(given, titled))
-            )
+            gender = titled or names.GENDER_OF_NAME.get(given, names.UNSTATED)
+            found.append(Mention(*span, "given_name", given, gender))
         if match["given"] != match["family"]:
             yield from found
             parts.update((text[each.start : each.end], each) for each in found)
@@ -229,5 +228,11 @@ _DETECTORS = (
         rf"|[0-9]{{0,3}}\)?[ /-](?:[0-9]{{3,4}}[ -][0-9]{{4}}|[0-9]{{6,8}}))){_NO_NUMBER_AFTER}",
         _phone,
     ),
+    _pattern(
+        "phone",
+        "0[1-9][0-9]{8}",
+        _NO_NUMBER_BEFORE + "0(?P<value>[1-9][0-9]{8,9})" + _NO_NUMBER_AFTER,
+        _phone,
+    ),
     _Detector(rf"({_HONORIFIC}|{_GIVEN})\.?[ -]\p{{Lu}}|[가-힣]{{3}}", _find_names),
 )

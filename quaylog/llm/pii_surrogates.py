@@ -4,6 +4,7 @@ import hmac
 import ipaddress
 import re
 import string
+import struct
 import unicodedata
 from random import Random
 
@@ -67,8 +68,7 @@ def propose(key: bytes, kind: str, value: str, gender: str, attempt: int) -> str
         case "ipv4":
             return ".".join(_octet(random, 0 if extra else len(each)) for each in value.split("."))
         case "ipv6":
-            body = _scrambled(random, value[1:], hexadecimal=True)
-            return str(ipaddress.ip_address(value[0] + body))
+            return _ipv6_address(random, value, is_crowded=extra > 0)
         case "national_id" if len(value) == 13:
             # A Korean resident number: the date of birth, a digit for century and gender, a serial.
             born = f"{random.randrange(100):02}{random.randint(1, 12):02}{random.randint(1, 28):02}"
@@ -88,6 +88,9 @@ def write_like(written: str, kind: str, surrogate: str) -> str:
             cased = (new.upper() if old.isupper() else new for old, new in zip(written, surrogate))
             return "".join(cased) + surrogate[len(written) :]
         case "ipv6":
+            if "::" not in written:
+                widths = map(len, written.split(":"))
+                surrogate = ":".join(f"{n:0{w}x}" for n, w in zip(_ipv6_groups(surrogate), widths))
             return surrogate.upper() if written.isupper() else surrogate
         case "ipv4" | "secret":
             return surrogate
@@ -121,6 +124,18 @@ def _alike(character: str, hexadecimal: bool) -> str:
     return "".join(each for each in block if sort_of(each) == sort_of(character))
 
 
+def _ipv6_address(random: Random, value: str, is_crowded: bool) -> str:
+    """An address with the same first digit and, unless crowded, the same empty groups in between."""
+    first, *middle, _ = _ipv6_groups(value)
+    drawn = (random.randint(0x1000, 0xFFFF) if old or is_crowded else 0 for old in [*middle, 1])
+    packed = struct.pack("!8H", first & 0xF000 | random.getrandbits(12), *drawn)
+    return str(ipaddress.IPv6Address(packed))
+
+
+def _ipv6_groups(address: str) -> tuple[int, ...]:
+    return struct.unpack("!8H", ipaddress.IPv6Address(address).packed)
+
+
 def _octet(random: Random, digits: int) -> str:
     """A number with so many digits, or with any if 0, that may stand anywhere in an address."""
     return str(random.randint(*((1, 223), (1, 9), (10, 99), (100, 223))[digits]))
