@@ -31,45 +31,53 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame,
     documents_per_language: int = 1000,
-    max_documents: int = 50_000,
-    excerpt_chars: int = 1024,
+    windows_per_language: int = 8000,
+    max_windows: int = 400_000,
     filters_per_width: int = 16,
     steps: int = 600,
 ) -> LanguageModel:
-    """Train on a bounded sample of the rows (text, lang) that have a lang and a letter.
+    """Train on a bounded sample of the windows of rows (text, lang): see `sample_windows`.
 
-    A hash picks up to `documents_per_language` different texts of each language, `max_documents`
-    in all, and an excerpt of `excerpt_chars` from anywhere in each. Only those reach the trainer.
     Dozens of languages need more filters and steps than the defaults.
     """
-    draw = F.xxhash64("text")
-    spare = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    excerpt = F.substring("text", (F.pmod(draw, spare + 1) + 1).cast("int"), excerpt_chars)
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    drawn = usable.select("lang", "text", draw.alias("draw"))
-
-    # A lottery leaves about twice the wanted number, so the exact cut gets few rows at any size.
-    sizes = stored(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
-    is_lucky = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts") <= 2 * documents_per_language
-    lucky = drawn.join(broadcast_if_fits(sizes), "lang").where(is_lucky)
-    excerpts = lucky.select("lang", "draw", excerpt.alias("excerpt")).distinct()
-    balanced = top_n(excerpts, ["lang"], ["draw"], documents_per_language)
-    sample = balanced.orderBy("rank", "lang").limit(max_documents).toArrow()
+    windows = sample_windows(labelled, documents_per_language, windows_per_language)
+    sample = windows.orderBy("rank", "lang").limit(max_windows).toArrow()
     if not len(sample):
         return LanguageModel((), None)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    data, offsets = _folded_bytes(sample["excerpt"].combine_chunks())
+    data, offsets = _folded_bytes(sample["window"].combine_chunks())
     network = byte_cnn.train(data, offsets, classes, filters_per_width, steps)
     return LanguageModel(tuple(languages), network)
 
 
+def sample_windows(labelled: DataFrame, documents: int, windows: int) -> DataFrame:
+    """lang, window and rank: up to so many `windows` of each language that hold a letter.
+
+    A hash picks about so many different `documents` of each language, and cuts all of each into
+    windows of the network's size. The documents then take turns in giving one from anywhere.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
+    sizes = stored(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    is_lucky = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts") <= documents
+    lucky = drawn.join(broadcast_if_fits(sizes), "lang").where(is_lucky).distinct()
+
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{byte_cnn.WINDOW_BYTES}}}"), 0)
+    lettered = F.filter(pieces, lambda window: window.rlike(_LETTER))
+    lots = F.transform(lettered, lambda window: F.struct(F.xxhash64(window), window.alias("window")))
+    turns = lucky.select("lang", "draw", F.posexplode(F.sort_array(lots)["window"]))
+    chosen = top_n(turns, ["lang"], ["pos", "draw"], windows)
+    return chosen.select("lang", F.col("col").alias("window"), "rank")
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred and its score from 0 to 1, judged on all of each `text`, without a shuffle.
 
     The score is the language's probability averaged over the text's windows, so a mixed text
     scores about its main language's share. A text that is null or has no letter gets ``und`` and
     0, as does every text if the model knows no language. A tie goes to the first language by name.
-    Each row is judged alone. Other columns pass through, unless they are named like a result.
+    Each row is judged alone, and no rows give no rows. Other columns pass through, unless they are
+    named like a result.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 

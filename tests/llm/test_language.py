@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 
 from quaylog.llm import byte_cnn, queries
-from quaylog.llm.language import fit_language_model, identify_languages
+from quaylog.llm.language import (
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+    sample_windows,
+)
 from tests.llm.support import (
     DOCUMENTS,
     assert_passed_through,
@@ -54,6 +59,29 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark):
     assert rows(identify_languages(documents(spark, []), model)) == []
 
 
+def test_predictions_match_a_naive_forward_pass_and_ties_go_by_name(spark):
+    text = f"{prose(1, 40)} {other_language(2, 30)}"
+    data = np.frombuffer(text.encode(), np.uint8)
+    network = byte_cnn.train(data, np.array([0, 200, len(data)]), [0, 1], 2, steps=20)
+    padded, shares = b" " + text.encode() + b" " * 128, np.zeros(2)
+    for start in range(0, len(data) + 1, 124):
+        grams = (list(padded[place : place + 5]) for place in range(start, start + 124))
+        peaks = np.max([network.embedding[gram].ravel() @ network.filters for gram in grams], axis=0)
+        odds = np.exp((peaks + network.filter_bias).clip(0) @ network.output + network.output_bias)
+        shares += odds / odds.sum() * min(124, len(data) + 1 - start) / (len(data) + 1)
+    undecided = network._replace(output=0 * network.output, output_bias=0 * network.output_bias)
+    for weights, expected in [(network, shares), (undecided, np.full(2, 0.5))]:
+        (row,) = records(identify_languages(documents(spark, [text]), LanguageModel("ab", weights)))
+        assert row["lang_pred"] == "ab"[expected.argmax()]
+        assert row["score"] == pytest.approx(expected.max(), abs=1e-5)
+
+
+def test_training_windows_come_from_all_of_a_text(spark):
+    text = "".join(f"w{number:0127}" for number in range(1000))
+    found = rows(sample_windows(frame(spark, DOCUMENTS, {"text": text, "lang": "aa"}), 10, 200))
+    assert len(found) == 200 and {int(window[1:]) // 100 for _, window, _ in found} == {*range(10)}
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     found = identify_languages(documents(spark, ["text"]), fit_language_model(documents(spark, [])))
     assert rows(found.select("lang_pred", "score")) == [("und", 0.0)]
