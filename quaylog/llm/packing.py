@@ -97,7 +97,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = 20_
     shard = F.pmod(F.xxhash64("row.doc_id", "row.start", "row.length"), F.lit(shards))
     ordered = (
         rows.withColumn("shard", shard)
-        .repartition(min(shards, task_count(rows.sparkSession)), "shard")
+        .repartitionById(min(shards, task_count(rows.sparkSession)), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.start")
     )
     schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
