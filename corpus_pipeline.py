@@ -2,6 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir). Its result is stored as Parquet in the shared folder and
 read back as the next stage's documents, so the loss of an executor repeats at most one stage.
+Every stage reads texts of any length whole, takes null ids and sources like any other, and gives
+no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +20,46 @@ from quaylog.workspace import stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, and the documents that the rules reject."""
+    """Remove failing lines, and the documents that the rules reject.
+
+    Null and empty texts are rejected. Repeated rows are judged alike.
+    """
     return clean_documents(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one occurrence of each group of similar lines. A document left without a word goes."""
-    worded = dedupe_lines(docs).where(F.col("text").rlike(WORD))
-    return worded.drop("n_lines", "n_removed_lines", "n_removed_chars")
+    """Keep the first occurrence of each group of similar lines.
+
+    A document that loses more than half of its characters goes: it is a near copy, and its scraps
+    would match nothing in the next stage. So does one without a word, such as a null or empty text.
+    Repeated rows keep the same lines.
+    """
+    keeps_most = F.length("text") >= F.col("n_removed_chars")
+    staying = dedupe_lines(docs).where(F.col("text").rlike(WORD) & keeps_most)
+    return staying.drop("n_lines", "n_removed_lines", "n_removed_chars")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document, the smallest doc_id, of each group of exact and near copies.
+
+    Null and empty texts are copies of each other, and so are repeated rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources reach their weights."""
+    """Take each document up to three times, so that the sources reach their weights.
+
+    Null and empty texts have no words and are never taken. Repeated rows count separately.
+    """
     return mix_documents(docs, word_count("text"), cycling_weights())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids and its place in a sequence."""
+    """One row per piece of a document: its token ids and its place in a sequence.
+
+    A null or empty text is only an end mark, and a very long one is cut. Repeated rows are all packed.
+    """
     return pack_pieces(token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 

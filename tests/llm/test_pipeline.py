@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet
+import pytest
 
 import corpus_pipeline
 from quaylog.sources.tables import table_path
@@ -50,9 +51,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 
 def test_a_copy_with_changed_words_in_each_line_leaves_nothing_behind(spark):
-    # Made up for the test: a copy with three words replaced in each of its lines.
+    # Made up for the test: a copy with three words replaced in each line, and many in the last.
     lines = [prose(seed, 60) for seed in range(12)]
     copy = [edited(line.removesuffix("."), seed, 3) + "." for seed, line in enumerate(lines)]
+    copy[-1] = edited(copy[-1].removesuffix("."), 0, 20) + "."
     docs, ids = documents(spark, ["\n".join(lines), "\n".join(copy)]), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, ""))
@@ -61,6 +63,22 @@ def test_a_copy_with_changed_words_in_each_line_leaves_nothing_behind(spark):
     assert ids["line_dedup"] == ids["packing"] == {0}
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("quality_rules", {2, 3}),
+        ("line_dedup", {2, 3}),
+        ("near_dedup", {0, 2, 3}),
+        ("mixing", {2, 3}),
+        ("packing", {0, 1, 2, 3}),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_long_and_repeated_rows(spark, name, expected):
+    docs = documents(spark, [None, "", prose(1, 20_000), prose(2), prose(2)], [0, 1, 2, 3, 3])
+    found = Counter(rows(dict(corpus_pipeline.STAGES)[name](spark, docs, "").select("doc_id")))
+    assert found.keys() == set(zip(expected)) and found[3,] == 2 - (name == "near_dedup")
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     empty = documents(spark, []).toArrow()
     pyarrow.parquet.write_table(empty, table_path(str(tmp_path), "documents"))
