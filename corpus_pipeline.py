@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids and its place in a sequence.
 
-    A null or empty text is only an end mark, and a very long one is cut. Repeated rows are all packed.
+    A null or empty text is only an end mark, and a long one is cut. Repeated rows are all packed.
     """
     return pack_pieces(token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 

@@ -63,7 +63,8 @@ def mark_exact_duplicates(
     row = F.col("row").withField("text", report_text(text)) if report_text else F.col("row")
     runs = stored(_runs(placed, text.cast("binary"), order, row))
 
-    joined = runs.join(broadcast_if_fits(stored(_joined_runs(runs, best))), ["range", "run"], "left")
+    cut_runs = broadcast_if_fits(stored(_joined_runs(runs, best)))
+    joined = runs.join(cut_runs, ["range", "run"], "left")
     keep_id = F.coalesce("joined_id", "run_id")
     return joined.select(
         "row.*",

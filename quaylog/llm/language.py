@@ -64,7 +64,7 @@ def sample_windows(labelled: DataFrame, documents: int, windows: int) -> DataFra
 
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{byte_cnn.WINDOW_BYTES}}}"), 0)
     lettered = F.filter(pieces, lambda window: window.rlike(_LETTER))
-    lots = F.transform(lettered, lambda window: F.struct(F.xxhash64(window), window.alias("window")))
+    lots = F.transform(lettered, lambda each: F.struct(F.xxhash64(each), each.alias("window")))
     turns = lucky.select("lang", "draw", F.posexplode(F.sort_array(lots)["window"]))
     chosen = top_n(turns, ["lang"], ["pos", "draw"], windows)
     return chosen.select("lang", F.col("col").alias("window"), "rank")

@@ -62,7 +62,9 @@ def shared_buckets(
     return stored(sent.unionByName(held).select("pivot", "node").distinct())
 
 
-def _entries(keys: Keys, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries(
+    keys: Keys, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bases = batch["node"].to_numpy() >> _NODE_BITS << _NODE_BITS
         starts = run_starts(bases)
@@ -107,7 +109,8 @@ def _members(shard: pa.Table, reach: int, node_shards: int) -> pa.Table:
     low_bits = (entries[order] & (1 << _NODE_BITS) - 1).astype(np.int64)
     nodes = np.repeat(shard["base"].to_numpy(), counts)[order] + low_bits
 
-    pivots, names = np.full(len(nodes), _UNKNOWN), cells | shard["table"][0].as_py() << 64 - _NODE_BITS
+    pivots = np.full(len(nodes), _UNKNOWN)
+    names = cells | shard["table"][0].as_py() << (64 - _NODE_BITS)
     if not is_held and len(nodes):
         opens = np.append(True, np.diff(cells) > reach)
         pivots = np.minimum.reduceat(nodes, np.flatnonzero(opens))[np.cumsum(opens) - 1]
@@ -122,7 +125,8 @@ def _members(shard: pa.Table, reach: int, node_shards: int) -> pa.Table:
 
 
 def _distinct(shard: pa.Table) -> pa.Table:
-    members = pa.table(list(_unpacked(shard, np.int64)[0].reshape(-1, 3).T), ["pivot", "node", "cell"])
+    values, _ = _unpacked(shard, np.int64)
+    members = pa.table(list(values.reshape(-1, 3).T), ["pivot", "node", "cell"])
     return members.group_by(members.column_names, use_threads=False).aggregate([])
 
 

@@ -108,7 +108,7 @@ def _sketches(directions: np.ndarray, width: int, lines: simhash.Lines) -> list[
 
 
 def _candidates(nodes: DataFrame, min_similarity: float, blocks: int, block_rows: int) -> DataFrame:
-    """Each neighbourhood's pivot with its nodes. Chance members are sifted out of all small ones."""
+    """Each neighbourhood's pivot with its nodes. Chance members are sifted out of small ones."""
     samples = nodes.select("node", "size", "brief", "rest")
     waves = [(nodes.select("node", "size", "blocks"), partial(_block_keys, blocks))]
     for bands in np.array_split(np.arange(line_grams.BANDS), _BAND_WAVES):

@@ -32,14 +32,17 @@ def sift_neighbourhoods(
     neighbourhood, whose spread is their node instead of -1, pass as they are.
     """
     for rows, starts in _whole_tiles(batches, ["pivot", "spread"], "brief"):
-        groups = _Tiles(rows, starts, _sizes_allow(rows["size"].to_numpy(), min_similarity)).groups()
+        is_due = _sizes_allow(rows["size"].to_numpy(), min_similarity)
+        groups = _Tiles(rows, starts, is_due).groups()
         is_large = rows["spread"].to_numpy() >= 0
         pivots = np.where(is_large, rows["pivot"], rows["node"].take(groups))
         parted = rows.set_column(rows.schema.get_field_index("pivot"), "pivot", pa.array(pivots))
         yield parted.filter(is_large | (np.bincount(groups)[groups] > 1))
 
 
-def match_tiles(min_similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def match_tiles(
+    min_similarity: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A spanning forest (a, b) of the links by edit similarity in the tiles of `matching`."""
     for rows, starts in _whole_tiles(batches, ["pivot", "low", "high"], "text"):
         groups = _linked_groups(rows, starts, min_similarity)
@@ -148,7 +151,7 @@ def _run_ends(values: np.ndarray) -> np.ndarray:
 def _whole_tiles(
     batches: Iterator[pa.RecordBatch], key: Sequence[str], bulk: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Sorted rows in portions of few bytes in `bulk` that cut no tile, and where the tiles start."""
+    """Sorted rows in portions of few bytes in `bulk` that cut no tile, with the tiles' starts."""
     rest = []
     for batch in batches:
         for start, count in slice_bounds(batch[bulk], _BYTES_AT_ONCE):

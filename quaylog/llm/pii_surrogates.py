@@ -125,7 +125,7 @@ def _alike(character: str, hexadecimal: bool) -> str:
 
 
 def _ipv6_address(random: Random, value: str, is_crowded: bool) -> str:
-    """An address with the same first digit and, unless crowded, the same empty groups in between."""
+    """An address with the same first digit and, unless crowded, the same empty inner groups."""
     first, *middle, _ = _ipv6_groups(value)
     drawn = (random.randint(0x1000, 0xFFFF) if old or is_crowded else 0 for old in [*middle, 1])
     packed = struct.pack("!8H", first & 0xF000 | random.getrandbits(12), *drawn)

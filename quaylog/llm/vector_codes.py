@@ -4,7 +4,7 @@ Lloyd's rounds keep each part's entry and its exact distance. If that entry has
 unmoved entry can have overtaken it, so the part is compared with the moved entries only.
 
 See Jégou, Douze and Schmid, "Product Quantization for Nearest Neighbor Search" (2011), and
-Kaukoranta, Fränti and Nevalainen, "A Fast Exact GLA Based on Code Vector Activity Detection" (2000).
+Kaukoranta and others, "A Fast Exact GLA Based on Code Vector Activity Detection" (2000).
 """
 
 import math
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quaylog.llm import grid
 from quaylog.llm.frames import other_columns
-from quaylog.llm.texts import utf8_bytes
+from quaylog.llm.texts import binary_runs, byte_rows
 from quaylog.workspace import stored
 
 _RESULTS = ("code", "error")
@@ -40,7 +40,7 @@ class CompressedVectors:
 
         @F.arrow_udf("array<double>")
         def look_up(code: pa.Array) -> pa.Array:
-            entries = centres[np.arange(len(centres)), _from_bytes(code)]
+            entries = centres[np.arange(len(centres)), byte_rows(code)]
             return grid.to_lists(entries.reshape(len(code), -1))
 
         others = other_columns(self.rows, ["embedding"])
@@ -54,7 +54,7 @@ def compress_vectors(
 
     A component x becomes floor(scale * x), and a vector is cut into equal consecutive `parts`. Each
     part's codebook starts from the `entries` smallest vec_ids. A round assigns every part to its
-    nearest entry, the lower one on a tie, and moves each used entry to the floor of its parts' mean.
+    nearest entry, the lower one on a tie, and moves each used entry to its parts' floored mean.
     code holds the last assignment, one byte per part, and error its summed squared distances.
 
     Rows whose vector is null, or holds a null or non-finite component, are dropped. Shorter and
@@ -124,10 +124,11 @@ def _assign_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cut = grid.to_matrix(batch["point"]).reshape(len(batch), len(codebooks), -1)
-        codes, distances = _from_bytes(batch["code"]), grid.to_matrix(batch["distances"]).copy()
+        codes = byte_rows(batch["code"]).copy()
+        distances = grid.to_matrix(batch["distances"]).copy()
         for position in zip(cut.swapaxes(0, 1), codebooks, moved, codes.T, distances.T):
             reassign(*position)
-        columns = [batch["row"], batch["point"], _to_bytes(codes), grid.to_lists(distances)]
+        columns = [batch["row"], batch["point"], binary_runs(codes), grid.to_lists(distances)]
         yield pa.record_batch(columns, batch.schema.names)
 
 
@@ -135,24 +136,16 @@ def _means(state: DataFrame, codebooks: np.ndarray) -> np.ndarray:
     """Each entry as the floor of the mean of its parts, or as it is if it has none."""
     parts, entries, length = codebooks.shape
     measure = partial(_counts_and_sums, codebooks.shape)
-    totals = grid.integer_total(state.select("point", "code"), measure, (parts, entries, 1 + length))
+    assigned = state.select("point", "code")
+    totals = grid.integer_total(assigned, measure, (parts, entries, 1 + length))
     counts, sums = totals[..., :1], totals[..., 1:]
     return np.where(counts > 0, sums // np.maximum(counts, 1), codebooks).astype(np.int64)
 
 
 def _counts_and_sums(shape: tuple[int, int, int], batch: pa.RecordBatch) -> np.ndarray:
     parts, entries, length = shape
-    cells = (np.arange(parts) * entries + _from_bytes(batch["code"])).ravel()
+    cells = (np.arange(parts) * entries + byte_rows(batch["code"])).ravel()
     totals = np.zeros((1 + length, parts * entries), np.int64)
     for total, values in zip(totals, [1, *grid.to_matrix(batch["point"]).reshape(-1, length).T]):
         np.add.at(total, cells, values)
     return totals.T
-
-
-def _to_bytes(codes: np.ndarray) -> pa.Array:
-    kind = pa.binary(codes.shape[1])
-    return pa.Array.from_buffers(kind, len(codes), [None, pa.py_buffer(codes)]).cast(pa.binary())
-
-
-def _from_bytes(codes: pa.Array) -> np.ndarray:
-    return utf8_bytes(codes.cast(pa.binary()))[0].reshape(len(codes), -1).copy()

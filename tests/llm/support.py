@@ -70,7 +70,7 @@ def embeddings(spark: SparkSession, vectors: Iterable, ids: Iterable | None = No
 
 
 def odd_embeddings(spark: SparkSession, width: int = 32) -> DataFrame:
-    """Coarse vectors with many ties, a third of them one copy, beside unusable and repeated rows."""
+    """Coarse vectors with many ties, a third of them one copy, and unusable and repeated rows."""
     usual = (np.random.default_rng(0).integers(-3, 3, (200, width)) / 100).tolist()
     spoiled = [[bad, *usual[0][1:]] for bad in (None, np.nan, np.inf, -np.inf)]
     vectors = [None, *spoiled, *usual, *[usual[5]] * 100]

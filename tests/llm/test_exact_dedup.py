@@ -109,7 +109,8 @@ def test_an_unknown_rule_is_refused(spark):
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_the_query_matches_its_statement(spark, tmp_path, tables):
     given = documents(spark, *(odd_documents() if tables == "odd" else [[]]))
-    folder = sample_dir() if tables == "sample" else write_corpus_table(given, tmp_path, "documents")
+    folder = write_corpus_table(given, tmp_path, "documents")
+    folder = sample_dir() if tables == "sample" else folder
     found = queries.exact_duplicate_documents(spark, folder).toArrow()
     expected = corpus_sql(folder, queries_sql.IDENTICAL_TEXTS)
     assert column_types(found) == column_types(expected)

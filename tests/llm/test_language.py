@@ -66,7 +66,7 @@ def test_predictions_match_a_naive_forward_pass_and_ties_go_by_name(spark):
     padded, shares = b" " + text.encode() + b" " * 128, np.zeros(2)
     for start in range(0, len(data) + 1, 124):
         grams = (list(padded[place : place + 5]) for place in range(start, start + 124))
-        peaks = np.max([network.embedding[gram].ravel() @ network.filters for gram in grams], axis=0)
+        peaks = np.max([network.embedding[gram].ravel() @ network.filters for gram in grams], 0)
         odds = np.exp((peaks + network.filter_bias).clip(0) @ network.output + network.output_bias)
         shares += odds / odds.sum() * min(124, len(data) + 1 - start) / (len(data) + 1)
     undecided = network._replace(output=0 * network.output, output_bias=0 * network.output_bias)

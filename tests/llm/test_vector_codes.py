@@ -1,4 +1,4 @@
-"""Product codes against Lloyd's rounds by brute force. The odd vectors are made up for the tests."""
+"""Product codes against plain rounds of Lloyd. The odd vectors are made up for the tests."""
 
 import math
 
@@ -66,7 +66,8 @@ def test_only_the_parts_of_a_moved_entry_are_scanned_in_full(monkeypatch):
 def test_codes_match_brute_force_however_the_rows_are_partitioned(spark, rounds, partitions):
     matrix = np.random.default_rng(1).normal(0, 0.02, (300, 6)).astype(np.float32)
     points = [[math.floor(256 * x) for x in row] for row in matrix.tolist()]
-    books, nearests = zip(*(lloyd([p[at : at + 2] for p in points], 20, rounds) for at in (0, 2, 4)))
+    cut = ([point[at : at + 2] for point in points] for at in (0, 2, 4))
+    books, nearests = zip(*(lloyd(parts, 20, rounds) for parts in cut))
     expected = [
         (vec_id, bytes(code for _, code in parts), sum(distance for distance, _ in parts))
         for vec_id, parts in enumerate(zip(*nearests))
