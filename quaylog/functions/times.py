@@ -32,7 +32,7 @@ def parse_minute(text: Column) -> Column:
 
 
 def parse_date_or_time(text: Column) -> Column:
-    """``YYYY-MM-DD``, which is midnight, or with ``HH:MM`` or ``HH:MM:SS`` after ``T`` or a space."""
+    """``YYYY-MM-DD`` as midnight, or with ``HH:MM`` or ``HH:MM:SS`` after ``T`` or a space."""
     return _parse(text, rf"{_DATE}([T ]\d\d:\d\d(:\d\d)?)?")
 
 

@@ -50,9 +50,9 @@ def load_csv_folder(
 
     It has file_path, and a column for each name in any header, in the order of the names. Blank
     lines, repeated headers and records that do not fit their header are skipped. A column is
-    boolean, bigint, a decimal or double, a date or a wall-clock timestamp if all its values are, and
-    text otherwise. Its name gets a number if it is empty, or taken whatever the case; the metadata
-    entry "header" always has the name as it was written.
+    boolean, bigint, a decimal or double, a date or a wall-clock timestamp if all its values are,
+    and text otherwise. Its name gets a number if it is empty, or taken whatever the case; the
+    metadata entry "header" always has the name as it was written.
     """
     names, records = read_headed_records(spark, folder, landed)
     kept = records.where(F.transform("fields", or_empty) != F.col("header"))
@@ -61,7 +61,8 @@ def load_csv_folder(
     with scratch_folder(spark) as scratch:
         path = f"{scratch}/records"
         write_csv(texts, path)
-        _, *guesses = export_reader(spark).options(**_INFERENCE).csv(filesystem.literal(path)).schema
+        reader = export_reader(spark).options(**_INFERENCE)
+        _, *guesses = reader.csv(filesystem.literal(path)).schema
         texts = read_csv_export(spark, path, texts.schema.toDDL())
         typed = zip(_typed_columns(texts, guesses), _column_names(names), names)
         columns = (value.alias(name, metadata={"header": header}) for value, name, header in typed)
@@ -70,7 +71,7 @@ def load_csv_folder(
 
 
 def describe_records(table: DataFrame) -> DataFrame:
-    """Any such table in one shape: file_path, column_names, column_kinds and field_values as text."""
+    """Any such table as text in one shape: file_path, column_names, column_kinds, field_values."""
     _, *fields = table.schema
     lists = {
         "column_names": [F.lit(field.metadata["header"]) for field in fields],

@@ -92,7 +92,7 @@ class SilverTable:
         )
 
     def _arranged(self, logs: DataFrame) -> DataFrame:
-        """An ordinary folder gets one file, while Spark splits a very large one among many tasks."""
+        """An ordinary folder gets one file, while Spark splits a very large one among tasks."""
         keys = {key: file_key(F.col(name)) for key, name in self._keys.items()}
         return logs.withColumns(keys).hint("rebalance", *self._folders)
 

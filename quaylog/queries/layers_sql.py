@@ -43,7 +43,8 @@ applied AS (
     QUALIFY coalesce(request_id, '') = '' OR seq = max(seq) OVER (PARTITION BY request_id)),
 logs AS (
     SELECT date_gst, group_name, coalesce(sla_breaches, 0) AS breaches, true AS was_stored,
-           EXISTS (SELECT 1 FROM applied a WHERE a.request_id = nullif(s.request_id, '')) AS replaced
+           EXISTS (SELECT 1 FROM applied a WHERE a.request_id = nullif(s.request_id, ''))
+           AS replaced
     FROM stored_logs s
     UNION ALL
     SELECT date_gst, group_name, sla_breaches, false, false FROM applied),

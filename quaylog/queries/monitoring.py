@@ -26,7 +26,7 @@ def retry_queue_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_queue_entries(spark: SparkSession, data_dir: str, first_lines: int = 0) -> DataFrame:
-    """The retry queue's entries with their file and line: all, or those of each file's first lines."""
+    """The retry queue's entries with file and line: all, or those of each file's first lines."""
     with inbox_folder(spark, data_dir, "queue") as folder:
         entries = status.queue_entries(spark, folder, first_lines or None, landed=True)
     in_inbox = entries.withColumn("file_path", F.concat(F.lit("queue/"), "file_path"))

@@ -234,7 +234,7 @@ class UpsertTable:
         loads.finish_replacing(self.spark, self.path)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that match a row of `only`, whose columns must decide the partition."""
+        """All rows, or those that match a row of `only`, whose columns decide the partition."""
         if not self.exists():
             return empty_table(self.spark, self.schema)
         if only is None:

@@ -89,7 +89,7 @@ def _csv_files(spark: SparkSession, folder: str, landed: bool) -> Files:
 
 
 def _record_texts(spark: SparkSession, files: Files, after_header: bool) -> DataFrame:
-    """file_path and record. Spark hands over the text of each record that one column cannot hold."""
+    """file_path and record. Spark hands over the text of a record that one column cannot hold."""
     reader = spark.read.format("csv").schema("only string, text string")
     options = {"header": after_header, "columnNameOfCorruptRecord": "text", **_RFC_4180}
     records = files.read(reader.options(**options))

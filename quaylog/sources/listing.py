@@ -163,8 +163,8 @@ def _look_at(
     def is_worth_a_look(path: str, is_folder: bool) -> bool:
         if is_folder:
             return files.recursive and (with_empty or not re.search(NOT_DATA, f"{path}/"))
-        is_data = fnmatchcase(os.path.basename(path), files.pattern) and not re.search(NOT_DATA, path)
-        return with_empty or (is_data and re.search(_HIDDEN, path) is not None)
+        is_hidden_data = bool(re.search(_HIDDEN, path)) and not re.search(NOT_DATA, path)
+        return with_empty or (is_hidden_data and fnmatchcase(os.path.basename(path), files.pattern))
 
     def entries(paths: list[str]) -> Iterator[tuple[str, int | None]]:
         for path, info in zip(paths, system.get_file_info([f"{root}/{each}" for each in paths])):
@@ -213,5 +213,6 @@ def _copy_files(
         for path, copy in zip(*batch.to_pydict().values()):
             if not system.get_file_info(f"{root}/{copy}").is_file:
                 with origin.open_input_stream(f"{origin_root}/{path}", compression=None) as file:
-                    write_file(system, f"{root}/{copy}", iter(partial(file.read, _COPIED_BYTES), b""))
+                    pieces = iter(partial(file.read, _COPIED_BYTES), b"")
+                    write_file(system, f"{root}/{copy}", pieces)
         yield batch

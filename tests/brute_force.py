@@ -95,7 +95,8 @@ def typed_column(values: list[str | None]) -> tuple[str, list[str | None]]:
         return "integer", [value and str(integer(value)) for value in values]
     times = [re.fullmatch(r"(.{10})[ T](.{5})(:[0-5]\d)?", value) for value in given]
     if given and all(time and real_minute(f"{time[1]} {time[2]}") for time in times):
-        return "timestamp", [value and str(datetime.datetime.fromisoformat(value)) for value in values]
+        shown = [value and str(datetime.datetime.fromisoformat(value)) for value in values]
+        return "timestamp", shown
     return "text", values
 
 

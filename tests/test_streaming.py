@@ -84,7 +84,8 @@ def test_micro_batches_know_the_taken_keys_from_their_state_alone(
     spark, tmp_path, root, monkeypatch, policy
 ):
     store, source = policy(spark, root), str(tmp_path / "source")
-    store.ingest(frame(spark, LOG_REQUESTS, log_request(1, request_id="a", sla_breaches=1)), "early")
+    early = log_request(1, request_id="a", sla_breaches=1)
+    store.ingest(frame(spark, LOG_REQUESTS, early), "early")
     for table in (AppendTable, BucketedTable):
         monkeypatch.delattr(table, "read")
     unsigned = log_request(2, request_id="c", signed=False)
@@ -108,7 +109,7 @@ def test_a_failed_refresh_leaves_the_ingest_running_and_then_catches_up(
     lay_out(bronze, {"2025/01/a.jsonl": bronze_text() + "\n{\n"})
     earlier = snapshot(bronze)
     live = LiveIngest(spark, root, bronze, refresh_seconds=3)
-    request = log_request(1, date_gst="2025-01-10 09:00", group_name="Yard", summary="a@example.org")
+    request = log_request(1, date_gst=f"{DAY} 09:00", group_name="Yard", summary="a@example.org")
     frame(spark, LOG_REQUESTS, request).write.parquet(source)
     stop_before("/kpi_daily/")
 
