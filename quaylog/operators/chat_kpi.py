@@ -27,8 +27,7 @@ PERIOD_KEYS = ["period", "start_date", "end_date", "group_name"]
 COUNTS = ["total_messages", "urgent_count", "sla_breach_count"]
 TOP_LIST_LENGTH = 5
 
-# The columns of a tally that follow its keys.
-TALLY = "kind int, item string, mentions bigint, urgent bigint, breaches bigint"
+# What a tally counts.
 _MESSAGE, _SENDER, _TERM = range(3)
 
 
