@@ -37,12 +37,12 @@ def format_conversations(
 
     loss_spans lists the (start, length) of each text of `loss_role`, in code points from 0. A
     conversation is one row. One of more than `segment_turns` turns is cut into several complete
-    texts, numbered by `segment` from 0, so that no task has to hold it whole. A further
-    column, own_span, leaves out the marks that close and reopen a run at a cut: see `read_own_text`.
+    texts, numbered by `segment` from 0, so that no task has to hold it whole. A further column,
+    own_span, leaves out the marks that close and reopen a run at a cut: see `read_own_text`.
 
     A null text or role is empty. Rows go by turn with null last, and ties by role and then text.
     Repeated rows all appear. Rows without a conv_id form one conversation. Other columns are
-    ignored, and no rows give no rows.
+    ignored, a text of any length stays whole, and no rows give no rows.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),

@@ -37,6 +37,7 @@ def near_duplicate_classes(
     Null, empty and blank texts form one class. A text of fewer words than a shingle matches only
     the same words. Repeated rows are all counted and all get the same answer. A null doc_id is
     kept only if its class has no other. Other columns are ignored, and no rows give no rows.
+    Texts of any length are shingled and verified whole.
     """
     text = F.coalesce("text", F.lit(""))
     signed = stored(

@@ -88,7 +88,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - n_repeat_words: words within any three-word window that occurs more than once
 
     A null text counts as empty: all measures are 0 and it is rejected. Blank lines stay. Each row
-    is judged alone, repeated or not. Other columns pass through, unless named like a result.
+    is judged alone and whole, however long and repeated or not, and no rows give no rows. Other
+    columns pass through, unless named like a result.
     """
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _RESULTS.items()))

@@ -96,8 +96,8 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:
     """Add n_words, n_tokens and n_unknown_words for each `text`, without a shuffle.
 
     Words lie between ASCII white space, and may be of any length. A word that the vocabulary cannot
-    spell is one unknown token. A null or empty text has 0 of each. Each row is counted alone. Other
-    columns pass through, unless they are named like a result.
+    spell is one unknown token. A null or empty text has 0 of each. Each row is counted alone, and
+    no rows give no rows. Other columns pass through, unless they are named like a result.
     """
     automaton = LongestMatch(vocabulary)
 
