@@ -50,7 +50,7 @@ def plan_mix(
     `source`. The sources share `budget_share` of all tokens by weight. No target exceeds
     `max_copies` times its source's size; the excess is shared among the others, again by weight.
     `copies` is the rate rounded down or up, such that each source's tokens stay near its target.
-    Reruns agree, whatever the partitioning.
+    Reruns agree, whatever the partitioning and `rows_per_salt`, the rows that one task numbers.
 
     The null source is a source like any other. A null size counts as 0, and a document of size 0
     gets no copy. Repeated rows count separately. Equal documents take turns by a hash of doc_id.
@@ -66,14 +66,11 @@ def plan_mix(
     rated = cells.join(sources, "origin").withColumn("rate", _final_rate(max_copies))
     planned = rows.join(broadcast_if_fits(stored(_round_cells(rated))), ["origin", "size"])
 
-    # Each cell deals its extra copies evenly along its rows. A large cell does so in several parts.
-    turn = F.xxhash64("row.doc_id")
-    salt = F.pmod(turn, F.ceil(F.col("n") / rows_per_salt))
-    position = F.row_number().over(Window.partitionBy("origin", "size", salt).orderBy(turn))
+    # Each cell deals its extra copies evenly along its rows.
     share = F.col("extra") / F.col("n")
     dealt = F.round(F.col("position") * share) - F.round((F.col("position") - 1) * share)
     copies = F.floor("rate") + dealt.cast("long")
-    return planned.withColumn("position", position).select(
+    return _with_positions(planned, rows_per_salt).select(
         "row.*", "size", "source_size", "target", "rate", copies.alias("copies")
     )
 
@@ -86,6 +83,23 @@ def mix_documents(docs: DataFrame, size: Column, weight: Column, **settings) ->
     return plan.select("original", repeats).select("original.*")
 
 
+def _with_positions(planned: DataFrame, rows_per_salt: int) -> DataFrame:
+    """Number each cell's rows from 1, in order of a hash of doc_id.
+
+    A large cell is cut into ranges of that hash, each of which counts on from those before it.
+    """
+    cell, turn = ["origin", "size"], F.xxhash64("row.doc_id")
+    salts = F.ceil(F.col("n") / rows_per_salt)
+    salted = planned.withColumn("salt", F.least(F.floor((turn / 2.0**64 + 0.5) * salts), salts - 1))
+    counts = salted.where(salts > 1).groupBy(*cell, "salt").count()
+    earlier = F.sum("count").over(Window.partitionBy(*cell).orderBy("salt")) - F.col("count")
+    starts = broadcast_if_fits(stored(counts.select(*cell, "salt", earlier.alias("earlier"))))
+    within = F.row_number().over(Window.partitionBy(*cell, "salt").orderBy(turn))
+    return salted.join(starts, [*cell, "salt"], "left").withColumn(
+        "position", F.zeroifnull("earlier") + within
+    )
+
+
 def _targets(cells: DataFrame, weight: Column, budget_share: float, max_copies: int) -> DataFrame:
     """Each source's size, shortest document and target.
 

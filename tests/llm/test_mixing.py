@@ -71,6 +71,17 @@ def test_rates_solve_the_dual_and_copies_round_them(spark):
     assert Counter(rows(again.drop("rate"))) == Counter(rows(plan.drop("rate")))
 
 
+def test_copies_do_not_depend_on_how_a_large_cell_is_split(spark):
+    source = F.when(F.col("id") % 3 == 0, "hot").otherwise("rest").alias("source")
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), source)
+    weight = weights_by_name({"hot": 4, "rest": 3})
+    whole, split = (
+        dict(rows(plan_mix(docs, F.lit(40), weight, rows_per_salt=n)["doc_id", "copies"]))
+        for n in (1000, 7)
+    )
+    assert split == whole and set(whole.values()) == {0, 1, 2}
+
+
 def test_the_mix_repeats_whole_rows_with_all_their_columns(spark):
     texts = [*ODD_TEXTS, "word " * 200_000, "one"]
     docs = with_clashing_columns(documents(spark, texts))
