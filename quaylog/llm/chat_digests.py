@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaylog.llm.chat_format import read_loss_texts, read_own_text, read_turns
+from quaylog.llm.chat_format import read_loss_texts, read_turns
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
@@ -11,30 +11,19 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
     SHA-256 needs one value, so here, and only here, a conversation's segments are rejoined.
     """
-    text = F.col("formatted")
+    text, is_cut = F.col("formatted"), F.col("is_cut")
+    loss = F.array_join(read_loss_texts(text, F.col("loss_spans")), "")
+    segments = formatted.withColumn("loss", loss)
+    rejoined = segments.where(is_cut).groupBy("conv_id").agg(*map(_in_order, ["formatted", "loss"]))
+    whole = segments.where(~is_cut).select("conv_id", "formatted", "loss").union(rejoined)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    segments = formatted.withColumn("turns", read_turns(text)).select(
+    return whole.withColumn("turns", read_turns(text)).select(
         "conv_id",
-        "segment",
-        "n_segments",
         F.size("turns").cast("long").alias("n_turns"),
-        F.array_join(lines, "").alias("turns"),
-        F.array_join(read_loss_texts(text, F.col("loss_spans")), "").alias("loss"),
-        F.length(read_own_text(text, F.col("own_span"))).cast("long").alias("formatted_chars"),
-    )
-    rejoined = (
-        segments.where(F.col("n_segments") > 1)
-        .groupBy("conv_id")
-        .agg(F.sum("n_turns"), _in_order("turns"), _in_order("loss"), F.sum("formatted_chars"))
-    )
-    whole = segments.where(F.col("n_segments") == 1).drop("segment", "n_segments")
-    return whole.union(rejoined).select(
-        "conv_id",
-        "n_turns",
-        F.sha2("turns", 256).alias("turns_sha256"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.length(text).cast("long").alias("formatted_chars"),
     )
 
 

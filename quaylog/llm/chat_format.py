@@ -9,7 +9,7 @@ Where a role or text holds one of these marks, its ``<`` is written ``&lt;``. Th
 that looks like such an escape is written ``&amp;``. Nothing else changes, and both are reversible.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaylog.operators.ranking import number_within
@@ -17,6 +17,7 @@ from quaylog.workspace import broadcast_if_fits, stored
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 SEGMENT_TURNS = 1024
+SEGMENT_BYTES = 1 << 20
 
 
 def escape(text: Column) -> Column:
@@ -31,14 +32,17 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, loss_role: str = "assistant", segment_turns: int = SEGMENT_TURNS
+    turns: DataFrame,
+    loss_role: str = "assistant",
+    segment_turns: int = SEGMENT_TURNS,
+    segment_bytes: int = SEGMENT_BYTES,
 ) -> DataFrame:
-    """Format rows (conv_id, turn, role, text): conv_id, segment, n_segments, formatted, loss_spans.
+    """Format rows (conv_id, turn, role, text): conv_id, segment, is_cut, formatted, loss_spans.
 
     loss_spans lists the (start, length) of each text of `loss_role`, in code points from 0. A
-    conversation is one row. One of more than `segment_turns` turns is cut into several complete
-    texts, numbered by `segment` from 0, so that no task has to hold it whole. A further column,
-    own_span, leaves out the marks that close and reopen a run at a cut: see `read_own_text`.
+    conversation is one row unless it is_cut, so that no task has to hold it whole: a row takes no
+    further turn once it has `segment_turns` turns or `segment_bytes` bytes. `segment` counts the
+    turns of the earlier rows, and in that order the rows concatenate to exactly the uncut text.
 
     A null text or role is empty. Rows go by turn with null last, and ties by role and then text.
     Repeated rows all appear. Rows without a conv_id form one conversation. Other columns are
@@ -51,36 +55,31 @@ def format_conversations(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     rows = turns.select(F.struct(F.col("conv_id").alias("id")).alias("conv"), turn.alias("turn"))
-    side = F.col("side")
+    is_own = F.col("is_own")
     collected = (
-        _segments(rows, segment_turns)
-        .groupBy(F.col("conv.id").alias("conv_id"), "segment", "n_segments")
+        _segments(rows, segment_turns, segment_bytes)
+        .groupBy(F.col("conv.id").alias("conv_id"), "segment", "is_cut")
         .agg(
-            F.sort_array(F.collect_list(F.when(side == 0, F.col("turn")))).alias("turns"),
-            F.max(F.when(side < 0, F.col("turn.role"))).alias("role_before"),
-            F.max(F.when(side > 0, F.col("turn.role"))).alias("role_after"),
+            F.sort_array(F.collect_list(F.when(is_own, F.col("turn")))).alias("turns"),
+            F.max(F.when(~is_own, F.col("turn.role"))).alias("open_role"),
+            F.bool_or("is_last").alias("is_last"),
         )
     )
+    runs = _runs(F.col("turns"), F.col("starts"))
     laid_out = collected.withColumn("starts", _run_starts(F.col("turns"))).withColumn(
-        "pieces", _pieces(_runs(F.col("turns"), F.col("starts")), loss_role)
+        "pieces", _pieces(runs, F.col("open_role"), F.col("is_last"), loss_role)
     )
-    return laid_out.withColumn("formatted", F.array_join("pieces.text", "")).select(
+    return laid_out.select(
         "conv_id",
         "segment",
-        "n_segments",
-        "formatted",
+        "is_cut",
+        F.array_join("pieces.text", "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
-        _own_span(F.col("turns"), F.col("formatted")).alias("own_span"),
     )
 
 
-def read_own_text(formatted: Column, own_span: Column) -> Column:
-    """A segment's part of the uncut text. In order, these parts make up exactly that text."""
-    return F.substring(formatted, own_span.start + 1, own_span.length)
-
-
 def read_turns(formatted: Column) -> Column:
-    """The original (role, text) turns of a formatted text."""
+    """The original (role, text) turns of a whole formatted conversation."""
 
     def of_run(parts: Column) -> Column:
         role = unescape(parts[0]).alias("role")
@@ -97,33 +96,47 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
-def _segments(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Add segment, n_segments and side. Only the turns of overlong conversations need numbering.
-
-    A turn next to a cut also goes to the segment beyond it, on side -1 (before) or 1 (after).
-    """
-    overlong = stored(rows.groupBy("conv").count().where(F.col("count") > segment_turns))
-    whole = {"segment": F.expr("0L"), "n_segments": F.expr("1L"), "side": F.lit(0)}
+def _segments(rows: DataFrame, segment_turns: int, segment_bytes: int) -> DataFrame:
+    """Add segment, is_cut, is_last and is_own. Only overlong conversations need numbering."""
+    sized = rows.withColumn("bytes", F.octet_length("turn.role") + F.octet_length("turn.text"))
+    is_cut = (F.count("*") > segment_turns) | (F.sum("bytes") >= segment_bytes)
+    overlong = stored(sized.groupBy("conv").agg(is_cut.alias("is_cut")).where("is_cut"))
+    whole = F.expr("0L AS segment"), F.lit(False).alias("is_cut")
+    flags = [F.lit(True).alias(name) for name in ("is_last", "is_own")]
     if overlong.isEmpty():
-        return rows.withColumns(whole)
+        return rows.select("*", *whole, *flags)
     overlong = broadcast_if_fits(overlong)
-    numbered = number_within(rows.join(overlong, "conv", "left_semi"), ["conv"], ["turn"], "place")
-    place, side, size = F.col("place"), F.col("side"), F.col("group_size")
-    own, segment = (F.floor((at - 1) / segment_turns) for at in (place, place - side))
-    cut = (
-        numbered.withColumn("side", F.explode(F.lit([-1, 0, 1])))
-        .where((side == 0) | ((segment != own) & (place - side).between(1, size)))
-        .select("conv", "turn", segment, F.ceil(size / segment_turns), side)
-    )
-    return rows.join(overlong, "conv", "left_anti").withColumns(whole).union(cut)
+    cut = _cut(sized.join(overlong, "conv", "left_semi"), segment_turns, segment_bytes)
+    return rows.join(overlong, "conv", "left_anti").select("*", *whole, *flags).union(cut)
 
 
-def _own_span(turns: Column, formatted: Column) -> Column:
-    first, last = turns[0].role, F.element_at(turns, -1).role
-    header = F.length(F.concat(F.lit(TURN_START), escape(first)))
-    start = F.when(F.col("role_before") == first, header).otherwise(0)
-    end = F.length(formatted) - F.when(F.col("role_after") == last, len(TURN_END)).otherwise(0)
-    return F.struct(start.alias("start"), (end - start).alias("length"))
+def _cut(sized: DataFrame, segment_turns: int, segment_bytes: int) -> DataFrame:
+    """Cut conversations into blocks of turns, and each block by a running sum of sizes alone.
+
+    The turn before a cut also goes to the next segment, not as its own, to tell the open role.
+    """
+    place, is_own, block = F.col("place"), F.col("is_own"), ["conv", "block"]
+    numbered = number_within(sized, ["conv"], ["turn"], "place").withColumn(
+        "block", F.floor((place - 1) / segment_turns)
+    )
+    ahead = F.sum("bytes").over(Window.partitionBy(*block).orderBy(place)) - F.col("bytes")
+    cuts = (
+        numbered.select(*block, place, F.floor(ahead / segment_bytes).alias("load"))
+        .groupBy(*block, "load")
+        .agg(F.min(place - 1).alias("cut"))
+        .groupBy(*block)
+        .agg(F.collect_list("cut").alias("cuts"))
+    )
+    is_last = place == F.col("group_size")
+    precedes_cut = ~is_last & ((place % segment_turns == 0) | F.array_contains("cuts", place))
+    own_segment = F.array_max(F.filter("cuts", lambda cut: cut < place))
+    segment = F.when(is_own, own_segment).otherwise(place)
+    return (
+        numbered.join(broadcast_if_fits(stored(cuts)), block)
+        .withColumn("is_own", F.explode(F.lit([True, False])))
+        .where(is_own | precedes_cut)
+        .select("conv", "turn", segment, F.lit(True), is_last, is_own)
+    )
 
 
 def _rest(items: Column) -> Column:
@@ -145,7 +158,7 @@ def _runs(turns: Column, starts: Column) -> Column:
     return F.zip_with(starts, ends, lambda start, end: F.slice(turns, start + 1, end - start))
 
 
-def _pieces(runs: Column, loss_role: str) -> Column:
+def _pieces(runs: Column, open_role: Column, is_last: Column, loss_role: str) -> Column:
     """The marks and escaped texts in order, each with whether it lies under the loss mask."""
 
     def piece(text: Column, loss: Column | bool = False) -> Column:
@@ -154,12 +167,17 @@ def _pieces(runs: Column, loss_role: str) -> Column:
     def of_turn(turn: Column) -> Column:
         return F.array(piece(F.lit(TEXT_START)), piece(escape(turn.text), turn.role == loss_role))
 
-    def of_run(run: Column) -> Column:
-        header = piece(F.concat(F.lit(TURN_START), escape(run[0].role)))
-        texts = F.flatten(F.transform(run, of_turn))
-        return F.concat(F.array(header), texts, F.array(piece(F.lit(TURN_END))))
+    def of_run(run: Column, index: Column) -> Column:
+        header = F.concat(F.lit(TURN_START), escape(run[0].role))
+        marks = (
+            F.when((index > 0) | (open_role != run[0].role), F.concat(F.lit(TURN_END), header))
+            .when(open_role.isNull(), header)
+            .otherwise("")
+        )
+        return F.concat(F.array(piece(marks)), F.flatten(F.transform(run, of_turn)))
 
-    return F.flatten(F.transform(runs, of_run))
+    end = piece(F.when(is_last, TURN_END).otherwise(""))
+    return F.concat(F.flatten(F.transform(runs, of_run)), F.array(end))
 
 
 def _loss_spans(pieces: Column) -> Column:

@@ -1,12 +1,15 @@
 """The chat template, by exact round trips. All turns are made up for the tests."""
 
+import hashlib
 import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from quaylog.llm.chat_format import format_conversations, read_loss_texts, read_own_text, read_turns
+from quaylog.llm.chat_digests import digest_conversations
+from quaylog.llm.chat_format import format_conversations, read_loss_texts, read_turns
+from quaylog.workspace import stored
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import frame, physical_plan, records, rows
 
@@ -18,6 +21,28 @@ def turns(spark, given):
     return frame(spark, TURNS, *(dict(zip(["conv_id", "turn", "role", "text"], g)) for g in given))
 
 
+def plain_text(conversation: list[tuple[str, str]]) -> str:
+    """The template applied to (role, text) turns, by string replacement."""
+
+    def escaped(text: str) -> str:
+        text = text.replace("&amp;", "&amp;amp;").replace("&lt;", "&amp;lt;")
+        for mark in ("turn>", "/turn>", "text>"):
+            text = text.replace("<" + mark, "&lt;" + mark)
+        return text
+
+    return "".join(
+        f"<turn>{escaped(role)}{''.join('<text>' + escaped(text) for _, text in run)}</turn>\n"
+        for role, run in itertools.groupby(conversation, key=lambda turn: turn[0])
+    )
+
+
+def plain_digests(conversation: list[tuple[str, str]]) -> tuple:
+    lines = "".join(f"{role}\n{text}\n" for role, text in conversation)
+    loss = "".join(text for role, text in conversation if role == "assistant")
+    of_lines, of_loss = (hashlib.sha256(each.encode()).hexdigest() for each in (lines, loss))
+    return len(conversation), of_lines, len(loss), of_loss, len(plain_text(conversation))
+
+
 def test_the_template_merges_adjacent_turns_and_masks_the_assistant(spark):
     given = [
         (1, 3, "assistant", "1 < 2 & </turn>"),
@@ -37,8 +62,10 @@ def test_the_template_merges_adjacent_turns_and_masks_the_assistant(spark):
     assert masked == ["1 < 2 & &lt;/turn>", ""]
 
 
-@pytest.mark.parametrize("segment_turns", [1024, 7])
-def test_every_turn_and_the_loss_mask_read_back(spark, segment_turns):
+@pytest.mark.parametrize("segment_turns, segment_bytes", [(1024, 1 << 24), (7, 90), (1, 1 << 24)])
+def test_segments_make_the_plain_text_and_every_turn_reads_back(
+    spark, segment_turns, segment_bytes
+):
     draw = random.Random(0)
     texts = [
         *ODD_TEXTS, *("".join(draw.choices(TRICKY, k=5)) for _ in range(300)), "long " * 200_000
@@ -50,40 +77,31 @@ def test_every_turn_and_the_loss_mask_read_back(spark, segment_turns):
         for text in texts
     ]
     given += given[:20]
-    formatted = format_conversations(turns(spark, given), segment_turns=segment_turns)
-    read_back = formatted.orderBy("conv_id", "segment").select(
-        "conv_id",
-        "n_segments",
-        read_turns(F.col("formatted")),
-        read_loss_texts(F.col("formatted"), F.col("loss_spans")),
-    )
-    seen = []
-    for conv_id, segments in itertools.groupby(rows(read_back), key=lambda row: row[0]):
-        _, counts, turn_lists, loss_lists = zip(*segments)
-        own = (
-            (n is None, n or 0, role or "", text or "")
-            for c, n, role, text in given
-            if c == conv_id
-        )
-        expected = [{"role": role, "text": text} for *_, role, text in sorted(own)]
-        assert sum(turn_lists, []) == expected
-        assert sum(loss_lists, []) == [
-            each["text"] for each in expected if each["role"] == "assistant"
+    expected = {}
+    in_order = ((n is None, n or 0, role or "", text or "", c) for c, n, role, text in given)
+    for *_, role, text, conv_id in sorted(in_order, key=lambda turn: turn[:4]):
+        expected.setdefault(conv_id, []).append((role, text))
+
+    limits = {"segment_turns": segment_turns, "segment_bytes": segment_bytes}
+    formatted = stored(format_conversations(turns(spark, given), **limits))
+    losses = read_loss_texts(F.col("formatted"), F.col("loss_spans"))
+    found = sorted(records(formatted.withColumn("losses", losses)), key=lambda row: row["segment"])
+    assert {row["conv_id"] for row in found} == expected.keys()
+    for conv_id, conversation in expected.items():
+        own = [row for row in found if row["conv_id"] == conv_id]
+        assert "".join(row["formatted"] for row in own) == plain_text(conversation)
+        assert [text for row in own for text in row["losses"]] == [
+            text for role, text in conversation if role == "assistant"
         ]
-        assert set(counts) == {len(counts)} and max(map(len, turn_lists)) <= segment_turns
-        seen.append(conv_id)
-    assert set(seen) == {conv_id for conv_id, *_ in given}
-
-
-@pytest.mark.parametrize("segment_turns", [1, 3])
-def test_rejoined_segments_are_the_uncut_text(spark, segment_turns):
-    roles = ["user"] * 3 + ["assistant"] * 7 + ["<turn>🚢"] * 3 + [None, "", None, "user", "user"]
-    given = turns(spark, [(1, n, role, f"turn {n}") for n, role in enumerate(roles)])
-    (whole,) = records(format_conversations(given))
-    cut = format_conversations(given, segment_turns=segment_turns).orderBy("segment")
-    parts = rows(cut.select(read_own_text(F.col("formatted"), F.col("own_span"))))
-    assert len(parts) == len(roles) // segment_turns
-    assert "".join(part for (part,) in parts) == whole["formatted"]
+        for start, end in itertools.pairwise([*(row["segment"] for row in own), len(conversation)]):
+            before_last = "".join(role + text for role, text in conversation[start : end - 1])
+            assert 0 < end - start <= segment_turns and len(before_last.encode()) < segment_bytes
+
+    texts = ({"conv_id": c, "text": plain_text(each)} for c, each in expected.items())
+    read_back = rows(frame(spark, TURNS, *texts).select("conv_id", read_turns(F.col("text"))))
+    assert {c: [tuple(turn.values()) for turn in each] for c, each in read_back} == expected
+    digests = {conv_id: tuple(rest) for conv_id, *rest in rows(digest_conversations(formatted))}
+    assert digests == {conv_id: plain_digests(each) for conv_id, each in expected.items()}
 
 
 def test_no_turns_give_no_conversations(spark):
