@@ -39,9 +39,9 @@ _RESULTS = {
 _SYMBOLS = b"#*$%&|<>"
 _EXCLAMATIONS = b"!?"
 # Marks that end a sentence in Latin, CJK, Arabic and Devanagari writing, and what may close it.
-_SENTENCE_END = r"""([.!?…؟।]["'”’»)\]]*(\s|$)|[。！？][」』）”]*)"""
-_MENU_SEPARATOR = r"\||\s[>»›·•]\s"
-_MENU_LABEL = (
+SENTENCE_END = r"""([.!?…؟।]["'”’»)\]]*(\s|$)|[。！？][」』）”]*)"""
+MENU_SEPARATOR = r"\||\s[>»›·•]\s"
+MENU_LABEL = (
     r"(?i)^\W*(home|menu|search|next|previous|back to top|skip to (main )?content|read more"
     r"|click here|(log|sign) ?(in|out|up)|(about|contact) us|share (this|on \w+))\W*$"
 )
@@ -148,13 +148,13 @@ def _failing_lines(
     def matches(pattern: str) -> np.ndarray:
         return pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
 
-    separators = pc.count_substring_regex(lines, _MENU_SEPARATOR).to_numpy()
-    navigation = (separators >= rules.menu_separators_per_word * n_words) | matches(_MENU_LABEL)
+    separators = pc.count_substring_regex(lines, MENU_SEPARATOR).to_numpy()
+    navigation = (separators >= rules.menu_separators_per_word * n_words) | matches(MENU_LABEL)
     boilerplate = (n_words <= rules.max_boilerplate_words) & matches(rules.boilerplate)
 
-    unfinished = ~matches(_SENTENCE_END + r"\s*$")
+    unfinished = ~matches(SENTENCE_END + r"\s*$")
     open_ended = lines.filter(unfinished)
-    tails = pc.replace_substring_regex(open_ended, f"^.*{_SENTENCE_END}", "", max_replacements=1)
+    tails = pc.replace_substring_regex(open_ended, f"^.*{SENTENCE_END}", "", max_replacements=1)
     allowed = rules.max_unfinished_share * pc.utf8_length(open_ended).to_numpy()
     unfinished[unfinished] = pc.utf8_length(tails).to_numpy() > allowed
     # One mark is free, so that a short question or exclamation is still a sentence.

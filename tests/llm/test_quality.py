@@ -1,10 +1,21 @@
 """The line rules and the verdict. All menus, notices and spam are made up for the tests."""
 
+import re
+from collections import Counter
+
 import pyarrow.parquet
 import pytest
 
 from quaylog.llm import queries
-from quaylog.llm.quality import LINE_RULES, assess_quality, clean_documents
+from quaylog.llm.quality import (
+    BOILERPLATE,
+    LINE_RULES,
+    MENU_LABEL,
+    MENU_SEPARATOR,
+    SENTENCE_END,
+    assess_quality,
+    clean_documents,
+)
 from quaylog.llm.queries_sql import BASE_QUALITY_MEASURES
 from quaylog.sources.tables import table_path
 from tests.llm.support import (
@@ -38,6 +49,55 @@ FAILED_RULE = {
 }
 
 
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^ \t-\r]+", text)
+
+
+def line_fails(line: str) -> bool:
+    n_words = len(words_of(line))
+    finished = max((end.end() for end in re.finditer(SENTENCE_END, line, re.ASCII)), default=0)
+    tail = line[finished:]
+    return n_words > 0 and bool(
+        len(re.findall(MENU_SEPARATOR, line, re.ASCII)) >= 0.2 * n_words
+        or re.search(MENU_LABEL, line, re.ASCII)
+        or (n_words <= 30 and re.search(BOILERPLATE, line))
+        or (words_of(tail) and len(tail) > len(line) / 2)
+        or len(re.findall("[#*$%&|<>!?]", line)) - 1 > n_words / 2
+    )
+
+
+def plain_assessment(text: str) -> dict:
+    """The measures and the verdict of one text, line by line."""
+    words, lines = words_of(text), text.split("\n")
+    windows = list(zip(words, words[1:], words[2:]))
+    counts = Counter(windows)
+    repeats = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
+    filled = [line for line in lines if words_of(line)]
+    clean = "\n".join(line for line in lines if not line_fails(line))
+    chars, clean_chars = (len("".join(each)) for each in (words, words_of(clean)))
+    failed = len(words) < 50 or 2 * len(repeats) > len(words)
+    return {
+        "n_words": len(words),
+        "word_chars": chars,
+        "n_symbols": len(re.findall("[#*$%&|<>]", text)),
+        "n_dup_lines": len(filled) - len(set(filled)),
+        "n_repeat_words": len(repeats),
+        "base_failed": failed,
+        "kept": not failed and (chars - clean_chars) / chars <= 0.4,
+        "clean_text": clean,
+    }
+
+
+def test_verdicts_and_clean_texts_equal_those_of_a_plain_loop(spark):
+    texts = [row["text"] for row in table_rows(sample_dir(), "documents")]
+    texts += [*ODD_TEXTS, *(f"{prose(1)}\n{line}" for line in FAILED_RULE)]
+    found = records(assess_quality(documents(spark, texts)))
+    assert len(found) == len(texts) and len({(r["base_failed"], r["kept"]) for r in found}) == 3
+    for row in found:
+        expected = plain_assessment(row["text"] or "")
+        assert {name: row[name] for name in expected} == expected
+
+
 def test_each_rule_removes_its_lines_and_no_others(spark):
     texts = [f"{prose(1)}\n{line}\n{prose(2)}" for line in FAILED_RULE]
     assessed = assess_quality(documents(spark, texts))
