@@ -1,6 +1,8 @@
 """Common personal names and forms of address, by script and gender."""
 
+import re
 import unicodedata
+from collections.abc import Iterable
 
 FEMALE, MALE, UNSTATED = "female", "male", ""
 LATIN, CYRILLIC, HANGUL = "LATIN", "CYRILLIC", "HANGUL"
@@ -18,7 +20,9 @@ GIVEN_NAMES = {
         "paul peter pierre rahul richard robert stefan steven thomas william wolfgang"
     ).split(),
     (LATIN, UNSTATED): "alex casey charlie dominique jamie leslie sasha taylor".split(),
-    (CYRILLIC, FEMALE): "анна дарья екатерина елена ирина мария наталья ольга татьяна юлия".split(),
+    (CYRILLIC, FEMALE): (
+        "александра анна дарья екатерина елена ирина мария наталья ольга татьяна юлия"
+    ).split(),
     (CYRILLIC, MALE): (
         "александр алексей андрей борис дмитрий иван михаил павел сергей юрий"
     ).split(),
@@ -45,6 +49,24 @@ HONORIFICS = {
     UNSTATED: "Dr Prof Mx".split(),
 }
 KOREAN_TITLES = "씨 님 과장 기사 대리 부장 사원 선생 팀장".split()
+# Particles and endings that close Korean words, but hardly any given name.
+KOREAN_ENDINGS = "가게고과는다된들로를며면에와을의적"
+
+# The endings of Russian given names in the six cases, the nominative first.
+_DECLENSIONS = (
+    ("ия", "ии", "ии", "ию", "ией", "ии"),
+    ("я", "и", "е", "ю", "ей", "е"),
+    ("га", "ги", "ге", "гу", "гой", "ге"),
+    ("ка", "ки", "ке", "ку", "кой", "ке"),
+    ("ша", "ши", "ше", "шу", "шей", "ше"),
+    ("а", "ы", "е", "у", "ой", "е"),
+    ("ий", "ия", "ию", "ия", "ием", "ии"),
+    ("й", "я", "ю", "я", "ем", "е"),
+    ("ь", "я", "ю", "я", "ем", "е"),
+    ("вел", "вла", "влу", "вла", "влом", "вле"),
+    ("", "а", "у", "а", "ом", "е"),
+)
+_FAMILY_ENDING = re.compile("(?<=ов|ев|ин)(а|е|у|ы|ой|ым|ых|ыми)$")
 
 GENDER_OF_NAME = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
 GENDER_OF_HONORIFIC = {word: gender for gender, words in HONORIFICS.items() for word in words}
@@ -56,5 +78,28 @@ def script_of(word: str) -> str:
 
 
 def masculine_form(family: str) -> str:
-    """A lower-case family name without its feminine ending, so that relatives share it."""
-    return family[:-1] if family.endswith(("ова", "ева", "ина")) else family
+    """A lower-case family name without its ending of gender or case, so that relatives share it."""
+    return _FAMILY_ENDING.sub("", family)
+
+
+def case_forms(given: str) -> list[str]:
+    """A lower-case given name in the six Russian cases; all alike if it is not declined."""
+    if script_of(given) != CYRILLIC or given[-1] in "еиоуыэю":
+        return [given] * len(_DECLENSIONS[0])
+    endings = next(each for each in _DECLENSIONS if given.endswith(each[0]))
+    return [given.removesuffix(endings[0]) + ending for ending in endings]
+
+
+def nominatives(givens: Iterable[str]) -> dict[str, str]:
+    """For each declined form of some given names, the shortest of them that it comes from."""
+    longest_first = sorted(givens, key=lambda given: (-len(given), given))
+    return {form: given for given in longest_first for form in case_forms(given) if form != given}
+
+
+def gender_of(given: str) -> str:
+    """The gender of a lower-case given name by the lists, or else as far as its ending tells."""
+    if given in GENDER_OF_NAME:
+        return GENDER_OF_NAME[given]
+    if given.endswith(("a", "а", "я")):
+        return FEMALE
+    return MALE if script_of(given) == CYRILLIC else UNSTATED

@@ -8,12 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaylog.llm.frames import document_key, other_columns, recount_chars
-from quaylog.llm.pii_detection import Mention, find_mentions, may_hold_mentions
+from quaylog.llm.name_candidates import find_candidates
+from quaylog.llm.name_scores import confirmed_mentions
+from quaylog.llm.pii_detection import find_mentions, may_hold_mentions
 from quaylog.llm.pii_surrogates import propose, write_like
 from quaylog.llm.texts import slice_bounds
 from quaylog.workspace import stored
 
 _ENTITY = ["kind", "value", "gender"]
+_FINDING = {
+    "start": ("long", pa.int64()),
+    "end": ("long", pa.int64()),
+    **dict.fromkeys([*_ENTITY, "given", "family"], ("string", pa.string())),
+    "context": ("int", pa.int32()),
+}
 _ATTEMPTS_PER_PASS = 4
 _MAX_PASSES = 25
 
@@ -29,18 +37,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     real value of the corpus. Surrogates follow from `key`; only where they would collide do they
     also depend on the rest of the corpus. The real values lie in the shared folder until the
     application ends. A given name is another entity under each gender that a title states.
+    A name without a title or a listed given name is judged by the whole corpus: see `name_scores`.
 
     A null text stays null. A text without findings is unchanged, and n_chars follows the text.
     Texts of any length are searched whole. Repeated rows get the same answer, and no rows give no
     rows. Other columns pass through, unless named like a result.
     """
     keyed = docs.select(document_key().alias("doc"), "text")
-    schema = "start long, end long, kind string, value string, gender string"
+    schema = ", ".join(f"{name} {kind}" for name, (kind, _) in _FINDING.items())
     doc_type = keyed.schema["doc"].dataType.simpleString()
-    mentions = stored(keyed.mapInArrow(_detect, f"doc {doc_type}, {schema}"))
+    findings = stored(keyed.mapInArrow(_detect, f"doc {doc_type}, {schema}"))
+    mentions = confirmed_mentions(findings, docs.select("text"))
 
     entities = mentions.select(*_ENTITY).distinct()
-    edit = F.struct("start", "end", "kind", "surrogate")
+    edit = F.struct("start", "end", "kind", "surrogate", "value")
     edits = (
         mentions.join(assign_surrogates(entities, key), _ENTITY)
         .groupBy("doc")
@@ -92,10 +102,15 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, count in slice_bounds(batch["text"], 4 << 20):
-            if found := list(find_mentions(batch["text"].slice(start, count).fill_null(""))):
-                rows, mentions = zip(*found)
-                columns = [batch["doc"].slice(start).take(rows), *map(pa.array, zip(*mentions))]
-                yield pa.record_batch(columns, ["doc", *Mention._fields])
+            texts = batch["text"].slice(start, count).fill_null("")
+            sure = list(find_mentions(texts))
+            found = [(row, *mention, None, None, None) for row, mention in sure]
+            found += [(row, *each[0], *each[1:]) for row, each in find_candidates(texts, sure)]
+            if found:
+                rows, *fields = zip(*found)
+                typed = (pa.array(each, kind) for each, (_, kind) in zip(fields, _FINDING.values()))
+                docs = batch["doc"].slice(start).take(rows)
+                yield pa.record_batch([docs, *typed], ["doc", *_FINDING])
 
 
 def _proposals(key: bytes, first: int) -> Column:
@@ -124,6 +139,7 @@ def _splice(text: str, edits: list[dict]) -> str:
     parts, done = [], 0
     for edit in edits:
         start, end = edit["start"], edit["end"]
-        parts += text[done:start], write_like(text[start:end], edit["kind"], edit["surrogate"])
+        new = write_like(text[start:end], edit["kind"], edit["surrogate"], edit["value"])
+        parts += text[done:start], new
         done = end
     return "".join([*parts, text[done:]])

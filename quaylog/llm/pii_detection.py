@@ -1,7 +1,7 @@
 """Where a text mentions personal data or secrets, and which entity each mention stands for."""
 
 import ipaddress
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import regex
 
 from quaylog.llm import names
+from quaylog.llm.name_context import is_ordinary_use
 
 
 class Mention(NamedTuple):
@@ -29,9 +30,13 @@ class _Detector(NamedTuple):
     find: Callable[[str], Iterator[Mention]]
 
 
+# Two capitalised words in a row, which may be a name that no list holds.
+UNLISTED_NAME_CUE = r"\p{Lu}[\p{L}'’-]+,? \p{Lu}"
+
+
 def may_hold_mentions(texts: pa.Array) -> pa.Array:
-    """True at least for the texts in which `find_mentions` finds any, in a single quick pass."""
-    any_cue = "|".join(f"(?:{detector.cue})" for detector in _DETECTORS)
+    """True at least for the texts with a mention or a possible name, in a single quick pass."""
+    any_cue = "|".join([UNLISTED_NAME_CUE, *(f"(?:{detector.cue})" for detector in _DETECTORS)])
     return pc.match_substring_regex(texts, any_cue).fill_null(False)
 
 
@@ -102,41 +107,52 @@ def _secret(written: str) -> str | None:
     return None if written.isalpha() and (written.islower() or written.istitle()) else written
 
 
-_NAME = r"\p{Lu}(?:\p{Ll}+|['’]\p{Lu}\p{Ll}+)(?:-?\p{Lu}\p{Ll}+)*"
+NAME = r"\p{Lu}(?:\p{Ll}+|['’]\p{Lu}\p{Ll}+)(?:-?\p{Lu}\p{Ll}+)*"
 _HONORIFIC = "|".join(names.GENDER_OF_HONORIFIC)
-_GIVEN = "|".join(name.title() for name in names.GENDER_OF_NAME if name.islower())
+_LISTED = names.nominatives(names.GENDER_OF_NAME) | {name: name for name in names.GENDER_OF_NAME}
+_GIVEN = "|".join(form.title() for form in _LISTED if form.islower())
 _KOREAN_FAMILY = "|".join(names.FAMILY_NAMES[names.HANGUL])
 _KOREAN_GIVEN = "|".join(name for name in names.GENDER_OF_NAME if not name.islower())
 _FULL_NAMES = (
     regex.compile(
         rf"\b(?P<title>{_HONORIFIC})\.? (?:(?:{_HONORIFIC})\.? )*+"
-        rf"(?:(?P<given>{_NAME}) (?:\p{{Lu}}\. )?)?(?P<family>{_NAME})"
+        rf"(?:(?P<given>{NAME}) (?:\p{{Lu}}\. )?)?(?P<family>{NAME})"
     ),
-    regex.compile(rf"\b(?:(?P<given>{_GIVEN})[ -]){{1,3}}(?:\p{{Lu}}\. )?(?P<family>{_NAME})"),
+    regex.compile(rf"\b(?:(?P<given>{_GIVEN})[ -]){{1,3}}(?:\p{{Lu}}\. )?(?P<family>{NAME})"),
     regex.compile(
         rf"\b(?P<family>{_KOREAN_FAMILY})"
-        rf"(?P<given>{_KOREAN_GIVEN}|[가-힣]{{2}}(?= ?(?:{'|'.join(names.KOREAN_TITLES)})))"
+        rf"(?P<given>{_KOREAN_GIVEN}|[가-힣]{{2}}(?<![{names.KOREAN_ENDINGS}])"
+        rf"(?= ?(?:{'|'.join(names.KOREAN_TITLES)})))"
     ),
 )
 
 
 def _find_names(text: str) -> Iterator[Mention]:
     """Full names and titled names, and then each part wherever else the text uses it alone."""
-    parts = {}
+    parts = []
     for match in (match for pattern in _FULL_NAMES for match in pattern.finditer(text)):
         titled = names.GENDER_OF_HONORIFIC.get(match.groupdict().get("title"), names.UNSTATED)
         found = [Mention(*match.span("family"), "family_name", _family(match["family"]))]
-        for given, span in zip(map(str.lower, match.captures("given")), match.spans("given")):
-            gender = titled or names.GENDER_OF_NAME.get(given, names.UNSTATED)
-            found.append(Mention(*span, "given_name", given, gender))
+        for form, span in zip(map(str.lower, match.captures("given")), match.spans("given")):
+            given = _LISTED.get(form, form)
+            found.append(Mention(*span, "given_name", given, titled or names.gender_of(given)))
         if match["given"] != match["family"]:
             yield from found
-            parts.update((text[each.start : each.end], each) for each in found)
+            parts += found
+    yield from (again for _, again in repeated_parts(text, parts))
+
 
-    parts |= {written.upper(): part for written, part in parts.items()}
-    for match in _NAME_ALONE.finditer(text) if parts else ():
-        if part := parts.get(match[0]):
-            yield part._replace(start=match.start(), end=match.end())
+def repeated_parts(text: str, parts: Iterable[Mention]) -> Iterator[tuple[Mention, Mention]]:
+    """Each use of a part of a name, in any case, with the last of `parts` that it repeats."""
+    part_of = {
+        form: part
+        for part in parts
+        for form in (names.case_forms(part.value) if part.kind == "given_name" else [part.value])
+    }
+    for match in _NAME_ALONE.finditer(text) if part_of else ():
+        part = part_of.get(match[0].lower()) or part_of.get(_family(match[0]))
+        if part and not is_ordinary_use(text, *match.span()):
+            yield part, part._replace(start=match.start(), end=match.end())
 
 
 def _family(written: str) -> str:
@@ -144,7 +160,7 @@ def _family(written: str) -> str:
 
 
 # Korean joins particles to a name, so only its start is a word boundary.
-_NAME_ALONE = regex.compile(rf"\b(?:{_NAME}\b|\p{{Lu}}{{2,}}\b|[가-힣]{{2}})")
+_NAME_ALONE = regex.compile(rf"\b(?:{NAME}\b|\p{{Lu}}{{2,}}\b|[가-힣]{{2}})")
 # The beginnings by which issuers mark their access keys.
 KEY_PREFIX = r"AKIA|ASIA|AIza|gh[opsu]_|sk-|[ps]k_(?:live|test)_|xox[abp]-"
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"

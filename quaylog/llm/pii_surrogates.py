@@ -77,12 +77,15 @@ def propose(key: bytes, kind: str, value: str, gender: str, attempt: int) -> str
             return random.choice("2345678") + _scrambled(random, value[1:] + "0" * extra)
 
 
-def write_like(written: str, kind: str, surrogate: str) -> str:
-    """Write a surrogate with the spacing, capitals and grammatical gender of one mention."""
+def write_like(written: str, kind: str, surrogate: str, value: str = "") -> str:
+    """Write a surrogate with the spacing, capitals and ending of one mention of `value`."""
     match kind:
         case "given_name" | "family_name":
-            if kind == "family_name" and names.masculine_form(written.lower()) != written.lower():
-                surrogate += "а"
+            form = written.lower()
+            if kind == "family_name":
+                surrogate += form.removeprefix(names.masculine_form(form))
+            elif value and form in (forms := names.case_forms(value)):
+                surrogate = names.case_forms(surrogate)[forms.index(form)]
             return surrogate.upper() if written.isupper() else surrogate.title()
         case "email":
             cased = (new.upper() if old.isupper() else new for old, new in zip(written, surrogate))
