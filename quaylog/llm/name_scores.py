@@ -80,14 +80,9 @@ def _words_of(pairs: DataFrame) -> DataFrame:
 
 def _lower_case_shares(capitalised: DataFrame, texts: DataFrame) -> DataFrame:
     """For each value, how its lower-case uses in `texts` compare with its `capitalised` rows."""
-    upper = stored(capitalised.groupBy("value").agg(F.count("*").alias("upper")))
-    # Spark moves a broadcast join ahead of the sum. A shuffled one gets each word only once.
-    lower = (
-        texts.mapInArrow(_count_words, "value string, lower long")
-        .groupBy("value")
-        .agg(F.sum("lower").alias("lower"))
-        .join(broadcast_if_fits(upper), "value", "left_semi")
-    )
+    upper = capitalised.groupBy("value").agg(F.count("*").alias("upper"))
+    counts = texts.mapInArrow(_count_words, "value string, lower long")
+    lower = counts.groupBy("value").agg(F.sum("lower").alias("lower"))
     share = F.zeroifnull(F.col("lower") / (F.col("lower") + F.col("upper")))
     return upper.join(lower, "value", "left").select("value", share.alias("share"))
 
