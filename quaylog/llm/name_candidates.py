@@ -67,7 +67,7 @@ def _candidates(text: str) -> Iterator[Candidate]:
         givens = [nominative.get(word.form, word.form) for word in firsts]
         for word, given in zip(firsts, givens):
             mention = Mention(word.start, word.end, "given_name", given, names.gender_of(given))
-            # Any word has a capital at the start of a sentence, so the name after it proves nothing.
+            # Any word that opens a sentence has a capital, so the name after it proves nothing.
             is_alone = word != firsts[-1] and not _INSIDE_SENTENCE.match(text, 0, word.start)
             found[mention] = Candidate(mention, given, given if is_alone else family, context)
         mention = Mention(last.start, last.end, "family_name", family)

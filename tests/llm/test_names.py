@@ -20,7 +20,9 @@ EXAMPLES = {
     "initial": "Dear {Orsolya} K. {Vantongeren}, welcome.",
     "address": "Slides: {Tendai} {Moyo} ({tendai}.{moyo}@{example}.org)",
     "opener": "Afterwards {Bongani} {Dlamini} said no. We ate afterwards, and left afterwards.",
-    "declined": "{Иван} {Петров} ждёт. Нет {Ивана} {Петрова}. Мы с {Иваном}, и с {Анной} {Петровой}.",
+    "declined": (
+        "{Иван} {Петров} ждёт. Нет {Ивана} {Петрова}. Мы с {Иваном}, и с {Анной} {Петровой}."
+    ),
     "unlisted": "{Тимур} {Ахметов} сказал да. Письмо {Тимуру} {Ахметову}.",
     "everyday": "Mr. {Will} {May} is here. Will you come in May? {May} said so.",
     "particle": "이번에 기사가 나왔다",
