@@ -4,9 +4,11 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import lru_cache
 from urllib.parse import quote
 
 import pyarrow.fs
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 STAGING, SUPERSEDED = "_staging-", "_superseded"
@@ -17,9 +19,17 @@ NOT_DATA = (
 )
 
 
-def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """The class of paths and the configuration, which each take a call to the JVM to look up."""
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
+def _locate(spark: SparkSession, *paths: str):
+    """The file system of some paths, followed by each of them as Hadoop takes it."""
+    as_path, configuration = _hadoop(spark.sparkContext)
+    located = [as_path(path) for path in paths]
+    return located[0].getFileSystem(configuration), *located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -82,8 +92,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken."""
-    system, located = _locate(spark, source)
-    if exists(spark, target) or not system.rename(located, _locate(spark, target)[1]):
+    system, old, new = _locate(spark, source, target)
+    if system.exists(new) or not system.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
 
 

@@ -12,7 +12,7 @@ import json
 import re
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +93,14 @@ def replace_partitions(
     A name that it returns without having made the folder empties that partition. This has the
     effect of Spark's dynamic partition overwrite, which however deletes the former files before it
     moves the new ones in, and so loses a partition if it is stopped in between. Here nothing
-    changes until all new folders are complete, and from then on `finish_replacing` can go on.
+    changes until all new folders are complete. From then on they all count for `current_folders`,
+    and `finish_replacing` can go on moving them.
     """
     finish_replacing(spark, path)
     pending = f"{path}/{_PENDING}"
-    has_rows = {name: filesystem.exists(spark, f"{pending}/{name}") for name in write(pending)}
+    names = write(pending)
+    made = _present(spark, pending, names)
+    has_rows = {name: name in made for name in names}
     filesystem.write_text(spark, f"{pending}/{_PARTITIONS}", json.dumps(has_rows))
     filesystem.touch(spark, f"{pending}/{_MARKER}")
     finish_replacing(spark, path)
@@ -105,17 +108,35 @@ def replace_partitions(
 
 def finish_replacing(spark: SparkSession, path: str) -> None:
     """Move in the partitions that are still waiting, or drop them if they are not all there."""
-    pending = f"{path}/{_PENDING}"
-    if is_complete(spark, pending):
-        partitions = json.loads(filesystem.read_text(spark, f"{pending}/{_PARTITIONS}"))
-        for name, has_rows in partitions.items():
-            if not has_rows:
-                set_aside(spark, f"{path}/{name}")
-            elif filesystem.exists(spark, f"{pending}/{name}"):
-                _swap(spark, f"{pending}/{name}", f"{path}/{name}")
+    pending, waiting = f"{path}/{_PENDING}", _waiting(spark, path)
+    former, in_the_way = f"{pending}/{filesystem.SUPERSEDED}", _present(spark, path, waiting)
+    if in_the_way:
+        filesystem.make_folder(spark, former)
+    for name, has_rows in waiting.items():
+        if name in in_the_way:
+            filesystem.move(spark, f"{path}/{name}", f"{former}/{name.replace('/', ',')}")
+        if has_rows:
+            filesystem.move(spark, f"{pending}/{name}", f"{path}/{name}")
     set_aside(spark, pending)
 
 
+def current_folders(spark: SparkSession, path: str, found: Sequence[str]) -> dict[str, list[str]]:
+    """The folders that hold a table's rows, by their root, given those `found` directly under it.
+
+    A replacement that was stopped among its moves is read as if it had finished: its new folders
+    where they wait, and none of those that they replace. Nothing is changed on the storage.
+    """
+    waiting, in_place = _waiting(spark, path), []
+    partly_replaced = {name.rpartition("/")[0] for name in waiting}
+    for name in found:
+        is_whole = name not in partly_replaced
+        in_place += [name] if is_whole else filesystem.matching(spark, path, f"{name}/*=*")
+    return {
+        path: [name for name in in_place if name not in waiting],
+        f"{path}/{_PENDING}": [name for name, has_rows in waiting.items() if has_rows],
+    }
+
+
 def set_aside(spark: SparkSession, path: str) -> str | None:
     """Move whatever is at `path` out of the way, and return where it now is."""
     if not filesystem.exists(spark, path):
@@ -127,6 +148,23 @@ def set_aside(spark: SparkSession, path: str) -> str | None:
     return target
 
 
+def _waiting(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The partitions that a complete replacement has yet to fill (True) or is to leave empty."""
+    pending = f"{path}/{_PENDING}"
+    if not is_complete(spark, pending):
+        return {}
+    has_rows = json.loads(filesystem.read_text(spark, f"{pending}/{_PARTITIONS}"))
+    unmoved = _present(spark, pending, has_rows)
+    return {name: filled for name, filled in has_rows.items() if name in unmoved or not filled}
+
+
+def _present(spark: SparkSession, root: str, names: Collection[str]) -> set[str]:
+    """Those of some partition folders that are under `root`, by one listing for each depth."""
+    patterns = {re.sub(r"[^/]+", "*=*", name) for name in names}
+    listed = (name for pattern in patterns for name in filesystem.matching(spark, root, pattern))
+    return set(names).intersection(listed)
+
+
 def _swap(spark: SparkSession, new: str, path: str) -> None:
     former = set_aside(spark, path)
     try:

@@ -2,9 +2,9 @@
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,11 +100,13 @@ class AppendTable:
 
     def read_with_loads(self) -> DataFrame:
         """The same, with the name of each row's load."""
-        return self._read(self.loads())
+        folders = [f"load={name}" for name in self.loads()]
+        return _read_folders(self.spark, self.path, folders, f"{self.schema}, load string")
 
     def read_load(self, load: str) -> DataFrame:
         """The rows of one load that has not been compacted since."""
-        return self._read([load]).drop("load")
+        folder, schema = [f"load={load}"], f"{self.schema}, load string"
+        return _read_folders(self.spark, self.path, folder, schema, only=folder).drop("load")
 
     def _add(self, load: str, write: Write) -> None:
         loads.write_load(self.spark, self.path, load, write)
@@ -112,10 +114,6 @@ class AppendTable:
     def _save(self, rows: DataFrame, partition_by: Sequence[str], folder: str) -> None:
         parquet_writer(rows).partitionBy(*partition_by).save(folder)
 
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        folders = [f"load={name}" for name in names]
-        return _read_folders(self.spark, self.path, folders, f"{self.schema}, load string")
-
 
 @dataclass(frozen=True)
 class BucketedTable(AppendTable):
@@ -238,7 +236,7 @@ class UpsertTable:
         if not self.exists():
             return empty_table(self.spark, self.schema)
         if only is None:
-            return self._read(filesystem.matching(self.spark, self.path, "part=*")).drop("part")
+            return self._read().drop("part")
         near = self._parts_of(only.withColumn("part", self._part()))
         return near.join(only, only.columns, "semi").select(*column_names(self.schema))
 
@@ -252,19 +250,28 @@ class UpsertTable:
         return placed.repartitionById(task_count(self.spark), "part")
 
     def _parts_of(self, placed: DataFrame) -> DataFrame:
-        names = (f"part={part}" for (part,) in placed.select("part").distinct().collect())
-        return self._read([n for n in names if filesystem.exists(self.spark, f"{self.path}/{n}")])
-
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        return _read_folders(self.spark, self.path, names, f"{self.schema}, part int")
-
-
-def _read_folders(spark: SparkSession, path: str, names: Sequence[str], schema: str) -> DataFrame:
-    if not names:
-        return empty_table(spark, schema)
-    folders = (filesystem.literal(f"{path}/{name}") for name in names)
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*folders).select(*column_names(schema))
+        return self._read({f"part={n}" for (n,) in placed.select("part").distinct().collect()})
+
+    def _read(self, only: Collection[str] | None = None) -> DataFrame:
+        found = filesystem.matching(self.spark, self.path, "part=*")
+        return _read_folders(self.spark, self.path, found, f"{self.schema}, part int", only)
+
+
+def _read_folders(
+    spark: SparkSession,
+    path: str,
+    found: Sequence[str],
+    schema: str,
+    only: Collection[str] | None = None,
+) -> DataFrame:
+    """A table's current rows, given the folders `found` under it, or `only` those of some."""
+    scans = []
+    for root, names in loads.current_folders(spark, path, found).items():
+        wanted = (name for name in names if only is None or name.partition("/")[0] in only)
+        if folders := [filesystem.literal(f"{root}/{name}") for name in wanted]:
+            reader = spark.read.schema(schema).option("basePath", root)
+            scans.append(reader.parquet(*folders).select(*column_names(schema)))
+    return reduce(DataFrame.union, scans) if scans else empty_table(spark, schema)
 
 
 def _fixed_count(spark: SparkSession, path: str, wanted: int | None) -> int:

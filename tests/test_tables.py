@@ -73,12 +73,16 @@ def test_compaction_leaves_a_file_per_bucket_and_remembers_the_loads(spark, root
     assert_same_rows(table.matching(keys(spark, 88, 95)).select("id"), [(88,), (89,)])
 
 
-def test_a_stopped_compaction_is_finished_by_the_next(spark, root, crash_at_move):
+@pytest.mark.parametrize("move", ["[1]/load=compacted", "_superseded/load=batch-1"])
+def test_a_stopped_compaction_doubles_nothing_and_is_finished_by_the_next(
+    spark, root, crash_at_move, move
+):
     table = AppendTable(spark, root, "id bigint")
     for number in range(2):
         table.append(spark.range(number, 4, 2, 1), f"batch-{number}")
-    with crash_at_move("_superseded/load=batch-1"):
+    with crash_at_move(move):
         table.compact()
+    assert_same_rows(table.read(), zip(range(4)))
     table.compact()
     assert_same_rows(table.read(), zip(range(4)))
 
@@ -100,11 +104,40 @@ def test_an_upsert_rewrites_only_its_partitions_and_a_read_only_scans(spark, roo
     assert not re.search("Exchange|Aggregate|Window|Join", physical_plan(table.read()))
 
 
-def test_a_crash_between_two_renames_loses_no_partition(spark, root, crash_at_move):
+@pytest.mark.parametrize("move", ["_superseded/part=0", "[1]/part=1", "_superseded/_pending"])
+def test_a_crash_between_two_renames_loses_no_partition(spark, root, crash_at_move, move):
     table = UpsertTable(spark, root, "id bigint, version int", ["id"], partitions=3)
     table.replace(versions(spark, 0, 60, 1))
-    with crash_at_move("[1]/part=1"):
+    with crash_at_move(move):
         table.upsert(versions(spark, 30, 60, 2))
-    assert table.read().count() < 60
+    left = snapshot(root)
+    assert_same_rows(table.read(), [(key, 1 + key // 30) for key in range(60)])
+    assert_same_rows(table.read(only=spark.range(29, 31)), [(29, 1), (30, 2)])
+    assert snapshot(root) == left
     table.upsert(versions(spark, 60, 61, 3))
     assert_same_rows(table.read(), [(key, 1 + key // 30) for key in range(61)])
+
+
+def test_an_upsert_that_fails_before_it_is_complete_leaves_the_former_table(
+    spark, root, stop_before
+):
+    table = UpsertTable(spark, root, "id bigint, version int", ["id"], partitions=2)
+    table.replace(versions(spark, 0, 10, 1))
+    stop_before("_pending")
+    with pytest.raises(OSError, match="stopped by the test"):
+        table.upsert(versions(spark, 5, 15, 2))
+    assert_same_rows(table.read(), [(key, 1) for key in range(10)])
+
+
+@pytest.mark.parametrize("move", ["[1]/load=base/id=1", "_superseded/load=late,id=2"])
+def test_a_stopped_overwrite_is_read_whole_across_loads(spark, root, crash_at_move, move):
+    table = AppendTable(spark, root, "id bigint, version int")
+    table.replace(versions(spark, 0, 3, 1), ["id"])
+    table.append(versions(spark, 0, 3, 2), "late", ["id"])
+    with crash_at_move(move):
+        table.overwrite(versions(spark, 1, 2, 3), ["id"], emptied=["2"])
+    assert_same_rows(table.read(), [(0, 1), (0, 2), (1, 3)])
+    assert rows(table.read_load("late")) == [(0, 2)]
+    table.recover()
+    assert_same_rows(table.read(), [(0, 1), (0, 2), (1, 3)])
+    assert "Union" not in physical_plan(table.read())
