@@ -247,6 +247,9 @@ class UpsertTable:
         return F.pmod(F.xxhash64(*self.key), F.lit(count)).cast("int")
 
     def _by_part(self, placed: DataFrame) -> DataFrame:
+        """Hash partitions are even, but one day may hold most rows and is then split by key."""
+        if self.by_day:
+            return placed.repartitionByRange(task_count(self.spark), "part", *self.key)
         return placed.repartitionById(task_count(self.spark), "part")
 
     def _parts_of(self, placed: DataFrame) -> DataFrame:

@@ -141,3 +141,14 @@ def test_a_stopped_overwrite_is_read_whole_across_loads(spark, root, crash_at_mo
     table.recover()
     assert_same_rows(table.read(), [(0, 1), (0, 2), (1, 3)])
     assert "Union" not in physical_plan(table.read())
+
+
+def test_a_day_with_most_of_the_rows_is_merged_by_several_tasks(spark, root):
+    schema, key = "id bigint, version int, day date", ["day", "id"]
+    table = UpsertTable(spark, root, schema, key, by_day="day")
+    day = F.date_from_unix_date(F.least(F.col("id"), F.lit(2)).cast("int"))
+    table.upsert(versions(spark, 0, 4000, 1).withColumn("day", day))
+    table.upsert(versions(spark, 2000, 5000, 2).withColumn("day", day))
+    assert len(data_files(f"{root}/part=19700101")) == 1
+    assert len(data_files(f"{root}/part=19700103")) > 1
+    assert_same_rows(table.read().drop("day"), [(n, 1 + (n >= 2000)) for n in range(5000)])
